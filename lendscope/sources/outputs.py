@@ -36,6 +36,10 @@ class Versions:
         """Names of the folders that were written to the end, oldest first."""
         return sorted(list_names(self.spark, self.path, holding="_SUCCESS"), key=_number)
 
+    def last_finished(self) -> int:
+        """The number of the newest finished folder, 0 if there is none."""
+        return max(map(_number, self.finished()), default=0)
+
     def current(self) -> list[str]:
         """Paths of the folders that make up the output now: the last full one and all after it."""
         names = self.finished()
@@ -51,10 +55,10 @@ class Versions:
 class StoredTable:
     """A Parquet table that can be replaced or added to, each in one atomic step."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.versions = Versions(spark, path)
-        self._schema: StructType | None = None
+        self._schema = StructType.fromDDL(schema) if schema else None
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
@@ -133,9 +137,9 @@ class JobOutput:
         """The numbered folders of the named output."""
         return Versions(self.spark, self.path(name))
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, schema: str | None = None) -> StoredTable:
         """The named table, whether or not it has been written."""
-        return StoredTable(self.spark, self.path(name))
+        return StoredTable(self.spark, self.path(name), schema)
 
     def keyed_table(
         self, name: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame] | None = None
