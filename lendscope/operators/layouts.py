@@ -106,6 +106,7 @@ class JsonListings(JsonLayout):
     code = "A"
     columns = (*_LOAN_COLUMNS, "purpose")
     path = "$.data.data"
+    detail_path = "/bid/detail?goodsNo="
     keys = {
         "link": "goodsNo",
         "opened": "openTime",
@@ -116,7 +117,7 @@ class JsonListings(JsonLayout):
     }
 
     def url(self, site: Column, link: Column) -> Column:
-        return build_url("{}/bid/detail?goodsNo={}", site, link)
+        return F.concat(site, F.lit(self.detail_path), link)
 
     def values(self) -> dict[str, Column]:
         return {

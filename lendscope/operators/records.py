@@ -13,6 +13,15 @@ from lendscope.functions.markup import Pick, select_markup
 _PAGES_PER_TASK = 10_000
 
 
+def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that later steps use many times, and have them computed once per row.
+
+    Spark may copy the expression of a plain column into every filter, lambda or UDF call that uses it.
+    It cannot do so with the output of a generator, which here yields exactly one row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def explode_values(df: DataFrame, array: Column | str, keep: Sequence[str], into: str) -> DataFrame:
     """One row per element of an array: the columns `keep`, `pos` from 0, and the element."""
     # With a plain explode Spark would add a filter on the array's size, and compute the array twice.

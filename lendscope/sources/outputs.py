@@ -64,12 +64,12 @@ class StoredTable:
         """Whether any write to the table has finished."""
         return bool(self.versions.finished())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes don't change the returned frame."""
-        folders = self.versions.current()
-        if self._schema is None:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The table as it is now; later writes don't change the frame. With a schema, it need not exist yet."""
+        folders, schema = self.versions.current(), schema or self._schema
+        if schema is None:
             return self.spark.read.parquet(*folders)
-        return self.spark.read.schema(self._schema).parquet(*folders).select(*self._schema.names)
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
     def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `df` the whole table, and return the stored rows."""
@@ -105,9 +105,9 @@ class KeyedTable(StoredTable):
         self._keys = keys
         self._combine = combine or self._last_written
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
         """One row per key, with all upserts applied."""
-        rows = super().read()
+        rows = super().read(schema)
         return self._combine(rows).select(*rows.columns)
 
     def upsert(self, df: DataFrame) -> None:
