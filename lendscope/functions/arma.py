@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lendscope.functions.descent import Descent, evaluate, fit_in_batches, minimize
+from lendscope.functions.descent import SETTLED_GAIN, Descent, evaluate, fit_in_batches, minimize
 from lendscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,9 +27,11 @@ _FITS = pa.list_(
     pa.struct({"ar": _NUMBERS, "ma": _NUMBERS, "sigma2": pa.float64(), "loglik": pa.float64(), "converged": pa.bool_()})
 )
 
-# Models closer than this to a unit AR root, or whose filter amplifies more, can't be evaluated accurately.
-_STATIONARY_MARGIN = 1e-7
-_GREATEST_GAIN = 1e9
+# The search stays where double precision can evaluate the likelihood: neither the AR part nor the
+# inverse of the MA part may amplify a variance by more than this.
+_GREATEST_GAIN = 1e7
+# Nor may the amplified variance exceed that of the errors, which are what is left after it cancels, by more.
+_GREATEST_CANCELLATION = 1e12
 
 
 def arma_fits(series: Column | str, max_order: int) -> Column:
@@ -62,7 +64,11 @@ def _fit_orders(batch: list[np.ndarray], length: int, max_order: int) -> list[li
             parent = np.where(found.values[less_ar] <= found.values[less_ma], less_ar, less_ma)
             is_ar = np.column_stack([is_ar[parent], is_ar[parent].sum(axis=1) < p])
             start = np.pad(found.points[parent], ((0, 0), (0, 1)))
+            inherited = start, found.values[parent], sigma2[parent]
             found, sigma2 = _fit(data[owner], n[owner], is_ar, start, found.hessians[parent])
+            # On the very edge of the domain, rounding can push a fit out of it. Its start then stands.
+            lost = ~(found.values <= inherited[1] + SETTLED_GAIN)
+            found.points[lost], found.values[lost], sigma2[lost] = (values[lost] for values in inherited)
         loglik = -found.values - n[owner] / 2 * np.log(variance[owner])
         for i, (row, point) in enumerate(zip(owner, found.points, strict=True)):
             fits[row].append((-point[is_ar[i]], point[~is_ar[i]], sigma2[i] * variance[row], loglik[i], found.settled[i]))
@@ -101,7 +107,8 @@ def _negative_loglik(a, m, x, n) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     a_past, a_now = (a @ band).reshape(-1, r, 2, r).transpose(2, 0, 1, 3)
     m_past, m_now = (m @ band).reshape(-1, r, 2, r).transpose(2, 0, 1, 3)
 
-    response = _impulse_response(m_past, m_now, length)
+    response = _impulse_response(m, m_past, m_now, length)
+    gain = np.vecdot(response, response)
     spectrum = np.fft.rfft(response, 2 * length)
 
     def divide_by_m(values):
@@ -114,21 +121,21 @@ def _negative_loglik(a, m, x, n) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     prior = a_now @ a_now.mT - a_past.mT @ a_past
     posterior = prior + entry.mT @ gram @ entry
     prior_logdet = _precision_logdet(a)
-    valid = np.isfinite(prior_logdet) & (np.vecdot(spectrum, spectrum).real < _GREATEST_GAIN * length)
     sign, posterior_logdet = np.linalg.slogdet(posterior)
-    valid &= sign > 0
+    valid = (gain < _GREATEST_GAIN) & np.isfinite(prior_logdet) & (sign > 0)
     prior[~valid] = posterior[~valid] = np.eye(r)
-    covariance = np.linalg.inv(posterior)
+    prior_covariance, covariance = np.linalg.inv([prior, posterior])
 
     conditional = np.einsum("bk,bkt->bt", a, latent)
     u = -np.matvec(covariance, np.vecmat(np.vecdot(echoes, conditional[:, None]), entry))
     errors = conditional + np.einsum("bk,bkt->bt", np.matvec(entry, u), echoes)
     sigma2 = (np.vecdot(errors, errors) + np.vecdot(u, np.matvec(prior, u))) / n
+    valid &= gain < _GREATEST_CANCELLATION * sigma2
     value = (n * (np.log(2 * np.pi * sigma2) + 1) + posterior_logdet - prior_logdet) / 2
 
     weighted, weighted_u = (errors / sigma2[:, None])[:, None], (u / sigma2[:, None])[:, :, None]
     by_entry = np.vecdot(echoes, weighted)[:, :, None] * u[:, None] + gram @ entry @ covariance
-    by_prior = weighted_u * u[:, None] + covariance - np.linalg.inv(prior)
+    by_prior = weighted_u * u[:, None] + covariance - prior_covariance
     by_a_band = np.concatenate([m_now.mT @ by_entry - a_past @ by_prior, by_prior @ a_now - by_entry @ m_past.mT], 2)
     by_m_band = np.concatenate([-a_now.mT @ by_entry, by_entry @ a_past.mT], 2)
     by_gram = entry @ covariance @ entry.mT @ _lagged_products(response, r, divide_by_m(response), 2 * r)
@@ -138,13 +145,23 @@ def _negative_loglik(a, m, x, n) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(valid, value, np.inf), np.where(valid[:, None], np.hstack([by_a, by_m]), np.nan), sigma2
 
 
-def _impulse_response(m_past, m_now, length: int) -> np.ndarray:
+def _impulse_response(m, m_past, m_now, length: int) -> np.ndarray:
     """The series of 1 / m(B); the number of known blocks doubles at each step."""
-    within = np.linalg.inv(m_now).mT
+    within, r = np.linalg.inv(m_now).mT, m_now.shape[1]
     blocks, onward = within[:, :1], -m_past.mT @ within
     while blocks[0].size < length:
         blocks, onward = np.concatenate([blocks, blocks @ onward], axis=1), onward @ onward
-    return blocks.reshape(len(blocks), -1)[:, :length]
+    response = blocks.reshape(len(blocks), -1)[:, :length]
+    # Doubling loses digits when roots lie close together. Those few series are redone term by term.
+    drift = np.abs(np.einsum("bk,bkt->bt", m, _lags(response, r + 1)[:, :, r::7])).max(axis=1)
+    gain = np.vecdot(response, response)
+    inexact = (drift * gain > 1e-7) & (gain < 10 * _GREATEST_GAIN)
+    if inexact.any():
+        redone, weights = response[inexact], -m[inexact, :0:-1]
+        for t in range(r, length):
+            redone[:, t] = np.vecdot(weights, redone[:, t - r : t])
+        response[inexact] = redone
+    return response
 
 
 def _lags(values, count: int) -> np.ndarray:
@@ -169,7 +186,8 @@ def _precision_logdet(a) -> np.ndarray:
         shares.append(1 - a[:, -1:] ** 2)
         a = (a[:, :-1] - a[:, -1:] * a[:, :0:-1]) / shares[-1]
     unexplained = np.hstack(shares)
-    return (lags * np.log(np.where(unexplained > _STATIONARY_MARGIN, unexplained, np.nan))).sum(axis=1)
+    is_stationary = unexplained.cumprod(axis=1).min(axis=1) > 1 / _GREATEST_GAIN
+    return np.where(is_stationary, (lags * np.log(unexplained)).sum(axis=1), np.nan)
 
 
 def _invertible(m) -> np.ndarray:

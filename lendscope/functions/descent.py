@@ -74,16 +74,20 @@ def minimize(
         result.values[rows] = before
         result.hessians[rows] = _hessians(objective, result.points[rows], rows, gradients, known)
         curvatures, axes = np.linalg.eigh(result.hessians[rows])
-        _descend(objective, result, rows, gradients, (axes / np.maximum(np.abs(curvatures), 1)[:, None]) @ axes.mT)
+        inverses = (axes / np.maximum(np.abs(curvatures), 1)[:, None]) @ axes.mT
+        is_level = np.vecdot(gradients, np.matvec(inverses, gradients)) < 10 * SETTLED_GAIN
+        _descend(objective, result, rows, gradients, inverses)
         reached = result.values[rows]
         at_rest = (before - reached < SETTLED_GAIN) & (known is None)
         maybe_saddle = at_rest & (curvatures[:, 0] < 1)
         if maybe_saddle.any():
             _probe(objective, result, rows[maybe_saddle], axes[maybe_saddle, :, 0])
-        result.settled[rows] = at_rest & (reached - result.values[rows] < TOLERANCE)
+        at_rest &= reached - result.values[rows] < TOLERANCE
+        # A fit that rests on a slope has run into the edge of its model's domain.
+        result.settled[rows] = at_rest & is_level
         if mirror:
             result.points[rows] = mirror(result.points[rows], rows)
-        rows, known = rows[~result.settled[rows]], None
+        rows, known = rows[~at_rest], None
         if not rows.size:
             break
     return result

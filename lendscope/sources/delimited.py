@@ -12,8 +12,9 @@ from lendscope.sources.folders import copy_file, list_names
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Quotes are doubled as in RFC 4180. A fixed line separator keeps carriage returns inside values.
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+# Quotes are doubled as in RFC 4180, and no other character escapes anything. A fixed line separator
+# keeps carriage returns inside values.
+_DIALECT = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
 # A file whose values may hold line breaks is read by one task, so files are kept small. The number

@@ -1,14 +1,35 @@
 import os
+import random
 import time
 
 import pytest
 
 from lendscope.session import build_session
+from tests.helpers import table_rows, write_table
 
 # Collected timestamps are converted to the process's time zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
+HOT_ID = 10_000_000_000
+
+OPTIONAL_COLUMNS = {
+    "listing_pages": ["http_status", "body"],
+    "detail_pages": ["http_status", "body"],
+    "loan_exports": ["content"],
+    "loans": ["loan_date", "amount", "open_amount", "rate", "months", "title", "purpose"],
+    "tenders": ["investor_id", "addtime", "account", "channel"],
+    "interbank_rates": ["m1", "m3", "m6", "y1"],
+    "rate_series": ["rate"],
+    "announcement_pages": ["body"],
+    "announcement_files": ["content"],
+    "place_names": ["short_name", "full_name"],
+    "lookup_terms": ["term"],
+    "network_pages": ["keywords", "html"],
+    "pages": ["html"],
+    "documents": ["text"],
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,3 +56,21 @@ def data_dir(tmp_path):
     folder = tmp_path / "data"
     folder.mkdir()
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(spark, sample_dir, tmp_path_factory):
+    """The sample tables made worse: more nulls, more copies, and one loan and investor with a third of the tenders."""
+    folder = str(tmp_path_factory.mktemp("dirty"))
+    for name, optional in OPTIONAL_COLUMNS.items():
+        rows = []
+        for row in table_rows(sample_dir, name):
+            # Seeded by the row's identity, so that copies stay copies.
+            chance = random.Random(f"{name} {next(iter(row.values()))} {row.get('rate_date')}").random
+            for column in ("loan_id", "investor_id") if name == "tenders" else ():
+                row[column] = HOT_ID if chance() < 1 / 3 else row[column]
+            row |= {column: None for column in optional if chance() < 0.02}
+            rows += [row] * (3 if name in ("loans", "tenders", "rate_series") and chance() < 0.03 else 1)
+        random.Random(name).shuffle(rows)
+        write_table(folder, name, rows)
+    return folder

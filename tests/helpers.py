@@ -17,13 +17,14 @@ from lendscope.sources.tables import SCHEMAS, table_path
 
 
 def write_table(folder, name, rows, part=None):
-    """Write an input table from tuples; with `part`, as one more file of the table's folder."""
+    """Write an input table from tuples or dicts; with `part`, as one more file of the table's folder."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path = Path(table_path(folder, name))
     if part is not None:
         path.mkdir(exist_ok=True)
         path /= f"part-{part}.parquet"
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def table_rows(folder, name):
@@ -48,6 +49,11 @@ def assert_matches_sql(df, folder, sql, **tolerance):
     assert_same_rows(df.collect(), rows, **tolerance)
 
 
+def assert_matches_records(df, records, **tolerance):
+    """Compare with dicts that hold at least the frame's non-null values."""
+    assert_same_rows(df.collect(), [[record.get(name) for name in df.columns] for record in records], **tolerance)
+
+
 def assert_same_rows(actual, expected, rel_tol=1e-9, abs_tol=1e-12):
     """Equal as multisets of rows, floats within a tolerance."""
     actual, expected = (sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key) for rows in (actual, expected))
