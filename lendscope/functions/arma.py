@@ -30,8 +30,6 @@ _FITS = pa.list_(
 # The search stays where double precision can evaluate the likelihood: neither the AR part nor the
 # inverse of the MA part may amplify a variance by more than this.
 _GREATEST_GAIN = 1e7
-# Nor may the amplified variance exceed that of the errors, which are what is left after it cancels, by more.
-_GREATEST_CANCELLATION = 1e12
 
 
 def arma_fits(series: Column | str, max_order: int) -> Column:
@@ -127,10 +125,9 @@ def _negative_loglik(a, m, x, n) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     prior_covariance, covariance = np.linalg.inv([prior, posterior])
 
     conditional = np.einsum("bk,bkt->bt", a, latent)
-    u = -np.matvec(covariance, np.vecmat(np.vecdot(echoes, conditional[:, None]), entry))
+    u = -np.linalg.solve(posterior, entry.mT @ np.vecdot(echoes, conditional[:, None])[:, :, None])[:, :, 0]
     errors = conditional + np.einsum("bk,bkt->bt", np.matvec(entry, u), echoes)
     sigma2 = (np.vecdot(errors, errors) + np.vecdot(u, np.matvec(prior, u))) / n
-    valid &= gain < _GREATEST_CANCELLATION * sigma2
     value = (n * (np.log(2 * np.pi * sigma2) + 1) + posterior_logdet - prior_logdet) / 2
 
     weighted, weighted_u = (errors / sigma2[:, None])[:, None], (u / sigma2[:, None])[:, :, None]
