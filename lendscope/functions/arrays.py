@@ -7,8 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendscope.functions.text import as_column
-
 
 def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often, and however deep in lambdas, it is used."""
@@ -36,8 +34,11 @@ def deinterleave(array: Column | str, names: Sequence[str]) -> dict[str, Column]
     return {name: dealt(turn) for turn, name in enumerate(names)}
 
 
-def array_sum(array: Column | str, dtype: str = "double") -> Column:
-    """The sum of the non-null elements, 0 if there are none."""
-    return F.aggregate(
-        F.array_compact(as_column(array)), F.lit(0).cast(dtype), lambda total, value: (total + value).try_cast(dtype)
-    )
+def array_sum(array: Column | str) -> Column:
+    """The sum of an array of numbers: 0 if it is empty, and null if an element is."""
+    return F.aggregate(array, F.lit(0.0), lambda total, value: total + value)
+
+
+def appended(array: Column, value: Column) -> Column:
+    """The array with one more element. In a loop this is several times faster than `array_append`."""
+    return F.concat(array, F.array(value))

@@ -7,7 +7,7 @@ and all its values are null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,21 +22,22 @@ def json_field(text: Column | str, path: str = "$", dtype: str = "string") -> Co
     return F.try_variant_get(envelope, "$[0].body" + path.removeprefix("$"), dtype)
 
 
-def json_text(value: Column, path: str) -> Column:
-    """The value at a path inside parsed JSON as text, with numbers written without an exponent."""
-    text = F.try_variant_get(value, path, "string")
-    has_exponent = text.contains("E") & (F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "DOUBLE")
-    plain = F.try_variant_get(value, path, "decimal(38,18)").cast("variant").cast("string")
-    return F.when(has_exponent, plain).otherwise(text)
+def json_number(value: Column | str) -> Column:
+    """A parsed value as text for the number parsers: a string as it is, and a number without an exponent."""
+    value = as_column(value)
+    plain = value.try_cast("decimal(38,18)").cast("variant")
+    return F.when(F.schema_of_variant(value) == "DOUBLE", plain).otherwise(value).try_cast("string")
 
 
-def json_objects(text: Column | str, path: str, fields: Mapping[str, str]) -> Column:
-    """The array at a path as structs of texts; `fields` maps each struct field to its JSON key."""
+def json_objects(text: Column | str, path: str, fields: Mapping[str, str], numbers: Collection[str] = ()) -> Column:
+    """The array at a path as structs; `fields` maps each struct field to its JSON key.
 
-    def record(element: Column) -> Column:
-        return F.struct(*(json_text(element, f"$['{key}']").alias(name) for name, key in fields.items()))
-
-    return F.transform(json_field(text, path, "array<variant>"), record)
+    Fields are texts, except that those named in `numbers` are left for `json_number`.
+    """
+    types = {name: "variant" if name in numbers else "string" for name in fields}
+    by_key = ", ".join(f"`{key}`: {types[name]}" for name, key in fields.items())
+    by_name = ", ".join(f"`{name}`: {types[name]}" for name in fields)
+    return json_field(text, path, f"array<struct<{by_key}>>").cast(f"array<struct<{by_name}>>")
 
 
 def unwrap_callback(body: Column | str) -> Column:

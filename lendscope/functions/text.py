@@ -36,7 +36,7 @@ def squeeze_space(text: Column | str) -> Column:
 
 def flatten_text(text: Column | str) -> Column:
     """One line of text: each pair of line feeds, and then each single one, becomes a space."""
-    return F.regexp_replace(text, r"\n\n?", " ")
+    return F.replace(F.replace(text, F.lit("\n\n"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def slice_text(text: Column | str, start: int = 0, stop: int | None = None) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendscope.functions.text import flatten_text, trim_space
+from lendscope.functions.text import flatten_text
 
 READABLE = "ok"
 NOT_READABLE = "NR"
@@ -13,7 +13,10 @@ UNMAPPED_GLYPHS = "NC"
 
 # ASCII brackets and the percent sign stand alone; everything else runs from space to space.
 _TOKEN = r"[()\[\]{}<>%]|[^\s()\[\]{}<>%]++"
-_SENTENCE = r"[^。！？!?]*+[。！？!?]*+"
+# Alternatives, because the JVM matches a class of several non-Latin characters many times more slowly.
+_END_MARK = r"(?:。|！|？|[!?])"
+# From a visible character through the next end marks, or else through the last visible character.
+_SENTENCE = rf"(?Us)(?=\S)(?:.*?{_END_MARK}++|.*\S)"
 
 
 def tokenize(text: Column | str) -> Column:
@@ -29,5 +32,4 @@ def text_status(text: Column | str) -> Column:
 
 def split_sentences(text: Column | str) -> Column:
     """The trimmed sentences of a text, each with its end marks. A full stop in a number ends nothing."""
-    pieces = F.regexp_extract_all(flatten_text(text), F.lit(_SENTENCE), 0)
-    return F.array_remove(F.transform(pieces, lambda piece: trim_space(piece)), "")
+    return F.regexp_extract_all(flatten_text(text), F.lit(_SENTENCE), 0)

@@ -6,7 +6,9 @@ reduced to their few values where they lie, and only those values are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from lendscope.operators.joins import attach_details
 from lendscope.operators.layouts import PRODUCT_HISTORY, Layout
 from lendscope.operators.records import expand_pages, explode_records
 
+# Up to this many sites are named in a filter on the detail responses; beyond it all responses are parsed.
+MOST_SITES_IN_FILTER = 64
+
 
 def is_answered() -> Column:
     """Whether the site answered a request with status 200."""
@@ -35,7 +40,7 @@ def parse_listings(pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     Only pages with a problem keep their body.
     """
     entries = {_entries(layout): layout.entries(_body_if(layout)) for layout in layouts}
-    parsed = pages.where(F.col("layout").isin(*(layout.code for layout in layouts))).withColumns(entries)
+    parsed = _in_layouts(pages, layouts).withColumns(entries)
     problem = F.when(~is_answered(), "failed request").when(~is_delivered(), "empty body")
     for layout in layouts:
         problem = problem.when(_is(layout) & F.col(_entries(layout)).isNull(), "malformed list")
@@ -54,17 +59,30 @@ def listed_loans(parsed: DataFrame, layout: Layout) -> DataFrame:
     return entries.withColumns({"url": layout.url(F.col("site"), F.col("link")), **layout.values()})
 
 
-def parse_details(fetches: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per url whose chosen fetch is a detail page of one of the layouts."""
-    body = F.when(is_answered(), F.col("body"))
-    details = (layout.detail(body).alias(_detail(layout)) for layout in layouts)
-    parsed = fetches.select("url", "fetch_id", is_answered().alias("answered"), *details)
-    names = [_detail(layout) for layout in layouts]
+def link_scopes(pages: DataFrame, layouts: Sequence[Layout]) -> dict[Layout, Column]:
+    """For each layout, a condition on `url` that every link of its lists meets. It runs a small query."""
+    scopes = dict.fromkeys(layouts, F.lit(True))
+    on_site = [layout for layout in layouts if layout.links_stay_on_site]
+    sites = _in_layouts(pages, on_site).select("layout", "site").distinct().take(MOST_SITES_IN_FILTER + 1)
+    for layout in on_site if len(sites) <= MOST_SITES_IN_FILTER else ():
+        prefixes = (F.col("url").startswith(site) for code, site in sorted(sites) if code == layout.code)
+        scopes[layout] = reduce(or_, prefixes, F.lit(False))
+    return scopes
+
+
+def parse_details(fetches: DataFrame, scopes: Mapping[Layout, Column]) -> DataFrame:
+    """One row per url whose chosen fetch is a detail page of one of the layouts in `link_scopes`."""
+    details = (
+        layout.detail(F.when(is_answered() & scope, F.col("body"))).alias(_detail(layout))
+        for layout, scope in scopes.items()
+    )
+    in_scope = fetches.where(reduce(or_, scopes.values()))
+    parsed = in_scope.select("url", "fetch_id", is_answered().alias("answered"), *details)
     chosen = (
-        layout.choose(F.col(name), F.col("fetch_id"), F.col("answered")).alias(name)
-        for layout, name in zip(layouts, names, strict=True)
+        layout.choose(F.col(_detail(layout)), F.col("fetch_id"), F.col("answered")).alias(_detail(layout))
+        for layout in scopes
     )
-    return parsed.groupBy("url").agg(*chosen).dropna(how="all", subset=names)
+    return parsed.groupBy("url").agg(*chosen).dropna(how="all", subset=[_detail(layout) for layout in scopes])
 
 
 def details_of(details: DataFrame, layout: Layout) -> DataFrame:
@@ -81,7 +99,7 @@ def extract_loans(parsed: DataFrame, details: DataFrame, layout: Layout) -> Data
 
 def extract_links(pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """`page_id` and `url` of every link from an answered list page to a detail page."""
-    answered = pages.where(is_answered() & F.col("layout").isin(*(layout.code for layout in layouts)))
+    answered = _in_layouts(pages, layouts).where(is_answered())
     cells = F.coalesce(*(F.when(_is(layout), layout.links(_body_if(layout))) for layout in layouts))
     links = answered.select("page_id", "layout", "site", F.explode_outer(cells).alias("link"))
     urls = F.array(*(layout.url(F.col("site"), F.when(_is(layout), F.col("link"))) for layout in layouts))
@@ -118,6 +136,10 @@ def investments(sheets: DataFrame) -> DataFrame:
     )
 
 
+def _in_layouts(pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    return pages.where(F.col("layout").isin(*(layout.code for layout in layouts)))
+
+
 def _is(layout: Layout) -> Column:
     return F.col("layout") == layout.code
 

@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.arrays import array_sum, deinterleave, let, zip_fields
-from lendscope.functions.json_values import json_field, json_objects, json_text
+from lendscope.functions.arrays import deinterleave, let, zip_fields
+from lendscope.functions.json_values import json_field, json_number, json_objects
 from lendscope.functions.markup import Pick, select_markup
 from lendscope.functions.terms import days_to_months, start_date
 from lendscope.functions.text import build_url, slice_text, strip_whitespace
@@ -40,6 +40,7 @@ class Layout(ABC):
 
     code: str
     columns: tuple[str, ...] = _LOAN_COLUMNS
+    links_stay_on_site = True
 
     @abstractmethod
     def entries(self, body: Column) -> Column:
@@ -79,9 +80,10 @@ class JsonLayout(Layout):
 
     path: str
     keys: Mapping[str, str]
+    numbers: tuple[str, ...]
 
     def entries(self, body: Column) -> Column:
-        return json_objects(body, self.path, self.keys)
+        return json_objects(body, self.path, self.keys, self.numbers)
 
     def links(self, body: Column) -> Column:
         return json_objects(body, self.path, {"link": self.keys["link"]})["link"]
@@ -115,16 +117,17 @@ class JsonListings(JsonLayout):
         "months": "month",
         "title": "goodsTitle",
     }
+    numbers = ("opened", "amount", "rate", "months")
 
     def url(self, site: Column, link: Column) -> Column:
         return F.concat(site, F.lit(self.detail_path), link)
 
     def values(self) -> dict[str, Column]:
         return {
-            "loan_date": epoch_ms_to_date(parse_number("opened", "decimal(18,0)")),
-            "amount": parse_money("amount"),
-            "rate": parse_number("rate", RATE),
-            "months": parse_whole("months"),
+            "loan_date": epoch_ms_to_date(parse_number(json_number("opened"), "decimal(18,0)").cast("bigint")),
+            "amount": parse_money(json_number("amount")),
+            "rate": parse_number(json_number("rate"), RATE),
+            "months": parse_whole(json_number("months")),
         }
 
     def detail(self, body: Column) -> Column:
@@ -136,6 +139,7 @@ class HtmlListings(HtmlLayout):
     """Lists that hold every number; the purpose stands in the prose of the detail page."""
 
     code = "B"
+    links_stay_on_site = False
     columns = (*_LOAN_COLUMNS, "purpose")
     cells = {
         "link": Pick("a.f18", "href"),
@@ -260,6 +264,7 @@ class TenderPages(HtmlLayout):
     code = "F"
     columns = ("page_id", "pos", "nid", *_LOAN_COLUMNS[2:])
     cells = {"link": Pick("a[target=_blank]", "id"), "title": Pick("p.fl"), "terms": Pick("div.contents", inner="dd")}
+    sheet_schema = "struct<paginator: struct<pages: variant>, dataRows: array<struct<addtime: string, account: variant>>>"
     # Parts of a loan are added with ten decimals, and only their sum is rounded to cents.
     _PART, _SUM = "decimal(26,10)", "decimal(36,10)"
 
@@ -274,21 +279,24 @@ class TenderPages(HtmlLayout):
             "remainder": self._yuan(slice_text(F.get("terms", 2), 1, -6)),
         }
 
-    def page_count(self, sheet: Column) -> Column:
-        """The number of sheets that a parsed sheet announces."""
-        return parse_whole(json_text(sheet, "$.paginator.pages"))
+    def page_count(self, body: Column) -> Column:
+        """The number of sheets that a sheet announces."""
+        return let(json_field(body, "$.paginator.pages", "variant"), lambda pages: parse_whole(json_number(pages)))
 
     def detail(self, body: Column) -> Column:
+        def add_tender(total: Column, tender: Column) -> Column:
+            return (total + F.coalesce(self._yuan(json_number(tender["account"])), F.lit(0))).try_cast(self._SUM)
+
         def summary(sheet: Column) -> Column:
-            tenders = F.try_variant_get(sheet, "$.dataRows", "array<variant>")
+            tenders = sheet["dataRows"]
             return _record(
-                n_sheets=self.page_count(sheet),
-                loan_date=date_prefix(json_text(sheet, "$.dataRows[0].addtime")),
-                bid=array_sum(F.transform(tenders, lambda row: self._yuan(json_text(row, "$.account"))), self._SUM),
+                n_sheets=parse_whole(json_number(sheet["paginator"]["pages"])),
+                loan_date=date_prefix(F.get(tenders, 0)["addtime"]),
+                bid=F.aggregate(tenders, F.lit(0).cast(self._SUM), add_tender),
             )
 
         is_sheet = body.contains("paginator") | body.contains("dataRows")
-        return F.when(is_sheet, let(json_field(body, dtype="variant"), summary))
+        return F.when(is_sheet, let(json_field(body, dtype=self.sheet_schema), summary))
 
     def loan_details(self, details: DataFrame) -> DataFrame:
         """Per loan, its date and the sum of its tenders; the sum is null unless every sheet was read."""
@@ -319,14 +327,15 @@ class DueDateListings(JsonLayout):
     code = "G"
     path = "$.project"
     keys = {"link": "name", "amount": "amount", "rate": "apr", "days": "period"}
+    numbers = ("amount", "rate")
 
     def url(self, site: Column, link: Column) -> Column:
         return F.concat(site, select_markup(link, {"href": Pick("a", "href", index=0)})["href"])
 
     def values(self) -> dict[str, Column]:
         return {
-            "amount": parse_money("amount", "万"),
-            "rate": parse_number("rate", RATE),
+            "amount": parse_money(json_number("amount"), "万"),
+            "rate": parse_number(json_number("rate"), RATE),
             "days": parse_whole(slice_text("days", 0, -1)),
         }
 

@@ -45,18 +45,20 @@ def running_maxima(df: DataFrame, order: RowOrder, values: Mapping[str, Column])
 
 
 def cut_large_groups(df: DataFrame, order: RowOrder) -> DataFrame:
-    """Add `_piece`: the number of the row's piece within its group, or null if the group is not cut."""
-    most_cuts = PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    """Add `_is_cut`, whether the row's group is cut, and `_piece`, the number of its piece within the group.
+
+    Never filter on `_piece`: Spark would push the filter through the search, doubling it at every step.
+    """
+    most_cuts = PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession) - 1
     place = F.struct(*(as_column(column).alias(f"by_{i}") for i, column in enumerate(order.by)))
     placed = df.withColumns({"_group": F.xxhash64(F.lit(0), *order.keys), "_place": place})
     # The broadcast has at most `most_cuts` rows, whatever the size of the data.
-    rows = placed.join(F.broadcast(_choose_cuts(placed, most_cuts)), "_group", "left")
-    rows = rows.withColumn("_piece", F.when(F.col("_cuts").isNotNull(), 0))
+    rows = placed.join(F.broadcast(_choose_cuts(placed, most_cuts)), "_group", "left").withColumn("_piece", F.lit(0))
     # Binary search for the number of cuts at or before the row, one projection per bit.
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
         rows = rows.withColumn("_piece", F.expr(f"_piece + if(get(_cuts, _piece + {step - 1}) <= _place, {step}, 0)"))
-    return rows.select(*df.columns, "_piece")
+    return rows.select(*df.columns, F.col("_cuts").isNotNull().alias("_is_cut"), "_piece")
 
 
 def _choose_cuts(placed: DataFrame, most_cuts: int) -> DataFrame:
@@ -80,7 +82,7 @@ def _running(
     rows = cut_large_groups(df, order)
     if order.drop_copies:
         rows = rows.distinct()
-    piece = [*order.keys, "_piece"]
+    piece = [*order.keys, "_is_cut", "_piece"]
 
     def scan(window: WindowSpec, inputs: Mapping[str, Column | str], prefix: str) -> dict[str, Column]:
         ends = {"before": -1, "overall": Window.unboundedFollowing}
@@ -91,13 +93,11 @@ def _running(
         }
 
     local = rows.withColumns(scan(Window.partitionBy(*piece).orderBy(*order.by), values, "_local"))
-    is_cut = F.col("_piece").isNotNull()
-    totals = rows.where(is_cut).groupBy(*piece).agg(*(aggregate(v).alias(f"_{name}") for name, v in values.items()))
-    across = scan(Window.partitionBy(*order.keys, is_cut).orderBy("_piece"), {n: f"_{n}" for n in values}, "_carried")
+    totals = rows.where("_is_cut").groupBy(*piece).agg(*(aggregate(v).alias(f"_{name}") for name, v in values.items()))
+    across = scan(Window.partitionBy(*piece[:-1]).orderBy("_piece"), {name: f"_{name}" for name in values}, "_carried")
     carried = totals.withColumns(across).select(*(F.col(name).alias(f"_of_{name}") for name in piece), *across)
 
-    same_piece = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in order.keys]
-    same_piece.append(F.col("_piece") == F.col("_of__piece"))
+    same_piece = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece]
     # One row per piece of a group that was cut, so the number of cuts bounds this broadcast too.
     joined = local.join(F.broadcast(carried), same_piece, "left")
     results = []

@@ -12,14 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.statistics import centered, partial_autocorrelations
-from lendscope.operators.records import explode_values
+from lendscope.functions.statistics import centered, partial_autocorrelations, power_sum
+from lendscope.operators.records import explode_values, with_computed
 from lendscope.operators.windows import Panel, centered_mean, log_return
 from lendscope.session import shuffle_partitions
 
 SMOOTHING = 7
 FEWEST_RETURNS_TO_MODEL = 100
 
+# A multiplication costs far less than a row, so each row of an autocorrelation adds up this many.
+_PRODUCTS_PER_ROW = 16
+
 
 def positive_series(df: DataFrame, panel: Panel, column: str) -> DataFrame:
     """The distinct rows with a positive value, partitioned by series for all later steps."""
@@ -56,11 +59,12 @@ def pack_returns(smoothed: DataFrame, panel: Panel, fewest: int = FEWEST_RETURNS
 
 def acf(packed: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
     """The autocorrelation `acf` at each `lag` from 0 that the series allows; null if it is constant."""
-    lag = F.explode(F.sequence(F.lit(0), F.least(F.lit(max_lag), F.size("deviations") - 1))).alias("lag")
-    per_lag = packed.where(F.col("n") > 0).select(*keys, "n", centered("values").alias("deviations")).select("*", lag)
-    terms = per_lag.select("*", F.posexplode_outer("deviations").alias("t", "deviation"))
-    product, square = F.col("deviation") * F.get("deviations", F.col("t") - F.col("lag")), F.pow("deviation", 2)
-    return terms.groupBy(*keys, "lag", "n").agg(F.try_divide(F.sum(product), F.sum(square)).alias("acf"))
+    series = with_computed(packed.where(F.col("n") > 0), {"d": centered("values")}).select(*keys, "n", "d")
+    lags = F.sequence(F.lit(0), F.least(F.lit(max_lag), F.size("d") - 1))
+    per_lag = series.withColumn("squares", power_sum("d", 2)).withColumn("lag", F.explode(lags))
+    strides = per_lag.withColumn("t", F.explode(F.sequence("lag", F.size("d") - 1, F.lit(_PRODUCTS_PER_ROW))))
+    products = " + ".join(f"coalesce(get(d, t + {i}) * get(d, t + {i} - lag), 0)" for i in range(_PRODUCTS_PER_ROW))
+    return strides.groupBy(*keys, "lag", "n").agg(F.try_divide(F.sum(F.expr(products)), F.max("squares")).alias("acf"))
 
 
 def pacf(correlations: DataFrame, keys: Sequence[str]) -> DataFrame:

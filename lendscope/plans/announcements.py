@@ -56,7 +56,7 @@ def announcement_listing(
     Writes the table `listing`, its dates, firms and urls to `listing_csv`, and `quarantined_responses`.
     """
     out = JobOutput(spark, "announcement_listing", out_dir)
-    with cached(parse_responses(load(spark, data_dir, "announcement_pages"))) as responses:
+    with cached(_responses(spark, data_dir)) as responses:
         found = search_announcements(listed_announcements(responses), keyword, kind, start, end)
         rows = found.select("page_id", "pos", "publish_date", "firm", F.concat(F.lit(site), "file_path").alias("url"))
         numbered = number_rows(rows, RowOrder([], ["page_id", "pos"]), "row_no", FIRST_ROW_NO)
@@ -160,7 +160,7 @@ def announcement_facts(
     Writes the tables `facts`, `counts`, `quarantined_responses` and `quarantined_files`.
     """
     out = JobOutput(spark, "announcement_facts", out_dir)
-    responses = parse_responses(load(spark, data_dir, "announcement_pages"))
+    responses = _responses(spark, data_dir)
     with cached(responses), cached(file_facts(_files(spark, data_dir), decoder)) as extracted:
         facts, *_ = together(
             spark,
@@ -175,7 +175,7 @@ def announcement_facts(
 
 def purchases_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announced purchases, totalled by city and month; each announcement counts once."""
-    responses = parse_responses(load(spark, data_dir, "announcement_pages"))
+    responses = _responses(spark, data_dir)
     extracted = with_amount(with_place(tokenized(_files(spark, data_dir))))
     facts = listed_facts(responses, extracted, load(spark, data_dir, "place_names"))
     located = facts.dropna(subset=["city", "publish_date"])
@@ -197,6 +197,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_spread(spark, data_dir, "announcement_files")
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_responses(load_spread(spark, data_dir, "announcement_pages"))
+
+
 def _malformed(responses: DataFrame) -> DataFrame:
     return split_failures(responses)[1].drop("entries")
 

@@ -8,8 +8,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.arrays import let
-from lendscope.functions.json_values import json_field
 from lendscope.functions.text import build_url, slice_text
 from lendscope.operators.extraction import extract_links, is_answered, is_delivered, listed_loans, parse_listings
 from lendscope.operators.joins import latest_rows, union_platforms
@@ -45,7 +43,7 @@ def subpage_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     first_sheets = sheets.where(F.col("url").endswith("&page=1")).select(
         F.col("url").alias("parent_url"),
         "fetch_id",
-        let(json_field("body", dtype="variant"), TENDER_PAGES.page_count).alias("n_sheets"),
+        TENDER_PAGES.page_count(F.col("body")).alias("n_sheets"),
     )
     parents = latest_rows(first_sheets, ["parent_url"], ["fetch_id"]).drop("fetch_id")
     planned = expand_pages(parents, "n_sheets").withColumn(

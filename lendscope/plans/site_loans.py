@@ -21,7 +21,7 @@ from lendscope.operators.layouts import Layout
 from lendscope.operators.records import split_failures
 from lendscope.session import cached, together
 from lendscope.sources.outputs import JobOutput, StoredTable
-from lendscope.sources.tables import load_spread
+from lendscope.sources.tables import load, load_spread
 
 DUE_DATE_COLUMNS = ("page_id", "pos", "url", "due_date", "amount", "rate", "days", "title", "status")
 
@@ -101,7 +101,7 @@ def investments_from_product_pages(spark: SparkSession, data_dir: str, out_dir:
     Writes the table `investments`, the same rows to `investments_csv`, and `quarantined_sheets`.
     """
     out = JobOutput(spark, "investments_from_product_pages", out_dir)
-    details = extraction.parse_details(load_spread(spark, data_dir, "detail_pages"), [layouts.PRODUCT_HISTORY])
+    details = _details(spark, data_dir, [layouts.PRODUCT_HISTORY])
     pages = load_spread(spark, data_dir, "listing_pages")
     with cached(details), cached(extraction.investor_sheets(pages, details)) as sheets:
         readable, unreadable = split_failures(sheets)
@@ -151,10 +151,13 @@ def _extract_layouts(out: JobOutput, data_dir: str, tables: dict[Layout, StoredT
 
 
 def _parse(spark: SparkSession, data_dir: str, wanted: Sequence[Layout]) -> tuple[DataFrame, DataFrame]:
-    return (
-        extraction.parse_listings(load_spread(spark, data_dir, "listing_pages"), wanted),
-        extraction.parse_details(load_spread(spark, data_dir, "detail_pages"), wanted),
-    )
+    pages = load_spread(spark, data_dir, "listing_pages")
+    return extraction.parse_listings(pages, wanted), _details(spark, data_dir, wanted)
+
+
+def _details(spark: SparkSession, data_dir: str, wanted: Sequence[Layout]) -> DataFrame:
+    scopes = extraction.link_scopes(load(spark, data_dir, "listing_pages"), wanted)
+    return extraction.parse_details(load_spread(spark, data_dir, "detail_pages"), scopes)
 
 
 def _layout_job(out: JobOutput, data_dir: str, layout: Layout) -> DataFrame:

@@ -96,3 +96,11 @@ def test_missing_runs_at_either_end_and_over_vast_gaps(spark):
     numbers = spark.createDataFrame(rows, "key int, number int, here boolean")
     runs = sequences.missing_ids(numbers, ["key"], "number", F.col("here"))
     assert_same_rows(runs.collect(), [(1, 1, 2, 2), (1, 4, top, top - 3), (4, 1, 2, 2)])
+
+
+def test_the_plan_stays_small_on_a_large_cluster(spark, table):
+    def plan_size(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return len(sequences.number_rows(table, BY_ID)._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_size("20000") < 4 * plan_size("8")
