@@ -16,6 +16,7 @@ from lendscope.plans import (
     announcements,
     crawl,
     exports,
+    market,
     models,
     network,
     rate_index,
@@ -29,7 +30,20 @@ from lendscope.sources.folders import new_run_folder
 from lendscope.sources.outputs import JobOutput
 from lendscope.streaming import jobs as streams
 
-_MODULES = (site_loans, crawl, exports, rate_index, series, models, tenders, announcements, network, web_pages, streams)
+_MODULES = (
+    site_loans,
+    crawl,
+    exports,
+    rate_index,
+    market,
+    series,
+    models,
+    tenders,
+    announcements,
+    network,
+    web_pages,
+    streams,
+)
 
 
 def _picks(text: str) -> dict[str, Pick]:

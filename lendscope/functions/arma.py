@@ -69,7 +69,8 @@ def _fit_orders(batch: list[np.ndarray], length: int, max_order: int) -> list[li
             found.points[lost], found.values[lost], sigma2[lost] = (values[lost] for values in inherited)
         loglik = -found.values - n[owner] / 2 * np.log(variance[owner])
         for i, (row, point) in enumerate(zip(owner, found.points, strict=True)):
-            fits[row].append((-point[is_ar[i]], point[~is_ar[i]], sigma2[i] * variance[row], loglik[i], found.settled[i]))
+            ar, ma = -point[is_ar[i]], point[~is_ar[i]]
+            fits[row].append((ar, ma, sigma2[i] * variance[row], loglik[i], found.settled[i]))
     return fits
 
 

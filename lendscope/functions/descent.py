@@ -96,7 +96,8 @@ def minimize(
 def evaluate(function: Callable, points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     """`function(points, rows)`, in slices whose working arrays stay in the processor's cache."""
     slices = (slice(first, first + _POINTS_PER_CALL) for first in range(0, len(rows), _POINTS_PER_CALL))
-    return [np.concatenate(parts) for parts in zip(*(function(points[part], rows[part]) for part in slices), strict=True)]
+    results = [function(points[part], rows[part]) for part in slices]
+    return [np.concatenate(parts) for parts in zip(*results, strict=True)]
 
 
 def _hessians(objective: Objective, points, rows, gradients, known, step: float = 1e-8) -> np.ndarray:

@@ -109,7 +109,8 @@ def _negative_loglik(parameters: np.ndarray, data: np.ndarray) -> tuple[np.ndarr
 
     errors = data[:, 0] - (mean[:, None] @ regressors)[:, 0]
     squares = errors**2
-    variances = _decaying_sums(np.hstack([squares.sum(1, keepdims=True) / count, omega + alpha * squares[:, :-1]]), beta)
+    first = squares.sum(axis=1, keepdims=True) / count
+    variances = _decaying_sums(np.hstack([first, omega + alpha * squares[:, :-1]]), beta)
     ratios, direct = squares / variances, weights / variances
     value = (weights * (np.log(2 * np.pi * variances.real) + ratios)).sum(axis=1)
 

@@ -60,7 +60,8 @@ def with_place(texts: DataFrame) -> DataFrame:
 def with_amount(texts: DataFrame) -> DataFrame:
     """Add `amount_text` and `amount_yuan` to documents with `tokens`."""
     found = texts.withColumn("_amount", extract_amount("tokens"))
-    return found.withColumns({"amount_text": F.col("_amount.text"), "amount_yuan": F.col("_amount.yuan")}).drop("_amount")
+    text, yuan = F.col("_amount.text").alias("amount_text"), F.col("_amount.yuan").alias("amount_yuan")
+    return found.select(*texts.columns, text, yuan)
 
 
 def tokenized(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
@@ -95,7 +96,9 @@ def extraction_report(facts: DataFrame, groups: Sequence[Column | str] = ()) ->
         "returns": F.array_size("returns") > 0,
         "categories": F.array_size("categories") > 0,
     }
-    found = (F.struct(F.lit(name).alias("field"), F.count_if(test).alias("n_found")) for name, test in has_value.items())
+    found = (
+        F.struct(F.lit(name).alias("field"), F.count_if(test).alias("n_found")) for name, test in has_value.items()
+    )
     statuses = {"n_ok": READABLE, "n_nr": NOT_READABLE, "n_nc": UNMAPPED_GLYPHS}
     counts = facts.groupBy(*groups).agg(
         F.count("*").alias("n_files"),

@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.terms import ALL_LOANS, BUCKETS, maturity_bucket
 from lendscope.functions.text import as_column
 from lendscope.functions.values import MONEY_TOTAL
+from lendscope.operators.windows import Panel
 
+INDEX = Panel(["bucket"], "loan_date")
 INDEX_KEYS = ("bucket", "loan_date")
 
 
@@ -81,6 +83,21 @@ def index_by_maturity(loans: DataFrame) -> DataFrame:
     return rates_of(sums_by_maturity(loans))
 
 
+def rate_percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per key, `n_loans` and the exact percentiles `p<percent>`, from the `count` of loans at each `rate`.
+
+    Rates have four decimals, so such counts are a small summary of any number of loans.
+    """
+    by_rate = Window.partitionBy(*keys).orderBy("rate")
+    whole = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.withColumns({"rank": F.sum("count").over(by_rate), "n_loans": F.sum("count").over(whole)})
+    percentiles = (
+        F.min(F.when(F.col("rank") * 100 >= F.col("n_loans") * percent, F.col("rate"))).alias(f"p{percent}")
+        for percent in percents
+    )
+    return ranked.groupBy(*keys, "n_loans").agg(*percentiles)
+
+
 def side_by_side(index: DataFrame) -> DataFrame:
     """The term structure: one row per day, with a column `rate_<bucket>` for each bucket."""
     rates = (F.max(F.when(F.col("bucket") == name, F.col("rate"))).alias(f"rate_{name}") for name in BUCKETS)

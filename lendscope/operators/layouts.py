@@ -217,7 +217,10 @@ class TableCells(HtmlLayout):
         return zip_fields({"link": found["link"], "title": found["title"], **terms})
 
     def values(self) -> dict[str, Column]:
-        return {"rate": parse_number(slice_text("rate", 0, -1), RATE), "months": parse_whole(slice_text("months", 0, -2))}
+        return {
+            "rate": parse_number(slice_text("rate", 0, -1), RATE),
+            "months": parse_whole(slice_text("months", 0, -2)),
+        }
 
     def detail(self, body: Column) -> Column:
         picks = {
@@ -264,7 +267,9 @@ class TenderPages(HtmlLayout):
     code = "F"
     columns = ("page_id", "pos", "nid", *_LOAN_COLUMNS[2:])
     cells = {"link": Pick("a[target=_blank]", "id"), "title": Pick("p.fl"), "terms": Pick("div.contents", inner="dd")}
-    sheet_schema = "struct<paginator: struct<pages: variant>, dataRows: array<struct<addtime: string, account: variant>>>"
+    sheet_schema = (
+        "struct<paginator: struct<pages: variant>, dataRows: array<struct<addtime: string, account: variant>>>"
+    )
     # Parts of a loan are added with ten decimals, and only their sum is rounded to cents.
     _PART, _SUM = "decimal(26,10)", "decimal(36,10)"
 

@@ -48,12 +48,14 @@ def pack_forms(smoothed: DataFrame, panel: Panel) -> DataFrame:
 
 
 def pack_returns(smoothed: DataFrame, panel: Panel, fewest: int = FEWEST_RETURNS_TO_MODEL) -> DataFrame:
-    """The packed returns, and their `days`, of the series that have enough to model and not all equal."""
+    """The packed returns, their `days` and the `last_level` of the series with enough returns, not all equal."""
     packed = smoothed.dropna(subset=["log_return"]).groupBy(*panel.keys)
-    rows = packed.agg(F.count("*").alias("n"), panel.in_order(F.struct(panel.day, "log_return")).alias("rows"))
-    returns = rows.select(
-        *panel.keys, "n", F.col("rows.log_return").alias("values"), F.col("rows")[panel.day].alias("days")
+    rows = packed.agg(
+        F.count("*").alias("n"),
+        F.max_by("level", panel.day).alias("last_level"),
+        panel.in_order(F.struct(panel.day, "log_return")).alias("rows"),
     )
+    returns = rows.withColumns({"values": F.col("rows.log_return"), "days": F.col("rows")[panel.day]}).drop("rows")
     return returns.where((F.col("n") >= fewest) & (F.array_min("values") < F.array_max("values")))
 
 

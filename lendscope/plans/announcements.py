@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.facts import amount_candidates, extract_categories, extract_percentages
 from lendscope.functions.text import flatten_text
-from lendscope.functions.tokens import READABLE, split_sentences
+from lendscope.functions.tokens import READABLE, split_sentences, text_status
 from lendscope.functions.values import MONEY_TOTAL, utc_date
 from lendscope.operators.announcements import (
     decode_files,
@@ -28,12 +28,14 @@ from lendscope.operators.announcements import (
     with_city,
     with_place,
 )
+from lendscope.operators.reading_order import text_in_reading_order
 from lendscope.operators.records import explode_values, split_failures, widen_array
 from lendscope.operators.running import RowOrder
 from lendscope.operators.sequences import number_rows
 from lendscope.session import cached, together
-from lendscope.sources.files import Decoder
+from lendscope.sources.files import Decoder, read_files
 from lendscope.sources.outputs import JobOutput
+from lendscope.sources.pdf import text_runs
 from lendscope.sources.tables import load, load_spread
 
 # Announcements are numbered like the rows of a spreadsheet whose first row is the header.
@@ -86,6 +88,20 @@ def announcement_decode(
     return texts
 
 
+def announcement_pdf_text(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pages: tuple[int, ...] = ()
+) -> DataFrame:
+    """The text, in reading order, of every PDF under `data_dir`, or of the given pages of each, counted from 1.
+
+    Writes the table `texts`. A file that cannot be read keeps its row, with status `NR`.
+    """
+    files = read_files(spark, data_dir, "*.[pP][dD][fF]")
+    runs = files.select("path", F.posexplode_outer(text_runs("content", pages)).alias("pos", "run"))
+    texts = text_in_reading_order(runs.select("path", "pos", "run.*"), "path")
+    rows = texts.select("path", text_status("text").alias("status"), "n_pages", "text")
+    return JobOutput(spark, "announcement_pdf_text", out_dir).publish("texts", rows)
+
+
 def announcement_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every readable file, on which the extraction rules work."""
     return explode_values(tokenized(_files(spark, data_dir)), "tokens", ["doc_id"], "token")
@@ -147,7 +163,8 @@ def announcement_categories(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out = JobOutput(spark, "announcement_categories", out_dir)
     texts = tokenized(_files(spark, data_dir))
-    named = out.publish("categories", texts.select("doc_id", "status", extract_categories("tokens").alias("categories")))
+    rows = texts.select("doc_id", "status", extract_categories("tokens").alias("categories"))
+    named = out.publish("categories", rows)
     out.export("categories_csv", widen_array(named, "categories"), header=False)
     return named
 

@@ -1,47 +1,36 @@
-"""Companies and people on the stored search and profile pages of a professional network.
-
-Search pages carry their results as JSON inside hidden `code` blocks. Of several stored versions of a
-page, the one with the greatest page_id counts.
-"""
+"""Companies and people on the stored search and profile pages of a professional network."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.arrays import positions_where
-from lendscope.functions.json_values import json_objects
-from lendscope.functions.markup import Pick, select_markup
-from lendscope.functions.text import contains_any, join_fields, slice_text, squeeze_space, trim_space
-from lendscope.operators.joins import attach_details, first_match, latest_rows
-from lendscope.operators.records import explode_records, extract_fields
+from lendscope.functions.text import contains_any, join_fields, squeeze_space, trim_space
+from lendscope.operators.joins import attach_details, first_match
+from lendscope.operators.network import (
+    ENTITY_KEYS,
+    PROFILE_FIELDS,
+    company_searches,
+    embedded_json,
+    filter_entities,
+    look_up_people,
+    parse_people_pages,
+)
+from lendscope.operators.records import explode_records
 from lendscope.session import cached, together
 from lendscope.sources.outputs import JobOutput
 from lendscope.sources.tables import load, load_spread
 
 MISSING = "NA"
-
-HIDDEN_BLOCK = "code[style='display: none']"
-RESULTS_BLOCK_NO = 10
-COMPANY_SEARCH_SUFFIX = " CEO"
 PERSON_TYPE = "example.MiniProfile"
-ENTITY_KEYS = {"entity_type": "$type", "first_name": "firstName", "last_name": "lastName", "occupation": "occupation"}
-
-PROFILE_FIELDS = {
-    "name": Pick("h1[class*=pv-top-card-section]", index=0),
-    "location": Pick("h3[class*=pv-top-card-section]", index=0),
-    "education": Pick("span[class*=pv-top-card-v2-section__school]", index=0),
-    "connections": Pick("span[class*=pv-top-card-v2-section__connections]", index=0),
-}
 
 
 def company_people(spark: SparkSession, data_dir: str, *, person_type: str = PERSON_TYPE) -> DataFrame:
     """The people whom each company's search page shows as working there."""
-    searches = _company_searches(spark, data_dir)
-    found = attach_details(_companies(spark, data_dir), searches, "company", "inner")
-    people = explode_records(found, "entities", ["term_id", "company"]).where(_works_there(person_type))
+    found = attach_details(_companies(spark, data_dir), company_searches(_pages(spark, data_dir)), "company", "inner")
+    people = filter_entities(explode_records(found, "entities", ["term_id", "company"]), person_type)
     return people.select("term_id", "pos", "company", "first_name", "last_name", "occupation")
 
 
@@ -59,8 +48,8 @@ def company_leaders(
     """
     out = JobOutput(spark, "company_leaders", out_dir)
     companies = _companies(spark, data_dir)
-    with cached(_company_searches(spark, data_dir)) as searches:
-        staff = explode_records(searches, "entities", ["company"]).where(_works_there(person_type))
+    with cached(company_searches(_pages(spark, data_dir))) as searches:
+        staff = filter_entities(explode_records(searches, "entities", ["company"]), person_type)
         hits = staff.where(contains_any("occupation", roles)).dropna(subset=["first_name", "last_name"])
         named = hits.select("company", "pos", join_fields(["first_name", "last_name"], " ").alias("leader"))
         leaders = first_match(companies, named, "company", ["pos"]).drop("pos").fillna({"leader": MISSING})
@@ -74,9 +63,8 @@ def company_leaders(
 
 def embedded_entities_by_marker(spark: SparkSession, data_dir: str, *, marker: str = "MiniProfile") -> DataFrame:
     """All entities in the first hidden block of each page that holds the marker, wherever that block sits."""
-    pages = extract_fields(load_spread(spark, data_dir, "network_pages"), ["page_id"], {"blocks": Pick(HIDDEN_BLOCK)})
-    marked = pages.withColumn("block_no", F.get(positions_where("blocks", lambda block: block.contains(marker)), 0))
-    entities = explode_records(marked, _entities(F.get("blocks", "block_no")), ["page_id", "block_no"])
+    blocks = embedded_json(_pages(spark, data_dir), ["page_id"], marker)
+    entities = explode_records(blocks, "entities", ["page_id", "block_no"])
     return entities.select("page_id", "pos", "block_no", *ENTITY_KEYS)
 
 
@@ -84,54 +72,29 @@ def profile_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Name, location, education and connections of each person whom a search finds by their exact name.
 
     People not exported before are appended to the table `profiles` and to the headerless `profiles_csv`.
-    The terms that found nobody are written to `names_without_hit`.
+    All of this run's terms are written to `lookups`, and those that found nobody to `names_without_hit`.
     """
     out = JobOutput(spark, "profile_export", out_dir)
-    pages = load_spread(spark, data_dir, "network_pages").where(F.col("html").isNotNull())
-    picks = {"hrefs": Pick("a", "href"), "labels": Pick("a", inner="span"), **PROFILE_FIELDS}
-    hit = F.get(positions_where("labels", lambda labels: F.array_contains(labels, F.col("keywords"))), 0)
-    parsed = extract_fields(pages, ["page_id", "url", "keywords"], picks).select(
-        "page_id", "url", "keywords", hit.isNotNull().alias("has_hit"), F.get("hrefs", hit).alias("link"), *PROFILE_FIELDS
-    )
-    people = load(spark, data_dir, "lookup_terms").where(F.col("kind") == "person")
-    with cached(parsed):
-        searches = parsed.select(F.col("keywords").alias("term"), "page_id", "has_hit", F.col("link").alias("profile_url"))
-        profiles = parsed.select(F.col("url").alias("profile_url"), "page_id", *PROFILE_FIELDS)
-        for versions, key in ((searches, "term"), (profiles, "profile_url")):
-            people = attach_details(people, latest_rows(versions, [key], ["page_id"]).drop("page_id"), key)
-        looked_up = out.publish("lookups", people.drop("kind"))
-
-    has_hit = F.col("has_hit").eqNullSafe(True)
+    people = load(spark, data_dir, "lookup_terms").where(F.col("kind") == "person").drop("kind")
+    with cached(parse_people_pages(_pages(spark, data_dir))) as parsed:
+        looked_up = out.publish("lookups", look_up_people(people, parsed))
+
     tidy = (F.coalesce(squeeze_space(name), F.lit(MISSING)).alias(name) for name in PROFILE_FIELDS)
-    found = looked_up.where(has_hit).select("term_id", "profile_url", *tidy)
+    found = looked_up.where("has_hit").select("term_id", "profile_url", *tidy)
     exported = out.table("profiles")
     together(
         spark,
         partial(exported.append, exported.unseen(found, "term_id")),
-        partial(out.publish, "names_without_hit", looked_up.where(~has_hit).select("term_id", "term")),
+        partial(out.publish, "names_without_hit", looked_up.where(~F.col("has_hit")).select("term_id", "term")),
     )
     out.export_appended("profiles_csv", exported, list(PROFILE_FIELDS))
     return found
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_spread(spark, data_dir, "network_pages")
+
+
 def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = load(spark, data_dir, "lookup_terms").where(F.col("kind") == "company")
     return terms.select("term_id", trim_space("term").alias("company"))
-
-
-def _company_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per searched company, the `entities` on its page; null if the block is missing or malformed."""
-    pages = load_spread(spark, data_dir, "network_pages")
-    company = slice_text("keywords", 0, -len(COMPANY_SEARCH_SUFFIX))
-    searches = pages.where(F.col("html").isNotNull() & F.col("keywords").endswith(COMPANY_SEARCH_SUFFIX) & (company != ""))
-    block = select_markup("html", {"block": Pick(HIDDEN_BLOCK, index=RESULTS_BLOCK_NO)})["block"]
-    versions = searches.select(company.alias("company"), "page_id", _entities(block).alias("entities"))
-    return latest_rows(versions, ["company"], ["page_id"]).drop("page_id")
-
-
-def _entities(block: Column) -> Column:
-    return json_objects(block, "$.included", ENTITY_KEYS)
-
-
-def _works_there(person_type: str) -> Column:
-    return (F.col("entity_type") == person_type) & F.col("occupation").contains(F.col("company"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from lendscope.functions.terms import BUCKETS, maturity_bucket
 from lendscope.functions.values import MONEY_TOTAL, utc_date
 from lendscope.operators.index import (
+    INDEX,
     INDEX_KEYS,
     add_sums,
     filter_period,
     index_by_maturity,
+    rate_percentiles,
     rates_of,
     side_by_side,
     sums_by_maturity,
@@ -19,19 +21,15 @@ from lendscope.operators.index import (
     weighted_sums,
     with_all_bucket,
 )
-from lendscope.operators.interbank import benchmark_lead_lag, join_benchmark
-from lendscope.operators.windows import Panel, moving_average
+from lendscope.operators.interbank import TENORS, benchmark_lead_lag, join_benchmark
+from lendscope.operators.windows import moving_average
 from lendscope.sources.delimited import write_index_tsv
 from lendscope.sources.outputs import FULL, JobOutput
 from lendscope.sources.tables import load
 
-INDEX = Panel(["bucket"], "loan_date")
-
 # Buckets that are compared with the one-year quote; all others take the six-month quote.
 ONE_YEAR_BUCKETS = ("12m", "over_12m")
 
-PERCENTILES = (10, 50, 90)
-
 
 def rate_index_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sizes: tuple[int, ...] = (7, 14, 21)
@@ -42,7 +40,8 @@ def rate_index_report(
     """
     index = index_by_maturity(load(spark, data_dir, "loans"))
     averages = (moving_average("rate", INDEX, size).alias(f"ma_{size}") for size in sizes)
-    return JobOutput(spark, "rate_index_report", out_dir).publish("report", index.select(*INDEX_KEYS, "rate", *averages))
+    report = index.select(*INDEX_KEYS, "rate", *averages)
+    return JobOutput(spark, "rate_index_report", out_dir).publish("report", report)
 
 
 def rate_index_by_maturity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,9 +84,16 @@ def interbank_overlay(
 
 def interbank_lead_lag(spark: SparkSession, data_dir: str, *, smoothing: int = 7, max_lag: int = 9) -> DataFrame:
     """Whether each maturity's smoothed lending rate leads the interbank rate of a similar term."""
-    tenor = F.when(F.col("bucket").isin(*ONE_YEAR_BUCKETS), "y1").otherwise("m6")
-    leads = benchmark_lead_lag(_quoted_index(spark, data_dir, smoothing), INDEX, max_lag, tenor)
-    return leads.select("bucket", "lag", "tenor", "n_pairs", "correlation")
+    return _lead_lag(_quoted_index(spark, data_dir, smoothing), max_lag)
+
+
+def interbank_lead_lag_on_shared_days(
+    spark: SparkSession, data_dir: str, *, bucket: str = "1m", smoothing: int = 7, max_lag: int = 9
+) -> DataFrame:
+    """`interbank_lead_lag` with only the quotes of days on which one bucket had loans, so all use the same days."""
+    has_bucket = F.bool_or(F.col("bucket") == bucket).over(Window.partitionBy("loan_date"))
+    shared = {tenor: F.when(has_bucket, F.col(tenor)) for tenor in TENORS}
+    return _lead_lag(_quoted_index(spark, data_dir, smoothing).withColumns(shared), max_lag)
 
 
 def rate_index_late_refresh(
@@ -154,26 +160,17 @@ def investor_weighted_rate_index(spark: SparkSession, data_dir: str) -> DataFram
     return rates_of(add_sums(with_all_bucket(priced), keys), keys).withColumnRenamed("n_loans", "n_tenders")
 
 
-def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly spread of loan rates behind the index, per maturity.
-
-    Rates have four decimals, so a count per distinct rate is a small summary of any number of loans.
-    The quantiles are read from it, and come out exact.
-    """
+def approx_rate_quantiles(spark: SparkSession, data_dir: str, *, percents: tuple[int, ...] = (10, 50, 90)) -> DataFrame:
+    """The monthly spread of loan rates behind the index, per maturity; the percentiles come out exact."""
     loans = load(spark, data_dir, "loans").dropna(subset=["loan_date", "rate"])
-    cells = loans.groupBy(maturity_bucket("months").alias("bucket"), F.trunc("loan_date", "month").alias("month"), "rate")
-    by_rate = Window.partitionBy("bucket", "month").orderBy("rate")
-    ranked = with_all_bucket(cells.count()).withColumns(
-        {
-            "rank": F.sum("count").over(by_rate),
-            "n_loans": F.sum("count").over(by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    quantiles = (
-        F.min(F.when(F.col("rank") * 100 >= F.col("n_loans") * percent, F.col("rate"))).alias(f"p{percent}")
-        for percent in PERCENTILES
-    )
-    return ranked.groupBy("bucket", "month", "n_loans").agg(*quantiles)
+    cells = loans.withColumns({"bucket": maturity_bucket("months"), "month": F.trunc("loan_date", "month")})
+    counts = cells.groupBy("bucket", "month", "rate").count()
+    return rate_percentiles(with_all_bucket(counts), ["bucket", "month"], percents)
+
+
+def _lead_lag(quoted: DataFrame, max_lag: int) -> DataFrame:
+    tenor = F.when(F.col("bucket").isin(*ONE_YEAR_BUCKETS), "y1").otherwise("m6")
+    return benchmark_lead_lag(quoted, INDEX, max_lag, tenor).select("bucket", "lag", "tenor", "n_pairs", "correlation")
 
 
 def _quoted_index(spark: SparkSession, data_dir: str, smoothing: int) -> DataFrame:

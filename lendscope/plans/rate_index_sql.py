@@ -3,7 +3,7 @@
 BUCKET = """CASE WHEN months <= 1 THEN '1m' WHEN months <= 3 THEN '3m' WHEN months <= 6 THEN '6m'
     WHEN months <= 12 THEN '12m' WHEN months > 12 THEN 'over_12m' END"""
 
-_WEIGHTED_RATE = "sum(rate::DECIMAL(20,4) * amount)::DOUBLE / nullif(sum(amount), 0)::DOUBLE"
+WEIGHTED_RATE = "sum(rate::DECIMAL(20,4) * amount)::DOUBLE / nullif(sum(amount), 0)::DOUBLE"
 
 _INDEX = f"""
 WITH bucketed AS (
@@ -12,7 +12,7 @@ WITH bucketed AS (
 ), counted AS (
     SELECT * FROM bucketed WHERE loan_date IS NOT NULL AND rate IS NOT NULL AND amount IS NOT NULL
 ), daily AS (
-    SELECT bucket, loan_date, {_WEIGHTED_RATE} AS rate, sum(amount)::DECIMAL(28,2) AS volume, count(*) AS n_loans
+    SELECT bucket, loan_date, {WEIGHTED_RATE} AS rate, sum(amount)::DECIMAL(28,2) AS volume, count(*) AS n_loans
     FROM counted GROUP BY bucket, loan_date
 )"""
 
@@ -56,17 +56,24 @@ FROM daily GROUP BY loan_date
 
 INTERBANK_OVERLAY = f"{_QUOTED_INDEX} SELECT bucket, loan_date, rate, ma_7, m6 AS interbank_6m FROM quoted"
 
-INTERBANK_LEAD_LAG = f"""{_QUOTED_INDEX}, pairs AS (
+_LEAD_LAG = """pairs AS (
     SELECT bucket, k::INT AS lag, if(bucket IN ('12m', 'over_12m'), 'y1', 'm6') AS tenor,
-        if(tenor = 'y1', y1, m6) AS x, lag(ma_7, k) OVER (PARTITION BY bucket, k ORDER BY loan_date) AS y
+        if(loan_date IN (FROM quote_days), if(tenor = 'y1', y1, m6), NULL) AS x,
+        lag(ma_7, k) OVER (PARTITION BY bucket, k ORDER BY loan_date) AS y
     FROM (SELECT *, unnest(range(10)) AS k FROM quoted)
 )
 SELECT bucket, lag, tenor, count(x + y) AS n_pairs, nullif(corr(x, y), 'NaN'::DOUBLE) AS correlation
 FROM pairs GROUP BY ALL
 """
 
+INTERBANK_LEAD_LAG = f"{_QUOTED_INDEX}, quote_days AS (SELECT loan_date FROM quoted), {_LEAD_LAG}"
+
+INTERBANK_LEAD_LAG_ON_SHARED_DAYS = (
+    f"{_QUOTED_INDEX}, quote_days AS (SELECT loan_date FROM quoted WHERE bucket = '1m'), {_LEAD_LAG}"
+)
+
 RATE_INDEX_LATE_REFRESH = f"""{_INDEX}, published AS (
-    SELECT bucket, loan_date, {_WEIGHTED_RATE} AS old_rate, count(*) AS n_before
+    SELECT bucket, loan_date, {WEIGHTED_RATE} AS old_rate, count(*) AS n_before
     FROM counted WHERE scraped_at < TIMESTAMPTZ '2018-01-01 00:00:00+00' GROUP BY bucket, loan_date
 )
 SELECT bucket, loan_date, old_rate, rate, n_loans,
@@ -81,7 +88,7 @@ WITH priced AS (
     WINDOW market AS (PARTITION BY {BUCKET}, loan_date)
 ), monthly AS (
     SELECT platform, date_trunc('month', loan_date)::DATE AS month, sum(amount)::DECIMAL(28,2) AS volume,
-        {_WEIGHTED_RATE} AS rate, sum(benchmark * amount) / sum(amount) AS market_rate
+        {WEIGHTED_RATE} AS rate, sum(benchmark * amount) / sum(amount) AS market_rate
     FROM priced GROUP BY 1, 2
 )
 SELECT *, rate / nullif(market_rate, 0) AS premium FROM monthly
@@ -93,7 +100,7 @@ WITH bids AS (
     FROM (SELECT DISTINCT * FROM tenders) JOIN (SELECT DISTINCT loan_id, rate, months FROM loans) USING (loan_id)
     WHERE addtime IS NOT NULL AND account IS NOT NULL AND rate IS NOT NULL
 )
-SELECT bucket, tender_date, {_WEIGHTED_RATE} AS rate, sum(amount)::DECIMAL(28,2) AS volume, count(*) AS n_tenders
+SELECT bucket, tender_date, {WEIGHTED_RATE} AS rate, sum(amount)::DECIMAL(28,2) AS volume, count(*) AS n_tenders
 FROM (SELECT {BUCKET} AS bucket, * FROM bids WHERE months IS NOT NULL UNION ALL SELECT 'all', * FROM bids)
 GROUP BY bucket, tender_date
 """

@@ -122,8 +122,8 @@ def pages_to_rate_index(spark: SparkSession, data_dir: str, out_dir: str | None
     that stops before that is resumed by the next, which keeps the layouts finished under `extracted`.
     """
     out = JobOutput(spark, "pages_to_rate_index", out_dir)
-    run = out.versions("index").last_finished() + 1
-    extracted = {layout: out.table(f"extracted/run-{run}/{layout.code}", ALL_LOANS_SCHEMA) for layout in layouts.LAYOUTS}
+    run = f"extracted/run-{out.versions('index').last_finished() + 1}"
+    extracted = {layout: out.table(f"{run}/{layout.code}", ALL_LOANS_SCHEMA) for layout in layouts.LAYOUTS}
     _extract_layouts(out, data_dir, {layout: table for layout, table in extracted.items() if not table.exists()})
 
     listed = union_platforms(table.read() for table in extracted.values())

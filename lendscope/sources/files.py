@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from lendscope.functions.text import as_column
-from lendscope.session import ship_with_tasks
+from lendscope.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -20,7 +22,9 @@ Decoder = Callable[[bytes], str]
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """`path` and binary `content` of every non-empty file in a folder and its sub-folders."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).select("path", "content")
+    # Spark gives a task only a few dozen files, however small they are.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return reader.load(folder).select("path", "content").coalesce(tasks)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,16 +36,21 @@ def decode_content(content: Column | str, decoder: Decoder | None = None) -> Col
     """The text of a file: strict UTF-8, or what `decoder` makes of its bytes. Null if that fails."""
     if decoder is None:
         return F.try_validate_utf8(as_column(content).cast("string"))
+    return decode_with(content, lambda data: decoder(data).encode(), pa.string())
 
-    def attempt(data: bytes | None) -> bytes | None:
+
+def decode_with(content: Column | str, decoder: Callable[[bytes], Any], result_type: pa.DataType) -> Column:
+    """What `decoder` makes of a file's bytes, such as the rows of a workbook; null if it raises."""
+
+    def attempt(data: bytes | None) -> Any:
         try:
-            return None if data is None else decoder(data).encode()
+            return None if data is None else decoder(data)
         except Exception as error:
             logging.getLogger(__name__).info("a file could not be decoded: %r", error)
             return None
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(from_arrow_type(result_type))
     def decode(files: pa.Array) -> pa.Array:
-        return pa.array([attempt(data) for data in files.to_pylist()], pa.string())
+        return pa.array([attempt(data) for data in files.to_pylist()], result_type)
 
     return decode(content)

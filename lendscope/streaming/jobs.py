@@ -67,7 +67,8 @@ def stream_fetch_state(
     out = JobOutput(spark, "stream_fetch_state", out_dir)
     states, pending = out.keyed_table("fetch_state", ["url"]), out.table("pending_urls")
     delivered_id = F.min(F.when(is_delivered(), F.col("fetch_id")))
-    state = F.when(delivered_id.isNull(), "pending").when(delivered_id == F.min("fetch_id"), "ok").otherwise("recovered")
+    at_first_try = delivered_id == F.min("fetch_id")
+    state = F.when(delivered_id.isNull(), "pending").when(at_first_try, "ok").otherwise("recovered")
     changes = (
         read_stream(spark, data_dir, "detail_pages", files_per_batch)
         .groupBy("url")
@@ -116,11 +117,11 @@ def stream_listing_details(
         "page_id", "pos", "url", listed_at, F.explode(F.array(slot(listed_at), slot(listed_at) + 1)).alias("slot")
     )
     fetches = read_stream(spark, data_dir, "detail_pages", files_per_batch)
-    details = fetches.where(is_answered() & F.col("url").contains(JSON_LISTINGS.detail_path)).select(
-        "url", slot(fetched_at).alias("slot"), "fetch_id", fetched_at, JSON_LISTINGS.detail(F.col("body")).alias("detail")
-    )
+    answers = fetches.where(is_answered() & F.col("url").contains(JSON_LISTINGS.detail_path))
+    purpose = JSON_LISTINGS.detail(F.col("body"))["purpose"]
+    details = answers.select("url", slot(fetched_at).alias("slot"), "fetch_id", fetched_at, purpose.alias("purpose"))
     matches = waiting.join(details, ["url", "slot"]).where(fetched_at.between(listed_at, listed_at + wait))
-    rows = matches.select("page_id", "pos", "url", "fetch_id", "detail.purpose").unionByName(
+    rows = matches.select("page_id", "pos", "url", "fetch_id", "purpose").unionByName(
         listings.select("page_id", "pos", "url"), allowMissingColumns=True
     )
     catch_up(rows.writeStream.format("parquet").option("path", out.path("pairs")), out)
@@ -139,7 +140,8 @@ def stream_announcement_facts(
     """
     out = JobOutput(spark, "stream_announcement_facts", out_dir)
     newest = partial(latest_rows, keys=["file_path"], order=["doc_id"])
-    facts, quarantine = out.keyed_table("facts", ["file_path"], newest), out.keyed_table("quarantined_files", ["doc_id"])
+    facts = out.keyed_table("facts", ["file_path"], newest)
+    quarantine = out.keyed_table("quarantined_files", ["doc_id"])
     files = read_stream(spark, data_dir, "announcement_files", files_per_batch)
     extracted = with_city(file_facts(files), load(spark, data_dir, "place_names")).select(
         "file_path", "doc_id", "status", "city", "amount_yuan", "returns", "categories"

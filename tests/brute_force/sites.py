@@ -150,7 +150,8 @@ class Sites:
         for url in {url for page in self.pages if page["layout"] == "C" for url in self.links(page)}:
             product = parse_html(self.detail(url))
             heading, count = product.nth_text("li.sy_liqi_li1"), whole(cut(product.nth_text("p.page_all"), 3, -1))
-            for sheet, address in enumerate([url] if count is None else [f"{url}?page={k + 1}" for k in range(count)], 1):
+            addresses = [url] if count is None else [f"{url}?page={k + 1}" for k in range(count)]
+            for sheet, address in enumerate(addresses, 1):
                 page = parse_html(self.detail(address))
                 terms = page.texts("span.sy_liqi_num")
                 for pos, (amount, months, percent) in enumerate(

@@ -7,7 +7,7 @@ from lendscope import cli
 from lendscope.sources.tables import SCHEMAS
 from tests.helpers import stored, write_table
 
-TABLE_JOBS = [name for name in cli.all_jobs() if name != "page_folder_ingest"]
+TABLE_JOBS = [name for name in cli.all_jobs() if name not in ("page_folder_ingest", "announcement_pdf_text")]
 
 
 @pytest.fixture(scope="module")

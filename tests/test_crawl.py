@@ -55,6 +55,8 @@ def test_folder_ingest_keeps_bytes_and_loads_no_file_twice(spark, tmp_path, out_
             (tmp_path / "responses" / layout).mkdir(parents=True, exist_ok=True)
             (tmp_path / "responses" / layout / f"{page_id}.html").write_bytes(body.encode())
         loaded = crawl.page_folder_ingest(spark, str(tmp_path / "responses"), out_dir)
-    expected = [(i, layout, len(body), hashlib.sha256(body.encode()).hexdigest()) for (layout, i), body in files.items()]
+    expected = [
+        (i, layout, len(body), hashlib.sha256(body.encode()).hexdigest()) for (layout, i), body in files.items()
+    ]
     assert_same_rows(loaded.collect(), expected)
     assert sorted(row.body for row in stored(spark, out_dir, "pages").collect()) == sorted(files.values())

@@ -1,7 +1,7 @@
 import math
 import re
 from collections import defaultdict
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import product
 from pathlib import Path
 
@@ -61,7 +61,7 @@ def outcome(fields):
         return "misshapen"
     readers = {"date": values.day, "due date": values.day, "value": values.money, "rate": values.rate}
     readers |= {"maturity": values.whole, "value(万元)": lambda text: values.money(text, 10_000)}
-    checked = [(read, text) for name, text in fields.items() for start, read in readers.items() if name.startswith(start)]
+    checked = [(readers[start], text) for name, text in fields.items() for start in readers if name.startswith(start)]
     if any(text in MARKERS for _, text in checked):
         return "marker"
     return "unreadable" if any(read(text) is None for read, text in checked) else "ok"
@@ -75,7 +75,7 @@ def test_combined_table_matches_brute_force_also_after_a_rerun(spark, exports_di
         [(file["file_id"], line_no, file["platform"], *typed(fields)) for file, line_no, fields in lines if fields],
     )
     assert list(Path(out_dir, "all_loans").glob("*/bucket=over_12m"))
-    quarantine = {(row.file_id, row.line_no): row.problem for row in stored(spark, out_dir, "quarantined_lines").collect()}
+    quarantine = {row[:2]: row.problem for row in stored(spark, out_dir, "quarantined_lines").collect()}
     misshapen = {(file["file_id"], line_no) for file, line_no, fields in lines if not fields}
     assert {line for line, problem in quarantine.items() if problem == "misshapen"} == misshapen
     assert [i for i in range(len(ODD_EXPORTS)) if quarantine.get((i, 0)) == "unreadable file"] == [3, 5, 6]

@@ -33,7 +33,8 @@ def test_null_keys_match_nothing(spark):
 
 
 def test_the_chosen_row_wins_whole_even_with_nulls(spark):
-    rows = spark.createDataFrame([(1, 1, 9, "a"), (1, 2, 0, "b"), (1, 2, 1, None)], "key int, i int, j int, value string")
+    versions = [(1, 1, 9, "a"), (1, 2, 0, "b"), (1, 2, 1, None)]
+    rows = spark.createDataFrame(versions, "key int, i int, j int, value string")
     assert joins.latest_rows(rows, ["key"], ["i", "j"]).collect() == [(1, 2, 1, None)]
     assert joins.dedupe_keep_first(rows, ["key"], ["i", "j"]).collect() == [(1, 1, 9, "a")]
 
@@ -42,7 +43,8 @@ def test_lookup_trims_skips_nulls_and_takes_the_last_line(spark):
     lines = [(1, "a", "old"), (2, " a", "new "), (3, "a", None), (4, None, "none")]
     dictionary = spark.createDataFrame(lines, "line int, name string, translation string")
     words = spark.createDataFrame([("a",), ("b",), (None,)], "word string")
-    assert_same_rows(joins.map_lookup(words, "word", dictionary, "full").collect(), [("a", "new"), ("b", "b"), (None, None)])
+    translated = joins.map_lookup(words, "word", dictionary, "full")
+    assert_same_rows(translated.collect(), [("a", "new"), ("b", "b"), (None, None)])
 
 
 def test_only_failed_rows_are_patched(spark):

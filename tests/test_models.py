@@ -69,11 +69,11 @@ def test_backtest(spark, dirty_dir, returns):
 
 
 def test_residual_diagnostics(spark, dirty_dir, returns):
-    rows = [
-        (key, name, statistic, expected.chi_square_tail(statistic, degrees))
-        for key, x in returns.items()
-        for name, (statistic, degrees) in expected.diagnostics(expected.regress(x[8:], expected.lag_matrix(x, 8))[1]).items()
-    ]
+    rows = []
+    for key, x in returns.items():
+        _, e = expected.regress(x[8:], expected.lag_matrix(x, 8))
+        for name, (statistic, degrees) in expected.diagnostics(e).items():
+            rows.append((key, name, statistic, expected.chi_square_tail(statistic, degrees)))
     assert_same_rows(models.ar_residual_diagnostics(spark, dirty_dir).collect(), rows, rel_tol=1e-7, abs_tol=2e-7)
 
 
@@ -175,6 +175,25 @@ def test_summary_follows_from_its_coefficients(spark, dirty_dir, returns):
         assert reported == pytest.approx(criteria + [statistic for statistic, _ in tests.values()])
 
 
+def test_forecasts_match_a_simulation_of_the_fitted_models(spark, dirty_dir, returns):
+    forecasts = {(row.series_id, row.step): row for row in models.series_rate_forecast(spark, dirty_dir).collect()}
+    assert len(forecasts) == 14 * len(returns)
+    all_series, normal = expected.read_series(dirty_dir), np.random.default_rng(4).normal
+    for fit in models.series_ar_garch_fit(spark, dirty_dir).collect():
+        x, (days, rates) = returns[fit.series_id], all_series[fit.series_id]
+        e = residuals(x, fit)
+        error, variance = e[-1], expected.garch_variances(e, fit.omega, fit.alpha, fit.beta)[-1]
+        path, log_level = list(x), math.log(rates[-7:].mean())
+        for step in range(1, 15):
+            variance = fit.omega + fit.alpha * error**2 + fit.beta * variance
+            error = np.sqrt(variance) * normal(size=200_000)
+            path.append(fit.mu + sum(weight * path[-lag] for lag, weight in enumerate(fit.ar, 1)) + error)
+            log_level, row = log_level + path[-1], forecasts[fit.series_id, step]
+            assert row.last_date == days[-4]
+            assert math.log(row.level) == pytest.approx(log_level.mean(), abs=log_level.std() / 50)
+            assert math.log(row.upper / row.lower) == pytest.approx(2 * 1.96 * log_level.std(), rel=0.03)
+
+
 def test_degenerate_series_never_stop_a_job(spark, data_dir):
     shapes = [
         lambda t: 5 + (t > 125),

@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from lendscope.plans import rate_index, rate_index_sql
-from tests.helpers import assert_matches_sql, assert_same_rows, final_plan, settings, write_table
+from lendscope.plans import market, market_sql, rate_index, rate_index_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, final_plan, settings, stored, write_table
 
 DAY, NEXT_DAY = date(2017, 6, 1), date(2017, 6, 2)
 EARLY, LATE = datetime(2017, 12, 31, 23, 59), datetime(2018, 1, 1)
@@ -33,6 +33,11 @@ def write_loans(folder, loans):
         (rate_index.platform_rate_premium, rate_index_sql.PLATFORM_RATE_PREMIUM),
         (rate_index.investor_weighted_rate_index, rate_index_sql.INVESTOR_WEIGHTED_RATE_INDEX),
         (rate_index.approx_rate_quantiles, rate_index_sql.MONTHLY_RATE_QUANTILES),
+        (rate_index.interbank_lead_lag_on_shared_days, rate_index_sql.INTERBANK_LEAD_LAG_ON_SHARED_DAYS),
+        (market.screened_rate_index, market_sql.SCREENED_RATE_INDEX),
+        (market.outstanding_loan_book, market_sql.OUTSTANDING_LOAN_BOOK),
+        (market.platform_concentration, market_sql.PLATFORM_CONCENTRATION),
+        (market.rate_by_purpose, market_sql.RATE_BY_PURPOSE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -46,7 +51,12 @@ def test_incomplete_loans_and_zero_volume(spark, data_dir):
     write_loans(data_dir, [(*loan, EARLY) for loan in loans])
     assert_same_rows(
         rate_index.rate_index_for_period(spark, data_dir).collect(),
-        [("1m", DAY, 10.0, 100, 1), ("all", DAY, 17.5, 400, 2), ("over_12m", NEXT_DAY, None, 0, 1), ("all", NEXT_DAY, None, 0, 1)],
+        [
+            ("1m", DAY, 10.0, 100, 1),
+            ("all", DAY, 17.5, 400, 2),
+            ("over_12m", NEXT_DAY, None, 0, 1),
+            ("all", NEXT_DAY, None, 0, 1),
+        ],
     )
 
 
@@ -82,6 +92,12 @@ def test_a_refresh_writes_only_touched_days_and_counts_no_loan_twice(spark, data
     assert {row.loan_date for row in upserts.collect()} == {NEXT_DAY}
 
 
+def test_a_slipped_decimal_point_is_screened_out(spark, data_dir, out_dir):
+    write_loans(data_dir, [(DAY, 100, rate, None, EARLY) for rate in (7, 8, 9, 80, "0.8")])
+    assert_same_rows(market.screened_rate_index(spark, data_dir, out_dir).collect(), [("all", DAY, 8.0, 20.96, 3, 2)])
+    assert sorted(row.rate for row in stored(spark, out_dir, "excluded_loans").collect()) == [Decimal("0.8"), 80]
+
+
 def test_a_constant_rate_has_no_correlation(spark, data_dir):
     days = [date(2017, 6, day) for day in range(1, 29)]
     write_loans(data_dir, [(day, f"{day.day * 7}.13", "8.1", None, EARLY) for day in days])

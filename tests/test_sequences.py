@@ -53,7 +53,8 @@ def test_running_maxima(groups, table):
 
 
 def test_no_piece_holds_more_than_a_fair_share(spark):
-    rows = spark.range(300_000).select(F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") % 999).alias("key"), "id")
+    key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") % 999)
+    rows = spark.range(300_000).withColumn("key", key)
     largest = cut_large_groups(rows, BY_ID).groupBy("key", "_piece").count().agg(F.max("count")).first()[0]
     assert largest < 300_000 / 8
 

@@ -16,7 +16,8 @@ def folder(dirty_dir, tmp_path_factory):
     """The sample series, and some that are tiny, constant, just long enough, or whose lag count is on an edge."""
     folder, noise = str(tmp_path_factory.mktemp("series")), np.random.default_rng(3).normal
     odd = [[5.1], [5.1] * 7, [0.1] * 40, *(8 + noise(size=n) / 9 for n in (8, 25, 26, 27, 34, 71, 106, 107, 132))]
-    rows = [(key, date(2017, 1, 1) + timedelta(t), float(x)) for key, rates in enumerate(odd) for t, x in enumerate(rates)]
+    start = date(2017, 1, 1)
+    rows = [(key, start + timedelta(t), float(x)) for key, rates in enumerate(odd) for t, x in enumerate(rates)]
     write_table(folder, "rate_series", table_rows(dirty_dir, "rate_series") + rows)
     write_table(folder, "interbank_rates", table_rows(dirty_dir, "interbank_rates"))
     return folder

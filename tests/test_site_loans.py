@@ -121,7 +121,11 @@ def test_missing_and_misaligned_sheets_are_quarantined(spark, data_dir, out_dir)
     assert rows.collect() == [(SITE + "/p", 1, 0, None, 5, 3, 3, None)]
     assert_same_rows(
         stored(spark, out_dir, "quarantined_sheets").select("sheet_url", "problem").collect(),
-        [(SITE + "/p?page=2", "missing sheet"), (SITE + "/p?page=3", "misaligned sheet"), (SITE + "/q", "missing sheet")],
+        [
+            (SITE + "/p?page=2", "missing sheet"),
+            (SITE + "/p?page=3", "misaligned sheet"),
+            (SITE + "/q", "missing sheet"),
+        ],
     )
 
 

@@ -19,7 +19,7 @@ def test_a_failed_write_leaves_the_previous_table_readable(spark, out_dir):
     table = JobOutput(spark, "test", out_dir).keyed_table("t", ["key"])
     table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
     with pytest.raises(PySparkException):
-        table.replace(spark.createDataFrame([(1, "x")], SCHEMA).withColumn("value", F.raise_error("value").cast("string")))
+        table.replace(table.read().withColumn("value", F.raise_error("value").cast("string")))
     # What a killed job leaves behind: files without the mark of success.
     unfinished = Path(table.versions.next(outputs.FULL))
     unfinished.mkdir()

@@ -86,5 +86,6 @@ def test_details_count_from_the_listing_to_an_hour_later_however_late_they_arriv
         write_table(data_dir, "detail_pages", rows, part)
         return jobs.stream_listing_details(spark, data_dir, out_dir).select("fetch_id").collect()
 
-    assert fetch_ids_after(0, (1, -tick, 200), (2, hour + tick, 200), (3, tick, 404), (4, 9000 * hour, 200)) == [(None,)]
+    misses = [(1, -tick, 200), (2, hour + tick, 200), (3, tick, 404), (4, 9000 * hour, 200)]
+    assert fetch_ids_after(0, *misses) == [(None,)]
     assert_same_rows(fetch_ids_after(1, (5, 0 * tick, 200), (6, hour, 200)), [(5,), (6,)])
