@@ -56,6 +56,21 @@ def garch_fit(series: Column | str, ar_order: int | None = None) -> Column:
     return fit_garch(series)
 
 
+def garch_sigmas(errors: Column | str, omega: Column | str, alpha: Column | str, beta: Column | str) -> Column:
+    """The conditional standard deviation of each error in an array. Spark has no linear-time scan of an array."""
+
+    def sigmas_of(e: np.ndarray, constant: float, reaction: float, decay: float) -> np.ndarray:
+        inputs = np.concatenate([[np.mean(e**2)], constant + reaction * e[:-1] ** 2])
+        return np.sqrt(_decaying_sums(inputs[None], decay)[0])
+
+    @F.arrow_udf(from_arrow_type(_NUMBERS))
+    def sigmas(*columns: pa.Array) -> pa.Array:
+        models = zip(*(column.to_numpy(zero_copy_only=False) for column in columns), strict=True)
+        return pa.array([sigmas_of(*model) for model in models], _NUMBERS)
+
+    return sigmas(errors, omega, alpha, beta)
+
+
 def _fit(batch: list[np.ndarray], length: int, ar_order: int | None) -> list[tuple]:
     n_mean = 0 if ar_order is None else ar_order + 1
     scales = np.array([np.sqrt(np.mean(x**2)) for x in batch])
@@ -123,7 +138,7 @@ def _negative_loglik(parameters: np.ndarray, data: np.ndarray) -> tuple[np.ndarr
     return value, np.column_stack([by_mean, *by_variance])
 
 
-def _decaying_sums(inputs: np.ndarray, decay: np.ndarray) -> np.ndarray:
+def _decaying_sums(inputs: np.ndarray, decay: np.ndarray | float) -> np.ndarray:
     """y[t] = inputs[t] + decay * y[t-1]; the reach of the sums doubles at each step."""
     sums, reach = inputs.copy(), 1
     while reach < sums.shape[1]:

@@ -19,7 +19,8 @@ def select_tenors(tenors: Sequence[str] = TENORS) -> Column:
 
 def join_benchmark(rates: DataFrame, panel: Panel, curve: DataFrame, smoothing: int) -> DataFrame:
     """Keep the market days of each series, add their quotes, and only then smooth `rate` into `smoothed`."""
-    on_market_days = rates.join(curve.withColumnRenamed("rate_date", panel.day), panel.day)
+    # The curve has at most one row per calendar day.
+    on_market_days = rates.join(F.broadcast(curve.withColumnRenamed("rate_date", panel.day)), panel.day)
     return on_market_days.withColumn("smoothed", moving_average("rate", panel, smoothing))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendscope.functions.text import as_column, trim_space
+from lendscope.operators.hot_keys import fits_broadcast, salted_join
 
 
 def attach_details(rows: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -25,7 +26,7 @@ def attach_details(rows: DataFrame, details: DataFrame, key: str, how: str = "le
 
 def delete_matching(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in `unwanted`."""
-    return attach_details(rows, unwanted.select(key).distinct(), key, "left_anti")
+    return salted_join(rows, unwanted.select(key).distinct(), key, "left_anti").select(*rows.columns)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,7 +53,7 @@ def map_lookup(df: DataFrame, column: str, dictionary: DataFrame, into: str) ->
     line, name, translation = dictionary.columns
     entries = dictionary.select(line, trim_space(name).alias(column), trim_space(translation).alias("_translation"))
     current = latest_rows(entries.dropna(), [column], [line]).drop(line)
-    translated = attach_details(df, current, column)
+    translated = attach_details(df, F.broadcast(current) if fits_broadcast(dictionary) else current, column)
     return translated.withColumn(into, F.coalesce("_translation", column)).drop("_translation")
 
 

@@ -2,8 +2,7 @@
 
 A window function sends a whole group through one task. Here the large groups are first cut into
 consecutive pieces. The window runs within each piece, and a small table of piece totals carries the
-result from one piece to the next. Any choice of cuts gives the same, exact result; the probes that
-choose them only decide how evenly the work is spread.
+result from one piece to the next. Any choice of cuts gives the same, exact result.
 """
 
 from __future__ import annotations
@@ -14,11 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendscope.functions.text import as_column
-from lendscope.session import shuffle_partitions
-
-PIECES_PER_PARTITION = 4
-PROBES_PER_PIECE = 16
+from lendscope.operators.hot_keys import cut_large_groups
 
 
 @dataclass(frozen=True)
@@ -26,12 +21,14 @@ class RowOrder:
     """How rows form sequences: one per value of `keys`, ascending in `by`.
 
     With no keys the whole table is one sequence. `by` must tell the rows of a sequence apart; set
-    `drop_copies` if the table may hold a row several times, and each then counts once.
+    `drop_copies` if the table may hold a row several times, and each then counts once. If the table is
+    costly to compute, name as `like` a cheaper one with about the same rows, to find the large groups in.
     """
 
     keys: Sequence[str]
     by: Sequence[Column | str]
     drop_copies: bool = False
+    like: DataFrame | None = None
 
 
 def running_sums(df: DataFrame, order: RowOrder, values: Mapping[str, Column]) -> DataFrame:
@@ -44,34 +41,6 @@ def running_maxima(df: DataFrame, order: RowOrder, values: Mapping[str, Column])
     return _running(df, order, values, F.max, F.greatest)
 
 
-def cut_large_groups(df: DataFrame, order: RowOrder) -> DataFrame:
-    """Add `_is_cut`, whether the row's group is cut, and `_piece`, the number of its piece within the group.
-
-    Never filter on `_piece`: Spark would push the filter through the search, doubling it at every step.
-    """
-    most_cuts = PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession) - 1
-    place = F.struct(*(as_column(column).alias(f"by_{i}") for i, column in enumerate(order.by)))
-    placed = df.withColumns({"_group": F.xxhash64(F.lit(0), *order.keys), "_place": place})
-    # The broadcast has at most `most_cuts` rows, whatever the size of the data.
-    rows = placed.join(F.broadcast(_choose_cuts(placed, most_cuts)), "_group", "left").withColumn("_piece", F.lit(0))
-    # Binary search for the number of cuts at or before the row, one projection per bit.
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn("_piece", F.expr(f"_piece + if(get(_cuts, _piece + {step - 1}) <= _place, {step}, 0)"))
-    return rows.select(*df.columns, F.col("_cuts").isNotNull().alias("_is_cut"), "_piece")
-
-
-def _choose_cuts(placed: DataFrame, most_cuts: int) -> DataFrame:
-    """Evenly spaced places in the largest groups. Probes are drawn by hash, so a retry draws the same."""
-    n_rows = placed.select(F.count("*")).scalar()
-    draw = F.shiftrightunsigned(F.xxhash64("_group", "_place"), 1) / 2.0**63
-    probes = placed.where(draw * n_rows < most_cuts * PROBES_PER_PIECE)
-    in_order = F.sort_array(F.collect_set("_place"))
-    spaced = F.filter(in_order, lambda _, i: (i + 1) % PROBES_PER_PIECE == 0)
-    cuts = probes.groupBy("_group").agg(F.slice(spaced, 1, most_cuts).alias("_cuts"))
-    return cuts.where(F.size("_cuts") > 0).orderBy(F.size("_cuts").desc(), "_group").limit(most_cuts)
-
-
 def _running(
     df: DataFrame,
     order: RowOrder,
@@ -79,7 +48,7 @@ def _running(
     aggregate: Callable[[Column | str], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    rows = cut_large_groups(df, order)
+    rows = cut_large_groups(df, order.keys, order.by, order.like or df)
     if order.drop_copies:
         rows = rows.distinct()
     piece = [*order.keys, "_is_cut", "_piece"]

@@ -15,12 +15,12 @@ from lendscope.functions.terms import DAYS_PER_MONTH
 from lendscope.functions.values import MONEY_TOTAL, utc_date
 from lendscope.operators import sequences
 from lendscope.operators.funding import tender_totals
-from lendscope.operators.joins import attach_details, dedupe_keep_first, delete_matching
+from lendscope.operators.hot_keys import salted_join
+from lendscope.operators.joins import dedupe_keep_first, delete_matching
 from lendscope.operators.running import RowOrder
 from lendscope.sources.tables import load
 
 ORDER_BOOK = RowOrder(["loan_id"], ["tender_id"], drop_copies=True)
-INVESTOR_HISTORY = RowOrder(["investor_id"], ["tender_id"], drop_copies=True)
 
 # HyperLogLog sketches of 2^14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -46,7 +46,8 @@ def purge_cancelled_loan_tenders(spark: SparkSession, data_dir: str) -> DataFram
     """Each investor's history without the tenders on cancelled loans, numbered anew."""
     cancelled = load(spark, data_dir, "loans").where(F.col("amount") == 0)
     named = load(spark, data_dir, "tenders").select("tender_id", "investor_id", "loan_id").dropna()
-    return sequences.number_rows(delete_matching(named, cancelled, "loan_id"), INVESTOR_HISTORY)
+    history = RowOrder(["investor_id"], ["tender_id"], drop_copies=True, like=named)
+    return sequences.number_rows(delete_matching(named, cancelled, "loan_id"), history)
 
 
 def first_shared_loan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def investor_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     tenders = load(spark, data_dir, "tenders").where(F.col("account") > 0).dropna(subset=["investor_id", "addtime"])
     bids = tenders.select("tender_id", "loan_id", "investor_id", utc_date("addtime").alias("start_date")).distinct()
     loans = load(spark, data_dir, "loans").where(F.col("months") >= 0).select("loan_id", "months").distinct()
-    held = attach_details(bids, loans, "loan_id", "inner")
+    held = salted_join(bids, loans, "loan_id")
     intervals = held.withColumn("end_date", F.date_add("start_date", F.col("months") * DAYS_PER_MONTH))
     periods = sequences.merge_intervals(intervals, ["investor_id"], "start_date", "end_date")
     return periods.withColumnRenamed("n_intervals", "n_tenders")
@@ -122,7 +123,7 @@ def approx_distinct_investors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different investors each platform reaches, per month and overall."""
     tenders = load(spark, data_dir, "tenders").select("loan_id", "investor_id", "addtime").dropna()
     platforms = load(spark, data_dir, "loans").select("loan_id", "platform").distinct()
-    months = attach_details(tenders, platforms, "loan_id", "inner").groupBy(
+    months = salted_join(tenders, platforms, "loan_id").groupBy(
         "platform", F.trunc(utc_date("addtime"), "month").alias("month")
     )
     sketches = months.agg(F.hll_sketch_agg("investor_id", SKETCH_BITS).alias("sketch"))
@@ -136,7 +137,7 @@ def loans_sorted_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = load(spark, data_dir, "loans").select("loan_id", "platform", "rate")
     by_rate = [F.col("rate").isNull(), "rate", "loan_id"]
     overall = sequences.number_rows(loans, RowOrder([], by_rate, drop_copies=True))
-    return sequences.number_rows(overall, RowOrder(["platform"], by_rate), into="platform_pos")
+    return sequences.number_rows(overall, RowOrder(["platform"], by_rate, like=loans), into="platform_pos")
 
 
 def loan_list_page(spark: SparkSession, data_dir: str, *, page: int = 5, size: int = 7) -> DataFrame:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column operation slows down plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no artifacts, and without isolation generated code compiles faster.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

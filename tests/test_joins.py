@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.operators import joins
+from lendscope.operators import hot_keys, joins
 from lendscope.operators.records import expand_pages
 from tests.helpers import assert_same_rows, final_plan, settings
 
@@ -25,6 +27,22 @@ def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(spark, hot_key)
     assert joined.where(F.col("id").eqNullSafe(F.col("key") + 60_000)).count() == 60_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_is_exact_and_balanced(spark, monkeypatch, how):
+    monkeypatch.setattr(hot_keys, "BROADCAST_BYTES", 0)
+    key = F.when(F.col("id") % 3 < 2, F.col("id") % 3).when(F.col("id") > 100, F.col("id"))
+    rows = spark.range(60_000).select(key.alias("key"), "id")
+    lookup = spark.range(0, 60_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = hot_keys.salted_join(rows, lookup, "key", how).select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(lookup, "key", how).collect())
+    assert max(Counter(row[-1] for row in joined).values()) < 60_000 / 5
+
+
+def test_only_a_small_table_fits_a_broadcast(spark):
+    assert hot_keys.fits_broadcast(spark.range(1000)) and not hot_keys.fits_broadcast(spark.range(10**12))
+
+
 def test_null_keys_match_nothing(spark):
     rows = spark.createDataFrame([(None,), (1,)], "key int")
     details = spark.createDataFrame([(None, "no"), (1, "yes")], "key int, value string")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators import sequences
-from lendscope.operators.running import RowOrder, cut_large_groups, running_maxima, running_sums
+from lendscope.operators.hot_keys import cut_large_groups
+from lendscope.operators.running import RowOrder, running_maxima, running_sums
 from tests.helpers import assert_same_rows, final_plan, settings
 
 BY_ID = RowOrder(["key"], ["id"], drop_copies=True)
@@ -55,7 +56,8 @@ def test_running_maxima(groups, table):
 def test_no_piece_holds_more_than_a_fair_share(spark):
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") % 999)
     rows = spark.range(300_000).withColumn("key", key)
-    largest = cut_large_groups(rows, BY_ID).groupBy("key", "_piece").count().agg(F.max("count")).first()[0]
+    pieces = cut_large_groups(rows, ["key"], ["id"], like=rows).groupBy("key", "_piece").count()
+    largest = pieces.agg(F.max("count")).first()[0]
     assert largest < 300_000 / 8
 
 
