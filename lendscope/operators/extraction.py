@@ -59,15 +59,17 @@ def listed_loans(parsed: DataFrame, layout: Layout) -> DataFrame:
     return entries.withColumns({"url": layout.url(F.col("site"), F.col("link")), **layout.values()})
 
 
-def link_scopes(pages: DataFrame, layouts: Sequence[Layout]) -> dict[Layout, Column]:
-    """For each layout, a condition on `url` that every link of its lists meets. It runs a small query."""
-    scopes = dict.fromkeys(layouts, F.lit(True))
-    on_site = [layout for layout in layouts if layout.links_stay_on_site]
-    sites = _in_layouts(pages, on_site).select("layout", "site").distinct().take(MOST_SITES_IN_FILTER + 1)
-    for layout in on_site if len(sites) <= MOST_SITES_IN_FILTER else ():
-        prefixes = (F.col("url").startswith(site) for code, site in sorted(sites) if code == layout.code)
-        scopes[layout] = reduce(or_, prefixes, F.lit(False))
-    return scopes
+def link_scopes(parsed: DataFrame, layouts: Sequence[Layout]) -> dict[Layout, Column]:
+    """For each layout, a condition on `url` that all links of `parse_listings` meet. This runs a small query."""
+    prefixes = (F.when(_is(layout), layout.url_prefixes(F.col("site"), F.col(_entries(layout)))) for layout in layouts)
+    linked = parsed.select("layout", F.explode(F.coalesce(*prefixes))).dropna().distinct()
+    sites = sorted(linked.take(MOST_SITES_IN_FILTER + 1))
+
+    def scope(layout: Layout) -> Column:
+        on_sites = (F.col("url").startswith(site) for code, site in sites if code == layout.code)
+        return reduce(or_, on_sites, F.lit(False)) if len(sites) <= MOST_SITES_IN_FILTER else F.lit(True)
+
+    return {layout: scope(layout) for layout in layouts}
 
 
 def parse_details(fetches: DataFrame, scopes: Mapping[Layout, Column]) -> DataFrame:

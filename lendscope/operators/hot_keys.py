@@ -52,7 +52,8 @@ def cut_large_groups(df: DataFrame, keys: Sequence[str], by: Sequence[Column | s
     """
     pieces = _pieces(df)
     labels = {
-        "_group": F.xxhash64(F.lit(0), *keys),
+        # Without keys this is zero, but not a constant that Spark would drop from the join condition.
+        "_group": F.xxhash64(*keys) if keys else F.xxhash64(by[0]).bitwiseAND(0),
         "_place": F.struct(*(as_column(column).alias(f"by_{i}") for i, column in enumerate(by))),
     }
     probes = _probes(like.withColumns(labels).select(*labels), pieces)

@@ -40,7 +40,6 @@ class Layout(ABC):
 
     code: str
     columns: tuple[str, ...] = _LOAN_COLUMNS
-    links_stay_on_site = True
 
     @abstractmethod
     def entries(self, body: Column) -> Column:
@@ -62,6 +61,10 @@ class Layout(ABC):
         """The address of an entry's detail page."""
         return F.concat(site, link)
 
+    def url_prefixes(self, site: Column, entries: Column) -> Column:
+        """An array of texts, such that each `url` of a page's entries starts with one of them."""
+        return F.array(site)
+
     def choose(self, detail: Column, fetch_id: Column, answered: Column) -> Column:
         """An aggregate over the fetches of a url: the detail of the last one that was answered."""
         return F.max_by(detail, F.when(answered, fetch_id))
@@ -139,7 +142,6 @@ class HtmlListings(HtmlLayout):
     """Lists that hold every number; the purpose stands in the prose of the detail page."""
 
     code = "B"
-    links_stay_on_site = False
     columns = (*_LOAN_COLUMNS, "purpose")
     cells = {
         "link": Pick("a.f18", "href"),
@@ -153,6 +155,9 @@ class HtmlListings(HtmlLayout):
     def url(self, site: Column, link: Column) -> Column:
         return link
 
+    def url_prefixes(self, site: Column, entries: Column) -> Column:
+        return F.transform(entries["link"], lambda link: F.substring_index(link, "/", 3))
+
     def values(self) -> dict[str, Column]:
         return {
             "loan_date": parse_date(slice_text("opened", 5)),

@@ -7,7 +7,8 @@ not use to `quarantined_pages`, and the detail pages that must be fetched again
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,8 +65,7 @@ def loans_from_tender_pages(spark: SparkSession, data_dir: str, out_dir: str | N
 def loans_from_due_date_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first pass over a site that gives due dates: `ok` if a loan's first fetch did, else `retry` (layout G)."""
     out = JobOutput(spark, "loans_from_due_date_listings", out_dir)
-    listings, details = _parse(spark, data_dir, [layouts.DUE_DATE_LISTINGS])
-    with cached(listings):
+    with _parsed(spark, data_dir, [layouts.DUE_DATE_LISTINGS]) as (listings, details):
         return _deliver(out, listings, _first_pass(listings, details), DUE_DATE_COLUMNS, F.col("status") != "ok")
 
 
@@ -77,9 +77,8 @@ def due_date_retry_patch(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = JobOutput(spark, "due_date_retry_patch", out_dir)
     table = out.keyed_table("loans", ["page_id", "pos"])
-    listings, details = _parse(spark, data_dir, [layouts.DUE_DATE_LISTINGS])
     lacks_due_date = F.col("due_date").isNull()
-    with cached(listings), cached(details):
+    with _parsed(spark, data_dir, [layouts.DUE_DATE_LISTINGS]) as (listings, details), cached(details):
         together(
             spark,
             partial(table.upsert, table.unseen(_first_pass(listings, details), "page_id")),
@@ -101,7 +100,7 @@ def investments_from_product_pages(spark: SparkSession, data_dir: str, out_dir:
     Writes the table `investments`, the same rows to `investments_csv`, and `quarantined_sheets`.
     """
     out = JobOutput(spark, "investments_from_product_pages", out_dir)
-    details = _details(spark, data_dir, [layouts.PRODUCT_HISTORY])
+    details = _details(data_dir, load(spark, data_dir, "listing_pages"), [layouts.PRODUCT_HISTORY])
     pages = load_spread(spark, data_dir, "listing_pages")
     with cached(details), cached(extraction.investor_sheets(pages, details)) as sheets:
         readable, unreadable = split_failures(sheets)
@@ -118,8 +117,8 @@ def investments_from_product_pages(spark: SparkSession, data_dir: str, out_dir:
 def pages_to_rate_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily rate index from the stored pages of all layouts; a loan's last listing counts.
 
-    Writes `quarantined_pages`, `incomplete_loans`, `all_loans` split by bucket, and last `index`. A run
-    that stops before that is resumed by the next, which keeps the layouts finished under `extracted`.
+    Writes `quarantined_pages`, `details`, `all_loans` split by bucket, `incomplete_loans`, and last `index`.
+    A run that stops before that is resumed by the next, which keeps the layouts finished under `extracted`.
     """
     out = JobOutput(spark, "pages_to_rate_index", out_dir)
     run = f"extracted/run-{out.versions('index').last_finished() + 1}"
@@ -138,31 +137,34 @@ def pages_to_rate_index(spark: SparkSession, data_dir: str, out_dir: str | None
 def _extract_layouts(out: JobOutput, data_dir: str, tables: dict[Layout, StoredTable]) -> None:
     if not tables:
         return
-    listings, details = _parse(out.spark, data_dir, list(tables))
-
-    def extract(layout: Layout) -> None:
-        tables[layout].replace(conform(extraction.extract_loans(listings, details, layout), ALL_LOANS_SCHEMA))
-
-    with cached(listings), cached(details):
+    with _parsed(out.spark, data_dir, list(tables)) as (listings, details):
         # The quarantine is written before any layout, so a resumed run finds it complete.
         if len(tables) == len(layouts.LAYOUTS):
             out.publish("quarantined_pages", extraction.unusable_pages(listings))
+        details = out.publish("details", details)
+
+        def extract(layout: Layout) -> None:
+            tables[layout].replace(conform(extraction.extract_loans(listings, details, layout), ALL_LOANS_SCHEMA))
+
         together(out.spark, *(partial(extract, layout) for layout in tables))
 
 
-def _parse(spark: SparkSession, data_dir: str, wanted: Sequence[Layout]) -> tuple[DataFrame, DataFrame]:
-    pages = load_spread(spark, data_dir, "listing_pages")
-    return extraction.parse_listings(pages, wanted), _details(spark, data_dir, wanted)
+@contextmanager
+def _parsed(spark: SparkSession, data_dir: str, wanted: Sequence[Layout]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The parsed list pages, which stay cached, and the parsed details that they can link to."""
+    with cached(extraction.parse_listings(load_spread(spark, data_dir, "listing_pages"), wanted)) as listings:
+        yield listings, _details(data_dir, listings, wanted)
 
 
-def _details(spark: SparkSession, data_dir: str, wanted: Sequence[Layout]) -> DataFrame:
-    scopes = extraction.link_scopes(load(spark, data_dir, "listing_pages"), wanted)
-    return extraction.parse_details(load_spread(spark, data_dir, "detail_pages"), scopes)
+def _details(data_dir: str, listings: DataFrame, wanted: Sequence[Layout]) -> DataFrame:
+    fetches = load_spread(listings.sparkSession, data_dir, "detail_pages")
+    return extraction.parse_details(fetches, extraction.link_scopes(listings, wanted))
 
 
 def _layout_job(out: JobOutput, data_dir: str, layout: Layout) -> DataFrame:
-    listings, details = _parse(out.spark, data_dir, [layout])
-    with cached(listings):
+    # Only tender sheets are read twice: for the page counts and for the sums.
+    kept = cached if layout is layouts.TENDER_PAGES else nullcontext
+    with _parsed(out.spark, data_dir, [layout]) as (listings, details), kept(details):
         loans = extraction.extract_loans(listings, details, layout).select(*layout.columns, "has_detail")
         return _deliver(out, listings, loans, layout.columns, ~F.col("has_detail"))
 

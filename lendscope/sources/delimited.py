@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendscope.sources.folders import copy_file, list_names
+from lendscope.sources.folders import MARK_SUCCESS, copy_file, list_names
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -26,7 +26,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, bom: bool = True, m
     """Write quoted UTF-8 CSV. Each file with a header starts with a byte-order mark unless `bom` is off."""
     if header and bom:
         df = df.toDF(BYTE_ORDER_MARK + df.columns[0], *df.columns[1:])
-    df.write.options(header=header, maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT, **_VERBATIM).csv(path, mode=mode)
+    options = {"header": header, "maxRecordsPerFile": ROWS_PER_FILE, **_DIALECT, **_VERBATIM, **MARK_SUCCESS}
+    df.write.options(**options).csv(path, mode=mode)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Write options that have a finished folder marked with `_SUCCESS`, even if the cluster turns that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: `spark.checkpoint.dir`. Only a local session may do without."""

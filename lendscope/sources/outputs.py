@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from lendscope.operators.joins import latest_rows
 from lendscope.sources.delimited import append_rows, write_csv
-from lendscope.sources.folders import list_names, new_run_folder
+from lendscope.sources.folders import MARK_SUCCESS, list_names, new_run_folder
 
 FULL = "full"
 CHANGES = "changes"
@@ -66,26 +66,30 @@ class StoredTable:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now; later writes don't change the frame. With a schema, it need not exist yet."""
-        folders, schema = self.versions.current(), schema or self._schema
-        if schema is None:
-            return self.spark.read.parquet(*folders)
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        return self._read(self.versions.current(), schema or self._schema)
 
     def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `df` the whole table, and return the stored rows."""
-        self._schema = df.schema
-        df.write.partitionBy(*partition_by).parquet(self.versions.next(FULL))
+        self._write(df, FULL, partition_by)
         return self.read()
 
     def append(self, df: DataFrame) -> None:
         """Add rows."""
-        self._schema = df.schema
-        df.write.parquet(self.versions.next(CHANGES))
+        self._write(df, CHANGES)
 
     def unseen(self, df: DataFrame, key: str) -> DataFrame:
         """The rows of `df` whose key the table doesn't hold yet."""
         return df.join(self.read().select(key), key, "left_anti") if self.exists() else df
 
+    def _read(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        if schema is None:
+            return self.spark.read.parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
+    def _write(self, df: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
+        self._schema = df.schema
+        df.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(self.versions.next(kind))
+
 
 class KeyedTable(StoredTable):
     """A stored table with one row per key. An upsert writes only the rows that changed.
@@ -105,17 +109,16 @@ class KeyedTable(StoredTable):
         self._keys = keys
         self._combine = combine or self._last_written
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """One row per key, with all upserts applied."""
-        rows = super().read(schema)
-        return self._combine(rows).select(*rows.columns)
-
     def upsert(self, df: DataFrame) -> None:
         """Insert the rows of new keys and update those of known keys; `df` has one row per key."""
         self.append(df)
         if len(self.versions.current()) > CHANGES_PER_COMPACTION:
             self.replace(self.read())
 
+    def _read(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        rows = super()._read(folders, schema)
+        return self._combine(rows).select(*rows.columns) if len(folders) > 1 else rows
+
     def _last_written(self, rows: DataFrame) -> DataFrame:
         folder = F.substring_index("_metadata.file_path", "/", -2)
         numbered = rows.withColumn("_version", F.substring_index(folder, "-", 1).cast("bigint"))

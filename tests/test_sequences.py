@@ -61,6 +61,13 @@ def test_no_piece_holds_more_than_a_fair_share(spark):
     assert largest < 300_000 / 8
 
 
+def test_a_whole_table_is_numbered_without_a_nested_loop(groups, table):
+    numbered = sequences.number_rows(table.select("id"), RowOrder([], ["id"], drop_copies=True))
+    ids = sorted({row[0] for rows in groups.values() for row in rows})
+    assert "NestedLoop" not in final_plan(numbered)
+    assert_same_rows(numbered.select("pos", "id").collect(), enumerate(ids))
+
+
 def test_an_empty_table(table):
     assert sequences.number_rows(table.limit(0), RowOrder([], ["id"])).collect() == []
 

@@ -57,6 +57,11 @@ def test_layout_matches_brute_force(spark, dirty_dir, out_dir, sites, layout):
     assert_same_rows(exported(spark, out_dir, "loans_csv", loans.columns), as_text)
 
 
+def test_with_too_many_sites_for_a_filter_all_details_are_parsed(spark, dirty_dir, sites, monkeypatch):
+    monkeypatch.setattr(extraction, "MOST_SITES_IN_FILTER", 0)
+    assert_same_rows(site_loans.loans_from_html_listings(spark, dirty_dir).collect(), sites.loans("B"))
+
+
 def test_first_pass_lists_its_retries(spark, dirty_dir, out_dir, sites):
     expected = sites.first_pass()
     assert_same_rows(site_loans.loans_from_due_date_listings(spark, dirty_dir, out_dir).collect(), expected)

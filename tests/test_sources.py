@@ -1,12 +1,16 @@
+import json
+import zlib
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendscope.sources import outputs
 from lendscope.sources.delimited import append_rows, read_csv
+from lendscope.sources.files import decode_with, read_files
 from lendscope.sources.folders import shared_folder
 from lendscope.sources.outputs import JobOutput
 from lendscope.sources.tables import read_table
@@ -57,6 +61,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_decoder_turns_each_file_into_rows_and_a_bad_file_into_null(spark, tmp_path):
+    (tmp_path / "good.book").write_bytes(zlib.compress(b"[[1, 7.5], [2, 8.0]]"))
+    (tmp_path / "bad.book").write_bytes(b"corrupted on purpose")
+    sheet = pa.list_(pa.list_(pa.float64()))
+    rows = decode_with("content", lambda data: json.loads(zlib.decompress(data)), sheet)
+    decoded = read_files(spark, str(tmp_path), "*.book").select(F.explode_outer(rows))
+    assert_same_rows(decoded.collect(), [([1, 7.5],), ([2, 8],), (None,)])
+
+
 def test_appended_rows_keep_the_earlier_ones(spark, out_dir):
     rows = [(1, "a,\n"), (2, "款")]
     for row in rows:
