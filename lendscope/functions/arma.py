@@ -10,6 +10,7 @@ the unit circle, where the returns of a moving average have theirs.
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,35 +46,53 @@ def arma_fits(series: Column | str, max_order: int) -> Column:
     return fit_arma(series)
 
 
+class _Models(NamedTuple):
+    """The fits of one total order, by series and then by p. A fit's parameters are in the order they were added."""
+
+    series: np.ndarray
+    is_ar: np.ndarray
+    found: Descent
+    sigma2: np.ndarray
+
+
 def _fit_orders(batch: list[np.ndarray], length: int, max_order: int) -> list[list[tuple]]:
-    n = np.array([len(x) for x in batch])
+    count, n = len(batch), np.array([len(x) for x in batch])
     variance = np.array([np.mean(x**2) for x in batch])
     # Zeros in front leave every filter unchanged, so series of different lengths can share an array.
     data = np.stack([np.pad(x, (length - len(x), 0)) for x in batch]) / np.sqrt(variance)[:, None]
-    owner, is_ar = np.arange(len(batch)), np.zeros((len(batch), 0), bool)
-    white_noise = n / 2 * (np.log(2 * np.pi) + 1)
-    found = Descent(np.zeros(is_ar.shape), white_noise, np.zeros((len(batch), 0, 0)), np.ones(len(batch), bool))
-    sigma2 = np.ones(len(batch))
+
+    values = n / 2 * (np.log(2 * np.pi) + 1)
+    white_noise = Descent(np.zeros((count, 0)), values, np.zeros((count, 0, 0)), np.ones(count, bool))
+    by_order = [_Models(np.arange(count), np.zeros((count, 0), bool), white_noise, np.ones(count))]
+    for _ in range(max_order):
+        by_order.append(_add_parameter(by_order[-1], data, n))
+
     fits = [[] for _ in batch]
-    for order in range(max_order + 1):
-        if order:
-            owner, p = np.divmod(np.arange(len(batch) * (order + 1)), order + 1)
-            less_ar, less_ma = owner * order + np.maximum(p - 1, 0), owner * order + np.minimum(p, order - 1)
-            parent = np.where(found.values[less_ar] <= found.values[less_ma], less_ar, less_ma)
-            is_ar = np.column_stack([is_ar[parent], is_ar[parent].sum(axis=1) < p])
-            start = np.pad(found.points[parent], ((0, 0), (0, 1)))
-            inherited = start, found.values[parent], sigma2[parent]
-            found, sigma2 = _fit(data[owner], n[owner], is_ar, start, found.hessians[parent])
-            # On the very edge of the domain, rounding can push a fit out of it. Its start then stands.
-            lost = ~(found.values <= inherited[1] + SETTLED_GAIN)
-            found.points[lost], found.values[lost], sigma2[lost] = (values[lost] for values in inherited)
-        loglik = -found.values - n[owner] / 2 * np.log(variance[owner])
-        for i, (row, point) in enumerate(zip(owner, found.points, strict=True)):
+    for series, is_ar, found, sigma2 in by_order:
+        loglik = -found.values - n[series] / 2 * np.log(variance[series])
+        for i, (row, point) in enumerate(zip(series, found.points, strict=True)):
             ar, ma = -point[is_ar[i]], point[~is_ar[i]]
             fits[row].append((ar, ma, sigma2[i] * variance[row], loglik[i], found.settled[i]))
     return fits
 
 
+def _add_parameter(smaller: _Models, data: np.ndarray, n: np.ndarray) -> _Models:
+    """The fits of the next total order, each started from a smaller one with its new parameter at zero."""
+    order, before = smaller.is_ar.shape[1] + 1, smaller.found
+    series, p = np.divmod(np.arange(len(n) * (order + 1)), order + 1)
+    less_ar, less_ma = series * order + np.maximum(p - 1, 0), series * order + np.minimum(p, order - 1)
+    parent = np.where(before.values[less_ar] <= before.values[less_ma], less_ar, less_ma)
+    is_ar = np.column_stack([smaller.is_ar[parent], smaller.is_ar[parent].sum(axis=1) < p])
+    start = np.pad(before.points[parent], ((0, 0), (0, 1)))
+    found, sigma2 = _fit(data[series], n[series], is_ar, start, before.hessians[parent])
+
+    # On the very edge of the domain, rounding can push a fit out of it. Its start then stands.
+    lost = ~(found.values <= before.values[parent] + SETTLED_GAIN)
+    found.points[lost], found.values[lost] = start[lost], before.values[parent[lost]]
+    found.settled[lost], sigma2[lost] = False, smaller.sigma2[parent[lost]]
+    return _Models(series, is_ar, found, sigma2)
+
+
 def _fit(data, n, is_ar, start, known) -> tuple[Descent, np.ndarray]:
     """Fit models whose parameters are coefficients of a or of m, as `is_ar` says, in order of lag."""
     r = is_ar.shape[1]
@@ -113,24 +132,29 @@ def _negative_loglik(a, m, x, n) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     def divide_by_m(values):
         return np.fft.irfft(np.multiply(spectrum, np.fft.rfft(values, 2 * length)))[:, :length]
 
+    # u enters the first r equations through `entry`, and each of those then echoes through all later errors.
     response = _lags(response, length)[np.arange(len(n)), length - n]
     echoes, latent = _lags(response, r), _lags(divide_by_m(x), r + 1)
     gram = _lagged_products(response, r, response, r)
     entry = m_now @ a_past - a_now @ m_past
+
+    # The precision of u before and after seeing the series.
     prior = a_now @ a_now.mT - a_past.mT @ a_past
     posterior = prior + entry.mT @ gram @ entry
     prior_logdet = _precision_logdet(a)
-    sign, posterior_logdet = np.linalg.slogdet(posterior)
-    valid = (gain < _GREATEST_GAIN) & np.isfinite(prior_logdet) & (sign > 0)
+    signs, (_, posterior_logdet) = np.linalg.slogdet([prior, posterior])
+    valid = (gain < _GREATEST_GAIN) & np.isfinite(prior_logdet) & (signs > 0).all(axis=0)
     prior[~valid] = posterior[~valid] = np.eye(r)
     prior_covariance, covariance = np.linalg.inv([prior, posterior])
 
+    # The errors if u were zero, and then at its likeliest value.
     conditional = np.einsum("bk,bkt->bt", a, latent)
     u = -np.linalg.solve(posterior, entry.mT @ np.vecdot(echoes, conditional[:, None])[:, :, None])[:, :, 0]
     errors = conditional + np.einsum("bk,bkt->bt", np.matvec(entry, u), echoes)
     sigma2 = (np.vecdot(errors, errors) + np.vecdot(u, np.matvec(prior, u))) / n
     value = (n * (np.log(2 * np.pi * sigma2) + 1) + posterior_logdet - prior_logdet) / 2
 
+    # The chain rule backwards: `by_z` is the derivative by z. At its likeliest value, u counts as fixed.
     weighted, weighted_u = (errors / sigma2[:, None])[:, None], (u / sigma2[:, None])[:, :, None]
     by_entry = np.vecdot(echoes, weighted)[:, :, None] * u[:, None] + gram @ entry @ covariance
     by_prior = weighted_u * u[:, None] + covariance - prior_covariance
@@ -150,7 +174,7 @@ def _impulse_response(m, m_past, m_now, length: int) -> np.ndarray:
     while blocks[0].size < length:
         blocks, onward = np.concatenate([blocks, blocks @ onward], axis=1), onward @ onward
     response = blocks.reshape(len(blocks), -1)[:, :length]
-    # Doubling loses digits when roots lie close together. Those few series are redone term by term.
+    # Doubling loses digits when roots lie close together. Spot checks find those few, to be redone term by term.
     drift = np.abs(np.einsum("bk,bkt->bt", m, _lags(response, r + 1)[:, :, r::7])).max(axis=1)
     gain = np.vecdot(response, response)
     inexact = (drift * gain > 1e-7) & (gain < 10 * _GREATEST_GAIN)

@@ -40,7 +40,7 @@ class Descent(NamedTuple):
 def fit_in_batches(series: pa.Array, fit: Callable[[list[np.ndarray], int], list]) -> list:
     """Call `fit(batch, padded_length)` on series of similar length, and return its results in input order.
 
-    A series' padded length depends on that series alone, so its fit doesn't depend on its neighbours.
+    A series' padded length depends on that series alone, so its neighbours change nothing but rounding.
     """
     values = [row.values.to_numpy() for row in series]
     padded = [-(-len(x) // _LENGTH_CLASS) * _LENGTH_CLASS for x in values]

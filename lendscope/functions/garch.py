@@ -80,7 +80,8 @@ def _fit(batch: list[np.ndarray], length: int, ar_order: int | None) -> list[tup
     for x, scale, rows, start in zip(batch, scales, data, starts, strict=True):
         lagged = np.lib.stride_tricks.sliding_window_view(x / scale, max(n_mean, 1))[:, ::-1].T
         rows[:, : lagged.shape[1]] = np.insert(lagged, 1, 1, axis=0)
-        start[:, :n_mean] = mean = np.linalg.lstsq(rows[1 : n_mean + 1].T, rows[0])[0]
+        # Just off the least-squares fit, because a perfect one would leave no variance to start from.
+        start[:, :n_mean] = mean = np.linalg.lstsq(rows[1 : n_mean + 1].T, rows[0])[0] + 1e-6
         variance = np.sum((rows[0] - mean @ rows[1 : n_mean + 1]) ** 2) / lagged.shape[1]
         start[:, -3] = np.sqrt(variance * (1 - _STARTS.sum(axis=1)))
         start[:, -2:] = np.arcsin(np.sqrt([_STARTS[:, 0], _STARTS[:, 1] / (1 - _STARTS[:, 0])])).T
