@@ -27,11 +27,16 @@ CURRENCY = "币"
 FUNDS = "资金"
 AMOUNT = "额"
 INVESTMENT_QUOTA = "投资额度"
-NOT, EXCEED, BEYOND = "不", "超", "过"
+AT_MOST = "不超过"
+MORE_THAN = "超过"
+NOT_OVER = "不超"
+OVER = "超"
+BEYOND = "过"
 COLON = "："
 
 # Words that introduce a product category.
 PRODUCT_TYPE = "产品类型"
+TYPE = "型"
 CLASS = "类"
 VARIETY = "品种"
 
@@ -101,7 +106,7 @@ def extract_categories(tokens: Column | str) -> Column:
         def category(pos: Column, nth: Column) -> Column:
             word = F.get(words, pos)
             return (
-                F.when(word.contains(PRODUCT_TYPE), slice_text(_after(word, PRODUCT_TYPE[-1]), 1))
+                F.when(word.contains(PRODUCT_TYPE), slice_text(_after(word, TYPE), 1))
                 .when((nth == 0) & word.contains(CLASS), word)
                 .when(word.contains(VARIETY), F.get(words, pos + 1))
             )
@@ -124,9 +129,9 @@ def _amount_phrase(words: Column, pos: Column) -> Column:
         return F.substr(unit, start + 1, unit_at - start)
 
     announces_limit = (
-        _ends_in(lead, CURRENCY, FUNDS, NOT + EXCEED + BEYOND)
-        | ((unit_at < 3) & lead.endswith(EXCEED + BEYOND))
-        | ((lead == BEYOND) & before_lead.endswith(NOT + EXCEED))
+        _ends_in(lead, CURRENCY, FUNDS, AT_MOST)
+        | ((unit_at < 3) & lead.endswith(MORE_THAN))
+        | ((lead == BEYOND) & before_lead.endswith(NOT_OVER))
         | before_lead.endswith(INVESTMENT_QUOTA)
         | two_before_lead.endswith(INVESTMENT_QUOTA)
     )
@@ -138,7 +143,7 @@ def _amount_phrase(words: Column, pos: Column) -> Column:
         (unit.contains(BEYOND), within_token(BEYOND)),
         # 不超出 人民币600 万 元 额度
         (
-            (unit_at == 1) & before_lead.contains(EXCEED) & amount_follows,
+            (unit_at == 1) & before_lead.contains(OVER) & amount_follows,
             F.concat(_after(lead, CURRENCY), figure, F.lit(YUAN)),
         ),
         # 金额：300 万元
@@ -146,7 +151,7 @@ def _amount_phrase(words: Column, pos: Column) -> Column:
         # 金额：200万元
         (_holds(unit, AMOUNT, COLON), within_token(COLON)),
         # 额度不超人民币900万元
-        (_holds(unit, AMOUNT, EXCEED, CURRENCY), within_token(CURRENCY)),
+        (_holds(unit, AMOUNT, OVER, CURRENCY), within_token(CURRENCY)),
     ]
     return F.coalesce(
         *(

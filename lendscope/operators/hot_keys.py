@@ -33,15 +33,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt over several salts by a
     hash of their values, and only those keys' lookup rows are repeated for each salt.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    pieces = _pieces(rows)
-    shares = _probes(rows, pieces).groupBy(key).agg(F.count("*").alias("_salts"))
-    hot = _broadcast_largest(shares, F.col("_salts") - PROBES_PER_PIECE, key, pieces)
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(pieces))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    joined = rows.join(F.broadcast(lookup), key, how) if fits_broadcast(lookup) else _salted(rows, lookup, key, how)
+    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
 def cut_large_groups(df: DataFrame, keys: Sequence[str], by: Sequence[Column | str], like: DataFrame) -> DataFrame:
@@ -69,6 +62,18 @@ def cut_large_groups(df: DataFrame, keys: Sequence[str], by: Sequence[Column | s
     return rows.select(*df.columns, F.col("_cuts").isNotNull().alias("_is_cut"), "_piece")
 
 
+def _salted(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    pieces = _pieces(rows)
+    shares = _probes(rows, pieces).groupBy(key).agg(F.count("*").alias("_salts"))
+    hot = _broadcast_largest(shares, F.col("_salts") - PROBES_PER_PIECE, key, pieces)
+    # Rows without a key match nothing, so they can go anywhere.
+    salts = F.when(F.col(key).isNull(), pieces).otherwise(F.least(F.coalesce("_salts", F.lit(1)), F.lit(pieces)))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    keyed = lookup.where(F.col(key).isNotNull()).join(hot, key, "left")
+    repeated = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
 def _pieces(df: DataFrame) -> int:
     """Into how many pieces a key would be split if it held all rows."""
     return PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)

@@ -26,7 +26,7 @@ def attach_details(rows: DataFrame, details: DataFrame, key: str, how: str = "le
 
 def delete_matching(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in `unwanted`."""
-    return salted_join(rows, unwanted.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    return salted_join(rows, unwanted.select(key).distinct(), key, "left_anti")
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,7 +41,7 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def first_match(queries: DataFrame, hits: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each query with its first hit; a query without a hit keeps its row."""
-    return attach_details(queries, dedupe_keep_first(hits, [key], order), key)
+    return salted_join(queries, dedupe_keep_first(hits, [key], order), key, "left")
 
 
 def map_lookup(df: DataFrame, column: str, dictionary: DataFrame, into: str) -> DataFrame:

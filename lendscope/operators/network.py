@@ -15,6 +15,7 @@ from lendscope.functions.arrays import positions_where
 from lendscope.functions.json_values import json_objects
 from lendscope.functions.markup import Pick
 from lendscope.functions.text import slice_text
+from lendscope.operators.hot_keys import salted_join
 from lendscope.operators.joins import attach_details, latest_rows
 from lendscope.operators.records import extract_fields
 
@@ -70,7 +71,7 @@ def parse_people_pages(pages: DataFrame) -> DataFrame:
 def look_up_people(terms: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add to each `term` whether its search `has_hit`, the hit's `profile_url`, and that profile's fields."""
     searches = parsed.select(F.col("keywords").alias("term"), "page_id", "has_hit", "profile_url")
-    profiles = parsed.select(F.col("url").alias("profile_url"), "page_id", *PROFILE_FIELDS)
-    for versions, key in ((searches, "term"), (profiles, "profile_url")):
-        terms = attach_details(terms, latest_rows(versions, [key], ["page_id"]).drop("page_id"), key)
-    return terms.fillna({"has_hit": False})
+    hits = latest_rows(searches, ["term"], ["page_id"]).where("has_hit").drop("page_id")
+    versions = parsed.select(F.col("url").alias("profile_url"), "page_id", *PROFILE_FIELDS)
+    profiles = latest_rows(versions, ["profile_url"], ["page_id"]).drop("page_id")
+    return salted_join(terms, attach_details(hits, profiles, "profile_url"), "term", "left").fillna({"has_hit": False})

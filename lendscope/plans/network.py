@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import contains_any, join_fields, squeeze_space, trim_space
-from lendscope.operators.joins import attach_details, first_match
+from lendscope.operators.hot_keys import salted_join
+from lendscope.operators.joins import first_match
 from lendscope.operators.network import (
     ENTITY_KEYS,
     PROFILE_FIELDS,
@@ -29,7 +30,7 @@ PERSON_TYPE = "example.MiniProfile"
 
 def company_people(spark: SparkSession, data_dir: str, *, person_type: str = PERSON_TYPE) -> DataFrame:
     """The people whom each company's search page shows as working there."""
-    found = attach_details(_companies(spark, data_dir), company_searches(_pages(spark, data_dir)), "company", "inner")
+    found = salted_join(_companies(spark, data_dir), company_searches(_pages(spark, data_dir)), "company")
     people = filter_entities(explode_records(found, "entities", ["term_id", "company"]), person_type)
     return people.select("term_id", "pos", "company", "first_name", "last_name", "occupation")
 
