@@ -12,6 +12,7 @@ import re
 from bisect import bisect
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -38,6 +39,11 @@ _CLOSED_ENTITY = re.compile(r"&#?\w+;")
 
 _SELECTOR_STEP = re.compile(r"(?:[^\s\[]|\[[^\]]*\])+")
 _SELECTOR_TEST = re.compile(r"""([.#])([\w-]+)|\[([\w-]+)(?:([*~]?=)["']?(.*?)["']?)?\]""")
+_OPERATORS = {
+    "=": lambda value, wanted: value == wanted,
+    "~=": lambda value, wanted: wanted in value.split(),
+    "*=": lambda value, wanted: wanted in value,
+}
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = "article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul"
@@ -52,7 +58,8 @@ _IMPLIED_ENDS = {
 }
 
 
-class Pick(NamedTuple):
+@dataclass(frozen=True)
+class Pick:
     """What to take from the elements that match a CSS selector, in document order.
 
     Selectors are made of tags, `.class`, `#id`, `[attr]`, `[attr=value]`, `[attr*=part]` and spaces
@@ -92,17 +99,18 @@ def select_markup(page: Column | str, picks: Mapping[str, Pick]) -> Column:
 
 
 class _Step(NamedTuple):
+    """One part of a selector: a tag, or none for any, and tests as (attribute, operator, value)."""
+
     tag: str
     tests: tuple[tuple[str, str, str], ...]
 
     def accepts(self, attrs: Mapping[str, str]) -> bool:
-        return all(
-            name in attrs and wanted in {"=": [attrs[name]], "~=": attrs[name].split(), "*=": attrs[name]}[operator]
-            for name, operator, wanted in self.tests
-        )
+        return all(name in attrs and _OPERATORS[operator](attrs[name], wanted) for name, operator, wanted in self.tests)
 
 
 class _Tag(NamedTuple):
+    """A piece of markup, with the steps that accept it. Comments, scripts and the like have no name."""
+
     name: str | None
     is_end: bool = False
     is_empty: bool = False
@@ -165,6 +173,7 @@ class _Page:
         return value(elements[pick.index]) if -len(elements) <= pick.index < len(elements) else None
 
     def select(self, steps: tuple[_Step, ...]) -> list[int]:
+        """An element is inside some earlier match if it starts before the furthest of their ends."""
         matches = self.found[steps[0]]
         for step in steps[1:]:
             reach = [0]

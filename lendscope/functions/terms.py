@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import as_column
-from lendscope.functions.values import epoch_day_to_date
+from lendscope.functions.values import LAST_DAY, epoch_day_to_date
 
 # Maturity buckets with the greatest number of months in each; longer loans fall in the last bucket.
 BUCKET_LIMITS = {"1m": 1, "3m": 3, "6m": 6, "12m": 12}
@@ -31,6 +31,12 @@ def days_to_months(days: Column | str) -> Column:
     return F.ceil(as_column(days) / DAYS_PER_MONTH).cast("int")
 
 
+def end_date(start: Column | str, months: Column | str) -> Column:
+    """The day on which a loan ends, at thirty days a month; at the latest the last day of the year 9999."""
+    day = F.unix_date(start) + as_column(months).cast("bigint") * DAYS_PER_MONTH
+    return F.date_from_unix_date(F.when(day > LAST_DAY, LAST_DAY).otherwise(day).try_cast("int"))
+
+
 def start_date(due_date: Column | str, days: Column | str) -> Column:
     """The day on which a loan began, from its due date and its maturity in days."""
     return epoch_day_to_date(F.unix_date(due_date).cast("bigint") - as_column(days))

@@ -30,7 +30,7 @@ FAILURE_MARKERS = (
 )
 
 # 0001-01-01 and 9999-12-31, in days since 1970-01-01.
-_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 
 def parse_number(text: Column | str, dtype: str = MONEY, exponent: Column | int = 0) -> Column:
@@ -82,7 +82,7 @@ def date_from_prose(text: Column | str, phrases: Sequence[str]) -> Column:
 
 def epoch_day_to_date(day: Column) -> Column:
     """The date that many days after 1970-01-01; null outside the years 1 to 9999."""
-    return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
 
 
 def epoch_ms_to_date(millis: Column | str) -> Column:

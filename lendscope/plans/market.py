@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.terms import DAYS_PER_MONTH, maturity_bucket
+from lendscope.functions.terms import end_date, maturity_bucket
 from lendscope.functions.text import strip_whitespace, trim_space
 from lendscope.functions.values import MONEY_TOTAL, sentinel_to_null
 from lendscope.operators.index import (
@@ -64,7 +64,7 @@ def outstanding_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loans = _distinct_loans(spark, data_dir, "months").where(F.col("months") >= 0)
     cohorts = weighted_sums(loans, ["loan_date", "months"])
-    repaid = F.date_add("loan_date", F.greatest("months", F.lit(1)) * DAYS_PER_MONTH)
+    repaid = end_date("loan_date", F.greatest("months", F.lit(1)))
     events = cohorts.withColumn("sign", F.explode(F.lit([1, -1]))).select(
         maturity_bucket("months").alias("bucket"),
         F.when(F.col("sign") > 0, F.col("loan_date")).otherwise(repaid).alias("loan_date"),

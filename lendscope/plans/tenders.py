@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.terms import DAYS_PER_MONTH
+from lendscope.functions.terms import end_date
 from lendscope.functions.values import MONEY_TOTAL, utc_date
 from lendscope.operators import sequences
 from lendscope.operators.funding import tender_totals
@@ -73,7 +73,7 @@ def investor_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     bids = tenders.select("tender_id", "loan_id", "investor_id", utc_date("addtime").alias("start_date")).distinct()
     loans = load(spark, data_dir, "loans").where(F.col("months") >= 0).select("loan_id", "months").distinct()
     held = salted_join(bids, loans, "loan_id")
-    intervals = held.withColumn("end_date", F.date_add("start_date", F.col("months") * DAYS_PER_MONTH))
+    intervals = held.withColumn("end_date", end_date("start_date", "months"))
     periods = sequences.merge_intervals(intervals, ["investor_id"], "start_date", "end_date")
     return periods.withColumnRenamed("n_intervals", "n_tenders")
 

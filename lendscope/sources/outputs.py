@@ -78,8 +78,14 @@ class StoredTable:
         self._write(df, CHANGES)
 
     def unseen(self, df: DataFrame, key: str) -> DataFrame:
-        """The rows of `df` whose key the table doesn't hold yet."""
-        return df.join(self.read().select(key), key, "left_anti") if self.exists() else df
+        """The rows of `df` whose key the table doesn't hold yet.
+
+        The new keys are stored first. If they are few, Spark then broadcasts them and shuffles none of `df`.
+        """
+        if not self.exists():
+            return df
+        new_keys = df.select(key).join(self.read().select(key), key, "left_anti").distinct()
+        return df.join(StoredTable(self.spark, f"{self.versions.path}_new_keys").replace(new_keys), key, "left_semi")
 
     def _read(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
         if schema is None:

@@ -21,9 +21,9 @@ from lendscope.operators.index import INDEX_KEYS, weighted_rate_index, with_all_
 from lendscope.operators.joins import latest_rows
 from lendscope.operators.layouts import JSON_LISTINGS
 from lendscope.session import cached, together
-from lendscope.sources.outputs import JobOutput
+from lendscope.sources.outputs import JobOutput, KeyedTable
 from lendscope.sources.tables import load
-from lendscope.streaming.runner import apply_changes, catch_up, read_stream
+from lendscope.streaming.runner import apply_changes, catch_up, read_stream, thin_out_copies
 
 FILES_PER_BATCH = 1000
 
@@ -52,7 +52,8 @@ def stream_funded_totals(
     """
     out = JobOutput(spark, "stream_funded_totals", out_dir)
     totals = out.keyed_table("totals", ["loan_id"])
-    changes = tender_totals(read_stream(spark, data_dir, "tenders", files_per_batch))
+    tenders = read_stream(spark, data_dir, "tenders", files_per_batch).drop("investor_id", "channel")
+    changes = tender_totals(thin_out_copies(tenders))
     apply_changes(changes, out, totals.upsert)
     return totals.read(changes.schema)
 
@@ -139,8 +140,7 @@ def stream_announcement_facts(
     Upserts each batch into the table `facts`, and its unreadable files into `quarantined_files`.
     """
     out = JobOutput(spark, "stream_announcement_facts", out_dir)
-    newest = partial(latest_rows, keys=["file_path"], order=["doc_id"])
-    facts = out.keyed_table("facts", ["file_path"], newest)
+    facts = facts_table(out)
     quarantine = out.keyed_table("quarantined_files", ["doc_id"])
     files = read_stream(spark, data_dir, "announcement_files", files_per_batch)
     extracted = with_city(file_facts(files), load(spark, data_dir, "place_names")).select(
@@ -150,7 +150,16 @@ def stream_announcement_facts(
     def apply(batch: DataFrame) -> None:
         with cached(batch):
             unreadable = batch.where(F.col("status") != READABLE).select("doc_id", "file_path", "status")
-            together(spark, partial(facts.upsert, newest(batch)), partial(quarantine.upsert, unreadable))
+            together(spark, partial(facts.upsert, _newest_files(batch)), partial(quarantine.upsert, unreadable))
 
     apply_changes(extracted, out, apply)
     return facts.read(extracted.schema)
+
+
+def facts_table(out: JobOutput) -> KeyedTable:
+    """The stored table of each path's current facts."""
+    return out.keyed_table("facts", ["file_path"], _newest_files)
+
+
+def _newest_files(facts: DataFrame) -> DataFrame:
+    return latest_rows(facts, ["file_path"], ["doc_id"])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,6 +18,19 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(data_dir, name))
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that a task reads close together.
+
+    A stream is de-duplicated only after its shuffle, where all copies of a row would otherwise meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def apply_changes(changes: DataFrame, out: JobOutput, apply: Callable[[DataFrame], None]) -> None:
     """Hand each batch's new or changed rows to `apply`. After a stop, it may get the last batch again."""
     catch_up(changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), out)

@@ -37,6 +37,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The tests run many tiny queries, for which quick compilation beats thorough compilation.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

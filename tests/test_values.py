@@ -60,6 +60,8 @@ def test_terms(spark):
     assert_cases(spark, terms.maturity_bucket("x"), buckets, "int")
     assert_cases(spark, terms.days_to_months("x"), {0: 0, 30: 1, 31: 2}, "int")
     assert_cases(spark, terms.start_date(F.lit(date(2017, 3, 1)), "x"), {1: date(2017, 2, 28), -(2**31): None}, "int")
+    ends = {None: None, 0: date(2017, 3, 1), 2: date(2017, 4, 30), 2**31 - 1: date.max}
+    assert_cases(spark, terms.end_date(F.lit(date(2017, 3, 1)), "x"), ends, "int")
 
 
 @pytest.mark.parametrize(("start", "stop"), [(0, -1), (4, -3), (5, None), (1, 3)])
