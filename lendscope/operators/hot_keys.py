@@ -41,7 +41,6 @@ def cut_large_groups(df: DataFrame, keys: Sequence[str], by: Sequence[Column | s
     """Cut the groups that are large in `like` into pieces that are consecutive in the order `by`.
 
     Adds `_is_cut`, whether the row's group is cut, and `_piece`, the number of its piece within the group.
-    Never filter on `_piece`: Spark would push the filter through the search, doubling it at every step.
     """
     pieces = _pieces(df)
     labels = {
@@ -59,7 +58,9 @@ def cut_large_groups(df: DataFrame, keys: Sequence[str], by: Sequence[Column | s
     for bit in reversed(range((pieces - 1).bit_length())):
         step = 1 << bit
         rows = rows.withColumn("_piece", F.expr(f"_piece + if(get(_cuts, _piece + {step - 1}) <= _place, {step}, 0)"))
-    return rows.select(*df.columns, F.col("_cuts").isNotNull().alias("_is_cut"), "_piece")
+    # The generator keeps the optimizer from inlining the search, which would double it at every step.
+    piece = F.explode(F.array("_piece")).alias("_piece")
+    return rows.select(*df.columns, F.col("_cuts").isNotNull().alias("_is_cut"), piece)
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:

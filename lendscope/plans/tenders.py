@@ -6,6 +6,7 @@ Every job here counts them once.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from lendscope.operators.funding import tender_totals
 from lendscope.operators.hot_keys import salted_join
 from lendscope.operators.joins import dedupe_keep_first, delete_matching
 from lendscope.operators.running import RowOrder
+from lendscope.sources.outputs import JobOutput
 from lendscope.sources.tables import load
 
 ORDER_BOOK = RowOrder(["loan_id"], ["tender_id"], drop_copies=True)
@@ -132,12 +134,16 @@ def approx_distinct_investors(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("investors"))
 
 
-def loans_sorted_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All loans numbered by rising rate, overall and within their platform; loans without a rate come last."""
+def loans_sorted_by_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All loans numbered by rising rate, overall and within their platform; loans without a rate come last.
+
+    Writes the overall order to the table `by_rate`.
+    """
     loans = load(spark, data_dir, "loans").select("loan_id", "platform", "rate")
-    by_rate = [F.col("rate").isNull(), "rate", "loan_id"]
-    overall = sequences.number_rows(loans, RowOrder([], by_rate, drop_copies=True))
-    return sequences.number_rows(overall, RowOrder(["platform"], by_rate, like=loans), into="platform_pos")
+    by_rate = RowOrder([], [F.coalesce(F.col("rate").cast("double"), F.lit(math.inf)), "loan_id"], drop_copies=True)
+    out = JobOutput(spark, "loans_sorted_by_rate", out_dir)
+    overall = out.publish("by_rate", sequences.number_rows(loans, by_rate))
+    return sequences.number_rows(overall, RowOrder(["platform"], ["pos"]), into="platform_pos")
 
 
 def loan_list_page(spark: SparkSession, data_dir: str, *, page: int = 5, size: int = 7) -> DataFrame:
