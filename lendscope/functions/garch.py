@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lendscope.functions.descent import fit_in_batches, minimize
+from lendscope.functions.descent import Descent, fit_in_batches, minimize
 from lendscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -86,21 +86,43 @@ def _fit(batch: list[np.ndarray], length: int, ar_order: int | None) -> list[tup
         start[:, -3] = np.sqrt(variance * (1 - _STARTS.sum(axis=1)))
         start[:, -2:] = np.arcsin(np.sqrt([_STARTS[:, 0], _STARTS[:, 1] / (1 - _STARTS[:, 0])])).T
 
+    found, fits = _best_fits(data, starts), []
+    for i, (parameters, scale) in enumerate(zip(_constrained(found.points)[0], scales, strict=True)):
+        units = np.array([scale, *[1] * (n_mean - 1), scale**2, 1, 1])[-len(parameters) :]
+        *mean, omega, alpha, beta = parameters * units
+        errors = _standard_errors(parameters, data[i])
+        loglik = -found.values[i] - (data[i, 1].sum() - (n_mean == 0)) * np.log(scale)
+        fits.append((mean, omega, alpha, beta, None if errors is None else errors * units, loglik, found.settled[i]))
+    return fits
+
+
+def _best_fits(data: np.ndarray, starts: np.ndarray) -> Descent:
+    """For each series, the best of the fits from all its starts."""
+
     def objective(points, rows):
         parameters, jacobian = _constrained(points)
         value, gradient = _negative_loglik(parameters, data[rows // len(_STARTS)])
         return value, np.vecmat(gradient, jacobian)
 
-    found = minimize(objective, starts.reshape(-1, n_mean + 3))
-    best = np.arange(len(batch)) * len(_STARTS) + found.values.reshape(len(batch), -1).argmin(axis=1)
-    fits = []
-    for row, parameters, rows, scale in zip(best, _constrained(found.points[best])[0], data, scales, strict=True):
-        units = np.array([scale, *[1] * (n_mean - 1), scale**2, 1, 1])[-len(parameters) :]
-        *mean, omega, alpha, beta = parameters * units
-        errors = _standard_errors(parameters, rows)
-        loglik = -found.values[row] - (rows[1].sum() - (n_mean == 0)) * np.log(scale)
-        fits.append((mean, omega, alpha, beta, None if errors is None else errors * units, loglik, found.settled[row]))
-    return fits
+    def turn_in_corner(points, rows):
+        """Where alpha leaves no room, beta's share of it has no effect. Set it to the end that beta would prefer."""
+        parameters = _constrained(points)[0]
+        for i in np.flatnonzero(parameters[:, -2] > 1 - 1e-5):
+            slope = _negative_loglik(parameters[i, None], data[rows[i] // len(_STARTS), None])[1][0, -1]
+            points[i, -1] = np.pi / 2 if slope < 0 else 0
+        return points
+
+    found = minimize(objective, np.concatenate(starts), mirror=turn_in_corner)
+
+    # If a series ends in a run of zeros, its likelihood can rise without limit as omega falls. A true peak
+    # is preferred to that, as long as it beats the first start.
+    rows, reached = np.arange(len(found.points)), _constrained(found.points)[0]
+    slopes = _negative_loglik(reached, data[rows // len(_STARTS)])[1]
+    found.settled[reached[:, -3] * slopes[:, -3] > 0.01] = False
+    values, settled = found.values.reshape(len(data), -1), found.settled.reshape(len(data), -1)
+    is_peak = settled & (values <= objective(starts[:, 0], rows[:: len(_STARTS)])[0][:, None])
+    best = rows[:: len(_STARTS)] + np.lexsort([values, ~is_peak])[:, 0]
+    return Descent(*(field[best] for field in found))
 
 
 def _constrained(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -152,6 +152,17 @@ def test_joint_fits_are_peaks_with_standard_errors_from_their_curvature(spark, d
             assert fit.std_err == pytest.approx(steps * np.sqrt(np.diag(-np.linalg.inv(hessian))), rel=0.02)
 
 
+def test_fits_of_series_that_move_in_rare_steps_gain_nothing_by_trading_alpha_for_beta(spark):
+    chance = np.random.default_rng(5)
+    walks = [
+        chance.normal(size=chance.integers(110, 420)).cumsum() * 10 ** chance.uniform(-2.4, -1.4) for _ in range(70)
+    ]
+    returns = [x for x in (expected.forms(np.round(8 * (9 + walk)) / 8)["return"] for walk in walks) if np.ptp(x)]
+    for fit in operators.fit_ar_garch(packed(spark, *returns), 8).collect():
+        e, moved = residuals(returns[fit.series_id], fit), min(fit.alpha, 1e-3)
+        assert expected.log_densities(e, fit.omega, fit.alpha - moved, fit.beta + moved).sum() < fit.loglik + 1e-5
+
+
 def test_volatility_follows_from_the_stored_models(spark, dirty_dir, out_dir, returns):
     volatility = models.ar_garch_volatility(spark, dirty_dir, out_dir).collect()
     all_series, rows = expected.read_series(dirty_dir), []
