@@ -1,6 +1,7 @@
 """All pages that these tests build are made up, including the deliberately broken ones."""
 
 import json
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from lendscope.operators import extraction
 from lendscope.plans import site_loans
 from lendscope.sources.outputs import JobOutput
 from tests.brute_force.sites import Sites
-from tests.helpers import assert_same_rows, exported, stored, write_table
+from tests.helpers import assert_same_rows, exported, stored, table_rows, write_table
 
 SITE = "https://site.example"
 NOON = datetime(2017, 5, 1, 12)
@@ -57,6 +58,17 @@ def test_layout_matches_brute_force(spark, dirty_dir, out_dir, sites, layout):
     assert_same_rows(exported(spark, out_dir, "loans_csv", loans.columns), as_text)
 
 
+@pytest.mark.parametrize("layout", "BCDEF")
+def test_leaving_out_optional_end_tags_changes_nothing(spark, dirty_dir, data_dir, sites, layout):
+    for name in ("listing_pages", "detail_pages"):
+        rows = table_rows(dirty_dir, name)
+        for row in rows:
+            # A line break after the tag goes with it, since it would otherwise become part of the cell's text.
+            row["body"] = row["body"] and re.sub(r"(?i)</(td|tr|li|p|dt|dd|body|html)>\n?", "", row["body"])
+        write_table(data_dir, name, rows)
+    assert_same_rows(LAYOUT_JOBS[layout](spark, data_dir).collect(), sites.loans(layout))
+
+
 def test_with_too_many_sites_for_a_filter_all_details_are_parsed(spark, dirty_dir, sites, monkeypatch):
     monkeypatch.setattr(extraction, "MOST_SITES_IN_FILTER", 0)
     assert_same_rows(site_loans.loans_from_html_listings(spark, dirty_dir).collect(), sites.loans("B"))
