@@ -7,7 +7,6 @@ choosing among fetches and joining are all left to Spark.
 
 from __future__ import annotations
 
-import html
 import re
 from bisect import bisect
 from collections import defaultdict
@@ -21,22 +20,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from lendscope.functions.tags import Tag, decode_text, element_ends, read_tag, split_markup
 from lendscope.functions.text import as_column, contains_any
 from lendscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A comment, a script or style with its content, a tag, or a declaration; the page may end inside any.
-_MARKUP = re.compile(
-    r"""(<(?:!--.*?(?:-->|\Z)|script[\s/>].*?(?:</script\s*>|\Z)|style[\s/>].*?(?:</style\s*>|\Z)"""
-    r"""|/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)|[!?][^>]*+(?:>|\Z)))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
-)
-_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-# In an attribute, `&copy=1` is part of a link and no entity.
-_CLOSED_ENTITY = re.compile(r"&#?\w+;")
-
 _SELECTOR_STEP = re.compile(r"(?:[^\s\[]|\[[^\]]*\])+")
 _SELECTOR_TEST = re.compile(r"""([.#])([\w-]+)|\[([\w-]+)(?:([*~]?=)["']?(.*?)["']?)?\]""")
 _OPERATORS = {
@@ -45,18 +34,6 @@ _OPERATORS = {
     "*=": lambda value, wanted: wanted in value,
 }
 
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = "article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul"
-# For a start tag: the unclosed elements that it ends, and the containers that shield them from it.
-_IMPLIED_ENDS = {
-    **dict.fromkeys(_BLOCKS.split(), ({"p"}, {"table", "button"})),
-    **dict.fromkeys(["dt", "dd"], ({"dt", "dd"}, {"dl"})),
-    **dict.fromkeys(["td", "th"], ({"td", "th"}, {"table"})),
-    "tr": ({"tr"}, {"table"}),
-    "li": ({"li"}, {"ul", "ol"}),
-    "a": ({"a"}, {"table"}),
-}
-
 
 @dataclass(frozen=True)
 class Pick:
@@ -84,10 +61,10 @@ def select_markup(page: Column | str, picks: Mapping[str, Pick]) -> Column:
 
     @F.arrow_udf(from_arrow_type(result_type))
     def select(pages: pa.Array) -> pa.Array:
-        read_tag = lru_cache(maxsize=4096)(partial(_read_tag, steps))
+        match_tag = lru_cache(maxsize=4096)(partial(_match_tag, steps))
 
         def results(markup: str) -> tuple:
-            scanned = _Page(markup, read_tag)
+            scanned = _Page(markup, match_tag)
             return tuple(scanned.take(pick, selectors) for pick in picks.values())
 
         nothing = results("")
@@ -108,54 +85,19 @@ class _Step(NamedTuple):
         return all(name in attrs and _OPERATORS[operator](attrs[name], wanted) for name, operator, wanted in self.tests)
 
 
-class _Tag(NamedTuple):
-    """A piece of markup, with the steps that accept it. Comments, scripts and the like have no name."""
-
-    name: str | None
-    is_end: bool = False
-    is_empty: bool = False
-    attrs: Mapping[str, str] | None = None
-    steps: tuple[_Step, ...] = ()
-
-
 class _Page:
     """A page as alternating texts and markup. An element is known by the index of its start tag."""
 
-    def __init__(self, markup: str, read_tag: Callable[[str], _Tag]):
-        self.parts = parts = _MARKUP.split(markup)
-        self.read_tag = read_tag
-        self.ends = ends = {}
+    def __init__(self, markup: str, match_tag: Callable[[str], tuple[Tag, list[_Step]]]):
+        self.parts = split_markup(markup)
+        self.tags = []
         self.found = defaultdict(list)
-        names, starts = [], []
-
-        def close(wanted, shields, at: int) -> None:
-            for depth in reversed(range(len(names))):
-                if names[depth] in wanted:
-                    ends.update(dict.fromkeys(starts[depth:], at))
-                    del names[depth:], starts[depth:]
-                    return
-                if names[depth] in shields:
-                    return
-
-        for at in range(1, len(parts), 2):
-            name, is_end, is_empty, _, steps = read_tag(parts[at])
-            if is_end:
-                if names and names[-1] == name:
-                    names.pop()
-                    ends[starts.pop()] = at
-                elif name in names:
-                    close((name,), (), at)
-            elif name:
-                if name in _IMPLIED_ENDS and not _IMPLIED_ENDS[name][0].isdisjoint(names):
-                    close(*_IMPLIED_ENDS[name], at)
-                for step in steps:
-                    self.found[step].append(at)
-                if is_empty:
-                    ends[at] = at
-                else:
-                    names.append(name)
-                    starts.append(at)
-        ends.update(dict.fromkeys(starts, len(parts)))
+        for at in range(1, len(self.parts), 2):
+            tag, steps = match_tag(self.parts[at])
+            self.tags.append(tag)
+            for step in steps:
+                self.found[step].append(at)
+        self.ends = element_ends(self.tags)
 
     def take(self, pick: Pick, selectors: Mapping[str, tuple[_Step, ...]]):
         elements = self.select(selectors[pick.selector])
@@ -163,7 +105,7 @@ class _Page:
 
         def value(at: int):
             if pick.attr:
-                return self.read_tag(self.parts[at]).attrs.get(pick.attr.lower())
+                return self.tags[at // 2].attrs.get(pick.attr.lower())
             if pick.inner:
                 return [self.text(child) for child in inner[bisect(inner, at) : bisect(inner, self.ends[at] - 1)]]
             return self.child_texts(at) if pick.children else self.text(at)
@@ -183,42 +125,28 @@ class _Page:
         return matches
 
     def text(self, at: int) -> str:
-        return "".join(map(_decode, self.parts[at + 1 : self.ends[at] : 2]))
+        return "".join(map(decode_text, self.parts[at + 1 : self.ends[at] : 2]))
 
     def child_texts(self, parent: int) -> list[str]:
         texts, at = [], parent + 1
         while at < self.ends[parent]:
             if at in self.ends:
-                if self.read_tag(self.parts[at]).name != "br":
+                if self.tags[at // 2].name != "br":
                     texts.append(self.text(at))
                 # An element without an end tag of its own ends where the next one starts.
                 at = max(self.ends[at], at + 1)
                 continue
             if at % 2 == 0 and self.parts[at]:
-                texts.append(_decode(self.parts[at]))
+                texts.append(decode_text(self.parts[at]))
             at += 1
         return texts
 
 
-def _read_tag(steps: set[_Step], markup: str) -> _Tag:
-    opening = _TAG_NAME.match(markup)
-    name = opening[2].lower() if opening and markup.endswith(">") else None
-    if name in (None, "script", "style"):
-        return _Tag(None)
-    if opening[1]:
-        return _Tag(name, is_end=True)
-    candidates = [step for step in steps if step.tag in (name, "")]
-    attrs = {}
-    for key, *quoted in _ATTRIBUTE.findall(markup, opening.end()) if candidates else ():
-        attrs.setdefault(key.lower(), _CLOSED_ENTITY.sub(lambda entity: html.unescape(entity[0]), "".join(quoted)))
-    self_closing = markup.endswith((" />", '"/>', "'/>")) or markup[opening.end() :] == "/>"
-    accepted = tuple(step for step in candidates if step.accepts(attrs))
-    return _Tag(name, is_empty=name in _VOID or self_closing, attrs=attrs, steps=accepted)
-
-
-def _decode(text: str) -> str:
-    # Embedded JSON has a quote every few characters; replacing those first saves most of the work.
-    return html.unescape(text.replace("&quot;", '"')) if "&" in text else text
+def _match_tag(steps: set[_Step], markup: str) -> tuple[Tag, list[_Step]]:
+    """A tag, and the steps that accept the element which it starts."""
+    tag = read_tag(markup)
+    starts_element = tag.name and not tag.is_end
+    return tag, [step for step in steps if starts_element and step.tag in (tag.name, "") and step.accepts(tag.attrs)]
 
 
 def _parse_selector(selector: str) -> tuple[_Step, ...]:

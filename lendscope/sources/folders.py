@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a shared folder, or give the job an output folder")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
@@ -29,6 +31,18 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new folder inside the shared one for the steps in between, and remove it when they are over."""
+    folder = new_run_folder(spark, name)
+    path = _hadoop_path(spark, folder)
+    _file_system(spark, path).mkdirs(path)
+    try:
+        yield folder
+    finally:
+        _file_system(spark, path).delete(path, True)
+
+
 def list_names(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
     """The sorted names in a folder; with `holding`, only the sub-folders that have a file of that name."""
     pattern = _hadoop_path(spark, f"{folder}/*/{holding}" if holding else f"{folder}/*")
@@ -44,6 +58,11 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(reader, writer, spark._jsc.hadoopConfiguration(), True)
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="lendscope-")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
