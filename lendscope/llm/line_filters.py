@@ -150,7 +150,7 @@ def match_postings(t: Fraction, n_partners: int, packs: pa.Table) -> pa.Table:
     ends = np.searchsorted(keys, keys - sizes + np.minimum(longest, 2**31), "right")
 
     n_found, pairs = np.zeros(len(keys), np.int64), [np.empty((3, 0), np.int64)]
-    searching, seen, stride = np.flatnonzero(ends - firsts > 1), 0, 32
+    searching, seen, stride = np.flatnonzero(ends > firsts), 0, 32
     while len(searching):
         widths = np.minimum(ends[searching] - firsts[searching] - seen, stride)
         for chunk in chunks(widths, 1 << 18):
