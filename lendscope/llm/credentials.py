@@ -79,8 +79,9 @@ def scan_secrets(
     Every row stays, whatever its id, and is judged by its own text; a null or empty one has no spans.
     """
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
-    found = docs.select(row.alias("row"), F.inline(_parts(F.coalesce(text_col, F.lit("")), detectors)))
-    parts = stored(found.distinct(), "credential-parts")
+    # Selected beside the generator, the text would be hashed again for each of its parts.
+    texts = docs.select(row.alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
+    parts = stored(texts.select("row", F.inline(_parts(F.col("text"), detectors))).distinct(), "credential-parts")
     reported = parts.where("strong").unionByName(_linked(parts, max_gap))
 
     key, findings = free_name(docs, "row"), free_name(docs, "findings")
