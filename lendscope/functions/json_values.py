@@ -1,25 +1,49 @@
 """Values inside JSON texts.
 
-Texts are parsed to Spark's VARIANT type, so an element or field of an unexpected type spoils
-nothing but itself. A text that is cut off, is followed by other text or repeats a key is malformed,
+Texts are parsed to Spark's VARIANT type, so an element or field of an unexpected type spoils nothing but
+itself. That type refuses repeated keys and very long strings. Such texts are read against a declared schema
+instead, where the last of a repeated key counts. A text that is not exactly one JSON value is malformed,
 and all its values are null.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendscope.functions.arrays import let
 from lendscope.functions.text import as_column
 
+_PATH_STEP = re.compile(r"\.(\w+)|\[(\d+)\]")
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
 
 def json_field(text: Column | str, path: str = "$", dtype: str = "string") -> Column:
     """The value at a path such as `$.data.rows[0]`; null if it is absent or the text is malformed."""
-    # The parser stops after the first complete value. Inside an envelope it has to read to the end.
-    envelope = F.try_parse_json(F.concat(F.lit('[{"body":'), as_column(text), F.lit("}]")))
-    return F.try_variant_get(envelope, "$[0].body" + path.removeprefix("$"), dtype)
+
+    def read(body: Column) -> Column:
+        # Parsers stop after the first complete value, so the body goes into an array, before a hash of itself.
+        # That hash comes second only if the body is one whole value, since no body can hold its own hash.
+        seal = F.xxhash64(body).cast("string")
+        sealed = F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]"))
+
+        def value(parsed: Column) -> Column:
+            is_whole = F.try_variant_get(parsed, "$[1]", "string") == seal
+            is_valid = F.get(F.from_json(sealed, "array<string>", _STRICT_AND_UNLIMITED), 1) == seal
+            found = F.try_variant_get(parsed, "$[0]" + path.removeprefix("$"), dtype)
+            return F.when(is_whole, found).when(parsed.isNull() & is_valid, _declared_field(body, path, dtype))
+
+        return let(F.try_parse_json(sealed), value)
+
+    return let(text, read)
 
 
 def json_number(value: Column | str) -> Column:
@@ -43,3 +67,13 @@ def json_objects(text: Column | str, path: str, fields: Mapping[str, str], numbe
 def unwrap_callback(body: Column | str) -> Column:
     """The JSON of a JSONP response: what lies between its first and last parenthesis."""
     return F.regexp_extract(body, r"(?s)\A[^(]*+\((.*)\)", 1)
+
+
+def _declared_field(valid_text: Column, path: str, dtype: str) -> Column:
+    steps = [("body", ""), *_PATH_STEP.findall(path)]
+    for key, _ in reversed(steps):
+        dtype = f"struct<`{key}`: {dtype}>" if key else f"array<{dtype}>"
+    value = F.from_json(F.concat(F.lit('{"body":'), valid_text, F.lit("}")), dtype, _STRICT_AND_UNLIMITED)
+    for key, index in steps:
+        value = value[key] if key else F.get(value, int(index))
+    return value

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -85,6 +86,15 @@ def test_json(spark):
     assert_cases(spark, unwrap_callback("x"), {'cb_1(["(a)"]\n);': '["(a)"]\n', "cb(": ""})
 
 
+def test_json_is_exactly_one_value_of_any_size_and_may_repeat_keys(spark):
+    good = ['{"a": [{"b": 1}]}', '{"c": 0, "c": 0, "a": [{"b": 1}]}', '{"a": [{"b": 0, "b": 1}]}']
+    tails = [',"x":1', "}] junk", '},{"a":1', "] junk", ",0", ",0]", "\x00"]
+    broken = [body + tail for body in good for tail in tails] + [body[:-1] for body in good]
+    broken += [good[1].replace("0", value) for value in ("NaN", "'0'", '"\n"', "01")]
+    huge = json.dumps({"c": "x" * 21_000_000, "a": [{"b": 1}]})
+    assert_cases(spark, json_field("x", "$.a[0].b"), dict.fromkeys([*good, huge], "1") | dict.fromkeys(broken))
+
+
 @pytest.mark.parametrize("degrees", [1, 2, 3, 12, 15])
 def test_chi_square_tail(spark, degrees):
     statistics = [0.0, 0.01, 1.0, 7.5, 25.0, 90.0, 5000.0]
