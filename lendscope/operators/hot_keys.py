@@ -20,6 +20,12 @@ PROBES_PER_PIECE = 16
 
 # The greatest estimated size of a table that is broadcast.
 BROADCAST_BYTES = 8 << 20
+# The same for a table of a few numbers per row whose rows have been counted.
+BROADCAST_ROWS = 200_000
+
+# Rows are taken to need at most this much in their files. A wrong guess only changes the number of probes.
+_STORED_ROW_BYTES = 128
+_UNKNOWN_SIZE = 2**62
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -27,6 +33,30 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a narrow table, which should be cheap to count, for broadcast if it has few rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int = 10_000) -> DataFrame:
+    """An inner join of two tables, cheap to scan, either of which may have very many rows of a key.
+
+    Such a key's pairs are laid out as a grid whose cells take about `cell_rows` rows from each side.
+    """
+    sides = {"_left": left.withColumn("_key", F.xxhash64(*keys)), "_right": right.withColumn("_key", F.xxhash64(*keys))}
+    first, second = (rows.select("_key", F.lit(side).alias("_side")) for side, rows in sides.items())
+    bands = (F.ceil(F.count_if(F.col("_side") == side) / cell_rows).alias(f"{side}_bands") for side in sides)
+    grids = first.union(second).groupBy("_key").agg(*bands)
+    hot = _broadcast_largest(grids, F.greatest("_left_bands", "_right_bands") - 1, "_key", _pieces(left))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
+        rows = sides[own].join(hot, "_key", "left").withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), n_own))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1))).drop(*hot.columns)
+
+    return dealt("_left", "_right").join(dealt("_right", "_left"), [*keys, *sides]).drop(*sides)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows, which should be cheap to scan, to a lookup with one row per key.
 
@@ -81,10 +111,16 @@ def _pieces(df: DataFrame) -> int:
 
 
 def _probes(df: DataFrame, pieces: int) -> DataFrame:
-    """They are drawn by a hash of the row, so a retried task draws the same ones."""
-    n_rows = df.select(F.count("*")).scalar()
+    """The rows with the least hashes, so a retried task draws the same ones.
+
+    The size of the files tells roughly how low those hashes are, which saves a pass to count the rows.
+    """
+    wanted = pieces * PROBES_PER_PIECE
+    source = df._jdf.queryExecution().analyzed().collectLeaves().head()
+    size = int(source.stats().sizeInBytes())
+    n_rows = size / _STORED_ROW_BYTES if size < _UNKNOWN_SIZE else 0
     draw = F.shiftrightunsigned(F.xxhash64(*df.columns), 1) / 2.0**63
-    return df.where(draw * n_rows < pieces * PROBES_PER_PIECE)
+    return df.where(draw * n_rows < wanted).distinct().orderBy(draw).limit(wanted)
 
 
 def _broadcast_largest(groups: DataFrame, size: Column, key: str, limit: int) -> DataFrame:

@@ -49,9 +49,8 @@ def _running(
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
     rows = cut_large_groups(df, order.keys, order.by, order.like or df)
-    if order.drop_copies:
-        rows = rows.distinct()
     piece = [*order.keys, "_is_cut", "_piece"]
+    rows = rows.distinct() if order.drop_copies else rows.repartition(*piece)
 
     def scan(window: WindowSpec, inputs: Mapping[str, Column | str], prefix: str) -> dict[str, Column]:
         ends = {"before": -1, "overall": Window.unboundedFollowing}
@@ -62,7 +61,7 @@ def _running(
         }
 
     local = rows.withColumns(scan(Window.partitionBy(*piece).orderBy(*order.by), values, "_local"))
-    totals = rows.where("_is_cut").groupBy(*piece).agg(*(aggregate(v).alias(f"_{name}") for name, v in values.items()))
+    totals = _piece_totals(rows, piece, {f"_{name}": aggregate(value) for name, value in values.items()})
     across = scan(Window.partitionBy(*piece[:-1]).orderBy("_piece"), {name: f"_{name}" for name in values}, "_carried")
     carried = totals.withColumns(across).select(*(F.col(name).alias(f"_of_{name}") for name in piece), *across)
 
@@ -75,3 +74,15 @@ def _running(
         overall = F.coalesce(f"_carried_{name}_overall", f"_local_{name}_overall")
         results += [before.alias(f"{name}_before"), overall.alias(f"{name}_overall")]
     return joined.select(*df.columns, *results)
+
+
+def _piece_totals(rows: DataFrame, piece: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """The totals of the pieces of the groups that were cut.
+
+    They ask for every row and column, as the window does. Spark then feeds both from one exchange; with a filter
+    or fewer columns it would scan the table again.
+    """
+    is_cut = F.col("_is_cut")
+    n_cut_rows = F.count(F.when(is_cut, F.hash(*rows.columns))).alias("_n_cut_rows")
+    pieces = rows.groupBy(*(F.when(is_cut, F.col(name)).alias(name) for name in piece))
+    return pieces.agg(n_cut_rows, *(total.alias(name) for name, total in totals.items())).where("_n_cut_rows > 0")

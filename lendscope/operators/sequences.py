@@ -156,6 +156,7 @@ def _map_side_limit(df: DataFrame) -> int:
 
 
 def _leading_rows(df: DataFrame, order: RowOrder, by: Sequence[Column | str], count: int) -> DataFrame:
-    rows = df.distinct() if order.drop_copies else df
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*order.keys).orderBy(*by)))
-    return ranked.where(F.col("_rank") <= count).select(*df.columns, (F.col("_rank") - 1).cast("bigint").alias("pos"))
+    """Copies share a dense rank, so they need only be dropped among the few rows that are left."""
+    ranked = df.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*order.keys).orderBy(*by)))
+    rows = ranked.where(F.col("_rank") <= count).select(*df.columns, (F.col("_rank") - 1).cast("bigint").alias("pos"))
+    return rows.distinct() if order.drop_copies else rows

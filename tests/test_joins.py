@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import hot_keys, joins
 from lendscope.operators.records import expand_pages
-from tests.helpers import assert_same_rows, final_plan, settings
+from lendscope.session import configured
+from tests.helpers import assert_same_rows, final_plan
 
 # Scales Spark's size limits down to the size of a test.
 TINY_LIMITS = {
@@ -21,7 +22,7 @@ def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(spark, hot_key)
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 60_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")))
     versions = spark.range(120_000).select((F.col("id") % 60_000).alias("key"), "id")
-    with settings(spark, TINY_LIMITS):
+    with configured(spark, TINY_LIMITS):
         joined = joins.attach_details(rows, joins.latest_rows(versions, ["key"], ["id"]), "key")
         assert "skew=true" in final_plan(joined)
     assert joined.where(F.col("id").eqNullSafe(F.col("key") + 60_000)).count() == 60_000
@@ -33,12 +34,24 @@ def test_a_salted_join_is_exact_and_balanced(spark, monkeypatch, how):
     key = F.when(F.col("id") % 3 < 2, F.col("id") % 3).when(F.col("id") > 100, F.col("id"))
     rows = spark.range(60_000).select(key.alias("key"), "id")
     lookup = spark.range(0, 60_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         joined = hot_keys.salted_join(rows, lookup, "key", how).select("*", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in joined], rows.join(lookup, "key", how).collect())
     assert max(Counter(row[-1] for row in joined).values()) < 60_000 / 5
 
 
+@pytest.mark.parametrize("sizes", [(30_000, 2), (2, 30_000), (300, 300)])
+def test_a_grid_join_is_exact_and_splits_a_key_that_is_hot_on_either_side(spark, sizes):
+    left, right = (
+        spark.range(-n_hot, 100).select(F.greatest("id", F.lit(-1)).alias("key"), F.col("id").alias(name))
+        for name, n_hot in zip("ab", sizes, strict=True)
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = hot_keys.grid_join(left, right, ["key"], cell_rows=20).select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], left.join(right, "key").collect())
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 4
+
+
 def test_only_a_small_table_fits_a_broadcast(spark):
     assert hot_keys.fits_broadcast(spark.range(1000)) and not hot_keys.fits_broadcast(spark.range(10**12))
 

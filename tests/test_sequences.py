@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lendscope.operators import sequences
 from lendscope.operators.hot_keys import cut_large_groups
 from lendscope.operators.running import RowOrder, running_maxima, running_sums
-from tests.helpers import assert_same_rows, final_plan, settings
+from lendscope.session import configured
+from tests.helpers import assert_same_rows, final_plan
 
 BY_ID = RowOrder(["key"], ["id"], drop_copies=True)
 
@@ -38,7 +39,7 @@ def test_running_sums_are_exact_however_groups_are_cut(spark, groups, table, par
     for key, members in groups.items():
         sums = list(accumulate((value or 0 for _, value in members), initial=0))
         expected += [(key, *row, before, sums[-1]) for row, before in zip(members, sums, strict=False)]
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
         assert_same_rows(running_sums(table, BY_ID, {"sum": F.coalesce("value", F.lit(0))}).collect(), expected)
 
 
@@ -87,7 +88,8 @@ def test_nth_from_last(groups, table, n):
 
 
 def test_a_short_ranking_discards_rows_before_the_shuffle(table):
-    assert "row_number(), 3, Partial" in final_plan(sequences.nth_from_last(table, BY_ID, 3))
+    after, before = final_plan(sequences.nth_from_last(table, BY_ID, 3)).split("3, Partial")
+    assert after.count("hashpartitioning") == 1 and "hashpartitioning" not in before
 
 
 def test_intervals_merge_only_if_they_share_a_day(spark):
@@ -110,7 +112,7 @@ def test_missing_runs_at_either_end_and_over_vast_gaps(spark):
 
 def test_the_plan_stays_small_on_a_large_cluster(spark, table):
     def plan_size(partitions):
-        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
             return len(sequences.number_rows(table, BY_ID)._jdf.queryExecution().optimizedPlan().toString())
 
     assert plan_size("20000") < 4 * plan_size("8")

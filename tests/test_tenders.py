@@ -3,7 +3,8 @@ from decimal import Decimal
 import pytest
 
 from lendscope.plans import tenders, tenders_sql
-from tests.helpers import assert_matches_sql, run_sql, settings, write_table
+from lendscope.session import configured
+from tests.helpers import assert_matches_sql, final_plan, run_sql, write_table
 
 
 @pytest.mark.parametrize(
@@ -27,7 +28,7 @@ from tests.helpers import assert_matches_sql, run_sql, settings, write_table
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_matches_sql_in_any_time_zone(spark, dirty_dir, job, sql):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
+    with configured(spark, {"spark.sql.session.timeZone": "America/Lima"}):
         assert_matches_sql(job(spark, dirty_dir), dirty_dir, sql)
 
 
@@ -50,3 +51,27 @@ def test_a_pair_needs_two_different_tenders(spark, data_dir):
     rows = [(i, loan, 1, None, bid and Decimal(bid), "web") for loan, bids in books.items() for i, bid in bids]
     write_table(data_dir, "tenders", rows)
     assert dict(tenders.tender_pair_sum(spark, data_dir).collect()) == {loan: loan in (2, 3) for loan in books}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        tenders.tenders_resequenced,
+        tenders.withdrawn_tenders_first,
+        tenders.merge_tender_feeds,
+        tenders.tender_amount_positions,
+        tenders.purge_cancelled_loan_tenders,
+    ],
+)
+def test_numbering_reads_the_tenders_at_most_twice(spark, dirty_dir, job):
+    assert final_plan(job(spark, dirty_dir)).count("FileScan parquet [tender_id") == 2
+
+
+def test_numbering_by_platform_reads_the_stored_order_twice(spark, dirty_dir):
+    assert final_plan(tenders.loans_sorted_by_rate(spark, dirty_dir)).count("FileScan") == 2
+
+
+@pytest.mark.parametrize("job", [tenders.nth_latest_tender, tenders.loan_list_page])
+def test_short_rankings_filter_before_their_only_shuffle(spark, dirty_dir, job):
+    after, before = final_plan(job(spark, dirty_dir)).split(", Partial")
+    assert after.count("Exchange") == 1 and "Exchange" not in before
