@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,10 @@ from lendscope.functions.json_values import json_objects, unwrap_callback
 from lendscope.functions.tokens import NOT_READABLE, READABLE, UNMAPPED_GLYPHS, text_status, tokenize
 from lendscope.functions.values import date_prefix
 from lendscope.operators.joins import latest_rows, map_lookup
+from lendscope.operators.reading_order import text_in_reading_order
 from lendscope.operators.records import explode_records
 from lendscope.sources.files import Decoder, decode_content
+from lendscope.sources.pdf import UNMAPPED_GLYPH, PdfDecoder, text_runs
 
 ENTRY_KEYS = {
     "file_path": "destFilePath",
@@ -64,15 +66,32 @@ def with_amount(texts: DataFrame) -> DataFrame:
     return found.select(*texts.columns, text, yuan)
 
 
-def tokenized(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
-    """Each file's `status` and, if it is readable, its `tokens`, in place of its `content`."""
-    return decode_files(files, decoder).withColumn("tokens", tokenize("text")).drop("text")
+def decode_pdfs(files: DataFrame, keys: Sequence[str], decoder: PdfDecoder, pages: Collection[int] = ()) -> DataFrame:
+    """Each PDF's `status`, its `n_pages` with text, and the `text` of all its pages or of the given ones, from 1.
 
+    A file is `NC` if any glyph in that text is unmapped, so that only whole texts are `ok`.
+    """
+    runs = text_runs("content", decoder)
+    chosen = F.filter(runs, lambda run: run["page"].isin(*pages)) if pages else runs
+    rows = files.select(*keys, F.posexplode_outer(chosen).alias("pos", "run")).select(*keys, "pos", "run.*")
+    status = F.when(F.col("text").rlike(UNMAPPED_GLYPH), UNMAPPED_GLYPHS).otherwise(text_status("text"))
+    return text_in_reading_order(rows, keys).select(*keys, status.alias("status"), "n_pages", "text")
 
-def file_facts(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
-    """All facts of each file, from one decoding; null unless it is readable. Works on streams too."""
+
+def tokenized(texts: DataFrame) -> DataFrame:
+    """Decoded files with their `tokens`, null unless they are readable, in place of their `text`."""
+    return texts.withColumn("tokens", tokenize(F.when(F.col("status") == READABLE, F.col("text")))).drop("text")
+
+
+def text_facts(texts: DataFrame) -> DataFrame:
+    """All facts of each decoded file; null unless it is readable. Works on streams too."""
     lists = {"returns": extract_percentages("tokens"), "categories": extract_categories("tokens")}
-    return with_amount(with_place(tokenized(files, decoder))).withColumns(lists).drop("tokens", "spaced_out")
+    return with_amount(with_place(tokenized(texts))).withColumns(lists).drop("tokens")
+
+
+def file_facts(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """`text_facts` of files that are yet to be decoded."""
+    return text_facts(decode_files(files, decoder)).drop("spaced_out")
 
 
 def with_city(facts: DataFrame, places: DataFrame) -> DataFrame:

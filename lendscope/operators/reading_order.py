@@ -1,7 +1,9 @@
-"""Putting the pieces of text on a page in the order in which a person reads a single column."""
+"""Putting the pieces of text on a page in the order in which a person reads them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,28 +11,49 @@ from pyspark.sql import functions as F
 LINE_STEP = 0.5
 PARAGRAPH_STEP = 2.0
 WORD_GAP = 0.25
+GUTTER = 2.0
 
 
-def text_in_reading_order(runs: DataFrame, key: str) -> DataFrame:
-    """Each document's `n_pages` with text and its `text`, from rows of `page`, `x`, `y`, `size`, `pos` and `text`.
+def text_in_reading_order(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each document's `n_pages` with text and its `text`, from its pieces' fields and their order of drawing, `pos`.
 
-    Lines run from top to bottom and left to right; `pos`, the order of drawing, breaks ties. A line feed
-    separates lines, and a blank line paragraphs and pages. A document whose only run is null has no text.
+    Columns run from left to right, and their lines from top to bottom. A line feed separates lines, and a blank
+    line paragraphs, columns and pages. A document whose only run is null has no text.
     """
-    downwards = Window.partitionBy(key).orderBy("page", F.desc("y"), "pos")
+    document = Window.partitionBy(*keys)
+    downwards = document.orderBy("column", F.desc("y"), "pos")
     drop, size = F.lag("y").over(downwards) - F.col("y"), F.col("size")
-    opens_block = (F.col("page") != F.lag("page").over(downwards)) | (drop > size * PARAGRAPH_STEP)
-    broken = runs.withColumn("feeds", F.when(opens_block, 2).when(drop > size * LINE_STEP, 1).otherwise(0))
+    opens_block = (F.col("column") != F.lag("column").over(downwards)) | (drop > size * PARAGRAPH_STEP)
+    n_feeds = F.when(opens_block, 2).when(drop > size * LINE_STEP, 1).otherwise(0)
+    broken = _with_columns(runs, keys).withColumn("feeds", n_feeds)
     lines = broken.withColumn("line", F.sum("feeds").over(downwards.rowsBetween(Window.unboundedPreceding, 0)))
 
-    onwards = Window.partitionBy(key).orderBy("line", "x", "pos")
-    # A Chinese character, three bytes long, is as wide as it is high; an ASCII one is about half that.
-    right_end = F.col("x") + size * (F.length("text") + F.octet_length("text")) / 4
+    onwards = document.orderBy("line", "x", "pos")
     feeds = (F.col("line") - F.lag("line").over(onwards)).cast("int")
-    is_apart = F.col("x") - F.lag(right_end).over(onwards) > size * WORD_GAP
+    is_apart = F.col("x") - F.lag(F.col("x") + F.col("width")).over(onwards) > size * WORD_GAP
     separator = F.when(feeds > 0, F.repeat(F.lit("\n"), feeds)).when(is_apart, " ").otherwise("")
     pieces = lines.withColumn("text", F.concat(separator, "text"))
 
     n_pages = F.size(F.collect_set("page"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "x", "pos", "text")))["text"], "")
-    return pieces.groupBy(key).agg(n_pages.alias("n_pages"), F.when(n_pages > 0, text).alias("text"))
+    return pieces.groupBy(*keys).agg(n_pages.alias("n_pages"), F.when(n_pages > 0, text).alias("text"))
+
+
+def _with_columns(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the `column`s through all pages. Two are parted by a gutter that no piece on the page crosses.
+
+    The text on its two sides must also stand side by side for more than one line, unlike a signature.
+    """
+    rightwards = Window.partitionBy(*keys, "page").orderBy("x", "pos")
+    left = rightwards.rowsBetween(Window.unboundedPreceding, -1)
+    leftwards = Window.partitionBy(*keys, "page").orderBy(F.desc("x"), F.desc("pos"))
+    right = leftwards.rowsBetween(Window.unboundedPreceding, 0)
+    gap = F.col("x") - F.max(F.col("x") + F.col("width")).over(left)
+    top = F.least(F.max("y").over(left), F.max("y").over(right))
+    bottom = F.greatest(F.min("y").over(left), F.min("y").over(right))
+    opens_column = gap.isNull() | (gap > F.col("size") * GUTTER) & (top - bottom > F.col("size") * LINE_STEP)
+
+    # Shuffled once by document, which serves the windows by page as well.
+    opened = runs.repartition(*keys).withColumn("opens_column", opens_column)
+    so_far = Window.partitionBy(*keys).orderBy("page", "x", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    return opened.withColumn("column", F.count_if("opens_column").over(so_far))

@@ -70,8 +70,10 @@ def expand_pages(parents: DataFrame, n_pages: str, into: str = "sheet") -> DataF
     return spans.withColumn(into, F.explode(numbers)).drop("_first")
 
 
-def widen_array(df: DataFrame, column: str, width: int | None = None) -> DataFrame:
-    """Spread an array over numbered columns, padded with nulls; by default as many as the longest needs."""
-    if width is None:
-        width = df.agg(F.max(F.array_size(column))).first()[0] or 0
-    return df.select("*", *(F.get(column, i).alias(f"{column}_{i + 1}") for i in range(width))).drop(column)
+def widen_array(df: DataFrame, column: str, width: int) -> DataFrame:
+    """Spread an array over `width` numbered columns, padded with nulls; what is left over stays in `<column>_rest`.
+
+    For a file as wide as the longest array, see `write_ragged_csv`, whose plan doesn't grow with it.
+    """
+    spread = (F.get(column, i).alias(f"{column}_{i + 1}") for i in range(width))
+    return df.select("*", *spread, F.slice(column, width + 1, F.size(column)).alias(f"{column}_rest")).drop(column)

@@ -2,6 +2,9 @@
 
 A file's status is `ok`, `NR` if it has no readable text, or `NC` if its glyphs are not mapped to
 characters. The facts of a file that is not `ok` are null.
+
+A job that takes a `texts_dir` reads the `texts` that `announcement_decode` or `pdfs_to_announcement_facts`
+stored there, and decodes nothing itself.
 """
 
 from __future__ import annotations
@@ -13,34 +16,39 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.facts import amount_candidates, extract_categories, extract_percentages
 from lendscope.functions.text import flatten_text
-from lendscope.functions.tokens import READABLE, split_sentences, text_status
+from lendscope.functions.tokens import READABLE, split_sentences
 from lendscope.functions.values import MONEY_TOTAL, utc_date
 from lendscope.operators.announcements import (
     decode_files,
+    decode_pdfs,
     extraction_report,
     file_facts,
     listed_announcements,
     listed_facts,
     parse_responses,
     search_announcements,
+    text_facts,
     tokenized,
     with_amount,
     with_city,
     with_place,
 )
-from lendscope.operators.reading_order import text_in_reading_order
-from lendscope.operators.records import explode_values, split_failures, widen_array
+from lendscope.operators.records import explode_values, split_failures
 from lendscope.operators.running import RowOrder
 from lendscope.operators.sequences import number_rows
 from lendscope.session import cached, together
+from lendscope.sources.delimited import write_ragged_csv
 from lendscope.sources.files import Decoder, read_files
-from lendscope.sources.outputs import JobOutput
-from lendscope.sources.pdf import text_runs
+from lendscope.sources.outputs import FULL, JobOutput
+from lendscope.sources.pdf import PdfDecoder
 from lendscope.sources.tables import load, load_spread
 
 # Announcements are numbered like the rows of a spreadsheet whose first row is the header.
 FIRST_ROW_NO = 2
 
+FACT_COLUMNS = ("city", "amount_text", "amount_yuan", "returns", "categories")
+AMOUNT_COLUMNS = ("doc_id", "status", "amount_text", "amount_yuan")
+
 
 def announcement_listing(
     spark: SparkSession,
@@ -89,22 +97,43 @@ def announcement_decode(
 
 
 def announcement_pdf_text(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pages: tuple[int, ...] = ()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, decoder: PdfDecoder, pages: tuple[int, ...] = ()
 ) -> DataFrame:
     """The text, in reading order, of every PDF under `data_dir`, or of the given pages of each, counted from 1.
 
-    Writes the table `texts`. A file that cannot be read keeps its row, with status `NR`.
+    Writes the table `texts`. A file that is empty, or that `decoder` cannot read, keeps its row with status `NR`.
     """
-    files = read_files(spark, data_dir, "*.[pP][dD][fF]")
-    runs = files.select("path", F.posexplode_outer(text_runs("content", pages)).alias("pos", "run"))
-    texts = text_in_reading_order(runs.select("path", "pos", "run.*"), "path")
-    rows = texts.select("path", text_status("text").alias("status"), "n_pages", "text")
-    return JobOutput(spark, "announcement_pdf_text", out_dir).publish("texts", rows)
+    texts = decode_pdfs(read_files(spark, data_dir, "*.[pP][dD][fF]"), ["path"], decoder, pages)
+    return JobOutput(spark, "announcement_pdf_text", out_dir).publish("texts", texts)
+
+
+def pdfs_to_announcement_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, decoder: PdfDecoder
+) -> DataFrame:
+    """The city, purchase amount, returns and categories of every downloaded PDF.
+
+    Files not decoded before are appended to the table `texts`, from which all facts are then drawn. Writes the
+    tables `facts` and `quarantined_files`, and the CSV outputs of the four single-fact jobs.
+    """
+    out = JobOutput(spark, "pdfs_to_announcement_facts", out_dir)
+    texts = out.table("texts")
+    new_files = texts.unseen(load_spread(spark, data_dir, "announcement_pdfs"), "doc_id")
+    texts.append(decode_pdfs(new_files, ["doc_id", "file_path"], decoder))
+    facts = out.publish("facts", with_city(text_facts(texts.read()), load(spark, data_dir, "place_names")))
+    together(
+        spark,
+        partial(out.publish, "quarantined_files", _unreadable(facts)),
+        partial(_export_cities, out, _cities(facts)),
+        partial(out.export, "amounts_csv", facts.select(*AMOUNT_COLUMNS)),
+        partial(_export_returns, out, facts),
+        partial(_export_categories, out, facts),
+    )
+    return facts.select("doc_id", "file_path", "status", *FACT_COLUMNS)
 
 
 def announcement_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every readable file, on which the extraction rules work."""
-    return explode_values(tokenized(_files(spark, data_dir)), "tokens", ["doc_id"], "token")
+    return explode_values(_tokens(spark, data_dir), "tokens", ["doc_id"], "token")
 
 
 def announcement_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,58 +143,64 @@ def announcement_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_amount_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phrase that may state a purchase limit, with the number of the rule that found it."""
-    texts = tokenized(_files(spark, data_dir))
+    texts = _tokens(spark, data_dir)
     found = texts.select("doc_id", F.inline_outer(amount_candidates("tokens")))
     return found.where(F.col("pos").isNotNull())
 
 
-def announcement_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def announcement_cities(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, texts_dir: str | None = None
+) -> DataFrame:
     """The city of each file's firm, from its name and the place dictionary; `NA` if the heading hides the name.
 
     Writes the table `cities`, and doc_id, status and city to the headerless `cities_csv`.
     """
     out = JobOutput(spark, "announcement_cities", out_dir)
-    located = with_city(with_place(tokenized(_files(spark, data_dir))), load(spark, data_dir, "place_names"))
-    status = F.when(F.col("spaced_out"), "NA").otherwise(F.col("status"))
-    cities = out.publish("cities", located.select("doc_id", status.alias("status"), "place", "city"))
-    out.export("cities_csv", cities.drop("place"), header=False)
+    located = with_city(with_place(_tokens(spark, data_dir, texts_dir)), load(spark, data_dir, "place_names"))
+    cities = out.publish("cities", _cities(located))
+    _export_cities(out, cities)
     return cities
 
 
-def announcement_purchase_amounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def announcement_purchase_amounts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, texts_dir: str | None = None
+) -> DataFrame:
     """The largest purchase limit of each file, as written and in yuan.
 
     Writes the table `amounts` and the same rows to `amounts_csv`.
     """
     out = JobOutput(spark, "announcement_purchase_amounts", out_dir)
-    found = with_amount(tokenized(_files(spark, data_dir)))
-    amounts = out.publish("amounts", found.select("doc_id", "status", "amount_text", "amount_yuan"))
+    amounts = out.publish("amounts", with_amount(_tokens(spark, data_dir, texts_dir)).select(*AMOUNT_COLUMNS))
     out.export("amounts_csv", amounts)
     return amounts
 
 
-def announcement_expected_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def announcement_expected_returns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, texts_dir: str | None = None
+) -> DataFrame:
     """The rates of return that each file quotes.
 
     Writes the table `returns` and the same rows, each list in one field, to `returns_csv`.
     """
     out = JobOutput(spark, "announcement_expected_returns", out_dir)
-    texts = tokenized(_files(spark, data_dir))
+    texts = _tokens(spark, data_dir, texts_dir)
     returns = out.publish("returns", texts.select("doc_id", "status", extract_percentages("tokens").alias("returns")))
-    out.export("returns_csv", returns.withColumn("returns", F.array_join("returns", ", ")))
+    _export_returns(out, returns)
     return returns
 
 
-def announcement_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def announcement_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, texts_dir: str | None = None
+) -> DataFrame:
     """The product categories that each file names.
 
     Writes the table `categories` and the same rows, one column per category, to the headerless `categories_csv`.
     """
     out = JobOutput(spark, "announcement_categories", out_dir)
-    texts = tokenized(_files(spark, data_dir))
+    texts = _tokens(spark, data_dir, texts_dir)
     rows = texts.select("doc_id", "status", extract_categories("tokens").alias("categories"))
     named = out.publish("categories", rows)
-    out.export("categories_csv", widen_array(named, "categories"), header=False)
+    _export_categories(out, named)
     return named
 
 
@@ -186,14 +221,13 @@ def announcement_facts(
             partial(out.publish, "quarantined_files", _unreadable(extracted)),
         )
     out.publish("counts", extraction_report(facts))
-    identity = ("file_path", "doc_id", "publish_date", "firm", "status")
-    return facts.select(*identity, "city", "amount_text", "amount_yuan", "returns", "categories")
+    return facts.select("file_path", "doc_id", "publish_date", "firm", "status", *FACT_COLUMNS)
 
 
 def purchases_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announced purchases, totalled by city and month; each announcement counts once."""
     responses = _responses(spark, data_dir)
-    extracted = with_amount(with_place(tokenized(_files(spark, data_dir))))
+    extracted = with_amount(with_place(_tokens(spark, data_dir)))
     facts = listed_facts(responses, extracted, load(spark, data_dir, "place_names"))
     located = facts.dropna(subset=["city", "publish_date"])
     return located.groupBy("city", F.trunc("publish_date", "month").alias("month")).agg(
@@ -214,6 +248,29 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_spread(spark, data_dir, "announcement_files")
 
 
+def _tokens(spark: SparkSession, data_dir: str, texts_dir: str | None = None) -> DataFrame:
+    if texts_dir is None:
+        return tokenized(decode_files(_files(spark, data_dir)))
+    return tokenized(JobOutput(spark, "texts", texts_dir).table("texts").read())
+
+
+def _cities(located: DataFrame) -> DataFrame:
+    status = F.when(F.col("spaced_out"), "NA").otherwise(F.col("status"))
+    return located.select("doc_id", status.alias("status"), "place", "city")
+
+
+def _export_cities(out: JobOutput, cities: DataFrame) -> None:
+    out.export("cities_csv", cities.drop("place"), header=False)
+
+
+def _export_returns(out: JobOutput, facts: DataFrame) -> None:
+    out.export("returns_csv", facts.select("doc_id", "status", F.array_join("returns", ", ").alias("returns")))
+
+
+def _export_categories(out: JobOutput, facts: DataFrame) -> None:
+    write_ragged_csv(facts.select("doc_id", "status", "categories"), out.versions("categories_csv").next(FULL))
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_responses(load_spread(spark, data_dir, "announcement_pages"))
 

@@ -129,7 +129,8 @@ def page_folder_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     table = JobOutput(spark, "page_folder_ingest", out_dir).table("pages")
     layout_and_id = r"([^/]+)/(-?[0-9]+)(?:\.[^/]*)?\z"
-    files = table.unseen(read_pages(spark, data_dir), "path")
+    known = table.read().select("path") if table.exists() else None
+    files = table.unseen(read_pages(spark, data_dir, known), "path")
     table.append(
         files.select(
             F.regexp_extract("path", layout_and_id, 2).try_cast("bigint").alias("page_id"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,25 @@ def write_csv(df: DataFrame, path: str, header: bool = True, bom: bool = True, m
     df.write.options(**options).csv(path, mode=mode)
 
 
+def write_ragged_csv(df: DataFrame, path: str) -> None:
+    """Write headerless CSV in which the last column, an array of texts, fills as many fields as the longest needs.
+
+    Each line is one expression, so the plan is the same however wide one row makes the file. Spark writes
+    finished lines as text, so the files are named `.txt`.
+    """
+
+    def quoted(field: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), in_quotes).otherwise(field)
+
+    *fixed, ragged = df.columns
+    width = len(fixed) + (df.agg(F.max(F.array_size(ragged))).first()[0] or 0)
+    fields = F.concat(F.array(*(F.col(name).cast("string") for name in fixed)), F.coalesce(ragged, F.array()))
+    padding = F.repeat(F.lit(","), width - F.greatest(F.size(fields), F.lit(1)))
+    lines = df.select(F.concat(F.array_join(F.transform(fields, quoted), ",", ""), padding))
+    lines.write.options(maxRecordsPerFile=ROWS_PER_FILE, **MARK_SUCCESS).text(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a headerless CSV folder, keeping those that it has."""
     write_csv(df, path, header=False, mode="append")

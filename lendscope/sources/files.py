@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from typing import Any
 
@@ -12,24 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lendscope.functions.text import as_column
-from lendscope.session import ship_with_tasks, shuffle_partitions
+from lendscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 Decoder = Callable[[bytes], str]
 
+_TASK_BYTES = 64 << 20
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """`path` and binary `content` of every non-empty file in a folder and its sub-folders."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Spark gives a task only a few dozen files, however small they are.
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return reader.load(folder).select("path", "content").coalesce(tasks)
 
+def read_files(spark: SparkSession, folder: str, pattern: str = "*", known: DataFrame | None = None) -> DataFrame:
+    """`path` and binary `content` of every file in a folder and its sub-folders, empty ones included.
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """`path` and `body` of every stored UTF-8 response in a folder, byte for byte."""
-    return read_files(spark, folder).select("path", F.col("content").cast("string").alias("body"))
+    Given the `path`s that are `known` already, no file is opened that is older than the oldest unknown one.
+    Known files that are younger than that still come.
+    """
+    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+    # Spark gives a task only a few dozen files, however small they are, so tasks are sized by their bytes instead.
+    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _TASK_BYTES))
+    filled = scan.coalesce(tasks)
+    # A scan passes over empty files. They are those that are listed and not scanned.
+    empty = _listed_paths(scan).join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
+    if known is not None:
+        oldest = filled.join(known, "path", "left_anti").agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+        filled = filled.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    return filled.select("path", "content").union(empty)
+
+
+def read_pages(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """`path` and `body` of every stored UTF-8 response in a folder, byte for byte; `known` is as in `read_files`."""
+    return read_files(spark, folder, known=known).select("path", F.col("content").cast("string").alias("body"))
 
 
 def decode_content(content: Column | str, decoder: Decoder | None = None) -> Column:
@@ -54,3 +68,10 @@ def decode_with(content: Column | str, decoder: Callable[[bytes], Any], result_t
         return pa.array([attempt(data) for data in files.to_pylist()], result_type)
 
     return decode(content)
+
+
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The listing that Spark made for a scan, with each URI spelt as the scan's `path` is."""
+    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return listed.select(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"))

@@ -1,17 +1,9 @@
-"""The pieces of text that a PDF draws, each with its place on the page.
-
-This reads the text layer of ordinary generated documents: Flate streams, object streams and fonts
-with a Unicode map. It leaves the reading order to Spark. For encrypted files, scans or text inside
-forms, give a PDF library to the announcement jobs as their `decoder`.
-"""
+"""The pieces of text in PDF files, as a caller's decoder finds them. The library itself parses no PDF."""
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
@@ -20,149 +12,26 @@ from lendscope.sources.files import decode_with
 
 ship_with_tasks(__name__)
 
-_RUNS = pa.list_(
-    pa.struct({"page": pa.int32(), "x": pa.float64(), "y": pa.float64(), "size": pa.float64(), "text": pa.string()})
-)
-
-_OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
-_TOKEN = re.compile(
-    rb"%[^\r\n]*|(<<|>>|[\[\]]|<[^<>]*>|\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*+\))*+\)|/?[^\s\0()<>\[\]/%]+)", re.DOTALL
-)
-_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
-
-# Within a run, a gap of more than this many thousandths of the font size separates words.
-_WORD_GAP = 200
-
-
-def text_runs(content: Column | str, pages: Collection[int] = ()) -> Column:
-    """Structs of `page`, `x`, `y`, `size` and `text` for the given pages, from 1, or for all; null for a bad file."""
-    return decode_with(content, lambda data: list(_Document(data).runs(pages)), _RUNS)
-
-
-class _Link(int):
-    """The number of another object."""
-
-
-class _Document:
-    def __init__(self, data: bytes):
-        self.objects = {}
-        for number, body, stream in _OBJECT.findall(data):
-            self.objects[int(number)] = value = _parse(body)[0]
-            if stream:
-                value["stream"] = stream
-            if stream and value.get("/Type") == "/ObjStm":
-                members = _parse(self.stream(value))
-                self.objects.update(zip(members[: 2 * value["/N"] : 2], members[2 * value["/N"] :], strict=True))
-
-    def get(self, value, *keys):
-        value = self.objects[value] if isinstance(value, _Link) else value
-        return self.get(value.get(keys[0], {}), *keys[1:]) if keys else value
-
-    def stream(self, value) -> bytes:
-        value = self.get(value)
-        if isinstance(value, list):
-            return b"\n".join(map(self.stream, value))
-        return zlib.decompressobj().decompress(value["stream"]) if value.get("/Filter") else value.get("stream", b"")
-
-    def pages(self, node, fonts) -> Iterator[tuple[dict, dict]]:
-        fonts = self.get(node, "/Resources", "/Font") or fonts
-        for kid in self.get(node, "/Kids"):
-            yield from self.pages(kid, fonts)
-        if self.get(node, "/Type") == "/Page":
-            yield self.get(node, "/Contents"), fonts
-
-    def runs(self, wanted: Collection[int]) -> Iterator[tuple]:
-        by_type = {str(value.get("/Type")): value for value in self.objects.values() if isinstance(value, dict)}
-        for page, (contents, fonts) in enumerate(self.pages(by_type["/Catalog"]["/Pages"], {}), start=1):
-            if not wanted or page in wanted:
-                decoders = {name: self.decoder(self.get(font)) for name, font in fonts.items()}
-                yield from ((page, *run) for run in _drawn_text(self.stream(contents), decoders))
-
-    def decoder(self, font: dict) -> Callable[[bytes], str]:
-        """Glyphs of a composite font that have no character come out as `(cid:<code>)`."""
-        if "characters" not in font:
-            font["characters"] = dict(_unicode_map(self.stream(font.get("/ToUnicode", {}))))
-        known = font["characters"]
-        if font.get("/Subtype") != "/Type0":
-            return lambda codes: codes.decode("latin-1").translate(known)
-        return lambda codes: "".join(known.get(n) or f"(cid:{n})" for n in np.frombuffer(codes, ">u2").tolist())
-
-
-def _parse(data: bytes) -> list:
-    """Values as Python's: strings become bytes, and names and operators `str`."""
-    stack = [[]]
-    for token in filter(None, _TOKEN.findall(data)):
-        if token in (b"[", b"<<"):
-            stack.append([])
-            continue
-        if token in (b"]", b">>"):
-            items = stack.pop()
-            value = items if token == b"]" else dict(zip(items[::2], items[1::2], strict=False))
-        elif token == b"R":
-            value = _Link(stack[-1][-2])
-            del stack[-1][-2:]
-        elif token.startswith(b"<"):
-            value = bytes.fromhex(token[1:-1].decode())
-        elif token.startswith(b"("):
-            value = re.sub(rb"(?s)\\(?:([0-7]{1,3})|(.))", _unescape, token[1:-1])
-        elif token[:1] in b"+-.0123456789":
-            value = float(token) if b"." in token else int(token)
-        else:
-            value = token.decode("latin-1")
-        stack[-1].append(value)
-    return stack[0]
-
-
-def _unescape(escape: re.Match) -> bytes:
-    return bytes([int(escape[1], 8) % 256]) if escape[1] else _ESCAPES.get(escape[2], escape[2])
+# A piece of text: its page from 1, the x and upward y of its start, its width, its font size, and the text.
+TextRun = tuple[int, float, float, float, float, str]
 
+# From a file's bytes to its pieces in any order, or to its finished text with a form feed between pages.
+# A decoder must raise if it cannot read the whole file, and spell a glyph without a character as `UNMAPPED_GLYPH`.
+PdfDecoder = Callable[[bytes], Iterable[TextRun] | str]
 
-def _operations(data: bytes) -> Iterator[tuple[str, list]]:
-    operands = []
-    for value in _parse(data):
-        if isinstance(value, str) and not value.startswith("/"):
-            yield value, operands
-            operands = []
-        else:
-            operands.append(value)
+UNMAPPED_GLYPH = r"\(cid:\d+\)"
 
+_MEASURES = dict.fromkeys(["x", "y", "width", "size"], pa.float64())
+_RUNS = pa.list_(pa.struct({"page": pa.int32(), **_MEASURES, "text": pa.string()}))
 
-def _unicode_map(data: bytes) -> Iterator[tuple[int, str]]:
-    for operator, values in _operations(data):
-        width = {"endbfchar": 2, "endbfrange": 3}.get(operator)
-        for *codes, target in zip(*[iter(values)] * width, strict=True) if width else ():
-            for i, code in enumerate(range(int.from_bytes(codes[0]), int.from_bytes(codes[-1]) + 1)):
-                units = target[i] if isinstance(target, list) else (int.from_bytes(target) + i).to_bytes(len(target))
-                yield code, units.decode("utf-16-be", "replace")
 
+def text_runs(content: Column | str, decoder: PdfDecoder) -> Column:
+    """A file's pieces as structs of `page`, `x`, `y`, `width`, `size` and `text`; null if the decoder fails."""
 
-def _drawn_text(content: bytes, decoders: dict) -> Iterator[tuple[float, float, float, str]]:
-    def matrix(a, b, c, d, x, y):
-        return np.array([[a, b, 0], [c, d, 0], [x, y, 1.0]])
+    def runs(data: bytes) -> list[tuple]:
+        found = decoder(data)
+        if isinstance(found, str):
+            found = ((page, 0, 0, 0, 1, text) for page, text in enumerate(found.split("\f"), start=1))
+        return [(int(page), *map(float, (x, y, w, size)), text.encode()) for page, x, y, w, size, text in found if text]
 
-    states, line = [{"space": np.eye(3), "leading": 0}], np.eye(3)
-    for operator, operands in _operations(content):
-        state = states[-1]
-        match operator:
-            case "q":
-                states.append(dict(state))
-            case "Q":
-                states.pop()
-            case "cm":
-                state["space"] = matrix(*operands) @ state["space"]
-            case "Tf":
-                state["font"], state["size"] = operands
-            case "TL":
-                state["leading"] = operands[0]
-            case "BT" | "Tm":
-                line = matrix(*operands) if operands else np.eye(3)
-            case "Td" | "TD":
-                line = matrix(1, 0, 0, 1, *operands) @ line
-                state["leading"] = -operands[1] if operator == "TD" else state["leading"]
-            case "T*" | "'" | '"':
-                line = matrix(1, 0, 0, 1, 0, -state["leading"]) @ line
-        if operator in ("Tj", "TJ", "'", '"'):
-            decode, parts = decoders[state["font"]], operands[-1] if operator == "TJ" else operands[-1:]
-            text = "".join(decode(part) if isinstance(part, bytes) else " " * (part < -_WORD_GAP) for part in parts)
-            _, upward, (x, y, _) = line @ state["space"]
-            yield x, y, abs(state["size"]) * np.hypot(*upward[:2]), text
+    return decode_with(content, runs, _RUNS)

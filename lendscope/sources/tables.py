@@ -26,6 +26,7 @@ SCHEMAS = {
     "rate_series": "series_id bigint, rate_date date, rate double",
     "announcement_pages": "page_id bigint, fetched_at timestamp, body string",
     "announcement_files": "doc_id bigint, file_path string, fetched_at timestamp, content binary",
+    "announcement_pdfs": "doc_id bigint, file_path string, fetched_at timestamp, content binary",
     "place_names": "entry_no bigint, short_name string, full_name string",
     "lookup_terms": "term_id bigint, kind string, term string",
     "network_pages": "page_id bigint, url string, keywords string, fetched_at timestamp, html string",

@@ -1,71 +1,85 @@
-"""The PDFs here are made up for the tests, and some are broken on purpose."""
+"""JSON lists of pieces stand in for PDFs here. All are made up for the tests, and some are broken on purpose."""
 
-import zlib
+import json
+from datetime import datetime
 
 import pytest
 
-from lendscope.plans.announcements import announcement_pdf_text
+from lendscope.plans import announcements
+from tests.brute_force.announcements import documents
+from tests.helpers import assert_matches_records, assert_same_rows, csv_files, stored, table_rows, write_table
 
-UNICODE_MAP = b"""2 beginbfchar <0001> <7406> <0002> <8D22> endbfchar
-2 beginbfrange <0010> <0019> <0030> <0003> <0004> [<5143> <D83CDF31>] endbfrange"""
 
-
-def stream(content, entries=b""):
-    return b"<< /Filter /FlateDecode %s >>\nstream\n%s\nendstream" % (entries, zlib.compress(content))
-
-
-def pdf(*pages):
-    """Its pages are numbered against their order in the file, and its catalog and fonts lie in an object stream."""
-    numbers = [90 - 2 * i for i in range(len(pages))]
-    kids = b" ".join(b"%d 0 R" % number for number in numbers)
-    members = {
-        1: b"<</Type/Catalog/Pages 2 0 R>>",
-        2: b"<</Type/Pages/Kids[%s]/Resources<</Font<</Han 3 0 R/Latin<</Subtype/Type1>>>>>>>>" % kids,
-        3: b"<</Type/Font/Subtype/Type0/ToUnicode 4 0 R>>",
-    }
-    index = b" ".join(b"%d %d" % (n, sum(len(members[m]) for m in members if m < n)) for n in members) + b" "
-    packed = stream(index + b"".join(members.values()), b"/Type/ObjStm/N 3/First %d" % len(index))
-    objects = {4: stream(UNICODE_MAP), 5: packed}
-    for number, content in zip(numbers, pages, strict=True):
-        objects |= {number: b"<< /Type /Page /Contents [%d 0 R] >>" % (number + 1), number + 1: stream(content)}
-    return b"%PDF-1.5\n" + b"".join(b"%d 0 obj\n%s\nendobj\n" % item for item in sorted(objects.items()))
-
-
-def latin(words):
-    return b"BT /Latin 10 Tf 50 700 Td (%s) Tj ET" % words
+def piece(x, y, text, page=1):
+    return page, x, y, 10 * len(text), 10, text
 
 
 @pytest.fixture
 def convert(spark, tmp_path):
     def run(files, **options):
         for name, content in files.items():
-            (tmp_path / name).write_bytes(content)
-        rows = announcement_pdf_text(spark, str(tmp_path), **options).collect()
+            (tmp_path / name).write_bytes(content if isinstance(content, bytes) else json.dumps(content).encode())
+        rows = announcements.announcement_pdf_text(spark, str(tmp_path), decoder=json.loads, **options).collect()
         return {row.path.rpartition("/")[2]: (row.status, row.n_pages, row.text) for row in rows}
 
     return run
 
 
 def test_text_comes_in_reading_order_and_not_in_the_order_of_drawing(convert):
-    first = rb"""q 1 0 0 1 0 -100 cm BT /Latin 10 Tf 12 TL 50 700 Td
-        [(la) 20 (st) -300 (\(but\) one)] TJ (l\141st) ' ET Q
-        BT /Han 10 Tf 1 0 0 1 200 701 Tm <0004> Tj 1 0 0 1 50 686 Tm <00150010> Tj <0003> Tj
-        1 0 0 1 60 700 Tm <0002> Tj -10 0 Td <0001> Tj ET"""
-    expected = "理财 🌱\n50元\n\nlast (but) one\nlast\n\nnext page"
-    assert convert({"a.pdf": pdf(first, latin(b"next page"))}) == {"a.pdf": ("ok", 2, expected)}
+    drawn = [piece(50, 700, "next page", page=2), piece(50, 600, "last (but) one"), piece(50, 588, "last")]
+    drawn += [piece(200, 701, "🌱"), piece(50, 686, "50"), piece(70, 686, "元"), piece(60, 700, "财"), piece(50, 700, "理")]
+    assert convert({"a.pdf": drawn}) == {"a.pdf": ("ok", 2, "理财 🌱\n50元\n\nlast (but) one\nlast\n\nnext page")}
+
+
+def test_columns_are_read_one_after_the_other(convert):
+    columns = [piece(x, 712 - 12 * line, f"{side}{line}") for line in (1, 2) for side, x in (("L", 50), ("R", 300))]
+    signed = [piece(50, 700, "text"), piece(300, 688, "name"), piece(50, 676, "note")]
+    expected = {"a.pdf": ("ok", 1, "L1\nL2\n\nR1\nR2"), "b.pdf": ("ok", 1, "text\nname\nnote")}
+    assert convert({"a.pdf": columns, "b.pdf": signed}) == expected
 
 
-def test_chosen_pages(convert):
-    files = {"a.pdf": pdf(*(latin(b"page %d" % n) for n in (1, 2, 3)))}
-    assert convert(files, pages=(3, 1, 9)) == {"a.pdf": ("ok", 2, "page 1\n\npage 3")}
+def test_chosen_pages_of_pieces_and_of_finished_text(convert):
+    files = {"a.pdf": [piece(50, 700, f"page {n}", n) for n in (1, 2, 3)], "b.pdf": "page 1\fpage 2\fpage 3\f"}
+    assert convert(files, pages=(3, 1, 9)) == dict.fromkeys(files, ("ok", 2, "page 1\n\npage 3"))
 
 
-def test_bad_files_keep_their_rows(convert):
+def test_bad_files_keep_their_rows_and_partial_text_is_never_ok(convert):
     files = {
-        "unmapped.PDF": pdf(b"BT /Han 10 Tf <00630064> Tj ET"),
-        "cut.pdf": pdf(latin(b"two words"))[:-30],
-        "scan.pdf": pdf(b"/Image Do"),
+        "unmapped.PDF": [piece(50, 700, "a good start (cid:99)")],
+        "cut.pdf": json.dumps([piece(50, 700, "two words")] * 2).encode()[:-9],
+        "misshapen.pdf": [piece(50, 700, "two words"), ["page", 1]],
+        "scan.pdf": [],
+        "empty.pdf": b"",
         "notes.txt": b"not a PDF",
     }
-    unreadable = dict.fromkeys(["cut.pdf", "scan.pdf"], ("NR", 0, None))
-    assert convert(files) == {"unmapped.PDF": ("NC", 1, "(cid:99)(cid:100)"), **unreadable}
+    unreadable = dict.fromkeys(["cut.pdf", "misshapen.pdf", "scan.pdf", "empty.pdf"], ("NR", 0, None))
+    assert convert(files) == {"unmapped.PDF": ("NC", 1, "a good start (cid:99)"), **unreadable}
+
+
+def test_each_file_is_decoded_once_and_every_extraction_runs_on_the_stored_texts(spark, sample_dir, data_dir, out_dir):
+    files = [row for row in table_rows(sample_dir, "announcement_files") if b"(cid:" not in (row["content"] or b"")]
+    files.append({"doc_id": -1, "file_path": "p", "fetched_at": datetime(2017, 1, 1), "content": b"(cid:1)"})
+    write_table(data_dir, "announcement_files", files)
+    write_table(data_dir, "place_names", table_rows(sample_dir, "place_names"))
+    expected = list(documents(data_dir))
+    calls = spark.sparkContext.accumulator(0)
+
+    def decoder(content):
+        calls.add(1)
+        return content.decode()
+
+    for arrived in (files[:50], files):
+        write_table(data_dir, "announcement_pdfs", arrived)
+        facts = announcements.pdfs_to_announcement_facts(spark, data_dir, out_dir, decoder=decoder)
+    assert_matches_records(facts, expected)
+    assert_matches_records(stored(spark, out_dir, "quarantined_files"), [d for d in expected if d["status"] != "ok"])
+
+    for name, job in [
+        ("cities_csv", announcements.announcement_cities),
+        ("amounts_csv", announcements.announcement_purchase_amounts),
+        ("returns_csv", announcements.announcement_expected_returns),
+        ("categories_csv", announcements.announcement_categories),
+    ]:
+        assert csv_files(spark, out_dir, name)
+        assert_same_rows(job(spark, sample_dir, texts_dir=out_dir).collect(), job(spark, data_dir).collect())
+    assert calls.value == sum(file["content"] is not None for file in files)

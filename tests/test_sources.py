@@ -1,4 +1,6 @@
+import csv
 import json
+import os
 import zlib
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendscope.sources import outputs
-from lendscope.sources.delimited import append_rows, read_csv
+from lendscope.sources.delimited import append_rows, read_csv, write_ragged_csv
 from lendscope.sources.files import decode_with, read_files
 from lendscope.sources.folders import shared_folder
 from lendscope.sources.outputs import JobOutput
@@ -54,6 +56,41 @@ def test_jobs_without_an_output_folder_each_get_a_new_one_in_the_shared_folder(s
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_is_left_unchanged():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert shared_folder(session) == shared_folder(session) and session.conf == {}
+
+
+def test_empty_files_have_rows_whatever_their_names(spark, tmp_path):
+    files = {f"{name}{size}": b"x" * size for name in ("plain", "a b+c%20", "借款#?") for size in (0, 1)}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [(f"file:{tmp_path}/{name}", content) for name, content in files.items()]
+    assert_same_rows(read_files(spark, str(tmp_path)).collect(), expected)
+
+
+def test_known_files_are_not_opened(spark, tmp_path):
+    for age, name in enumerate(["new", "known"]):
+        (tmp_path / name).write_text(name)
+        os.utime(tmp_path / name, (0, 1000 - age))
+    # A checksum file that doesn't match makes every read of the known file fail.
+    (tmp_path / ".known.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    with pytest.raises(Exception, match="Checksum"):
+        read_files(spark, str(tmp_path)).collect()
+    paths = read_files(spark, str(tmp_path)).select("path")
+    known = paths.where(F.col("path").endswith("known"))
+    assert [row.content for row in read_files(spark, str(tmp_path), known=known).collect()] == [b"new"]
+    assert read_files(spark, str(tmp_path), known=paths).collect() == []
+
+
+def test_ragged_rows_are_padded_to_the_longest_however_long(spark, out_dir):
+    rows = [(1, None), (None, []), (3, ['a,"b"', None, "", "款\r\n"]), (4, [str(n) for n in range(10_000)])]
+    write_ragged_csv(spark.createDataFrame(rows, "key int, values array<string>").coalesce(1), out_dir)
+    with next(Path(out_dir).glob("part-*")).open(encoding="utf-8", newline="") as lines:
+        fields = [[str(key or ""), *(value or "" for value in values or [])] for key, values in rows]
+        assert list(csv.reader(lines)) == [row + [""] * (10_001 - len(row)) for row in fields]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
