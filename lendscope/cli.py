@@ -8,6 +8,7 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,7 @@ from lendscope.plans import (
     rate_index,
     series,
     site_loans,
+    study,
     tenders,
     web_pages,
 )
@@ -31,6 +33,7 @@ from lendscope.sources.outputs import JobOutput
 from lendscope.streaming import jobs as streams
 
 _MODULES = (
+    study,
     site_loans,
     crawl,
     exports,
@@ -53,6 +56,7 @@ def _picks(text: str) -> dict[str, Pick]:
 # How the command line gives a value for each type of job parameter.
 _OPTIONS = {
     "str": {},
+    "str | None": {},
     "int": {"type": int},
     "int | None": {"type": int},
     "float": {"type": float},
@@ -61,15 +65,17 @@ _OPTIONS = {
     "tuple[int, ...]": {"nargs": "+", "type": int},
     "tuple[Decimal, ...]": {"nargs": "+", "type": Decimal},
     "Mapping[str, Pick]": {"type": _picks, "metavar": "JSON"},
-    "Decoder | None": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
+    **dict.fromkeys(
+        ["Decoder | None", "PdfDecoder", "SheetDecoder"], {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+    ),
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -78,11 +84,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="lendscope", description="Lending-market analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -91,15 +97,18 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag, options = "--" + parameter.name.replace("_", "-"), _OPTIONS[parameter.annotation]
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+                if parameter.default is parameter.empty:
+                    command.add_argument(flag, required=True, **options)
+                else:
+                    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A job that stores nothing by itself has its rows stored as the table `result`."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one job of the modules. A job that stores nothing by itself has its rows stored as the table `result`."""
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, show = arguments.pop("job"), arguments.pop("show")
-    job, spark = all_jobs()[name], build_session()
+    job, spark = all_jobs(modules)[name], build_session()
     out_dir = arguments.pop("out_dir") or new_run_folder(spark, name)
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, out_dir=out_dir, **arguments)

@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import as_column
 from lendscope.functions.values import LAST_DAY, epoch_day_to_date
 
-# Maturity buckets with the greatest number of months in each; longer loans fall in the last bucket.
-BUCKET_LIMITS = {"1m": 1, "3m": 3, "6m": 6, "12m": 12}
-LONGEST_BUCKET = "over_12m"
+# The greatest number of months in each maturity bucket; longer loans fall in one more.
+BUCKET_EDGES = (1, 3, 6, 12)
 ALL_LOANS = "all"
-BUCKETS = (*BUCKET_LIMITS, LONGEST_BUCKET, ALL_LOANS)
 
 DAYS_PER_MONTH = 30
 
 
-def maturity_bucket(months: Column | str) -> Column:
+def bucket_names(edges: Sequence[int] = BUCKET_EDGES) -> tuple[str, ...]:
+    """The buckets from the shortest, such as `1m`, to the open-ended one, such as `over_12m`, and then `all`."""
+    if not edges or list(edges) != sorted(set(edges)):
+        raise ValueError(f"bucket edges must rise: {edges}")
+    return (*(f"{edge}m" for edge in edges), f"over_{edges[-1]}m", ALL_LOANS)
+
+
+def maturity_bucket(months: Column | str, edges: Sequence[int] = BUCKET_EDGES) -> Column:
     """The bucket of a maturity in months; null if the maturity is unknown."""
     months = as_column(months)
-    bucket = F.when(months > max(BUCKET_LIMITS.values()), LONGEST_BUCKET)
-    for name, limit in BUCKET_LIMITS.items():
-        bucket = bucket.when(months <= limit, name)
+    *names, longest, _ = bucket_names(edges)
+    bucket = F.when(months > edges[-1], longest)
+    for name, edge in zip(names, edges, strict=True):
+        bucket = bucket.when(months <= edge, name)
     return bucket
 
 
-def days_to_months(days: Column | str) -> Column:
+def days_to_months(days: Column | str, days_per_month: int = DAYS_PER_MONTH) -> Column:
     """A maturity in days as months, rounded up."""
-    return F.ceil(as_column(days) / DAYS_PER_MONTH).cast("int")
+    return F.ceil(as_column(days) / days_per_month).cast("int")
 
 
 def end_date(start: Column | str, months: Column | str) -> Column:

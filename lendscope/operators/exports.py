@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.terms import days_to_months, maturity_bucket, start_date
+from lendscope.functions.terms import DAYS_PER_MONTH, days_to_months, start_date
 from lendscope.functions.text import trim_space
 from lendscope.functions.values import (
     RATE,
@@ -62,11 +62,12 @@ def export_lines(files: DataFrame) -> DataFrame:
     return kept.withColumn("fields", F.split("line", SEPARATOR)).withColumn("problem", problem).drop("is_known")
 
 
-def loans_of_lines(lines: DataFrame) -> DataFrame:
-    """Well-formed lines of `export_lines` as typed loans, in yuan and months."""
+def loans_of_lines(lines: DataFrame, days_per_month: int = DAYS_PER_MONTH) -> DataFrame:
+    """The lines of `export_lines` as typed loans, in yuan and months. Only those with a `problem` keep their `line`."""
+    faults = "problem", F.when(F.col("problem").isNotNull(), F.col("line")).alias("line")
     cells = (trim_space(F.try_element_at("fields", f"places.{value}")).alias(value) for value in HEADER_NAMES)
-    texts = lines.select("file_id", "line_no", "platform", *cells).withColumn("days", parse_whole("days"))
-    termed = texts.withColumn("months", F.coalesce(parse_whole("months"), days_to_months("days")))
+    texts = lines.select("file_id", "line_no", "platform", *faults, *cells).withColumn("days", parse_whole("days"))
+    termed = texts.withColumn("months", F.coalesce(parse_whole("months"), days_to_months("days", days_per_month)))
     return termed.select(
         "file_id",
         "line_no",
@@ -75,9 +76,10 @@ def loans_of_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(parse_money("yuan"), parse_money("ten_thousands", "万")).alias("amount"),
         parse_number("rate", RATE).alias("rate"),
         "months",
-        maturity_bucket("months").alias("bucket"),
         sentinel_to_null("title").alias("title"),
         sentinel_to_null("purpose").alias("purpose"),
+        "problem",
+        "line",
     )
 
 

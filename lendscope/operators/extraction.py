@@ -6,9 +6,7 @@ reduced to their few values where they lie, and only those values are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +14,12 @@ from pyspark.sql import functions as F
 from lendscope.functions.arrays import deinterleave, zip_fields
 from lendscope.functions.text import build_url, slice_text
 from lendscope.functions.values import RATE, parse_date, parse_money, parse_number, parse_whole
+from lendscope.operators.hot_keys import broadcast_if_few
 from lendscope.operators.joins import attach_details
 from lendscope.operators.layouts import PRODUCT_HISTORY, Layout
 from lendscope.operators.records import expand_pages, explode_records
 
-# Up to this many sites are named in a filter on the detail responses; beyond it all responses are parsed.
-MOST_SITES_IN_FILTER = 64
+_ORIGIN = r"\A[^/?#]*+(?://[^/?#]*+)?"
 
 
 def is_answered() -> Column:
@@ -59,32 +57,30 @@ def listed_loans(parsed: DataFrame, layout: Layout) -> DataFrame:
     return entries.withColumns({"url": layout.url(F.col("site"), F.col("link")), **layout.values()})
 
 
-def link_scopes(parsed: DataFrame, layouts: Sequence[Layout]) -> dict[Layout, Column]:
-    """For each layout, a condition on `url` that all links of `parse_listings` meet. This runs a small query."""
-    prefixes = (F.when(_is(layout), layout.url_prefixes(F.col("site"), F.col(_entries(layout)))) for layout in layouts)
-    linked = parsed.select("layout", F.explode(F.coalesce(*prefixes))).dropna().distinct()
-    sites = sorted(linked.take(MOST_SITES_IN_FILTER + 1))
+def listed_links(parsed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """`page_id`, `layout` and `url` of the entries of `parse_listings` that have a link."""
+    return _links(parsed, layouts, F.coalesce(*(F.when(_is(it), F.col(_entries(it))["link"]) for it in layouts)))
 
-    def scope(layout: Layout) -> Column:
-        on_sites = (F.col("url").startswith(site) for code, site in sites if code == layout.code)
-        return reduce(or_, on_sites, F.lit(False)) if len(sites) <= MOST_SITES_IN_FILTER else F.lit(True)
 
-    return {layout: scope(layout) for layout in layouts}
+def linked_sites(links: DataFrame) -> DataFrame:
+    """For each site that links lead to, a hash of its origin and the `layouts` of the lists that link there."""
+    return links.groupBy(_site_of("url").alias("site")).agg(F.collect_set("layout").alias("layouts"))
 
 
-def parse_details(fetches: DataFrame, scopes: Mapping[Layout, Column]) -> DataFrame:
-    """One row per url whose chosen fetch is a detail page of one of the layouts in `link_scopes`."""
-    details = (
-        layout.detail(F.when(is_answered() & scope, F.col("body"))).alias(_detail(layout))
-        for layout, scope in scopes.items()
-    )
-    in_scope = fetches.where(reduce(or_, scopes.values()))
-    parsed = in_scope.select("url", "fetch_id", is_answered().alias("answered"), *details)
+def parse_details(fetches: DataFrame, sites: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """One row per url whose chosen fetch is a detail page of a layout that links to its site in `linked_sites`."""
+
+    def detail(layout: Layout) -> Column:
+        is_linked = F.array_contains("layouts", layout.code)
+        return layout.detail(F.when(is_answered() & is_linked, F.col("body"))).alias(_detail(layout))
+
+    in_scope = attach_details(fetches.withColumn("site", _site_of("url")), broadcast_if_few(sites), "site", "inner")
+    parsed = in_scope.select("url", "fetch_id", is_answered().alias("answered"), *map(detail, layouts))
     chosen = (
         layout.choose(F.col(_detail(layout)), F.col("fetch_id"), F.col("answered")).alias(_detail(layout))
-        for layout in scopes
+        for layout in layouts
     )
-    return parsed.groupBy("url").agg(*chosen).dropna(how="all", subset=[_detail(layout) for layout in scopes])
+    return parsed.groupBy("url").agg(*chosen).dropna(how="all", subset=[_detail(layout) for layout in layouts])
 
 
 def details_of(details: DataFrame, layout: Layout) -> DataFrame:
@@ -100,22 +96,20 @@ def extract_loans(parsed: DataFrame, details: DataFrame, layout: Layout) -> Data
 
 
 def extract_links(pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """`page_id` and `url` of every link from an answered list page to a detail page."""
+    """`page_id`, `layout` and `url` of every link from an answered list page to a detail page."""
     answered = _in_layouts(pages, layouts).where(is_answered())
     cells = F.coalesce(*(F.when(_is(layout), layout.links(_body_if(layout))) for layout in layouts))
-    links = answered.select("page_id", "layout", "site", F.explode_outer(cells).alias("link"))
-    urls = F.array(*(layout.url(F.col("site"), F.when(_is(layout), F.col("link"))) for layout in layouts))
-    return links.select("page_id", F.explode(F.array_compact(urls)).alias("url"))
+    return _links(answered, layouts, cells)
 
 
-def investor_sheets(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """Every sheet of every listed product's investor list, with its `investors` or else a `problem`."""
+def investor_sheets(links: DataFrame, details: DataFrame) -> DataFrame:
+    """Every sheet of every linked product's investor list, with its `investors` or else a `problem`."""
     fetched = details_of(details, PRODUCT_HISTORY)
     investors = zip_fields({"amount": F.col("amounts"), **deinterleave("terms", ["months", "rate"])})
     contents = fetched.select(F.col("url").alias("sheet_url"), investors.alias("investors"), F.lit(True).alias("found"))
     covers = fetched.select("url", "heading", parse_whole(slice_text("pager", 3, -1)).alias("announced"))
 
-    products = extract_links(pages, [PRODUCT_HISTORY]).select("url").distinct().join(covers, "url", "left")
+    products = links.select("url").distinct().join(covers, "url", "left")
     # A product page that announces no sheets is itself the only one.
     sheets = expand_pages(products.withColumn("n_sheets", F.coalesce("announced", F.lit(1))), "n_sheets")
     address = F.when(F.col("announced").isNull(), F.col("url")).otherwise(build_url("{}?page={}", "url", "sheet"))
@@ -138,6 +132,16 @@ def investments(sheets: DataFrame) -> DataFrame:
     )
 
 
+def _links(pages: DataFrame, layouts: Sequence[Layout], cells: Column) -> DataFrame:
+    links = pages.select("page_id", "layout", "site", F.explode_outer(cells).alias("link"))
+    urls = F.array(*(layout.url(F.col("site"), F.when(_is(layout), F.col("link"))) for layout in layouts))
+    return links.select("page_id", "layout", F.explode(F.array_compact(urls)).alias("url"))
+
+
+def _site_of(url: str) -> Column:
+    return F.xxhash64(F.regexp_extract(url, _ORIGIN, 0))
+
+
 def _in_layouts(pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return pages.where(F.col("layout").isin(*(layout.code for layout in layouts)))
 

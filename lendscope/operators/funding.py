@@ -9,7 +9,7 @@ from lendscope.functions.values import MONEY_TOTAL, utc_date
 
 
 def tender_totals(tenders: DataFrame) -> DataFrame:
-    """Per loan: the number and sum of its tenders, and the id and date of its last. Works on streams too.
+    """Per loan: the number and sum of its tenders, and the id and date of its last.
 
     The last tender is that with the greatest id, which is the site's order of bids.
     """
@@ -20,3 +20,13 @@ def tender_totals(tenders: DataFrame) -> DataFrame:
         F.max("tender_id").alias("last_tender_id"),
         utc_date(F.max_by("addtime", "tender_id")).alias("tender_date"),
     )
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Add up rows of `tender_totals` that cover different tenders of a loan."""
+    return totals.groupBy("loan_id").agg(
+        F.sum("n_tenders").alias("n_tenders"),
+        F.sum("funded").cast(MONEY_TOTAL).alias("funded"),
+        F.max("last_tender_id").alias("last_tender_id"),
+        F.max_by("tender_date", "last_tender_id").alias("tender_date"),
+    )

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.terms import ALL_LOANS, BUCKETS, maturity_bucket
+from lendscope.functions.terms import ALL_LOANS, BUCKET_EDGES, bucket_names, maturity_bucket
 from lendscope.functions.text import as_column
 from lendscope.functions.values import MONEY_TOTAL
 from lendscope.operators.windows import Panel
@@ -62,9 +62,9 @@ def with_all_bucket(df: DataFrame) -> DataFrame:
     return both.where(F.col("bucket").isNotNull())
 
 
-def sums_by_maturity(loans: DataFrame) -> DataFrame:
+def sums_by_maturity(loans: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:
     """`weighted_sums` per bucket and day. The all-loans bucket includes loans of unknown maturity."""
-    daily = weighted_sums(loans, [maturity_bucket("months").alias("bucket"), "loan_date"])
+    daily = weighted_sums(loans, [maturity_bucket("months", edges).alias("bucket"), "loan_date"])
     return add_sums(with_all_bucket(daily), INDEX_KEYS)
 
 
@@ -78,9 +78,9 @@ def weighted_rate_index(loans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rates_of(weighted_sums(loans, keys), keys)
 
 
-def index_by_maturity(loans: DataFrame) -> DataFrame:
+def index_by_maturity(loans: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:
     """The daily index of each maturity bucket and of all loans; a day without loans has no row."""
-    return rates_of(sums_by_maturity(loans))
+    return rates_of(sums_by_maturity(loans, edges))
 
 
 def rate_percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -98,7 +98,8 @@ def rate_percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[
     return ranked.groupBy(*keys, "n_loans").agg(*percentiles)
 
 
-def side_by_side(index: DataFrame) -> DataFrame:
+def side_by_side(index: DataFrame, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:
     """The term structure: one row per day, with a column `rate_<bucket>` for each bucket."""
-    rates = (F.max(F.when(F.col("bucket") == name, F.col("rate"))).alias(f"rate_{name}") for name in BUCKETS)
+    names = bucket_names(edges)
+    rates = (F.max(F.when(F.col("bucket") == name, F.col("rate"))).alias(f"rate_{name}") for name in names)
     return index.groupBy("loan_date").agg(*rates)

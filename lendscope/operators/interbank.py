@@ -24,13 +24,16 @@ def join_benchmark(rates: DataFrame, panel: Panel, curve: DataFrame, smoothing:
     return on_market_days.withColumn("smoothed", moving_average("rate", panel, smoothing))
 
 
-def benchmark_lead_lag(quoted: DataFrame, panel: Panel, max_lag: int, tenor: Column | None = None) -> DataFrame:
+def benchmark_lead_lag(
+    quoted: DataFrame, panel: Panel, max_lag: int, tenor: Column | None = None, same_days: bool = False
+) -> DataFrame:
     """Correlate the quotes of `join_benchmark` with the smoothed rate of 0 to `max_lag` market days before.
 
-    Every tenor is scanned, unless `tenor` names the one that belongs to each series.
+    Every tenor is scanned, unless `tenor` names the one that belongs to each series. With `same_days`, each
+    lag uses only the days on which all series have a complete pair.
     """
     recent = quoted.withColumn("_recent", recent_values("smoothed", panel, max_lag))
-    by_tenor = recent.select(*panel.keys, "_recent", select_tenors())
+    by_tenor = recent.select(*panel.keys, panel.day, "_recent", select_tenors())
     if tenor is not None:
         by_tenor = by_tenor.where(F.col("tenor") == tenor)
-    return cross_correlation(by_tenor, [*panel.keys, "tenor"], "quote", "_recent")
+    return cross_correlation(by_tenor, [*panel.keys, "tenor"], "quote", "_recent", panel.day if same_days else None)

@@ -1,13 +1,14 @@
 """The page layouts of the lending sites: where each keeps a loan's values, and how it writes them.
 
 To support another site, describe its layout with a subclass of `JsonLayout` or `HtmlLayout` and add
-it to `LAYOUTS`. The operators in `extraction` do the rest.
+it to `all_layouts`. The operators in `extraction` do the rest.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.arrays import deinterleave, let, zip_fields
 from lendscope.functions.json_values import json_field, json_number, json_objects
 from lendscope.functions.markup import Pick, select_markup
-from lendscope.functions.terms import days_to_months, start_date
+from lendscope.functions.terms import DAYS_PER_MONTH, days_to_months, start_date
 from lendscope.functions.text import build_url, slice_text, strip_whitespace
 from lendscope.functions.values import (
     MONEY,
@@ -32,6 +33,8 @@ from lendscope.functions.values import (
 )
 from lendscope.operators.joins import attach_details
 
+TENDER_UNIT = "万"
+
 _LOAN_COLUMNS = ("page_id", "pos", "url", "loan_date", "amount", "rate", "months", "title")
 
 
@@ -61,10 +64,6 @@ class Layout(ABC):
         """The address of an entry's detail page."""
         return F.concat(site, link)
 
-    def url_prefixes(self, site: Column, entries: Column) -> Column:
-        """An array of texts, such that each `url` of a page's entries starts with one of them."""
-        return F.array(site)
-
     def choose(self, detail: Column, fetch_id: Column, answered: Column) -> Column:
         """An aggregate over the fetches of a url: the detail of the last one that was answered."""
         return F.max_by(detail, F.when(answered, fetch_id))
@@ -134,8 +133,8 @@ class JsonListings(JsonLayout):
         }
 
     def detail(self, body: Column) -> Column:
-        purpose = json_field(body, "$.data.userRiskInfoVO.borrowUse")
-        return F.when(body.contains("borrowUse"), _record(purpose=purpose))
+        response = json_field(body, dtype="struct<data: struct<userRiskInfoVO: struct<borrowUse: string>>>")
+        return let(response, lambda r: F.when(r.isNotNull(), _record(purpose=r["data"]["userRiskInfoVO"]["borrowUse"])))
 
 
 class HtmlListings(HtmlLayout):
@@ -155,9 +154,6 @@ class HtmlListings(HtmlLayout):
     def url(self, site: Column, link: Column) -> Column:
         return link
 
-    def url_prefixes(self, site: Column, entries: Column) -> Column:
-        return F.transform(entries["link"], lambda link: F.substring_index(link, "/", 3))
-
     def values(self) -> dict[str, Column]:
         return {
             "loan_date": parse_date(slice_text("opened", 5)),
@@ -266,8 +262,14 @@ class PlanListings(HtmlLayout):
         return F.when(spans.isNotNull(), _record(loan_date=date_prefix(F.get(spans, 0))))
 
 
+@dataclass(frozen=True)
 class TenderPages(HtmlLayout):
-    """Lists that show only what is left to fund. A loan's tenders are on JSON sheets, newest first."""
+    """Lists that show only what is left to fund. A loan's tenders are on JSON sheets, newest first.
+
+    The pages don't name the `unit` of their amounts.
+    """
+
+    unit: str = TENDER_UNIT
 
     code = "F"
     columns = ("page_id", "pos", "nid", *_LOAN_COLUMNS[2:])
@@ -328,12 +330,15 @@ class TenderPages(HtmlLayout):
         }
 
     def _yuan(self, text: Column) -> Column:
-        return parse_number(text, self._PART, UNIT_EXPONENTS["万"])
+        return parse_number(text, self._PART, UNIT_EXPONENTS[self.unit])
 
 
+@dataclass(frozen=True)
 class DueDateListings(JsonLayout):
     """JSON lists with the maturity in days; the detail page gives the due date and not the start."""
 
+    days_per_month: int = DAYS_PER_MONTH
+
     code = "G"
     path = "$.project"
     keys = {"link": "name", "amount": "amount", "rate": "apr", "days": "period"}
@@ -361,7 +366,7 @@ class DueDateListings(JsonLayout):
         return F.min_by(detail, good_id).withField("at_first_try", F.min(good_id) == F.min(fetch_id))
 
     def joined_values(self) -> dict[str, Column]:
-        return {"loan_date": start_date("due_date", "days"), "months": days_to_months("days")}
+        return {"loan_date": start_date("due_date", "days"), "months": days_to_months("days", self.days_per_month)}
 
 
 def _record(**fields: Column) -> Column:
@@ -376,4 +381,11 @@ PLAN_LISTINGS = PlanListings()
 TENDER_PAGES = TenderPages()
 DUE_DATE_LISTINGS = DueDateListings()
 
-LAYOUTS = (JSON_LISTINGS, HTML_LISTINGS, PRODUCT_HISTORY, TABLE_CELLS, PLAN_LISTINGS, TENDER_PAGES, DUE_DATE_LISTINGS)
+
+def all_layouts(days_per_month: int = DAYS_PER_MONTH, tender_unit: str = TENDER_UNIT) -> tuple[Layout, ...]:
+    """Every layout, with the conventions that the pages leave open."""
+    fixed = (JSON_LISTINGS, HTML_LISTINGS, PRODUCT_HISTORY, TABLE_CELLS, PLAN_LISTINGS)
+    return (*fixed, TenderPages(tender_unit), DueDateListings(days_per_month))
+
+
+LAYOUTS = all_layouts()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lendscope.functions.arrays import array_sum
 from lendscope.functions.text import as_column
 
 # Values that differ by less than this share of their size are equal but for floating-point error.
@@ -49,8 +50,13 @@ def moving_average(column: str, panel: Panel, size: int) -> Column:
 
 
 def centered_mean(column: str, panel: Panel, size: int) -> Column:
-    """The mean of the `size` rows around the current one; null unless all of them have a value."""
-    return _full_frame(F.avg, column, panel.window(-((size - 1) // 2), size // 2), size)
+    """The mean of the `size` rows around the current one; null unless all of them have a value.
+
+    They are added in rising order. The same values then always give the same mean, and no later test or model
+    can take rounding noise for movement.
+    """
+    values = F.collect_list(column).over(panel.window(-((size - 1) // 2), size // 2))
+    return F.when(F.size(values) == size, array_sum(F.sort_array(values)) / size)
 
 
 def sliding_max(column: str, panel: Panel, size: int) -> Column:
@@ -74,12 +80,19 @@ def recent_values(column: str, panel: Panel, max_lag: int) -> Column:
     return F.array(column, *(F.lag(column, lag).over(ordered) for lag in range(1, max_lag + 1)))
 
 
-def cross_correlation(df: DataFrame, keys: Sequence[str], x: str, recent_y: str) -> DataFrame:
+def cross_correlation(
+    df: DataFrame, keys: Sequence[str], x: str, recent_y: str, same_days: str | None = None
+) -> DataFrame:
     """Pearson's correlation of `x` with each lag in `recent_y` (see `recent_values`), over complete pairs.
 
     Gives `lag`, `n_pairs` and `correlation`, which is null with under two pairs or a constant side.
+    To compare a few series, name their day column as `same_days`: a day then counts only if all have a pair.
     """
-    pairs = df.select(*keys, F.col(x).alias("_x"), F.posexplode(recent_y).alias("lag", "_y"))
+    pairs = df.select("*", F.col(x).alias("_x"), F.posexplode(recent_y).alias("lag", "_y"))
+    if same_days is not None:
+        n_series = df.select(F.count_distinct(F.struct(*keys))).scalar()
+        n_complete = F.count(F.col("_x") + F.col("_y")).over(Window.partitionBy(same_days, "lag"))
+        pairs = pairs.withColumn("_y", F.when(n_complete == n_series, F.col("_y")))
     n_pairs, sxx, syy = F.regr_count("_y", "_x"), F.regr_sxx("_y", "_x"), F.regr_syy("_y", "_x")
     x_varies = sxx > n_pairs * F.pow(F.regr_avgx("_y", "_x") * _NOISE, 2)
     y_varies = syy > n_pairs * F.pow(F.regr_avgy("_y", "_x") * _NOISE, 2)

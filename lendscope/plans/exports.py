@@ -1,32 +1,76 @@
-"""CSV in and out: combining and checking the exports of earlier scrapes, and exporting the loan table."""
+"""Spreadsheets in and out: the CSV exports of earlier scrapes, analysts' workbooks, and the loan table as CSV."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.functions.terms import BUCKET_EDGES, DAYS_PER_MONTH
 from lendscope.operators.exports import export_lines, judge_lines, loans_of_lines
 from lendscope.operators.records import split_failures
+from lendscope.operators.workbooks import SheetDecoder, sheet_loans
+from lendscope.plans.loan_table import publish_loans
 from lendscope.session import cached, together
+from lendscope.sources.files import read_files
 from lendscope.sources.outputs import JobOutput
 from lendscope.sources.tables import load, load_spread, read_table
 
 
-def combine_site_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def combine_site_exports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+    days_per_month: int = DAYS_PER_MONTH,
+) -> DataFrame:
     """One typed loan table from per-site CSV exports whose headers and units differ.
 
-    Writes `all_loans`, split by bucket, and unreadable files and misshapen lines to `quarantined_lines`.
+    Writes `all_loans`, split by bucket, `incomplete_loans`, and unreadable files and misshapen lines to
+    `quarantined_lines`.
     """
     out = JobOutput(spark, "combine_site_exports", out_dir)
-    usable, unusable = split_failures(export_lines(load_spread(spark, data_dir, "loan_exports")))
-    loans, _ = together(
-        spark,
-        partial(out.publish, "all_loans", loans_of_lines(usable), ["bucket"]),
-        partial(out.publish, "quarantined_lines", unusable.select("file_id", "line_no", "problem", "line")),
-    )
-    return loans
+    with exported_loans(out, data_dir, days_per_month) as loans:
+        stored = publish_loans(out, loans, bucket_edges)
+    values = ("loan_date", "amount", "rate", "months", "bucket", "title", "purpose")
+    return stored.select("file_id", "line_no", "platform", *values)
+
+
+@contextmanager
+def exported_loans(out: JobOutput, data_dir: str, days_per_month: int) -> Iterator[DataFrame]:
+    """The loans on the exports' well-formed lines. The files are split once, for these and for the quarantine."""
+    lines = export_lines(load_spread(out.spark, data_dir, "loan_exports"))
+    with cached(loans_of_lines(lines, days_per_month)) as parsed:
+        usable, unusable = split_failures(parsed)
+        out.publish("quarantined_lines", unusable.select("file_id", "line_no", "problem", "line"))
+        yield usable.drop("line")
+
+
+def loan_workbook_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    decoder: SheetDecoder,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+) -> DataFrame:
+    """The typed loans of the workbooks `<data_dir>/<platform>/*.xlsx`, whose first sheets `decoder` reads.
+
+    Writes `all_loans`, split by bucket, `incomplete_loans` and `quarantined_workbooks`.
+    """
+    out = JobOutput(spark, "loan_workbook_ingest", out_dir)
+    with cached(sheet_loans(read_files(spark, data_dir, "*.[xX][lL][sS]*"), decoder)) as rows:
+        loans, unreadable = split_failures(rows)
+        stored, _ = together(
+            spark,
+            partial(publish_loans, out, loans.drop("path"), bucket_edges),
+            partial(out.publish, "quarantined_workbooks", unreadable.select("path", "problem")),
+        )
+    return stored.drop("bucket")
 
 
 def export_validation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

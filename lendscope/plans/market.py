@@ -81,8 +81,11 @@ def outstanding_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platform_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each month's index rests on a few platforms: the largest one's share and the Herfindahl index."""
-    loans = _distinct_loans(spark, data_dir, "months", "platform").where(F.col("amount") > 0)
+    """How far each month's index rests on a few platforms: the largest one's share and the Herfindahl index.
+
+    Shares are those of the published index's weights, so a repeated row counts as often as it does there.
+    """
+    loans = load(spark, data_dir, "loans").where(F.col("amount") > 0)
     cells = [maturity_bucket("months").alias("bucket"), F.trunc("loan_date", "month").alias("month"), "platform"]
     platforms = add_sums(with_all_bucket(weighted_sums(loans, cells)), ["bucket", "month", "platform"])
     total = F.sum("volume").cast("double")

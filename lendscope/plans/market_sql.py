@@ -27,9 +27,10 @@ FROM days LEFT JOIN terms ON terms.bucket = days.bucket AND loan_date <= book_da
 GROUP BY days.bucket, book_date
 """
 
-PLATFORM_CONCENTRATION = f"""{_ONCE}, volumes AS (
+PLATFORM_CONCENTRATION = f"""
+WITH volumes AS (
     SELECT bucket, date_trunc('month', loan_date)::DATE AS month, platform, sum(amount)::DOUBLE AS volume
-    FROM once WHERE amount > 0 GROUP BY ALL
+    FROM (SELECT *, {_BOTH_BUCKETS} FROM loans) WHERE {_COUNTABLE} AND amount > 0 GROUP BY ALL
 )
 SELECT bucket, month, count(*) AS n_platforms, first(platform ORDER BY share DESC, platform) AS largest_platform,
     max(share) AS largest_share, sum(share * share) AS herfindahl

@@ -1,11 +1,17 @@
-"""The daily lending-rate index, its reports and its comparison with the interbank rate."""
+"""The daily lending-rate index, its reports and its comparison with the interbank rate.
+
+A job that takes a `loans_dir` reads the loans that another job stored there, in place of the table `loans`.
+`bucket_edges` are the greatest numbers of months in the maturity buckets.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.terms import BUCKETS, maturity_bucket
+from lendscope.functions.terms import BUCKET_EDGES, bucket_names, maturity_bucket
 from lendscope.functions.values import MONEY_TOTAL, utc_date
 from lendscope.operators.index import (
     INDEX,
@@ -21,79 +27,126 @@ from lendscope.operators.index import (
     weighted_sums,
     with_all_bucket,
 )
-from lendscope.operators.interbank import TENORS, benchmark_lead_lag, join_benchmark
+from lendscope.operators.interbank import benchmark_lead_lag, join_benchmark
 from lendscope.operators.windows import moving_average
+from lendscope.plans.loan_table import read_loans
 from lendscope.sources.delimited import write_index_tsv
 from lendscope.sources.outputs import FULL, JobOutput
 from lendscope.sources.tables import load
 
-# Buckets that are compared with the one-year quote; all others take the six-month quote.
-ONE_YEAR_BUCKETS = ("12m", "over_12m")
+# Buckets of longer maturities than this are compared with the one-year quote, all others with the six-month quote.
+HALF_YEAR = 6
 
 
 def rate_index_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sizes: tuple[int, ...] = (7, 14, 21)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    loans_dir: str | None = None,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+    sizes: tuple[int, ...] = (7, 14, 21),
 ) -> DataFrame:
     """Each maturity's daily lending rate with its moving averages.
 
     Writes the table `report`.
     """
-    index = index_by_maturity(load(spark, data_dir, "loans"))
+    index = index_by_maturity(read_loans(spark, data_dir, loans_dir), bucket_edges)
     averages = (moving_average("rate", INDEX, size).alias(f"ma_{size}") for size in sizes)
     report = index.select(*INDEX_KEYS, "rate", *averages)
     return JobOutput(spark, "rate_index_report", out_dir).publish("report", report)
 
 
-def rate_index_by_maturity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The daily amount-weighted lending rate of five maturity buckets and of all loans.
+def rate_index_by_maturity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    loans_dir: str | None = None,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+) -> DataFrame:
+    """The daily amount-weighted lending rate of each maturity bucket and of all loans.
 
     Writes the table `index`, and one file per bucket to `index_tsv`.
     """
     out = JobOutput(spark, "rate_index_by_maturity", out_dir)
     row_no = F.row_number().over(INDEX.window()) - 1
-    index = index_by_maturity(load(spark, data_dir, "loans"))
+    index = index_by_maturity(read_loans(spark, data_dir, loans_dir), bucket_edges)
     stored = out.publish("index", index.select(*INDEX_KEYS, row_no.alias("row_no"), "rate", "volume", "n_loans"))
-    write_index_tsv(stored, out.path("index_tsv"), BUCKETS, staging=out.versions("index_tsv_parts").next(FULL))
+    staging = out.versions("index_tsv_parts").next(FULL)
+    write_index_tsv(stored, out.path("index_tsv"), bucket_names(bucket_edges), staging)
     return stored
 
 
 def rate_index_for_period(
-    spark: SparkSession, data_dir: str, *, after: str = "2017-03-31", through: str = "2018-03-31"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    loans_dir: str | None = None,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+    after: str = "2017-03-31",
+    through: str = "2018-03-31",
 ) -> DataFrame:
     """The daily index for one reporting period: the days after `after`, up to and including `through`."""
-    return index_by_maturity(filter_period(load(spark, data_dir, "loans"), "loan_date", after, through))
+    loans = filter_period(read_loans(spark, data_dir, loans_dir), "loan_date", after, through)
+    return index_by_maturity(loans, bucket_edges)
 
 
-def term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_structure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    loans_dir: str | None = None,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+) -> DataFrame:
     """The daily rates of all maturities side by side."""
-    return side_by_side(index_by_maturity(load(spark, data_dir, "loans")))
+    return side_by_side(index_by_maturity(read_loans(spark, data_dir, loans_dir), bucket_edges), bucket_edges)
 
 
 def interbank_overlay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, smoothing: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    loans_dir: str | None = None,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+    smoothing: int = 7,
 ) -> DataFrame:
     """Each maturity's lending rate, smoothed over market days, beside the six-month interbank rate.
 
     Writes the table `comparison`.
     """
-    overlay = _quoted_index(spark, data_dir, smoothing).select(
+    overlay = _quoted_index(spark, data_dir, loans_dir, bucket_edges, smoothing).select(
         *INDEX_KEYS, "rate", F.col("smoothed").alias(f"ma_{smoothing}"), F.col("m6").alias("interbank_6m")
     )
     return JobOutput(spark, "interbank_overlay", out_dir).publish("comparison", overlay)
 
 
-def interbank_lead_lag(spark: SparkSession, data_dir: str, *, smoothing: int = 7, max_lag: int = 9) -> DataFrame:
+def interbank_lead_lag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    loans_dir: str | None = None,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+    smoothing: int = 7,
+    max_lag: int = 9,
+) -> DataFrame:
     """Whether each maturity's smoothed lending rate leads the interbank rate of a similar term."""
-    return _lead_lag(_quoted_index(spark, data_dir, smoothing), max_lag)
+    return _lead_lag(_quoted_index(spark, data_dir, loans_dir, bucket_edges, smoothing), bucket_edges, max_lag)
 
 
 def interbank_lead_lag_on_shared_days(
-    spark: SparkSession, data_dir: str, *, bucket: str = "1m", smoothing: int = 7, max_lag: int = 9
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    loans_dir: str | None = None,
+    bucket_edges: tuple[int, ...] = BUCKET_EDGES,
+    smoothing: int = 7,
+    max_lag: int = 9,
 ) -> DataFrame:
-    """`interbank_lead_lag` with only the quotes of days on which one bucket had loans, so all use the same days."""
-    has_bucket = F.bool_or(F.col("bucket") == bucket).over(Window.partitionBy("loan_date"))
-    shared = {tenor: F.when(has_bucket, F.col(tenor)) for tenor in TENORS}
-    return _lead_lag(_quoted_index(spark, data_dir, smoothing).withColumns(shared), max_lag)
+    """`interbank_lead_lag` over only the days on which every maturity has a quote and a lagged rate."""
+    quoted = _quoted_index(spark, data_dir, loans_dir, bucket_edges, smoothing)
+    return _lead_lag(quoted, bucket_edges, max_lag, same_days=True)
 
 
 def rate_index_late_refresh(
@@ -168,11 +221,15 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str, *, percents: tuple
     return rate_percentiles(with_all_bucket(counts), ["bucket", "month"], percents)
 
 
-def _lead_lag(quoted: DataFrame, max_lag: int) -> DataFrame:
-    tenor = F.when(F.col("bucket").isin(*ONE_YEAR_BUCKETS), "y1").otherwise("m6")
-    return benchmark_lead_lag(quoted, INDEX, max_lag, tenor).select("bucket", "lag", "tenor", "n_pairs", "correlation")
+def _lead_lag(quoted: DataFrame, bucket_edges: Sequence[int], max_lag: int, same_days: bool = False) -> DataFrame:
+    n_short = sum(edge <= HALF_YEAR for edge in bucket_edges)
+    tenor = F.when(F.col("bucket").isin(*bucket_names(bucket_edges)[n_short:-1]), "y1").otherwise("m6")
+    correlations = benchmark_lead_lag(quoted, INDEX, max_lag, tenor, same_days)
+    return correlations.select("bucket", "lag", "tenor", "n_pairs", "correlation")
 
 
-def _quoted_index(spark: SparkSession, data_dir: str, smoothing: int) -> DataFrame:
-    index = index_by_maturity(load(spark, data_dir, "loans"))
+def _quoted_index(
+    spark: SparkSession, data_dir: str, loans_dir: str | None, bucket_edges: Sequence[int], smoothing: int
+) -> DataFrame:
+    index = index_by_maturity(read_loans(spark, data_dir, loans_dir), bucket_edges)
     return join_benchmark(index, INDEX, load(spark, data_dir, "interbank_rates"), smoothing)

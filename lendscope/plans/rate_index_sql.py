@@ -56,21 +56,23 @@ FROM daily GROUP BY loan_date
 
 INTERBANK_OVERLAY = f"{_QUOTED_INDEX} SELECT bucket, loan_date, rate, ma_7, m6 AS interbank_6m FROM quoted"
 
-_LEAD_LAG = """pairs AS (
-    SELECT bucket, k::INT AS lag, if(bucket IN ('12m', 'over_12m'), 'y1', 'm6') AS tenor,
-        if(loan_date IN (FROM quote_days), if(tenor = 'y1', y1, m6), NULL) AS x,
-        lag(ma_7, k) OVER (PARTITION BY bucket, k ORDER BY loan_date) AS y
+_LAGGED_PAIRS = f"""{_QUOTED_INDEX}, pairs AS (
+    SELECT bucket, loan_date, k::INT AS lag, if(bucket IN ('12m', 'over_12m'), 'y1', 'm6') AS tenor,
+        if(tenor = 'y1', y1, m6) AS x, lag(ma_7, k) OVER (PARTITION BY bucket, k ORDER BY loan_date) AS y
     FROM (SELECT *, unnest(range(10)) AS k FROM quoted)
-)
-SELECT bucket, lag, tenor, count(x + y) AS n_pairs, nullif(corr(x, y), 'NaN'::DOUBLE) AS correlation
-FROM pairs GROUP BY ALL
-"""
+)"""
 
-INTERBANK_LEAD_LAG = f"{_QUOTED_INDEX}, quote_days AS (SELECT loan_date FROM quoted), {_LEAD_LAG}"
+_CORRELATIONS = "SELECT bucket, lag, tenor, count(x + y) AS n_pairs, nullif(corr(x, y), 'NaN'::DOUBLE) AS correlation"
 
-INTERBANK_LEAD_LAG_ON_SHARED_DAYS = (
-    f"{_QUOTED_INDEX}, quote_days AS (SELECT loan_date FROM quoted WHERE bucket = '1m'), {_LEAD_LAG}"
+INTERBANK_LEAD_LAG = f"{_LAGGED_PAIRS} {_CORRELATIONS} FROM pairs GROUP BY ALL"
+
+INTERBANK_LEAD_LAG_ON_SHARED_DAYS = f"""{_LAGGED_PAIRS}, shared AS (
+    SELECT loan_date, lag, true AS is_shared FROM pairs GROUP BY loan_date, lag
+    HAVING count(x + y) = (SELECT count(DISTINCT bucket) FROM pairs)
 )
+{_CORRELATIONS}
+FROM (SELECT * REPLACE (if(is_shared, x, NULL) AS x) FROM pairs LEFT JOIN shared USING (loan_date, lag)) GROUP BY ALL
+"""
 
 RATE_INDEX_LATE_REFRESH = f"""{_INDEX}, published AS (
     SELECT bucket, loan_date, {WEIGHTED_RATE} AS old_rate, count(*) AS n_before

@@ -14,15 +14,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.terms import maturity_bucket
 from lendscope.operators import extraction, layouts
-from lendscope.operators.index import index_by_maturity, is_countable
+from lendscope.operators.index import index_by_maturity
 from lendscope.operators.joins import conform, latest_rows, patch_missing, union_platforms
 from lendscope.operators.layouts import Layout
 from lendscope.operators.records import split_failures
+from lendscope.plans.loan_table import publish_loans
 from lendscope.session import cached, together
 from lendscope.sources.outputs import JobOutput, StoredTable
-from lendscope.sources.tables import load, load_spread
+from lendscope.sources.tables import load_spread
 
 DUE_DATE_COLUMNS = ("page_id", "pos", "url", "due_date", "amount", "rate", "days", "title", "status")
 
@@ -74,21 +74,30 @@ def due_date_retry_patch(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The first pass of pages not seen before is stored in `loans`. Then only the rows that lack a due date
     are upserted, so good rows are never touched and the job can be repeated whenever retries have come in.
+    A repeated run parses only the new list pages, and the fetches of new or still open urls.
     """
     out = JobOutput(spark, "due_date_retry_patch", out_dir)
     table = out.keyed_table("loans", ["page_id", "pos"])
     lacks_due_date = F.col("due_date").isNull()
-    with _parsed(spark, data_dir, [layouts.DUE_DATE_LISTINGS]) as (listings, details), cached(details):
-        together(
-            spark,
-            partial(table.upsert, table.unseen(_first_pass(listings, details), "page_id")),
-            partial(out.publish, "quarantined_pages", extraction.unusable_pages(listings)),
-        )
-        retries = extraction.details_of(details, layouts.DUE_DATE_LISTINGS).select(
-            "url", "due_date", "title", F.when(F.col("at_first_try"), "ok").otherwise("patched").alias("status")
-        )
-        open_rows = table.read().where(lacks_due_date).withColumn("status", F.lit("failed"))
-        table.upsert(patch_missing(open_rows, retries, "url", lacks_due_date))
+    wanted = [layouts.DUE_DATE_LISTINGS]
+    pages = load_spread(spark, data_dir, "listing_pages").where(F.col("layout") == layouts.DUE_DATE_LISTINGS.code)
+    with cached(extraction.parse_listings(table.unseen(pages, "page_id"), wanted)) as listings:
+        links, fetches = extraction.listed_links(listings, wanted), load_spread(spark, data_dir, "detail_pages")
+        if table.exists():
+            urls = links.select("url").union(table.read().where(lacks_due_date).select("url")).distinct()
+            links = out.publish("open_urls", urls).withColumn("layout", F.lit(layouts.DUE_DATE_LISTINGS.code))
+            fetches = fetches.join(links, "url", "left_semi")
+        with _details(fetches, links, wanted) as details, cached(details):
+            together(
+                spark,
+                partial(table.upsert, _first_pass(listings, details)),
+                partial(out.publish, "quarantined_pages", extraction.unusable_pages(listings)),
+            )
+            retries = extraction.details_of(details, layouts.DUE_DATE_LISTINGS).select(
+                "url", "due_date", "title", F.when(F.col("at_first_try"), "ok").otherwise("patched").alias("status")
+            )
+            open_rows = table.read().where(lacks_due_date).withColumn("status", F.lit("failed"))
+            table.upsert(patch_missing(open_rows, retries, "url", lacks_due_date))
     loans = table.read()
     _export_with_retries(out, loans, DUE_DATE_COLUMNS, lacks_due_date)
     return loans
@@ -100,9 +109,13 @@ def investments_from_product_pages(spark: SparkSession, data_dir: str, out_dir:
     Writes the table `investments`, the same rows to `investments_csv`, and `quarantined_sheets`.
     """
     out = JobOutput(spark, "investments_from_product_pages", out_dir)
-    details = _details(data_dir, load(spark, data_dir, "listing_pages"), [layouts.PRODUCT_HISTORY])
-    pages = load_spread(spark, data_dir, "listing_pages")
-    with cached(details), cached(extraction.investor_sheets(pages, details)) as sheets:
+    wanted = [layouts.PRODUCT_HISTORY]
+    with (
+        cached(extraction.extract_links(load_spread(spark, data_dir, "listing_pages"), wanted)) as links,
+        _details(load_spread(spark, data_dir, "detail_pages"), links, wanted) as details,
+        cached(details),
+        cached(extraction.investor_sheets(links, details)) as sheets,
+    ):
         readable, unreadable = split_failures(sheets)
         rows = extraction.investments(readable)
         stored, *_ = together(
@@ -121,25 +134,27 @@ def pages_to_rate_index(spark: SparkSession, data_dir: str, out_dir: str | None
     A run that stops before that is resumed by the next, which keeps the layouts finished under `extracted`.
     """
     out = JobOutput(spark, "pages_to_rate_index", out_dir)
-    run = f"extracted/run-{out.versions('index').last_finished() + 1}"
-    extracted = {layout: out.table(f"{run}/{layout.code}", ALL_LOANS_SCHEMA) for layout in layouts.LAYOUTS}
-    _extract_layouts(out, data_dir, {layout: table for layout, table in extracted.items() if not table.exists()})
+    loans = page_loans(out, data_dir, layouts.LAYOUTS, run=out.versions("index").last_finished() + 1)
+    return out.publish("index", index_by_maturity(publish_loans(out, loans)))
+
+
+def page_loans(out: JobOutput, data_dir: str, wanted: Sequence[Layout], run: int) -> DataFrame:
+    """The last listing of each loan on the stored pages. Layouts that this `run` has finished before are kept."""
+    extracted = {layout: out.table(f"extracted/run-{run}/{layout.code}", ALL_LOANS_SCHEMA) for layout in wanted}
+    missing = {layout: table for layout, table in extracted.items() if not table.exists()}
+    if missing:
+        _extract_layouts(out, data_dir, missing, is_resumed=len(missing) < len(extracted))
 
     listed = union_platforms(table.read() for table in extracted.values())
     # Rows without a url can't be told to be the same loan, so each gets a key of its own.
     keyed = listed.withColumn("own_key", F.when(F.col("url").isNull(), F.struct("page_id", "pos")))
-    loans = latest_rows(keyed, ["url", "own_key"], ["page_id", "pos"]).drop("own_key")
-    stored = out.publish("all_loans", loans.withColumn("bucket", maturity_bucket("months")), ["bucket"])
-    out.publish("incomplete_loans", stored.where(~is_countable()))
-    return out.publish("index", index_by_maturity(stored))
+    return latest_rows(keyed, ["url", "own_key"], ["page_id", "pos"]).drop("own_key")
 
 
-def _extract_layouts(out: JobOutput, data_dir: str, tables: dict[Layout, StoredTable]) -> None:
-    if not tables:
-        return
+def _extract_layouts(out: JobOutput, data_dir: str, tables: dict[Layout, StoredTable], is_resumed: bool) -> None:
     with _parsed(out.spark, data_dir, list(tables)) as (listings, details):
         # The quarantine is written before any layout, so a resumed run finds it complete.
-        if len(tables) == len(layouts.LAYOUTS):
+        if not is_resumed:
             out.publish("quarantined_pages", extraction.unusable_pages(listings))
         details = out.publish("details", details)
 
@@ -152,13 +167,18 @@ def _extract_layouts(out: JobOutput, data_dir: str, tables: dict[Layout, StoredT
 @contextmanager
 def _parsed(spark: SparkSession, data_dir: str, wanted: Sequence[Layout]) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The parsed list pages, which stay cached, and the parsed details that they can link to."""
-    with cached(extraction.parse_listings(load_spread(spark, data_dir, "listing_pages"), wanted)) as listings:
-        yield listings, _details(data_dir, listings, wanted)
+    pages, fetches = (load_spread(spark, data_dir, name) for name in ("listing_pages", "detail_pages"))
+    with (
+        cached(extraction.parse_listings(pages, wanted)) as listings,
+        _details(fetches, extraction.listed_links(listings, wanted), wanted) as details,
+    ):
+        yield listings, details
 
 
-def _details(data_dir: str, listings: DataFrame, wanted: Sequence[Layout]) -> DataFrame:
-    fetches = load_spread(listings.sparkSession, data_dir, "detail_pages")
-    return extraction.parse_details(fetches, extraction.link_scopes(listings, wanted))
+@contextmanager
+def _details(fetches: DataFrame, links: DataFrame, wanted: Sequence[Layout]) -> Iterator[DataFrame]:
+    with cached(extraction.linked_sites(links)) as sites:
+        yield extraction.parse_details(fetches, sites, wanted)
 
 
 def _layout_job(out: JobOutput, data_dir: str, layout: Layout) -> DataFrame:

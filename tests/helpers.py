@@ -2,7 +2,6 @@
 
 import csv
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -69,7 +68,7 @@ def stored(spark, out_dir, name):
 
 def csv_files(spark, out_dir, name):
     folders = JobOutput(spark, "test", out_dir).versions(name).current()
-    return [file for folder in folders for file in sorted(Path(folder).glob("*.csv"))]
+    return [file for folder in folders for file in sorted(Path(folder).glob("part-*"))]
 
 
 def exported(spark, out_dir, name, header=None):
@@ -97,21 +96,6 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

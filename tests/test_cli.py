@@ -7,7 +7,8 @@ from lendscope import cli
 from lendscope.sources.tables import SCHEMAS
 from tests.helpers import stored, write_table
 
-TABLE_JOBS = [name for name in cli.all_jobs() if name not in ("page_folder_ingest", "announcement_pdf_text")]
+FOLDER_JOBS = ("page_folder_ingest", "announcement_pdf_text", "loan_workbook_ingest")
+DECODER_JOBS = ("announcement_pdf_text", "pdfs_to_announcement_facts", "loan_workbook_ingest")
 
 
 @pytest.fixture(scope="module")
@@ -18,15 +19,17 @@ def empty_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert cli.all_jobs()[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", cli.all_jobs())
+def test_every_job_copes_with_empty_input(spark, empty_dir, data_dir, name):
+    options = {"decoder": bytes.decode} if name in DECODER_JOBS else {}
+    assert cli.all_jobs()[name](spark, data_dir if name in FOLDER_JOBS else empty_dir, **options).collect() == []
 
 
 def test_every_parameter_of_every_job_is_an_option():
     parser = cli.build_parser()
     for name, job in cli.all_jobs().items():
-        assert set(inspect.signature(job).parameters) - {"spark"} <= vars(parser.parse_args([name, "data"])).keys()
+        parsed = parser.parse_args([name, "data", *(["--decoder", "builtins:repr"] if name in DECODER_JOBS else [])])
+        assert set(inspect.signature(job).parameters) - {"spark"} <= vars(parsed).keys()
     assert parser.parse_args(["tender_amount_positions", "data", "--probes", "1.10"]).probes == [Decimal("1.10")]
     assert parser.parse_args(["announcement_decode", "data", "--decoder", "builtins:repr"]).decoder is repr
     assert "rate_index_report" in parser.format_help()

@@ -1,13 +1,15 @@
 import math
+import pickle
 import re
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
 import pytest
 
-from lendscope.plans import exports
+from lendscope.plans import exports, rate_index
 from tests.brute_force import values
 from tests.helpers import assert_same_rows, csv_files, exported, stored, table_rows, write_table
 
@@ -103,3 +105,35 @@ def test_csv_export_reads_back_without_loss(spark, dirty_dir, data_dir, out_dir)
     assert_same_rows(result.collect(), expected)
     assert len(csv_files(spark, out_dir, "loans_csv")) == 2
     assert len(exported(spark, out_dir, "loans_csv", result.columns)) == len(loans)
+
+
+def test_workbooks_conform_to_one_schema_and_feed_the_index(spark, data_dir, out_dir):
+    # Pickled rows stand in for workbooks; some are broken on purpose.
+    sheets = {
+        "a/1.xlsx": [
+            ["Id", "Date", "Value(Yuan)", "Rate", "Maturity(month)"],
+            [str(2**63 - 1), datetime(2017, 1, 2), 1e3, 8.1, 12.0],
+            ["2", None, "n/a", Decimal("7.25")],
+        ],
+        "platform=b%2Fc+/2.XLSX": [[" RATE ", "Note", "Date", "value(yuan)"], [6, "x", "2017-01-02", "2,000"], []],
+        "a/only header.xlsx": [["Id"]],
+        "a/other.xlsx": [["Name"], ["x"]],
+    }
+    files = {name: pickle.dumps(rows) for name, rows in sheets.items()} | {"a/cut.xlsx": b"PK", "a/empty.xlsx": b""}
+    for name, content in files.items():
+        Path(data_dir, name).parent.mkdir(exist_ok=True)
+        Path(data_dir, name).write_bytes(content)
+    day = date(2017, 1, 2)
+    assert_same_rows(
+        exports.loan_workbook_ingest(spark, data_dir, out_dir, decoder=pickle.loads).collect(),
+        [
+            (2**63 - 1, "a", day, 1000, Decimal("8.1"), 12),
+            (2, "a", None, None, Decimal("7.25"), None),
+            (None, "b/c+", day, 2000, 6, None),
+            (None, "b/c+", None, None, None, None),
+        ],
+    )
+    problems = {Path(row.path).stem: row.problem for row in stored(spark, out_dir, "quarantined_workbooks").collect()}
+    assert problems == {"cut": "unreadable workbook", "empty": "unreadable workbook", "other": "no known column"}
+    report = rate_index.rate_index_report(spark, data_dir, loans_dir=out_dir, sizes=())
+    assert_same_rows(report.collect(), [("12m", day, 8.1), ("all", day, 6.7)])

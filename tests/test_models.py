@@ -252,3 +252,13 @@ def test_index_study(spark, dirty_dir, out_dir):
         assert row.loglik == pytest.approx(densities.sum())
     counts = {name: stored(spark, out_dir, name).count() for name in ("autocorrelations", "partial_autocorrelations")}
     assert (len(candidates), *counts.values()) == (6 * 66, 12 * 101, 12 * 100)
+
+
+def test_the_coefficient_table_restates_each_fit(spark, dirty_dir):
+    terms, rows = ["mu", *(f"ar{lag}" for lag in range(1, 9)), "omega", "alpha1", "beta1"], []
+    for fit in models.series_ar_garch_fit(spark, dirty_dir).collect():
+        estimates = [fit.mu, *fit.ar, fit.omega, fit.alpha, fit.beta]
+        for term, estimate, error in zip(terms, estimates, fit.std_err or [None] * 12, strict=True):
+            test = (estimate / error, math.erfc(abs(estimate / error) / math.sqrt(2))) if error else (None, None)
+            rows.append((fit.series_id, term, fit.n, estimate, error, *test))
+    assert_same_rows(models.ar_garch_coefficients(spark, dirty_dir).collect(), rows, abs_tol=2e-7)

@@ -1,11 +1,12 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from lendscope.plans import market, market_sql, rate_index, rate_index_sql
-from tests.helpers import assert_matches_sql, assert_same_rows, final_plan, settings, stored, write_table
+from lendscope.session import configured
+from tests.helpers import assert_matches_sql, assert_same_rows, final_plan, stored, write_table
 
 DAY, NEXT_DAY = date(2017, 6, 1), date(2017, 6, 2)
 EARLY, LATE = datetime(2017, 12, 31, 23, 59), datetime(2018, 1, 1)
@@ -42,7 +43,7 @@ def write_loans(folder, loans):
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_matches_sql_in_any_time_zone(spark, dirty_dir, job, sql):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Shanghai"}):
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Shanghai"}):
         assert_matches_sql(job(spark, dirty_dir), dirty_dir, sql)
 
 
@@ -63,7 +64,7 @@ def test_incomplete_loans_and_zero_volume(spark, data_dir):
 def test_a_period_excludes_its_lower_bound_and_is_pushed_to_the_scan(spark, data_dir):
     write_loans(data_dir, [(DAY, 1, 1, 1, EARLY), (NEXT_DAY, 1, 1, 1, EARLY)])
     index = rate_index.rate_index_for_period(spark, data_dir, after=str(DAY), through=str(NEXT_DAY))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThan(loan_date,2017-06-01)" in final_plan(index)
     assert {row.loan_date for row in index.collect()} == {NEXT_DAY}
 
@@ -104,3 +105,45 @@ def test_a_constant_rate_has_no_correlation(spark, data_dir):
     write_table(data_dir, "interbank_rates", [(day, *[day.day / 10] * 4) for day in days])
     leads = rate_index.interbank_lead_lag(spark, data_dir).select("lag", "n_pairs", "correlation")
     assert_same_rows(leads.collect(), [(lag, 22 - lag, None) for lag in range(10)])
+
+
+def test_shared_days_are_those_on_which_every_bucket_has_a_pair(spark, data_dir):
+    days = [DAY + timedelta(t) for t in range(6)]
+    rates = {1: {0: 1, 1: 2, 2: 3, 4: 5, 5: 9}, 6: {1: 8, 2: 7, 3: 1, 4: 5, 5: 1}}
+    write_loans(data_dir, [(days[t], 1, rates[months][t], months, EARLY) for months in rates for t in rates[months]])
+    write_table(data_dir, "interbank_rates", [(day, 0, 0, t if t < 5 else None, 0) for t, day in enumerate(days)])
+    rows = rate_index.interbank_lead_lag_on_shared_days(spark, data_dir, smoothing=1, max_lag=1).collect()
+    # At lag 0 these are days 1, 2 and 4. At lag 1 day 1 drops out, since the longer bucket has no day before it.
+    assert {(row.lag, row.n_pairs) for row in rows} == {(0, 3), (1, 2)}
+    at_lag_zero = [(row.bucket, row.correlation) for row in rows if row.lag == 0]
+    assert_same_rows(at_lag_zero, [("1m", 1.0), ("6m", -1.0), ("all", None)])
+
+
+def write_small_market(folder):
+    loans = [
+        (1, "a", DAY, 100, 10, 0, " car "),
+        (1, "a", DAY, 100, 10, 0, " car "),
+        (2, "b", NEXT_DAY, 300, 6, 1, "c ar"),
+        (3, "c", NEXT_DAY, 500, 4, 3, "check later"),
+    ]
+    rows = [(*who, Decimal(yuan), None, Decimal(rate), term, None, use, EARLY) for *who, yuan, rate, term, use in loans]
+    write_table(folder, "loans", rows)
+
+
+def test_the_book_holds_each_loan_once_until_it_is_repaid(spark, data_dir):
+    write_small_market(data_dir)
+    book = market.outstanding_loan_book(spark, data_dir).where("bucket = 'all'").drop("bucket")
+    changes = [(0, 100, 10.0, 1), (1, 900, 48 / 9, 3), (30, 800, 4.75, 2), (31, 500, 4.0, 1), (91, 0, None, 0)]
+    assert_same_rows(book.collect(), [(DAY + timedelta(t), *state) for t, *state in changes])
+
+
+def test_concentration_weighs_rows_as_the_index_does(spark, data_dir):
+    write_small_market(data_dir)
+    shares = [("1m", 2, "b", 0.6, 0.52), ("3m", 1, "c", 1.0, 1.0), ("all", 3, "c", 0.5, 0.38)]
+    assert_same_rows(market.platform_concentration(spark, data_dir).drop("month").collect(), shares)
+
+
+def test_purposes_are_merged_across_spacing_and_markers_left_out(spark, data_dir):
+    write_small_market(data_dir)
+    rates = market.rate_by_purpose(spark, data_dir).collect()
+    assert_same_rows(rates, [("car", "1m", 7.0, 400, 2), ("car", "all", 7.0, 400, 2)])

@@ -3,7 +3,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from lendscope.plans import series, series_sql
+from lendscope.plans import models, series, series_sql
 from tests.brute_force import series as expected
 from tests.helpers import assert_matches_sql, assert_same_rows, stored, table_rows, write_table
 
@@ -104,3 +104,12 @@ def test_the_strongest_spell_beats_every_other_run(spark, folder):
         assert (row.n, row.run_sum) == (len(rates), best)
         assert row.from_date <= row.to_date
         assert excess[days.index(row.from_date) : days.index(row.to_date) + 1].sum() == best
+
+
+def test_a_weekly_pattern_has_equal_levels_and_so_no_statistics_or_model(spark, data_dir):
+    week = [8.1, 8.3, 7.9, 8.7, 8.2, 7.7, 8.6]
+    write_table(data_dir, "rate_series", [(1, date(2017, 1, 1) + timedelta(t), week[t % 7]) for t in range(300)])
+    assert {row.acf for row in series.series_acf(spark, data_dir).collect()} == {None}
+    assert {row.pacf for row in series.series_pacf(spark, data_dir).collect()} == {None}
+    assert {row.statistic for row in series.series_kpss_test(spark, data_dir).collect()} == {None}
+    assert models.series_garch_fit(spark, data_dir).collect() == []

@@ -6,8 +6,9 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from lendscope.operators import extraction
+from lendscope.operators import extraction, hot_keys, layouts
 from lendscope.plans import site_loans
 from lendscope.sources.outputs import JobOutput
 from tests.brute_force.sites import Sites
@@ -69,11 +70,38 @@ def test_leaving_out_optional_end_tags_changes_nothing(spark, dirty_dir, data_di
     assert_same_rows(LAYOUT_JOBS[layout](spark, data_dir).collect(), sites.loans(layout))
 
 
-def test_with_too_many_sites_for_a_filter_all_details_are_parsed(spark, dirty_dir, sites, monkeypatch):
-    monkeypatch.setattr(extraction, "MOST_SITES_IN_FILTER", 0)
+def test_with_too_many_sites_to_broadcast_the_loans_are_the_same(spark, dirty_dir, sites, monkeypatch):
+    monkeypatch.setattr(hot_keys, "BROADCAST_ROWS", 0)
     assert_same_rows(site_loans.loans_from_html_listings(spark, dirty_dir).collect(), sites.loans("B"))
 
 
+def test_five_and_five_hundred_linked_sites_get_the_same_plan(spark):
+    url = F.format_string("https://host%d.example/detail", "id").alias("url")
+    answer = {"http_status": F.lit(200), "body": F.lit("{}")}
+    fetches = spark.range(1000).select(F.col("id").alias("fetch_id"), url).withColumns(answer)
+
+    def plan(n_sites):
+        linked = extraction.linked_sites(spark.range(n_sites).select(url, F.lit("A").alias("layout")))
+        details = extraction.parse_details(fetches, linked, [layouts.JSON_LISTINGS])
+        assert details.count() == n_sites
+        return re.sub(r"\d+", "", details._jdf.queryExecution().executedPlan().toString())
+
+    assert plan(5) == plan(500)
+
+
+def test_repeated_keys_give_loans_and_trailing_text_is_quarantined(spark, data_dir, out_dir):
+    body = '{"code": 0, "code": 0, "data": {"data": [{"goodsNo": "1", "month": 1, "month": 6}, null]}}'
+    plain = '{"data": {"data": [{"goodsNo": "2"}]}}'
+    lists = [(200, body), (200, plain), *((200, plain + tail) for tail in (',"x":1', "}] junk", '},{"a":1'))]
+    huge = json.dumps({"image": "x" * 21_000_000, "data": {"userRiskInfoVO": {"borrowUse": "rent"}}})
+    write_site(data_dir, "A", lists, [("/bid/detail?goodsNo=1", 200, huge), ("/bid/detail?goodsNo=2", 200, "{}")])
+    loans = site_loans.loans_from_json_listings(spark, data_dir, out_dir).select("page_id", "months", "purpose")
+    assert_same_rows(loans.collect(), [(1, 6, "rent"), (1, None, None), (2, None, None)])
+    assert sorted(row.page_id for row in stored(spark, out_dir, "quarantined_pages").collect()) == [3, 4, 5]
+    # A whole detail that states no purpose is not worth fetching again.
+    assert stored(spark, out_dir, "retry_urls").collect() == []
+
+
 def test_first_pass_lists_its_retries(spark, dirty_dir, out_dir, sites):
     expected = sites.first_pass()
     assert_same_rows(site_loans.loans_from_due_date_listings(spark, dirty_dir, out_dir).collect(), expected)
@@ -162,6 +190,28 @@ def test_later_retries_patch_the_stored_table_and_spare_good_rows(spark, data_di
     assert stored(spark, out_dir, "retry_urls").collect() == [(SITE + "/c",)]
 
 
+def test_a_repeated_patch_parses_only_new_pages_and_open_urls(spark, data_dir, out_dir, monkeypatch):
+    lists, fetches = [(200, projects("a", "b"))], [("/a", 200, due_page("2018-01-01")), ("/b", 503, None)]
+    write_site(data_dir, "G", lists, fetches)
+    site_loans.due_date_retry_patch(spark, data_dir, out_dir)
+
+    parsed = {}
+
+    def watch(name):
+        def watched(responses, *rest, parse=getattr(extraction, name)):
+            parsed[name] = {row.url.removeprefix(SITE) for row in responses.collect()}
+            return parse(responses, *rest)
+
+        monkeypatch.setattr(extraction, name, watched)
+
+    watch("parse_listings")
+    watch("parse_details")
+    write_site(data_dir, "G", [*lists, (200, projects("c"))], [*fetches, ("/c", 200, due_page("2018-03-03"))])
+    loans = site_loans.due_date_retry_patch(spark, data_dir, out_dir).orderBy("url").collect()
+    assert [row.status for row in loans] == ["ok", "failed", "ok"]
+    assert parsed == {"parse_listings": {"/list/2"}, "parse_details": {"/b", "/c"}}
+
+
 def test_index_from_pages_resumes_without_extracting_again(spark, dirty_dir, out_dir, sites, monkeypatch):
     def stop(*_):
         raise InterruptedError
