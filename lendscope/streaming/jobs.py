@@ -3,27 +3,30 @@
 Each processes the files that have arrived, in batches, and returns its stored result. Run again with
 the same `out_dir`, it resumes from its checkpoint. None sets a watermark: rows arrive weeks late and
 must still count, so results never depend on the order of arrival or on where batches end.
+What they must remember is on disk: running aggregates in RocksDB, and past rows in stored tables.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.terms import maturity_bucket
 from lendscope.functions.tokens import READABLE
 from lendscope.operators.announcements import file_facts, with_city
 from lendscope.operators.extraction import is_answered, is_delivered, listed_loans, parse_listings
-from lendscope.operators.funding import tender_totals
+from lendscope.operators.funding import add_totals, tender_totals
+from lendscope.operators.hot_keys import grid_join
 from lendscope.operators.index import INDEX_KEYS, weighted_rate_index, with_all_bucket
-from lendscope.operators.joins import latest_rows
+from lendscope.operators.joins import latest_rows, union_platforms
 from lendscope.operators.layouts import JSON_LISTINGS
 from lendscope.session import cached, together
 from lendscope.sources.outputs import JobOutput, KeyedTable
 from lendscope.sources.tables import load
-from lendscope.streaming.runner import apply_changes, catch_up, read_stream, thin_out_copies
+from lendscope.streaming.runner import BatchLog, apply_changes, for_each_batch, read_stream, within_range_of
 
 FILES_PER_BATCH = 1000
 
@@ -48,14 +51,25 @@ def stream_funded_totals(
 ) -> DataFrame:
     """Keep each loan's tender total and latest tender current while repeated and late tenders arrive.
 
-    Upserts the loans that each batch changes into the table `totals`. The state holds every tender_id.
+    Appends each batch's unseen tenders to `counted_tenders`, and upserts the loans that they change into `totals`.
     """
     out = JobOutput(spark, "stream_funded_totals", out_dir)
-    totals = out.keyed_table("totals", ["loan_id"])
     tenders = read_stream(spark, data_dir, "tenders", files_per_batch).drop("investor_id", "channel")
-    changes = tender_totals(thin_out_copies(tenders))
-    apply_changes(changes, out, totals.upsert)
-    return totals.read(changes.schema)
+    counted, totals = BatchLog(out, "counted_tenders", tenders.schema), out.keyed_table("totals", ["loan_id"])
+    schema = add_totals(tender_totals(tenders)).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        near_ids, near_loans = within_range_of(batch, "tender_id", "loan_id")
+        unseen = batch.dropDuplicates(["tender_id"]).join(counted.read().where(near_ids), "tender_id", "left_anti")
+        gains = tender_totals(counted.record(batch_id, unseen))
+        before = totals.read(schema).where(near_loans).join(gains, "loan_id", "left_semi")
+        # A batch that comes again finds its own id on the loans that it has changed, and leaves them alone.
+        done = before.where(F.col("batch_id") == batch_id)
+        after = add_totals(before.drop("batch_id").union(gains)).join(done, "loan_id", "left_anti")
+        totals.upsert(after.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    for_each_batch(tenders, out, apply)
+    return totals.read(schema).drop("batch_id")
 
 
 def stream_fetch_state(
@@ -63,10 +77,10 @@ def stream_fetch_state(
 ) -> DataFrame:
     """Track which detail pages are `ok`, `recovered` by a retry or still `pending` while responses arrive.
 
-    Upserts the urls that each batch changes into the table `fetch_state`, and renews `pending_urls`.
+    Upserts the urls that each batch changes into the table `fetch_state`, and keeps `pending_urls` current.
     """
     out = JobOutput(spark, "stream_fetch_state", out_dir)
-    states, pending = out.keyed_table("fetch_state", ["url"]), out.table("pending_urls")
+    states, pending = out.keyed_table("fetch_state", ["url"]), _failed_urls(out)
     delivered_id = F.min(F.when(is_delivered(), F.col("fetch_id")))
     at_first_try = delivered_id == F.min("fetch_id")
     state = F.when(delivered_id.isNull(), "pending").when(at_first_try, "ok").otherwise("recovered")
@@ -83,9 +97,8 @@ def stream_fetch_state(
 
     def apply(batch: DataFrame) -> None:
         with cached(batch):
-            waiting = batch.where(F.col("state") == "pending").select("url")
-            untouched = pending.read(waiting.schema).join(batch, "url", "left_anti")
-            together(spark, partial(states.upsert, batch), partial(pending.replace, waiting.union(untouched)))
+            failed = batch.where(F.col("failures") > 0).select("url", (F.col("state") == "pending").alias("pending"))
+            together(spark, partial(states.upsert, batch), partial(pending.upsert, failed))
 
     apply_changes(changes, out, apply)
     return states.read(changes.schema)
@@ -101,35 +114,26 @@ def stream_listing_details(
 ) -> DataFrame:
     """Pair the loans of JSON lists with the details fetched soon after; a loan without any has a null fetch_id.
 
-    Appends to the table `pairs` a row for each loan when it is listed, and one for each detail that
-    matches it. A loan's own row shows in the result only for as long as no match has arrived.
+    Appends each batch's listings and fetches to `events`, and the matches that it completes to the table `pairs`.
     """
     out = JobOutput(spark, "stream_listing_details", out_dir)
-    wait = F.make_dt_interval(secs=F.lit(wait_seconds))
-
-    def slot(time: Column) -> Column:
-        return F.floor(F.unix_seconds(time) / wait_seconds)
-
     pages = parse_listings(read_stream(spark, data_dir, "listing_pages", files_per_batch), [JSON_LISTINGS])
-    listings = listed_loans(pages, JSON_LISTINGS).dropna(subset=["url"]).withColumnRenamed("fetched_at", "listed_at")
-    listed_at, fetched_at = F.col("listed_at"), F.col("fetched_at")
-    # With the time slot in the key, a url's listings meet only the fetches near them and not all of its history.
-    waiting = listings.select(
-        "page_id", "pos", "url", listed_at, F.explode(F.array(slot(listed_at), slot(listed_at) + 1)).alias("slot")
-    )
+    listings = listed_loans(pages, JSON_LISTINGS).select("url", "fetched_at", "page_id", "pos").dropna(subset=["url"])
     fetches = read_stream(spark, data_dir, "detail_pages", files_per_batch)
     answers = fetches.where(is_answered() & F.col("url").contains(JSON_LISTINGS.detail_path))
-    purpose = JSON_LISTINGS.detail(F.col("body"))["purpose"]
-    details = answers.select("url", slot(fetched_at).alias("slot"), "fetch_id", fetched_at, purpose.alias("purpose"))
-    matches = waiting.join(details, ["url", "slot"]).where(fetched_at.between(listed_at, listed_at + wait))
-    rows = matches.select("page_id", "pos", "url", "fetch_id", "purpose").unionByName(
-        listings.select("page_id", "pos", "url"), allowMissingColumns=True
-    )
-    catch_up(rows.writeStream.format("parquet").option("path", out.path("pairs")), out)
+    purpose = JSON_LISTINGS.detail(F.col("body"))["purpose"].alias("purpose")
+    arrivals = union_platforms([listings, answers.select("url", "fetched_at", "fetch_id", purpose)])
+    events = BatchLog(out, "events", arrivals.schema)
+    pairs = BatchLog(out, "pairs", arrivals.drop("fetched_at").schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = events.record(batch_id, batch)
+        (near_times,) = within_range_of(new, "fetched_at", margin=timedelta(seconds=wait_seconds))
+        pairs.record(batch_id, _new_pairs(new, events.read(before=batch_id).where(near_times), wait_seconds))
 
-    stored = spark.read.schema(rows.schema).parquet(out.path("pairs"))
-    listed = stored.where(F.col("fetch_id").isNull()).select("page_id", "pos", "url")
-    return listed.join(stored.dropna(subset=["fetch_id"]).drop("url"), ["page_id", "pos"], "left")
+    for_each_batch(arrivals, out, apply)
+    listed = events.read().select("page_id", "pos", "url").dropna()
+    return listed.join(pairs.read().drop("url"), ["page_id", "pos"], "left")
 
 
 def stream_announcement_facts(
@@ -161,5 +165,28 @@ def facts_table(out: JobOutput) -> KeyedTable:
     return out.keyed_table("facts", ["file_path"], _newest_files)
 
 
+def pending_urls(out: JobOutput) -> DataFrame:
+    """The urls that `stream_fetch_state` has not seen delivered."""
+    return _failed_urls(out).read().where("pending").select("url")
+
+
+def _failed_urls(out: JobOutput) -> KeyedTable:
+    return out.keyed_table("pending_urls", ["url"])
+
+
+def _new_pairs(new: DataFrame, old: DataFrame, wait_seconds: int) -> DataFrame:
+    """New listings with all fetches, and old listings with new fetches, so that every pair is made once."""
+    events = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+    # With the time slot in the key, a url's listings meet only the fetches near them and not all of its history.
+    slot = F.floor(F.unix_seconds("fetched_at") / max(wait_seconds, 1))
+    listings = events.dropna(subset=["page_id"]).withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    listings = listings.select("url", "slot", "is_new", "page_id", "pos", F.col("fetched_at").alias("listed_at"))
+    meets = F.explode(F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))).alias("is_new")
+    fetches = events.dropna(subset=["fetch_id"])
+    fetches = fetches.select("url", slot.alias("slot"), meets, "fetch_id", "purpose", "fetched_at")
+    in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + timedelta(seconds=wait_seconds))
+    return grid_join(listings, fetches, ["url", "slot", "is_new"]).where(in_time)
+
+
 def _newest_files(facts: DataFrame) -> DataFrame:
     return latest_rows(facts, ["file_path"], ["doc_id"])

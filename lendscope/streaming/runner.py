@@ -2,15 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lendscope.session import configured
+from lendscope.sources.folders import MARK_SUCCESS
 from lendscope.sources.outputs import JobOutput
 from lendscope.sources.tables import SCHEMAS, table_path
 
+# The state of a stream grows with its keys, so it is kept on disk and not on the heap, whatever the session says.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class BatchLog:
+    """A stored table to which each batch of a stream adds its rows once, however often the batch is run."""
+
+    def __init__(self, out: JobOutput, name: str, schema: StructType):
+        self.spark, self.versions, self.schema = out.spark, out.versions(name), schema
+
+    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Write the batch's rows unless an earlier attempt did, and return them as stored."""
+        folder = self._folders().get(batch_id)
+        if folder is None:
+            folder = self.versions.next(f"batch-{batch_id}")
+            rows.select(*self.schema.names).write.options(**MARK_SUCCESS).parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a given one."""
+        folders = (folder for batch_id, folder in self._folders().items() if before is None or batch_id < before)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _folders(self) -> dict[int, str]:
+        return {int(name.rpartition("-")[2]): f"{self.versions.path}/{name}" for name in self.versions.finished()}
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table, which must be a folder of Parquet files, as a stream of those files."""
@@ -18,24 +52,27 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(data_dir, name))
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies that a task reads close together.
+def within_range_of(batch: DataFrame, *columns: str, margin: Any = 0) -> list[Column]:
+    """For each column, the condition that it is within the batch's range, widened by `margin`.
 
-    A stream is de-duplicated only after its shuffle, where all copies of a row would otherwise meet in one task.
+    Stored history lies in the order of arrival, so Parquet's statistics skip nearly all of it under this filter.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    ranges = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    spans = zip(columns, ranges, strict=True)
+    return [F.col(name).between(F.lit(low) - margin, F.lit(high) + margin) for name, (low, high) in spans]
 
 
 def apply_changes(changes: DataFrame, out: JobOutput, apply: Callable[[DataFrame], None]) -> None:
-    """Hand each batch's new or changed rows to `apply`. After a stop, it may get the last batch again."""
-    catch_up(changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), out)
+    """`for_each_batch` for a step that does no harm when it is repeated."""
+    for_each_batch(changes, out, lambda batch, _: apply(batch))
 
 
-def catch_up(writer: DataStreamWriter, out: JobOutput) -> None:
-    """Process all files that the job's checkpoint does not know yet, then stop."""
-    writer.option("checkpointLocation", out.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+def for_each_batch(changes: DataFrame, out: JobOutput, apply: Callable[[DataFrame, int], None]) -> None:
+    """Process all files that the job's checkpoint does not know yet, then stop.
+
+    `apply` gets each batch's new or changed rows and its id. After a stop, it may get the last batch again.
+    """
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    with configured(out.spark, STATE_ON_DISK):
+        query = writer.option("checkpointLocation", out.path("checkpoint")).start()
+    query.awaitTermination()

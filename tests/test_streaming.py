@@ -2,13 +2,15 @@
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendscope.plans import rate_index_sql, tenders_sql
-from lendscope.sources.outputs import KeyedTable
+from lendscope.sources.outputs import JobOutput, KeyedTable
 from lendscope.streaming import jobs, jobs_sql
+from lendscope.streaming.runner import BatchLog
 from tests.brute_force.announcements import documents
 from tests.helpers import assert_matches_records, assert_matches_sql, assert_same_rows, stored, table_rows, write_table
 
@@ -57,7 +59,19 @@ def test_fetch_state(spark, interrupted, dirty_dir, out_dir):
     states = interrupted(jobs.stream_fetch_state, "detail_pages")
     assert_matches_sql(states, dirty_dir, jobs_sql.FETCH_STATE)
     pending = f"SELECT url FROM ({jobs_sql.FETCH_STATE}) WHERE state = 'pending'"
-    assert_matches_sql(stored(spark, out_dir, "pending_urls"), dirty_dir, pending)
+    assert_matches_sql(jobs.pending_urls(JobOutput(spark, "test", out_dir)), dirty_dir, pending)
+
+
+def test_state_is_in_rocksdb_and_a_batch_writes_only_the_pending_urls_it_touches(spark, data_dir, out_dir):
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    fetches = [(i, url, datetime(2017, 1, 1), 200 if i > 1 else 503, "body") for i, url in enumerate("abac")]
+    for part in (0, 2):
+        write_table(data_dir, "detail_pages", fetches[part : part + 2], part)
+        jobs.stream_fetch_state(spark, data_dir, out_dir)
+    out = JobOutput(spark, "test", out_dir)
+    assert spark.read.parquet(out.versions("pending_urls").current()[-1]).collect() == [("a", False)]
+    assert jobs.pending_urls(out).collect() == [("b",)]
+    assert list(Path(out_dir, "checkpoint", "state").rglob("*.changelog"))
 
 
 def test_announcement_facts(spark, interrupted, deliver, dirty_dir, out_dir):
@@ -76,6 +90,25 @@ def test_listing_details(spark, deliver, dirty_dir, data_dir, out_dir):
     assert_matches_sql(pairs, dirty_dir, jobs_sql.LISTING_DETAIL_PAIRS)
 
 
+@pytest.mark.parametrize("log", ["events", "pairs"])
+def test_listing_details_resume_after_a_stop_within_a_batch(
+    spark, deliver, dirty_dir, data_dir, out_dir, monkeypatch, log
+):
+    record = BatchLog.record
+
+    def record_and_fail(table, batch_id, rows):
+        recorded = record(table, batch_id, rows)
+        if batch_id == 1 and table.versions.path.endswith(log):
+            raise RuntimeError("stopped by the test")
+        return recorded
+
+    deliver(["listing_pages", "detail_pages"], range(3))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(BatchLog, "record", record_and_fail)
+        jobs.stream_listing_details(spark, data_dir, out_dir, files_per_batch=2)
+    assert_matches_sql(jobs.stream_listing_details(spark, data_dir, out_dir), dirty_dir, jobs_sql.LISTING_DETAIL_PAIRS)
+
+
 def test_details_count_from_the_listing_to_an_hour_later_however_late_they_arrive(spark, data_dir, out_dir):
     listed, tick, hour = datetime(2017, 1, 1, 12, 30), timedelta(microseconds=1), timedelta(hours=1)
     body = json.dumps({"data": {"data": [{"goodsNo": "7"}]}})
