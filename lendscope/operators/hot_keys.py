@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import as_column
-from lendscope.session import shuffle_partitions
+from lendscope.session import estimated_bytes, shuffle_partitions
 
 # Pieces land on partitions by their hash, so it takes several per partition to even the load.
 PIECES_PER_PARTITION = 8
@@ -30,7 +30,7 @@ _UNKNOWN_SIZE = 2**62
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a frame is small enough to broadcast, going by the size of the files that it is read from."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
+    return estimated_bytes(df) <= BROADCAST_BYTES
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lendscope.functions.text import as_column
-from lendscope.session import ship_with_tasks
+from lendscope.session import estimated_bytes, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -30,8 +30,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*", known: Data
     """
     scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
     # Spark gives a task only a few dozen files, however small they are, so tasks are sized by their bytes instead.
-    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _TASK_BYTES))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(scan) / _TASK_BYTES))
     filled = scan.coalesce(tasks)
     # A scan passes over empty files. They are those that are listed and not scanned.
     empty = _listed_paths(scan).join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
