@@ -1,7 +1,8 @@
 """Language identification by compression.
 
-Each language gets a Zstandard raw-content dictionary, which is simply a sample of its text. A document
-compresses best with the dictionary of its own language.
+Each language gets a Zstandard raw-content dictionary, which is simply its commonest words. A document
+compresses best with the dictionary of its own language. Only distinct words in lower case are compressed, so
+that symbols, capitals and repetition, which say nothing about the language, have no weight.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.batches import once_per_worker
@@ -21,39 +22,43 @@ ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 
-_LETTER = r"\p{L}"
-_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
-# Digits, symbols and most punctuation say nothing about the language.
-_NOISE = bytes(code for code in range(128) if not bytes([code]).isalpha() and code not in b"\t\n\v\f\r '")
+# Longer runs of letters, as in scripts without spaces, are taken in several parts.
+_LETTERS = r"\p{L}[\p{L}\p{M}]{0,31}"
 _GUESS = pa.struct({"best_language": pa.string(), "margin": pa.float64()})
+# In one frame a long text would soon be its own best dictionary, and all languages would look alike.
+_FRAME_BYTES = 4096
+# Zstandard looks for no matches near the end of a frame, which for a short text would be all of it.
+_FILLER = bytes(32)
 
 
 def learn_dictionaries(
     labelled: DataFrame,
-    sample_rows: int = 400,
-    excerpt_chars: int = 500,
+    sample_rows: int = 800,
+    dictionary_words: int = 16_000,
     max_languages: int = 256,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> dict[str, bytes]:
     """A dictionary per language, from the rows that have a language and a letter.
 
-    The sample is bounded: it is the middle `excerpt_chars` of `sample_rows` texts per language. Distinct excerpts
-    are drawn by their hashes, so neither the order of the rows nor copies change it. More than `max_languages`
-    labels are an error, which bounds what is collected and broadcast.
+    The sample is bounded: `sample_rows` distinct texts per language, drawn by their hashes, so that neither the
+    order of the rows nor copies change it. A dictionary holds the `dictionary_words` that the most of them use,
+    less those that are over twice as common in another language, as the words of quotations are. More than
+    `max_languages` labels are an error, which bounds what is collected and broadcast.
     """
-    text = F.col(text_col)
-    middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    usable = labelled.where(F.col(lang_col).isNotNull() & text.rlike(_LETTER))
-    excerpts = usable.select(F.col(lang_col).alias("lang"), F.substring(text, middle, excerpt_chars).alias("excerpt"))
-    # Spark applies this limit in every task before the shuffle, so a large language sends no more than a small one.
-    draw = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
-    sample = excerpts.withColumn("draw", draw).where(F.col("draw") <= sample_rows).distinct()
-    content = F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("draw", "excerpt")))["excerpt"])
-    languages = sample.groupBy("lang").agg(content).orderBy("lang").take(max_languages + 1)
-    if len(languages) > max_languages:
-        raise ValueError(f"{lang_col} holds more than {max_languages} languages")
-    return {language: _plain(content) for language, content in languages}
+    texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS))
+    sample = _sample(texts.withColumn("draw", F.xxhash64("text")), sample_rows, max_languages)
+
+    uses = sample.select("lang", "n_texts", F.explode(_distinct_words("text")).alias("word"))
+    shares = uses.groupBy("lang", "n_texts", "word").agg((F.count("*") / F.col("n_texts")).alias("share"))
+    is_own = 2 * F.col("share") >= F.max("share").over(Window.partitionBy("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("is_own"), F.desc("share"), "word"))
+    ranked = shares.withColumn("is_own", is_own).withColumn("rank", rank).where(F.col("rank") <= dictionary_words)
+    # The commonest words go last, where a match is the cheapest to refer to.
+    ordered = F.sort_array(F.collect_list(F.when(F.col("is_own"), F.struct("rank", "word"))), asc=False)
+    contents = ranked.groupBy("lang").agg(F.concat_ws(" ", ordered["word"])).collect()
+    return {language: f" {content} ".encode() for language, content in sorted(contents)}
 
 
 def identify_language(
@@ -61,38 +66,51 @@ def identify_language(
 ) -> DataFrame:
     """Add `best_language`, its `margin`, and `language`: the best one, or `und` if the margin is under `min_margin`.
 
-    Every whole text is compressed with every dictionary. The margin, from 0 to 1, is the share of the runner-up's
-    size that the smallest saves. A tie goes to the language that sorts first, with margin 0. A sole language is
-    held against compressing without a dictionary. Without any, and for a text that is null or has no letter,
+    The words of every whole text are compressed with every dictionary. The margin, from 0 to 1, is the share of the
+    runner-up's size that the smallest saves. A tie goes to the language that sorts first, with margin 0. A sole
+    language is held against an empty dictionary. Without any, and for a text that is null or has no letter,
     both languages are `und` and the margin is 0. Rows are judged one by one, on their text alone.
     """
     compressors = once_per_worker(docs.sparkSession, _compressors, dict(dictionaries))
 
     @F.arrow_udf("best_language string, margin double")
     def guess(texts: pa.Array) -> pa.Array:
-        return pa.array([_guess(text.as_py(), compressors()) for text in texts], _GUESS)
+        return pa.array([_guess(text.as_py(), *compressors()) for text in texts], _GUESS)
 
-    guessed = with_fields(docs, guess(F.when(F.col(text_col).rlike(_LETTER), F.col(text_col))))
+    guessed = with_fields(docs, guess(F.concat_ws(" ", _distinct_words(text_col)).cast("binary")))
     accepted = F.when(F.col("margin") >= min_margin, F.col("best_language")).otherwise(UNDETERMINED)
     return guessed.withColumn("language", accepted)
 
 
-def _plain(text: str) -> bytes:
-    return text.lower().encode().translate(_SPACES, _NOISE).replace(b"  ", b" ")
+def _distinct_words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), 0))
+
+
+def _sample(texts: DataFrame, sample_rows: int, max_languages: int) -> DataFrame:
+    """Each language's texts with the least draws. Only draws are ranked, and each task sends on only its least."""
+    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
+    least = texts.select("lang", "draw", rank.alias("rank")).where(F.col("rank") <= sample_rows)
+    bounds = least.groupBy("lang").agg(F.max("draw").alias("last_draw"), F.max("rank").alias("n_texts"))
+    languages = bounds.limit(max_languages + 1).toArrow()
+    if len(languages) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
+    bounded = texts.join(F.broadcast(texts.sparkSession.createDataFrame(languages)), "lang")
+    return bounded.where("draw <= last_draw").dropDuplicates(["lang", "draw"])
 
 
-def _compressors(dictionaries: Mapping[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
-    return {language: _compressor(content) for language, content in dictionaries.items()}
+def _compressors(contents: Mapping[str, bytes]) -> tuple[dict[str, zstandard.ZstdCompressor], zstandard.ZstdCompressor]:
+    return {language: _compressor(content) for language, content in contents.items()}, _compressor(b"")
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # The same search for every dictionary, down to matches of four bytes, and as little framing as possible.
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_LAZY2,
         window_log=20,
         hash_log=17,
-        chain_log=16,
+        chain_log=17,
+        search_log=4,
         min_match=4,
         write_content_size=False,
     )
@@ -101,16 +119,16 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _guess(text: str | None, compressors: Mapping[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
-    if text is None or not compressors:
+def _guess(
+    words: bytes, compressors: Mapping[str, zstandard.ZstdCompressor], unaided: zstandard.ZstdCompressor
+) -> tuple[str, float]:
+    if not words or not compressors:
         return UNDETERMINED, 0.0
-    # In one frame a long text would soon be its own best dictionary, and all languages would look alike.
-    plain = _plain(f" {text} ")
-    frames = [plain[start : start + 4096] for start in range(0, len(plain), 4096)]
+    spaced = b" %s " % words
+    frames = [spaced[start : start + _FRAME_BYTES] + _FILLER for start in range(0, len(spaced), _FRAME_BYTES)]
 
     def size(compressor: zstandard.ZstdCompressor) -> int:
         return sum(len(compressor.compress(frame)) for frame in frames)
 
     (smallest, best), *others = sorted((size(compressor), name) for name, compressor in compressors.items())
-    runner_up = others[0][0] if others else size(zstandard.ZstdCompressor(write_content_size=False))
-    return best, max(0.0, 1 - smallest / runner_up)
+    return best, max(0.0, 1 - smallest / (others[0][0] if others else size(unaided)))

@@ -20,7 +20,7 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
     assert sorted(row.doc_id for row in rows) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) and 0 <= row.score <= 1 for row in rows)
     held_out = [row for row in rows if row.held_out]
-    assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.97 * len(held_out)
+    assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.99 * len(held_out)
 
 
 def test_held_out_labels_have_no_effect(spark, sample_dir, data_dir):
@@ -35,7 +35,7 @@ def test_narrow_margins_are_rejected_and_whole_texts_count(spark):
     cases = {
         "Walking through the FOREST!": ("en", "en"),
         "durch den Wald und dachten": ("de", "de"),
-        ENGLISH * 100 + GERMAN * 5000: ("de", "de"),
+        "the forest " * 50_000 + GERMAN: ("de", "de"),
         "zzz": ("de", "und"),
         "123 !?": ("und", "und"),
         "": ("und", "und"),
@@ -47,11 +47,21 @@ def test_narrow_margins_are_rejected_and_whole_texts_count(spark):
     assert [(row.margin, row.lang) for row in rows[3:]] == [(0, "own")] * 4
 
 
+def test_quotations_stay_out_of_a_dictionary_and_its_size_is_bounded(spark):
+    rows = [(f"{ENGLISH} {i}", "en") for i in range(5)] + [(f"{GERMAN} {i}", "de") for i in range(5)]
+    labelled = spark.createDataFrame([*rows, (f"wald {ENGLISH}", "de")], "text string, lang string")
+    assert set(learn_dictionaries(labelled)["de"].decode().split()) == set(GERMAN.split())
+    assert learn_dictionaries(labelled, dictionary_words=1)["de"] == b" wald "
+
+
 def test_odd_training_rows_one_language_and_none(spark):
     rows = [(ENGLISH, "en"), (ENGLISH, "en"), (GERMAN, None), (None, "fr"), ("42", "es"), ("a", "it")]
     labelled = spark.createDataFrame(rows, "text string, lang string")
     learnt = learn_dictionaries(labelled)
-    assert learnt == {"en": ENGLISH.encode(), "it": b"a"}
+    assert {name: set(content.decode().split()) for name, content in learnt.items()} == {
+        "en": set(ENGLISH.split()),
+        "it": {"a"},
+    }
     assert learn_dictionaries(labelled.limit(0)) == {}
     with pytest.raises(ValueError, match="more than 1"):
         learn_dictionaries(labelled, max_languages=1)
