@@ -9,13 +9,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.session import configured, shuffle_partitions
+from lendscope.session import configured, estimated_bytes, shuffle_partitions
 from lendscope.sources.folders import new_run_folder, scratch_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The most rows of a table of keys and counts that is broadcast.
-BROADCAST_ROWS = 200_000
+# Spark splits files no finer than this.
+_LEAST_SPLIT_BYTES = 4 << 20
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -39,14 +39,9 @@ def scratch(spark: SparkSession, name: str) -> Iterator[Store]:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """A scan in at least as many partitions as there are cores. Only a table of very few splits is shuffled."""
+    """A table in enough partitions for all cores. It is shuffled only if it is too small to be split that far."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a narrow, stored table for broadcast if its row count allows; a larger one is joined by shuffle."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    return df.repartition(cores, key) if estimated_bytes(df) < cores * _LEAST_SPLIT_BYTES else df
 
 
 def salt_of(spark: SparkSession, *columns: Column | str) -> Column:

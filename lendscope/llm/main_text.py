@@ -12,11 +12,11 @@ all of them count those (Savasere, Omiecinski and Navathe, 1995).
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lendscope.llm.batches import byte_lengths, chunks, offsets_of
-from lendscope.llm.frames import broadcast_if_small, stored
+from lendscope.llm.frames import stored
 from lendscope.llm.page_blocks import Block, classify_tag, read_blocks
 from lendscope.llm.suffix_array import TokenStream
+from lendscope.operators.hot_keys import broadcast_if_few
 from lendscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _SHARD = ["host", "shard"]
-_BLOCK_TYPES = [pa.string(), pa.bool_(), pa.bool_(), pa.bool_(), pa.int32(), pa.int32()]
+_BLOCK_TYPES = [pa.string(), pa.bool_(), pa.bool_(), pa.bool_(), pa.int32(), pa.int32(), pa.int64()]
 _BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES, strict=True)))
 
 
@@ -68,17 +69,22 @@ class _Judged(NamedTuple):
     is_repeated: bool
     is_template: bool
 
+    @property
+    def is_unique(self) -> bool:
+        return not (self.is_repeated or self.block.is_links or self.block.is_furniture)
+
 
 def extract_main_text(
     pages: DataFrame, repetition: Repetition = Repetition(), shard_bytes: int = 8 << 20
 ) -> DataFrame:
-    """For every row of `page_id`, `url` and `html`: its id, url, `text`, and how many blocks went and why.
+    """For every row of `page_id`, `url` and `html`: its id, url, `text`, and some counts of blocks.
+
+    The text is the kept blocks in page order, joined by line feeds. Of the `n_blocks`, the host's repeats cover
+    `n_repeated`, and `n_kept` stay. None stays that is marked up as a menu, advert, comment or the like.
 
-    The text is the kept blocks in page order, joined by line feeds. Of the `n_blocks`, `n_furniture` are marked
-    up as menus, adverts, comments or the like, and `n_boilerplate` others are removed as follows. The *body* is
-    the declared article with the most unique text, or else the container with the most. It loses only template
-    blocks, and not even those if no paragraph would be left. Outside it nothing stays of a page that declares
-    its article; of another page, the unique blocks that aren't mostly links.
+    The *body* is the declared article with the most unique text, or else the container with the most. It loses
+    only template blocks, and not even those if no paragraph would be left. A declared article gains a unique
+    headline just above it. Another body gains the runs of unique blocks that adjoin it or are styled like it.
 
     A null or empty page gives an empty text. A page without a host is compared with no other. Rows equal in id
     and url count as one page. `shard_bytes` of HTML go into one suffix array, which doesn't affect the result.
@@ -89,7 +95,7 @@ def extract_main_text(
         F.count_distinct("page_key").alias("host_pages"),
         F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 100) / shard_bytes).alias("shards"),
     )
-    large_hosts = broadcast_if_small(stored(sizes.where("shards > 1"), "large-hosts"))
+    large_hosts = broadcast_if_few(stored(sizes.where("shards > 1"), "large-hosts"))
     rows = rows.join(large_hosts, "host", "left").fillna({"shards": 1})
     rows = rows.withColumns({"shard": F.pmod("page_key", "shards"), "blocks": _blocks("html")}).drop("html")
     # The three passes below read the same exchange, so pages are parsed and shuffled once.
@@ -109,7 +115,7 @@ def extract_main_text(
     repeats = counts.agg(F.sum("pages").alias("pages")).where("pages >= needed")
     return shards.cogroup(_for_each_shard(repeats)).applyInArrow(
         lambda shard, found: _extract(shard, found, repetition),
-        "page_id long, url string, text string, n_blocks int, n_furniture int, n_boilerplate int",
+        "page_id long, url string, text string, n_blocks int, n_repeated int, n_kept int",
     )
 
 
@@ -158,12 +164,11 @@ def _recount(shard: pa.Table, asked: pa.Table, repetition: Repetition) -> pa.Tab
 def _extract(shard: pa.Table, repeats: pa.Table, repetition: Repetition) -> pa.Table:
     texts, counts = [], []
     for judged in _judge(shard, repeats, repetition) if len(shard) else ():
-        content = [entry for entry in judged if not entry.block.is_furniture]
-        kept = _main_blocks(content) if content else []
+        kept = _main_blocks(judged)
         texts.append("\n".join(block.text for block in kept))
-        counts.append((len(judged), len(judged) - len(content), len(content) - len(kept)))
+        counts.append((len(judged), sum(entry.is_repeated for entry in judged), len(kept)))
     columns = [shard["page_id"].cast(pa.int64()), shard["url"], pa.array(texts, pa.string())]
-    names = ["page_id", "url", "text", "n_blocks", "n_furniture", "n_boilerplate"]
+    names = ["page_id", "url", "text", "n_blocks", "n_repeated", "n_kept"]
     return pa.table([*columns, *np.array(counts, np.int32).reshape(-1, 3).T], names=names)
 
 
@@ -184,25 +189,38 @@ def _judge(shard: pa.Table, repeats: pa.Table, repetition: Repetition) -> Iterat
     return (judged[start:end] for start, end in pairwise(offsets_of(blocks.value_lengths().to_numpy()).tolist()))
 
 
-def _main_blocks(content: Sequence[_Judged]) -> list[Block]:
-    is_declared = any(entry.block.article for entry in content)
-    homes = [entry.block.article if is_declared else entry.block.container for entry in content]
-    weights = Counter()
-    for entry, home in zip(content, homes, strict=True):
-        if home or not is_declared:
-            weights[home] += 0 if entry.block.is_links else entry.weight
-    body = max(weights, key=weights.get)
-    in_body = [entry for entry, home in zip(content, homes, strict=True) if home == body]
-
-    # Text that lies directly in the page is not set apart from the boilerplate, so nothing shields its repeats.
-    def is_boilerplate(entry: _Judged) -> bool:
-        return entry.is_template if body else entry.is_repeated or entry.block.is_links
-
-    is_copied_article = all(is_boilerplate(entry) for entry in in_body if not entry.block.is_heading)
-
-    def stays(entry: _Judged, home: int) -> bool:
-        if home == body:
-            return is_copied_article or not is_boilerplate(entry)
-        return not (is_declared or entry.is_repeated or entry.block.is_links)
-
-    return [entry.block for entry, home in zip(content, homes, strict=True) if stays(entry, home)]
+def _main_blocks(judged: Sequence[_Judged]) -> list[Block]:
+    body = _body(judged)
+    if not body:
+        return []
+    opening = judged[body[0]].block
+    if opening.article or opening.container:
+        kept = {at for at in body if not judged[at].is_template}
+    else:
+        # Text that lies directly in the page is not set apart from the boilerplate, so nothing shields its repeats.
+        kept = {at for at in body if judged[at].is_unique}
+    if all(judged[at].block.is_heading for at in kept):
+        kept = set(body)
+
+    if opening.article:
+        above = body[0] - 1
+        kept |= {above} if above >= 0 and judged[above].is_unique and judged[above].block.is_heading else set()
+    else:
+        for is_unique, places in groupby(range(len(judged)), lambda at: judged[at].is_unique):
+            run = list(places)
+            adjoins = run[0] <= body[-1] + 1 and run[-1] >= body[0] - 1
+            kept |= {at for at in run if is_unique and (adjoins or judged[at].block.style == opening.style)}
+    return [judged[at].block for at in sorted(kept)]
+
+
+def _body(judged: Sequence[_Judged]) -> list[int]:
+    """The places of the blocks in the article, or else the container, that has the greatest weight."""
+    articles, containers = defaultdict(list), defaultdict(list)
+    for at, (block, *_) in enumerate(judged):
+        if not block.is_furniture:
+            (articles[block.article] if block.article else containers[block.container]).append(at)
+
+    def weight(places: Sequence[int]) -> float:
+        return sum(judged[at].weight for at in places if not judged[at].block.is_links)
+
+    return max((articles or containers).values(), key=weight, default=[])

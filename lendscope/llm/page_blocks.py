@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -28,7 +29,11 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """A paragraph, heading, cell or other line of a page. Elements are named by their places; 0 is the page."""
+    """A paragraph, heading, cell or other line of a page.
+
+    Its `article` and `container` are named by their places, 0 being the page. Containers that are nested and
+    classed alike have the same `style`.
+    """
 
     text: str
     is_furniture: bool
@@ -36,6 +41,7 @@ class Block(NamedTuple):
     is_links: bool
     article: int
     container: int
+    style: int
 
 
 class _Context(NamedTuple):
@@ -51,6 +57,7 @@ class _Context(NamedTuple):
     main: int = 0
     article: int = 0
     container: int = 0
+    style: int = 0
 
 
 def classify_tag(markup: str) -> tuple[Tag, str | None]:
@@ -86,7 +93,8 @@ def read_blocks(page: str, classify: Callable[[str], tuple[Tag, str | None]] = c
             # Of an article's own header the headline belongs to it, but not the byline.
             is_furniture = inside.is_furniture or inside.in_header and not (article and inside.in_heading)
             is_links = 2 * sum(len(piece.strip()) for piece, context in pieces if context.in_link) > len(text)
-            blocks.append(Block(text, is_furniture, inside.in_heading, is_links, article, inside.container))
+            place = article, inside.container, inside.style
+            blocks.append(Block(text, is_furniture, inside.in_heading, is_links, *place))
         pieces.clear()
 
     pieces.append((decode_text(parts[0]), contexts[0]))
@@ -99,7 +107,7 @@ def read_blocks(page: str, classify: Callable[[str], tuple[Tag, str | None]] = c
         if ends.get(at, at) > at:
             # A form or a class such as `has-sidebar` may wrap the whole page.
             wraps_content = purpose in ("suspect", "header") and at < anchor < ends[at]
-            contexts.append(_enter(contexts[-1], tag.name, None if wraps_content else purpose, at, ends[at]))
+            contexts.append(_enter(contexts[-1], tag, None if wraps_content else purpose, at, ends[at]))
         if parts[at + 1] and not contexts[-1].is_unseen:
             pieces.append((decode_text(parts[at + 1]), contexts[-1]))
     end_block()
@@ -112,8 +120,11 @@ def _anchor(classified: Sequence[tuple[Tag, str | None]]) -> int:
     return places.get("main") or places.get("article") or places.get("h1", 0)
 
 
-def _enter(outer: _Context, name: str, purpose: str | None, at: int, end: int) -> _Context:
-    is_block, is_furniture = name in BLOCKS, purpose in ("furniture", "suspect")
+def _enter(outer: _Context, tag: Tag, purpose: str | None, at: int, end: int) -> _Context:
+    is_block, is_furniture = tag.name in BLOCKS, purpose in ("furniture", "suspect")
+    container, style = outer.container, outer.style
+    if tag.name in _CONTAINERS:
+        container, style = at, zlib.crc32(f"{tag.name} {tag.attrs.get('class')}".encode(), style)
     return _Context(
         end,
         is_block,
@@ -121,9 +132,10 @@ def _enter(outer: _Context, name: str, purpose: str | None, at: int, end: int) -
         outer.is_unseen or purpose == "unseen" or is_furniture and not is_block,
         outer.is_furniture or is_furniture,
         outer.in_header or purpose == "header",
-        outer.in_heading or name in HEADINGS,
-        outer.in_link or name == "a",
+        outer.in_heading or tag.name in HEADINGS,
+        outer.in_link or tag.name == "a",
         outer.main or (at if purpose == "main" else 0),
         outer.article or (at if purpose == "article" else 0),
-        at if name in _CONTAINERS else outer.container,
+        container,
+        style,
     )

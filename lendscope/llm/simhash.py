@@ -11,7 +11,6 @@ by blocks of bits, in a way that lets every near pair share one, and each cell g
 from __future__ import annotations
 
 import math
-from functools import partial
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.batches import chunks, ranges
 from lendscope.llm.components import connected_components
-from lendscope.llm.frames import Store, broadcast_if_small, free_name, per_salt, salt_of, scratch, stored
+from lendscope.llm.frames import Store, free_name, per_salt, salt_of, scratch, stored
+from lendscope.operators.hot_keys import broadcast_if_few
 from lendscope.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -136,16 +136,16 @@ def _links(distinct: DataFrame, max_distance: int, cell_rows: int, store: Store)
 
     # A crowded cell is cut into parts, and each two of its parts meet in a tile of their own.
     crowded = entries.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("parts")).where("parts > 1")
-    entries = entries.join(broadcast_if_small(store(crowded)), "cell", "left").fillna({"parts": 1})
+    entries = entries.join(broadcast_if_few(store(crowded)), "cell", "left").fillna({"parts": 1})
     entries = entries.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.least("part", "other").alias("first_part"), F.greatest("part", "other").alias("last_part")
     tiles = entries.select("cell", *tile, "part", "bucket", "fingerprint", "node")
-    search = partial(_search_tile, max_distance)
-    return tiles.groupBy("cell", "first_part", "last_part").applyInArrow(lambda rows: search(rows), "a long, b long")
+    grouped = tiles.groupBy("cell", "first_part", "last_part")
+    return grouped.applyInArrow(lambda rows: _search_tile(rows, max_distance), "a long, b long")
 
 
-def _search_tile(max_distance: int, tile: pa.Table) -> pa.Table:
+def _search_tile(tile: pa.Table, max_distance: int) -> pa.Table:
     """A spanning forest of the links within a tile, so that a dense group gives as many links as it has members."""
     fingerprints = tile["fingerprint"].to_numpy().view(np.uint64)
     buckets = np.unique(tile["bucket"].to_numpy(), return_inverse=True)[1]

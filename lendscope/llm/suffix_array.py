@@ -23,10 +23,16 @@ class TokenStream:
         hashes, self.block_words = word_hashes(block_texts)
         block_rows = np.repeat(np.arange(len(page_keys)), blocks_per_row)
         # Each row starts with a mark and each block ends with one. Marks are the tokens that stay zero.
-        self.word_places = ranges(offsets_of(self.block_words + 1)[:-1] + block_rows + 1, self.block_words)[1]
-        row_tokens = np.diff(offsets_of(self.block_words + 1)[offsets_of(blocks_per_row)]) + 1
+        n_fillers = np.maximum(passage_tokens - 2 - self.block_words, 0)
+        block_offsets = offsets_of(self.block_words + n_fillers + 1)
+        block_starts = block_offsets[:-1] + block_rows + 1
+        row_tokens = np.diff(block_offsets[offsets_of(blocks_per_row)]) + 1
+        self.word_places = ranges(block_starts, self.block_words)[1]
         self.tokens = np.zeros(row_tokens.sum() + passage_tokens, np.uint64)
         self.tokens[self.word_places] = hashes
+        # A short block, such as "Share this", is filled up to a whole passage with a token made from its words.
+        filled, places = ranges(block_starts + self.block_words, n_fillers)
+        self.tokens[places] = mix(np.add.reduceat(hashes, offsets_of(self.block_words)[:-1]))[filled]
 
         distinct, pages = np.unique(page_keys, return_inverse=True)
         self.n_pages, self.pages = len(distinct), np.repeat(pages.astype(np.int32), row_tokens)

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.batches import lists, offsets_of
-from lendscope.llm.frames import broadcast_if_small
 from lendscope.llm.token_ids import shared_encoder, with_end_id
+from lendscope.operators.hot_keys import broadcast_if_few
 from lendscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -88,7 +88,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     A filter on `doc_id` is pushed down to the files' indexes.
     """
     manifest = spark.read.schema(MANIFEST_SCHEMA).orc(f"{path}/manifest").select("shard", "start")
-    rows = _tokens(spark, path).join(broadcast_if_small(manifest), "shard")
+    rows = _tokens(spark, path).join(broadcast_if_few(manifest), "shard")
     return rows.select("doc_id", (F.col("start") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
 
 

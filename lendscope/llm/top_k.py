@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.batches import places_in_runs, ranges
-from lendscope.llm.frames import broadcast_if_small, stored
+from lendscope.llm.frames import stored
+from lendscope.operators.hot_keys import broadcast_if_few
 from lendscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -64,7 +65,7 @@ def top_k_products(
 
     def search(visits: DataFrame) -> DataFrame:
         """Each shard is copied to the blocks that visit it."""
-        tiles = shards.join(broadcast_if_small(visits.select("shard", "block").distinct()), "shard")
+        tiles = shards.join(broadcast_if_few(visits.select("shard", "block").distinct()), "shard")
         tiles = tiles.select(*(F.col(name).alias(name) for name in tiles.columns))
         both = visits.groupBy("shard", "block").cogroup(tiles.groupBy("shard", "block"))
         return both.applyInArrow(
@@ -79,7 +80,7 @@ def top_k_products(
     visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     longest = shards.where("shard > 0").groupBy("shard").agg(F.max("length").alias("longest"))
     in_reach = F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("floor")
-    found = seeds.union(search(visits.join(broadcast_if_small(longest), "shard").where(in_reach)))
+    found = seeds.union(search(visits.join(broadcast_if_few(longest), "shard").where(in_reach)))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -58,7 +58,11 @@ def test_the_job_gives_each_page_its_article(spark, sample_dir):
 )
 def test_the_suffix_array_counts_pages_as_brute_force_does(rows, length, min_pages):
     keys = [i % 5 for i in range(len(rows))]
-    streams = [["|", *(token for block in row for token in [*block, "|"])] for row in rows]
+
+    def tokens(block):
+        return [*block, *[tuple(sorted(block))] * (length - 2 - len(block)), "|"]
+
+    streams = [["|", *(token for block in row for token in tokens(block))] for row in rows]
     seen = {(tuple(s[i : i + length]), key) for s, key in zip(streams, keys, strict=True) for i in range(len(s))}
     counts = Counter(passage for passage, _ in seen if len(passage) == length)
 
@@ -76,6 +80,8 @@ def test_the_suffix_array_counts_pages_as_brute_force_does(rows, length, min_pag
         "<div>{notice}</div><div>{article}</div><div><a href=/{i}>next {i}</a></div><div>{footer}</div>",
         "<table><tr><td>{notice}<td>{article}<tr><td>{footer}</table>",
         "<article>{article}<p>{notice}</p></article><div>seen {i} times</div>",
+        "<article><p>Advertisement</p>{article}<p>Share this</p></article>",
+        "<div class=a>{article}</div><h3>Responses</h3><div class=b><p>reader {i} liked number {i} a lot</div>",
     ],
 )
 def test_unmarked_boilerplate_is_found_by_repetition(spark, layout):
@@ -83,6 +89,14 @@ def test_unmarked_boilerplate_is_found_by_repetition(spark, layout):
     assert texts_of(spark, markups) == ["\n".join(paragraphs(i)) for i in range(8)]
 
 
+def test_a_headline_and_further_sections_join_the_body(spark):
+    first, second = paragraphs(1), [prose(2, 9)]
+    advert = "<div class=ad>Buy</div>"
+    sections = f"<h1>One</h1><div class=s>{marked_up(first)}</div>{advert}<div class=s>{marked_up(second)}</div>"
+    assert texts_of(spark, [sections]) == ["\n".join(["One", *first, *second])]
+    assert texts_of(spark, [f"<p>Site</p><h1>Two</h1><article>{second[0]}</article>"]) == [f"Two\n{second[0]}"]
+
+
 def test_quoted_paragraphs_and_copied_articles_stay(spark):
     articles = [[*paragraphs(i), prose("quote", 40)] for i in range(3)] + [paragraphs("copied")] * 7
     markups = [f"<div>{NOTICE}</div><div>{marked_up(article)}</div><div>{FOOTER}</div>" for article in articles]
