@@ -88,7 +88,8 @@ def scan_secrets(
     ordered = F.sort_array(F.collect_list(F.struct("start", "detector", "end", "kind")))
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     by_row = reported.groupBy(F.col("row").alias(key)).agg(spans.alias(findings))
-    joined = docs.join(by_row, row == F.col(key), "left")
+    # Compared null-safely, both sides get a shuffle of their own, which lets Spark split the copies of a row.
+    joined = docs.join(by_row, row.eqNullSafe(F.col(key)), "left")
     return joined.withColumn("spans", F.coalesce(findings, F.array().cast(SPANS_TYPE))).drop(key, findings)
 
 
