@@ -8,7 +8,6 @@ What they must remember is on disk: running aggregates in RocksDB, and past rows
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,13 +122,14 @@ def stream_listing_details(
     answers = fetches.where(is_answered() & F.col("url").contains(JSON_LISTINGS.detail_path))
     purpose = JSON_LISTINGS.detail(F.col("body"))["purpose"].alias("purpose")
     arrivals = union_platforms([listings, answers.select("url", "fetched_at", "fetch_id", purpose)])
+    arrivals, wait = arrivals.withColumn("fetched_at", F.unix_micros("fetched_at")), wait_seconds * 1_000_000
     events = BatchLog(out, "events", arrivals.schema)
     pairs = BatchLog(out, "pairs", arrivals.drop("fetched_at").schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = events.record(batch_id, batch)
-        (near_times,) = within_range_of(new, "fetched_at", margin=timedelta(seconds=wait_seconds))
-        pairs.record(batch_id, _new_pairs(new, events.read(before=batch_id).where(near_times), wait_seconds))
+        (near_times,) = within_range_of(new, "fetched_at", margin=wait)
+        pairs.record(batch_id, _new_pairs(new, events.read(before=batch_id).where(near_times), wait))
 
     for_each_batch(arrivals, out, apply)
     listed = events.read().select("page_id", "pos", "url").dropna()
@@ -174,17 +174,17 @@ def _failed_urls(out: JobOutput) -> KeyedTable:
     return out.keyed_table("pending_urls", ["url"])
 
 
-def _new_pairs(new: DataFrame, old: DataFrame, wait_seconds: int) -> DataFrame:
+def _new_pairs(new: DataFrame, old: DataFrame, wait_micros: int) -> DataFrame:
     """New listings with all fetches, and old listings with new fetches, so that every pair is made once."""
     events = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
     # With the time slot in the key, a url's listings meet only the fetches near them and not all of its history.
-    slot = F.floor(F.unix_seconds("fetched_at") / max(wait_seconds, 1))
-    listings = events.dropna(subset=["page_id"]).withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    slot = F.col("fetched_at") - F.pmod("fetched_at", F.lit(wait_micros + 1))
+    listings = events.dropna(subset=["page_id"]).withColumn("slot", F.explode(F.array(slot, slot + wait_micros + 1)))
     listings = listings.select("url", "slot", "is_new", "page_id", "pos", F.col("fetched_at").alias("listed_at"))
     meets = F.explode(F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))).alias("is_new")
     fetches = events.dropna(subset=["fetch_id"])
     fetches = fetches.select("url", slot.alias("slot"), meets, "fetch_id", "purpose", "fetched_at")
-    in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + timedelta(seconds=wait_seconds))
+    in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + wait_micros)
     return grid_join(listings, fetches, ["url", "slot", "is_new"]).where(in_time)
 
 

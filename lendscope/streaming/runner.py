@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +51,13 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(data_dir, name))
 
 
-def within_range_of(batch: DataFrame, *columns: str, margin: Any = 0) -> list[Column]:
-    """For each column, the condition that it is within the batch's range, widened by `margin`.
+def within_range_of(batch: DataFrame, *columns: str, margin: int = 0) -> list[Column]:
+    """For each column of integers, the condition that it is within the batch's range, widened by `margin`.
 
     Stored history lies in the order of arrival, so Parquet's statistics skip nearly all of it under this filter.
     """
-    ranges = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    spans = zip(columns, ranges, strict=True)
-    return [F.col(name).between(F.lit(low) - margin, F.lit(high) + margin) for name, (low, high) in spans]
+    ranges = batch.agg(*(F.array(F.min(name) - margin, F.max(name) + margin) for name in columns)).first()
+    return [F.col(name).between(low, high) for name, (low, high) in zip(columns, ranges, strict=True)]
 
 
 def apply_changes(changes: DataFrame, out: JobOutput, apply: Callable[[DataFrame], None]) -> None:

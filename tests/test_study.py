@@ -44,7 +44,7 @@ def test_bucket_edges_month_length_and_tender_unit_are_parameters(spark, data_di
     sheet = '{"paginator": {"pages": 1}, "dataRows": [{"addtime": "2017-01-01", "account": "2"}]}'
     lists = enumerate([("F", tender_list), ("G", projects("a"))])
     fetches = enumerate([("/tenders?nid=n&page=1", sheet), ("/a", due_page("2017-02-01"))])
-    write_table(data_dir, "listing_pages", [(i, 1, SITE, code, 1, "list", NOON, 200, body) for i, (code, body) in lists])
+    write_table(data_dir, "listing_pages", [(i, 1, SITE, code, 1, SITE, NOON, 200, body) for i, (code, body) in lists])
     write_table(data_dir, "detail_pages", [(i, SITE + path, NOON, 200, body) for i, (path, body) in fetches])
     export = "Date, Value(Yuan), Rate, Maturity(day)\n2017-01-01, 7, 8, 62"
     write_table(data_dir, "loan_exports", [(1, "p", "a.csv", datetime(2017, 1, 1), export)])
