@@ -75,7 +75,7 @@ class _Judged(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, repetition: Repetition = Repetition(), shard_bytes: int = 8 << 20
+    pages: DataFrame, repetition: Repetition = Repetition(), shard_pages: int = 1000, shard_bytes: int = 16 << 20
 ) -> DataFrame:
     """For every row of `page_id`, `url` and `html`: its id, url, `text`, and some counts of blocks.
 
@@ -87,14 +87,13 @@ def extract_main_text(
     headline just above it. Another body gains the runs of unique blocks that adjoin it or are styled like it.
 
     A null or empty page gives an empty text. A page without a host is compared with no other. Rows equal in id
-    and url count as one page. `shard_bytes` of HTML go into one suffix array, which doesn't affect the result.
+    and url count as one page. A shard holds up to about `shard_pages` and `shard_bytes` of HTML; neither affects
+    the result.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     rows = pages.select("page_id", "url", "html", host, F.xxhash64("page_id", "url").alias("page_key"))
-    sizes = rows.groupBy("host").agg(
-        F.count_distinct("page_key").alias("host_pages"),
-        F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 100) / shard_bytes).alias("shards"),
-    )
+    needed_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes))
+    sizes = rows.groupBy("host").agg(F.count_distinct("page_key").alias("host_pages"), needed_shards.alias("shards"))
     large_hosts = broadcast_if_few(stored(sizes.where("shards > 1"), "large-hosts"))
     rows = rows.join(large_hosts, "host", "left").fillna({"shards": 1})
     rows = rows.withColumns({"shard": F.pmod("page_key", "shards"), "blocks": _blocks("html")}).drop("html")
