@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -86,12 +86,11 @@ def extract_main_text(
     only template blocks, and not even those if no paragraph would be left. A declared article gains a unique
     headline just above it. Another body gains the runs of unique blocks that adjoin it or are styled like it.
 
-    A null or empty page gives an empty text. A page without a host is compared with no other. Rows equal in id
-    and url count as one page. A shard holds up to about `shard_pages` and `shard_bytes` of HTML; neither affects
-    the result.
+    A null or empty page gives an empty text. A page without a host is compared with no other. Repeated rows count
+    as one page. A shard holds up to about `shard_pages` and `shard_bytes` of HTML; neither affects the result.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
-    rows = pages.select("page_id", "url", "html", host, F.xxhash64("page_id", "url").alias("page_key"))
+    rows = pages.select("page_id", "url", "html", host, F.xxhash64("page_id", "url", "html").alias("page_key"))
     needed_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes))
     sizes = rows.groupBy("host").agg(F.count_distinct("page_key").alias("host_pages"), needed_shards.alias("shards"))
     large_hosts = broadcast_if_few(stored(sizes.where("shards > 1"), "large-hosts"))
@@ -129,7 +128,7 @@ def _blocks(html: str) -> Column:
     return blocks(html)
 
 
-def _for_each_shard(passages: DataFrame):
+def _for_each_shard(passages: DataFrame) -> GroupedData:
     """A host has few frequent passages however large it is: some pages' worth, divided by the least share."""
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     return passages.withColumn("shard", shard).groupBy(*_SHARD)
