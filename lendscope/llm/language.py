@@ -48,7 +48,7 @@ def learn_dictionaries(
     """
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS))
-    sample = _sample(texts.withColumn("draw", F.xxhash64("text")), sample_rows, max_languages)
+    sample = _sample(texts, sample_rows, max_languages)
 
     uses = sample.select("lang", "n_texts", F.explode(_distinct_words("text")).alias("word"))
     shares = uses.groupBy("lang", "n_texts", "word").agg((F.count("*") / F.col("n_texts")).alias("share"))
@@ -87,15 +87,16 @@ def _distinct_words(text: str) -> Column:
 
 
 def _sample(texts: DataFrame, sample_rows: int, max_languages: int) -> DataFrame:
-    """Each language's texts with the least draws. Only draws are ranked, and each task sends on only its least."""
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    least = texts.select("lang", "draw", rank.alias("rank")).where(F.col("rank") <= sample_rows)
-    bounds = least.groupBy("lang").agg(F.max("draw").alias("last_draw"), F.max("rank").alias("n_texts"))
-    languages = bounds.limit(max_languages + 1).toArrow()
-    if len(languages) > max_languages:
+    """Each language's texts with the least hashes. Counts tell how low those are, so that few rows are ranked."""
+    drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63)
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size")).limit(max_languages + 1).toArrow()
+    if len(sizes) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    bounded = texts.join(F.broadcast(texts.sparkSession.createDataFrame(languages)), "lang")
-    return bounded.where("draw <= last_draw").dropDuplicates(["lang", "draw"])
+    sized = drawn.join(F.broadcast(texts.sparkSession.createDataFrame(sizes)), "lang")
+    likely = sized.where(F.col("draw") * F.col("size") < 1.5 * sample_rows + 30).dropDuplicates(["lang", "draw"])
+    language = Window.partitionBy("lang")
+    ranked = likely.withColumn("rank", F.row_number().over(language.orderBy("draw")))
+    return ranked.where(F.col("rank") <= sample_rows).withColumn("n_texts", F.count("*").over(language))
 
 
 def _compressors(contents: Mapping[str, bytes]) -> tuple[dict[str, zstandard.ZstdCompressor], zstandard.ZstdCompressor]:
