@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lendscope.session import configured, estimated_bytes, shuffle_partitions
 from lendscope.sources.folders import new_run_folder, scratch_folder
 
-WORD = r"[^\x20\x09-\x0D]+"
+# On the JVM, `\s` is exactly the space and U+0009 to U+000D.
+WORD = r"\S+"
 
 # Spark splits files no finer than this.
 _LEAST_SPLIT_BYTES = 4 << 20

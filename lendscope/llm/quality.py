@@ -13,7 +13,7 @@ from lendscope.functions.arrays import let
 from lendscope.llm.frames import WORD, with_fields, words
 
 SYMBOL = r"[#*$%&|<>]"
-_LETTERLESS_WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]++(?![^\x20\x09-\x0D])"
+_LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\S)"
 _BULLET_START = r"^\s*+[-*•‣◦▪·]"
 _ELLIPSIS_END = r"(?:\.\.\.|…)\s*+$"
 _WINDOW = 3
@@ -118,10 +118,21 @@ def _measures(text: Column, all_words: Column, lines: Column, stop_words: Collec
 
 
 def _repeat_words(all_words: Column) -> Column:
-    """Sorting brings equal windows together, which keeps the work near linear in the length of the text."""
+    """Sorting brings equal windows together, which keeps the work near linear in the length of the text.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(all_words, start + i) for i in range(_WINDOW)))
+    They are sorted as numbers, a hash above a position. Only those that share a hash are then compared as text.
+    """
+
+    def key(window: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), 32).bitwiseOR(start)
+
+    def sharing_hash(keys: Column, side: int) -> Column:
+        return F.filter(keys, lambda own, i: F.shiftright(own.bitwiseXOR(F.get(keys, i + side)), 32) == 0)
+
+    def spelt_out(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(all_words, start + i) for i in range(_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
         def is_repeated(entry: Column, i: Column) -> Column:
@@ -130,10 +141,13 @@ def _repeat_words(all_words: Column) -> Column:
         starts = F.filter(ordered, is_repeated)["start"]
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + _WINDOW - 1)))))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, i: F.struct(text.alias("window"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
+    def count(keys: Column) -> Column:
+        def confirmed(followed: Column) -> Column:
+            suspects = F.transform(F.array_union(followed, sharing_hash(keys, -1)), spelt_out)
+            return F.when(F.size(followed) > 0, let(F.sort_array(suspects), covered)).otherwise(0)
+
+        return let(sharing_hash(keys, 1), confirmed)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(all_words) - _WINDOW), window)
-    return F.when(F.size(all_words) > _WINDOW, let(windows, count)).otherwise(0)
+    n_windows = F.greatest(F.size(all_words) - _WINDOW + 1, F.lit(0))
+    windows = F.arrays_zip(*(F.slice(all_words, i + 1, n_windows) for i in range(_WINDOW)))
+    return let(F.sort_array(F.transform(windows, key)), count)
