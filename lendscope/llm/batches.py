@@ -128,17 +128,22 @@ def cut_at(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.
 
 
 class SegmentCache:
-    """Remembers what a costly function gave for segments of text. It starts afresh when it outgrows `max_bytes`."""
+    """Remembers what a costly function gave for segments of text.
+
+    When it outgrows `max_bytes`, it keeps only the segments that have come again since it last did.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
         self.compute, self.max_bytes = compute, max_bytes
         self.keys = pa.array([], pa.large_binary())
         self.values = compute(self.keys)
+        self.reused = np.zeros(0, bool)
 
     def __call__(self, segments: pa.Array) -> pa.Array:
         """The function's value for each segment."""
         if self.keys.nbytes + self.values.nbytes > self.max_bytes:
-            self.keys, self.values = self.keys[:0], self.values[:0]
+            self.keys, self.values = self.keys.filter(self.reused), self.values.filter(self.reused)
+            self.reused = np.zeros(len(self.keys), bool)
         encoded = segments.dictionary_encode()
         found = pc.index_in(self.keys, value_set=encoded.dictionary).fill_null(-1).to_numpy()
         rows = np.full(len(encoded.dictionary), -1)
@@ -146,4 +151,5 @@ class SegmentCache:
         new = encoded.dictionary.filter(rows < 0)
         rows[rows < 0] = len(self.keys) + np.arange(len(new))
         self.keys, self.values = pa.concat_arrays([self.keys, new]), pa.concat_arrays([self.values, self.compute(new)])
+        self.reused = np.concatenate([self.reused | (found >= 0), np.zeros(len(new), bool)])
         return self.values.take(rows).take(encoded.indices)
