@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.batches import binaries, offsets_of, ranges
-from lendscope.llm.frames import scratch, stored
+from lendscope.llm.frames import Store, scratch, stored
 from lendscope.llm.token_ids import shared_encoder, with_end_id
+from lendscope.operators.hot_keys import broadcast_if_few
 from lendscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -69,7 +70,8 @@ def pack_documents(
 
     Only a longer document is cut, into pieces of `capacity` of which the first may be shorter. A null text
     counts as empty and gives the end id alone. Every row is packed, even if its id is null or repeated.
-    Pieces of equal length are taken in the order of a hash of their document's id.
+    Pieces of equal length are taken in the order of a hash of their document's id, or of their place in the input
+    if that id is null or repeated very often.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -99,11 +101,12 @@ def place_pieces(
     An exchange moves whole sequences and keeps them unless the new packing is shorter, so it never does harm.
     Exchanges end when one saves nothing, or when all that was offered has met in one partition.
     """
-    # At first every piece is a sequence of its own.
-    pool = pieces.withColumns({"sequence_id": F.col("piece_key"), "offset": F.lit(0).cast("long")})
     settled, certificates, dealt_by, first_partition = [], [], "tie", 0
     n_pieces = n_before = pieces.count()
     with scratch(pieces.sparkSession, "packing") as store:
+        # At first every piece is a sequence of its own.
+        alone = {"sequence_id": F.col("piece_key"), "offset": F.lit(0).cast("long")}
+        pool = _break_crowded_ties(pieces, math.ceil(partition_pieces / 8), store).withColumns(alone)
         for exchange in range(max_exchanges + 1):
             n_partitions = max(1, math.ceil(n_pieces / partition_pieces))
             partition = (first_partition + F.pmod(F.xxhash64(dealt_by), F.lit(n_partitions))).alias("partition")
@@ -169,6 +172,13 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return int((-(-(mapped[:, :-1] @ counts) // mapped[:, -1])).max())
 
 
+def _break_crowded_ties(pieces: DataFrame, most_tied: int, store: Store) -> DataFrame:
+    """Pieces are dealt by their ties, so those of a tie that more than `most_tied` share each get their own."""
+    crowded = store(pieces.groupBy("tie").agg(F.count("*").alias("n_tied")).where(F.col("n_tied") > most_tied))
+    tie = F.when(F.col("n_tied").isNull(), F.col("tie")).otherwise(F.xxhash64("piece_key"))
+    return pieces.join(broadcast_if_few(crowded), "tie", "left").select("piece_key", tie.alias("tie"), "length")
+
+
 def _repack(rows: pa.Table, capacity: int) -> pa.Table:
     rows = rows.sort_by([("length", "descending"), ("tie", "ascending"), ("piece_key", "ascending")])
     lengths, partition = rows["length"].to_numpy(), rows["partition"].to_numpy()

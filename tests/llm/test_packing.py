@@ -95,5 +95,15 @@ def test_odd_rows_are_all_packed_and_sequences_hold_their_ids(spark):
     assert_same_rows(found, [piece for row in rows for piece in pieces_of(*row, capacity=16)])
 
 
+def test_the_copies_of_a_much_repeated_row_are_spread_over_the_partitions(spark):
+    rows = [(7, "one more time")] * 1500 + [(100 + i, prose(i, 3)) for i in range(300)]
+    packing = pack_documents(frame(spark, rows), BYTE_BPE, end_id=0, capacity=32, partition_pieces=200, max_exchanges=0)
+    placed = packing.pieces.join(packing.placements, "piece_key").collect()
+    assert sorted(row.doc_id for row in placed) == [doc_id for doc_id, _ in rows]
+    certificates = packing.certificates.collect()
+    assert count_valid_sequences(placed, 32) == sum(row.n_sequences for row in certificates)
+    assert max(row.n_pieces for row in certificates) < 300
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack_documents(frame(spark, []), BYTE_BPE, end_id=0).sequences().collect() == []
