@@ -66,9 +66,11 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    # Texts are smaller than their ids, so they are sorted first and encoded afterwards.
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # The copies of a row differ in the partition that they come from, which lets a shard end among them.
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    # Texts are smaller than their ids, so they are sorted first and encoded afterwards.
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("origin")
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode_shard, TOKENS_SCHEMA)
     shards.write.options(**options).orc(f"{path}/tokens")
 

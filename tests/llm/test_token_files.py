@@ -65,6 +65,17 @@ def test_odd_rows_come_back_in_order(spark, out_dir):
     assert [row.start for row in read] == np.cumsum([0] + [row.n_tokens for row in read[:-1]]).tolist()
 
 
+def test_the_copies_of_a_much_repeated_row_fill_several_shards(spark, out_dir):
+    doc_id = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(805)
+    docs = spark.range(1600, numPartitions=16).select(doc_id.alias("doc_id"), F.lit("same").alias("text"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, out_dir, BYTE_BPE, end_id=2)
+    ids, ordered = [*ids_of("same"), 2], sorted(row.doc_id for row in docs.collect())
+    expected = [(doc_id, place * len(ids), len(ids), ids) for place, doc_id in enumerate(ordered)]
+    assert_same_rows(read_token_files(spark, out_dir).collect(), expected)
+    assert max(shard.n_docs for shard in spark.read.orc(f"{out_dir}/manifest").collect()) < 400
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, out_dir):
     write_token_files(frame(spark, []), out_dir, BYTE_BPE, end_id=2)
     assert read_token_files(spark, out_dir).collect() == []
