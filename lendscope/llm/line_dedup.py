@@ -115,7 +115,8 @@ def _candidates(lines: DataFrame, t: Fraction, cell_postings: int) -> DataFrame:
 def _matched_lines(texts: DataFrame, candidates: DataFrame, t: Fraction, store: Store) -> DataFrame:
     """The lines that have a verified earlier match."""
     pairs = candidates.select(*_LINE, F.inline("partners").alias("distance", *_PARTNER))
-    involved = _numbers_by_document(candidates.select(*_LINE).union(pairs.select(*_PARTNER)))
+    # Once stored, this side gets a shuffle of its own in the join, which lets Spark split the copies of a row.
+    involved = store(_numbers_by_document(candidates.select(*_LINE).union(pairs.select(*_PARTNER))))
     line_texts = store(_line_texts(texts, involved))
 
     likeliest = pairs.groupBy(*_LINE).agg(F.min(F.struct("distance", *_PARTNER)).alias("best"))
