@@ -55,6 +55,15 @@ def per_salt(lookup: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     return asked.distinct().join(lookup, key)
 
 
+def repeat_rows(df: DataFrame, times: str, batch_rows: int) -> DataFrame:
+    """Each row as often as its column `times` says. The copies are made in batches that are dealt over all tasks."""
+    made = free_name(df, "made")
+    batches = df.withColumn(made, F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(batch_rows))))
+    batches = batches.repartition(shuffle_partitions(df.sparkSession), *batches.columns)
+    copies = F.sequence(F.lit(1), F.least(F.col(times) - F.col(made), F.lit(batch_rows)))
+    return batches.withColumn(made, F.explode(copies)).drop(made, times)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A column name that the frame doesn't have."""
     taken = {column.lower() for column in df.columns}

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lendscope.llm.batches import byte_lengths, chunks, offsets_of
-from lendscope.llm.frames import stored
+from lendscope.llm.frames import repeat_rows, scratch, stored
 from lendscope.llm.page_blocks import Block, classify_tag, read_blocks
 from lendscope.llm.suffix_array import TokenStream
 from lendscope.operators.hot_keys import broadcast_if_few
@@ -36,6 +36,8 @@ ship_with_tasks(__name__)
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _SHARD = ["host", "shard"]
+# The copies of a row travel as one if they would fill more than this share of a shard.
+_CROWDED_SHARE = 1 / 8
 _BLOCK_TYPES = [pa.string(), pa.bool_(), pa.bool_(), pa.bool_(), pa.int32(), pa.int32(), pa.int64()]
 _BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES, strict=True)))
 
@@ -91,10 +93,37 @@ def extract_main_text(
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     rows = pages.select("page_id", "url", "html", host, F.xxhash64("page_id", "url", "html").alias("page_key"))
-    needed_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes))
-    sizes = rows.groupBy("host").agg(F.count_distinct("page_key").alias("host_pages"), needed_shards.alias("shards"))
-    large_hosts = broadcast_if_few(stored(sizes.where("shards > 1"), "large-hosts"))
-    rows = rows.join(large_hosts, "host", "left").fillna({"shards": 1})
+    large_hosts, crowded = _find_large_groups(rows, shard_pages, shard_bytes)
+    if crowded.isEmpty():
+        return _main_texts(rows, large_hosts, repetition).drop("page_key")
+
+    crowded = broadcast_if_few(crowded)
+    once = rows.join(crowded, "page_key", "anti").union(rows.join(crowded, "page_key", "semi").distinct())
+    texts = _main_texts(once, large_hosts, repetition).join(crowded, "page_key", "left").fillna({"copies": 1})
+    return repeat_rows(texts, "copies", shard_pages).drop("page_key")
+
+
+def _find_large_groups(rows: DataFrame, shard_pages: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The hosts that need several `shards`, and the pages that have so many `copies` that they would crowd one."""
+
+    def in_shards(n_pages: Column, n_bytes: Column) -> Column:
+        return F.greatest(n_pages / shard_pages, n_bytes / shard_bytes)
+
+    copies, size = F.col("copies"), F.col("size")
+    is_crowded = (copies > 1) & (in_shards(copies, copies * size) > _CROWDED_SHARE)
+    sent = F.when(is_crowded, 1).otherwise(copies)
+    needed_shards = F.ceil(in_shards(F.sum(sent), F.sum(sent * size))).alias("shards")
+    with scratch(rows.sparkSession, "page-sizes") as store:
+        by_page = rows.groupBy("host", "page_key", F.octet_length("html").alias("size"))
+        pages = store(by_page.agg(F.count("*").alias("copies")))
+        large_hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), needed_shards).where("shards > 1")
+        crowded = pages.where(is_crowded).select("page_key", "copies")
+        return stored(large_hosts, "large-hosts"), stored(crowded, "crowded-pages")
+
+
+def _main_texts(rows: DataFrame, large_hosts: DataFrame, repetition: Repetition) -> DataFrame:
+    """Shard the pages, count each host's repeated passages over all its shards, and extract the texts."""
+    rows = rows.join(broadcast_if_few(large_hosts), "host", "left").fillna({"shards": 1})
     rows = rows.withColumns({"shard": F.pmod("page_key", "shards"), "blocks": _blocks("html")}).drop("html")
     # The three passes below read the same exchange, so pages are parsed and shuffled once.
     shards = rows.groupBy(*_SHARD)
@@ -113,7 +142,7 @@ def extract_main_text(
     repeats = counts.agg(F.sum("pages").alias("pages")).where("pages >= needed")
     return shards.cogroup(_for_each_shard(repeats)).applyInArrow(
         lambda shard, found: _extract(shard, found, repetition),
-        "page_id long, url string, text string, n_blocks int, n_repeated int, n_kept int",
+        "page_key long, page_id long, url string, text string, n_blocks int, n_repeated int, n_kept int",
     )
 
 
@@ -165,8 +194,8 @@ def _extract(shard: pa.Table, repeats: pa.Table, repetition: Repetition) -> pa.T
         kept = _main_blocks(judged)
         texts.append("\n".join(block.text for block in kept))
         counts.append((len(judged), sum(entry.is_repeated for entry in judged), len(kept)))
-    columns = [shard["page_id"].cast(pa.int64()), shard["url"], pa.array(texts, pa.string())]
-    names = ["page_id", "url", "text", "n_blocks", "n_repeated", "n_kept"]
+    columns = [shard["page_key"], shard["page_id"].cast(pa.int64()), shard["url"], pa.array(texts, pa.string())]
+    names = ["page_key", "page_id", "url", "text", "n_blocks", "n_repeated", "n_kept"]
     return pa.table([*columns, *np.array(counts, np.int32).reshape(-1, 3).T], names=names)
 
 

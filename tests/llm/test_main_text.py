@@ -142,6 +142,17 @@ def test_odd_rows(spark):
     assert extract_main_text(table.limit(0)).collect() == []
 
 
+def test_the_copies_of_a_much_repeated_row_count_once_and_come_back_from_many_tasks(spark):
+    own = [paragraphs(i) for i in range(4)]
+    rows = [(i, f"https://site.example/{i}", marked_up([NOTICE, *own[i]])) for i in range(4)]
+    rows += [rows[0]] * 1000 + [rows[1]] + [(None, None, None)] * 33
+    found = extract_main_text(pages(spark, rows), shard_pages=16)
+    assert found.columns == ["page_id", "url", "text", "n_blocks", "n_repeated", "n_kept"]
+    found = found.select("page_id", "text", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:2] for row in found) == Counter((i, "\n".join(own[i]) if url else "") for i, url, _ in rows)
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 3
+
+
 def test_deep_nesting_is_no_trouble():
     assert [block.text for block in read_blocks("<div><b>" * 100_000 + "deep")] == ["deep"]
 
