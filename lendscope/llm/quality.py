@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.arrays import let
+from lendscope.functions.text import contains_any
 from lendscope.llm.frames import WORD, with_fields, words
 
 SYMBOL = r"[#*$%&|<>]"
-_LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\S)"
+# Takes the space before the word along, since looking behind at every character costs four times as much.
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
 _BULLET_START = r"^\s*+[-*•‣◦▪·]"
 _ELLIPSIS_END = r"(?:\.\.\.|…)\s*+$"
 _WINDOW = 3
@@ -99,12 +101,15 @@ def _measures(text: Column, all_words: Column, lines: Column, stop_words: Collec
     def chars(strings: Column) -> Column:
         return F.length(F.concat_ws("", strings))
 
+    def trails_off(line: Column) -> Column:
+        return contains_any(line, ("...", "…")) & line.rlike(_ELLIPSIS_END)
+
     counts = {
         "n_words": F.size(all_words),
         "word_chars": chars(all_words),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_letterless_words": F.regexp_count(text, F.lit(_LETTERLESS_WORD)),
+        "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(_LETTERLESS_WORD)),
         "n_stop_words": F.size(F.filter(all_words, lambda word: F.lower(word).isin(sorted(stop_words)))),
         "n_repeat_words": _repeat_words(all_words),
         "n_lines": F.size(lines),
@@ -112,7 +117,7 @@ def _measures(text: Column, all_words: Column, lines: Column, stop_words: Collec
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "dup_line_chars": chars(lines) - chars(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_START))),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS_END))),
+        "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -126,8 +131,10 @@ def _repeat_words(all_words: Column) -> Column:
     def key(window: Column, start: Column) -> Column:
         return F.shiftleft(F.xxhash64(window), 32).bitwiseOR(start)
 
-    def sharing_hash(keys: Column, side: int) -> Column:
-        return F.filter(keys, lambda own, i: F.shiftright(own.bitwiseXOR(F.get(keys, i + side)), 32) == 0)
+    def sharing_hash(keys: Column) -> Column:
+        neighbours = F.arrays_zip(keys.alias("own"), F.slice(keys, 2, F.size(keys)).alias("next"))
+        alike = F.filter(neighbours, lambda pair: F.shiftright(pair["own"].bitwiseXOR(pair["next"]), 32) == 0)
+        return let(alike, lambda pairs: F.array_union(pairs["own"], pairs["next"]))
 
     def spelt_out(suspect: Column) -> Column:
         start = suspect.bitwiseAND(2**31 - 1).cast("int")
@@ -141,13 +148,7 @@ def _repeat_words(all_words: Column) -> Column:
         starts = F.filter(ordered, is_repeated)["start"]
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + _WINDOW - 1)))))
 
-    def count(keys: Column) -> Column:
-        def confirmed(followed: Column) -> Column:
-            suspects = F.transform(F.array_union(followed, sharing_hash(keys, -1)), spelt_out)
-            return F.when(F.size(followed) > 0, let(F.sort_array(suspects), covered)).otherwise(0)
-
-        return let(sharing_hash(keys, 1), confirmed)
-
     n_windows = F.greatest(F.size(all_words) - _WINDOW + 1, F.lit(0))
     windows = F.arrays_zip(*(F.slice(all_words, i + 1, n_windows) for i in range(_WINDOW)))
-    return let(F.sort_array(F.transform(windows, key)), count)
+    suspects = let(F.sort_array(F.transform(windows, key)), sharing_hash)
+    return let(F.sort_array(F.transform(suspects, spelt_out)), covered)
