@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import Any, TypeVar
 
@@ -16,6 +17,7 @@ ship_with_tasks(__name__)
 
 Built = TypeVar("Built")
 
+_MOST_CHUNKS = 64
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -27,6 +29,8 @@ def once_per_worker(spark: SparkSession, build: Callable[[Any], Built], source:
 
     def built() -> Built:
         if "built" not in shared.value:
+            # A reused worker may still hold what an earlier job built: array code seldom triggers a collection.
+            gc.collect()
             shared.value["built"] = build(shared.value["source"])
         return shared.value["built"]
 
@@ -130,26 +134,37 @@ def cut_at(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[pa.
 class SegmentCache:
     """Remembers what a costly function gave for segments of text.
 
-    When it outgrows `max_bytes`, it keeps only the segments that have come again since it last did.
+    It grows by chunks, so that a batch need not copy it. When it outgrows `max_bytes`, it keeps only the segments
+    that have come again since it last did.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
         self.compute, self.max_bytes = compute, max_bytes
-        self.keys = pa.array([], pa.large_binary())
-        self.values = compute(self.keys)
+        self.entries = self._computed(pa.array([], pa.large_binary()))
         self.reused = np.zeros(0, bool)
 
     def __call__(self, segments: pa.Array) -> pa.Array:
         """The function's value for each segment."""
-        if self.keys.nbytes + self.values.nbytes > self.max_bytes:
-            self.keys, self.values = self.keys.filter(self.reused), self.values.filter(self.reused)
-            self.reused = np.zeros(len(self.keys), bool)
+        if self.entries.nbytes > self.max_bytes:
+            self.entries = self.entries.filter(self.reused).combine_chunks()
+            self.reused = np.zeros(len(self.entries), bool)
+        elif self.entries["segment"].num_chunks > _MOST_CHUNKS:
+            self.entries = self.entries.combine_chunks()
+        # Arrow's allocator would keep the last batch's working memory, which counts against the executor.
+        pa.default_memory_pool().release_unused()
+
         encoded = segments.dictionary_encode()
-        found = pc.index_in(self.keys, value_set=encoded.dictionary).fill_null(-1).to_numpy()
-        rows = np.full(len(encoded.dictionary), -1)
-        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = encoded.dictionary.filter(rows < 0)
-        rows[rows < 0] = len(self.keys) + np.arange(len(new))
-        self.keys, self.values = pa.concat_arrays([self.keys, new]), pa.concat_arrays([self.values, self.compute(new)])
-        self.reused = np.concatenate([self.reused | (found >= 0), np.zeros(len(new), bool)])
-        return self.values.take(rows).take(encoded.indices)
+        found = pc.index_in(self.entries["segment"], value_set=encoded.dictionary).fill_null(-1).to_numpy()
+        is_asked = found >= 0
+        is_new = np.ones(len(encoded.dictionary), bool)
+        is_new[found[is_asked]] = False
+        known, new = self.entries["value"].filter(is_asked), self._computed(encoded.dictionary.filter(is_new))
+        self.entries = pa.concat_tables([self.entries, new])
+        self.reused = np.concatenate([self.reused | is_asked, np.zeros(len(new), bool)])
+
+        rows = np.empty(len(is_new), np.int64)
+        rows[np.concatenate([found[is_asked], np.flatnonzero(is_new)])] = np.arange(len(rows))
+        return pa.concat_arrays([*known.chunks, *new["value"].chunks]).take(rows).take(encoded.indices)
+
+    def _computed(self, segments: pa.Array) -> pa.Table:
+        return pa.table({"segment": segments, "value": self.compute(segments)})
