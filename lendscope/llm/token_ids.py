@@ -32,6 +32,7 @@ _BYTES_AT_ONCE = 6 << 20
 _WORDS_PER_CALL = 128
 # In UTF-8, every white-space character starts with a byte up to the space's or with one of these.
 _WIDE_SPACE_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
+_PUNCTUATION = b".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,8 +48,9 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
 class Encoder:
     """Gives the library's ids for whole texts, adding no special tokens and neither truncating nor padding.
 
-    A byte-level BPE never merges across the space before a word. Texts are therefore cut there, and the library
-    sees each distinct word once instead of every time. Other kinds of tokenizer are handed the whole texts.
+    A byte-level BPE never merges across the space before a word, nor a letter with the punctuation after it. Texts
+    are therefore cut there, and the library sees each distinct word once instead of every time. Other kinds of
+    tokenizer are handed the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -64,6 +66,7 @@ class Encoder:
         for token in config["added_tokens"]:
             self.starts_word[token["content"].encode()[0]] = False
             self.token_bytes[token["id"]] = len(token["content"].encode())
+        self.marks = set(_PUNCTUATION).difference(*(token["content"].encode() for token in config["added_tokens"]))
         self.word_ids = SegmentCache(self._encode_words) if _encodes_word_by_word(config) else None
 
     def batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -77,7 +80,8 @@ class Encoder:
         if self.word_ids is None:
             return pa.array(self._library_ids(texts.fill_null("")), pa.list_(pa.int32()))
         data, offsets = byte_view(texts)
-        segments, firsts = cut_at(data, offsets, self._word_starts(data, offsets))
+        cuts = np.concatenate([self._word_starts(data, offsets), *(_after_letters(data, mark) for mark in self.marks)])
+        segments, firsts = cut_at(data, offsets, cuts)
         ids = self.word_ids(segments)
         return lists(ids.values, ids.offsets.to_numpy()[firsts])
 
@@ -109,6 +113,13 @@ def with_end_id(ids: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(ids.flatten().to_numpy(), offsets_of(lengths)[1:], end_id), offsets_of(lengths + 1)
 
 
+def _after_letters(data: np.ndarray, mark: int) -> np.ndarray:
+    """The places where a mark directly follows an ASCII letter."""
+    before = np.flatnonzero(data[1:] == mark)
+    lower_case = data[before] | 0x20
+    return before[(lower_case >= ord("a")) & (lower_case <= ord("z"))] + 1
+
+
 def _encodes_word_by_word(config: dict) -> bool:
     splitter, model = config["pre_tokenizer"] or {}, config["model"]
     return (

@@ -19,6 +19,7 @@ from tests.llm.corpus import BYTE_BPE, ODD_TEXTS, frame, prose
 TOKENIZER = Tokenizer.from_file(BYTE_BPE)
 ENCODER = Encoder(Path(BYTE_BPE).read_text(encoding="utf-8"))
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "　", " ", "a", "the", "'s", "é", "1", "!", "🙂", "<|endoftext|>"]
+FRAGMENTS += [".", "...", ",", "?", ":", "'", "Z", "@", "["]
 
 
 def ids_of(text, tokenizer=TOKENIZER):
@@ -45,6 +46,12 @@ def test_other_tokenizers_and_a_full_cache_give_the_same_ids(name):
         assert encoder.encode(pa.array(ODD_TEXTS)).to_pylist() == [ids_of(text, tokenizer) for text in ODD_TEXTS]
 
 
+def test_an_added_token_is_not_cut_at_its_punctuation():
+    tokenizer, text = Tokenizer.from_file(BYTE_BPE), "Use node.js, or node. js!"
+    tokenizer.add_tokens(["node.js"])
+    assert Encoder(tokenizer.to_str()).encode(pa.array([text])).to_pylist() == [ids_of(text, tokenizer)]
+
+
 def test_the_job_matches_brute_force_over_several_shards(spark, sample_dir, out_dir):
     expected, start = [], 0
     for doc in sorted(table_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
