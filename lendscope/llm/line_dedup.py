@@ -46,8 +46,8 @@ def dedupe_lines(
     Every row stays. Rows equal in id and text are one document and get the same result. Other rows of one id
     are ordered by a hash of their texts, and rows without an id come last.
 
-    Rarity is counted in a broadcast table of 2 ** `slot_bits` bytes, and a task searches up to about
-    `cell_postings` prefix words at a time. Both only affect the speed.
+    Rarity is counted, and the lines to verify are marked, in broadcast tables of 2 ** `slot_bits` slots. A task
+    searches up to about `cell_postings` prefix words at a time. Both only affect the speed.
     """
     t = Fraction(threshold).limit_denominator(10_000)
     if not 0 < t <= 1:
@@ -58,7 +58,7 @@ def dedupe_lines(
 
     with scratch(docs.sparkSession, "line-dedup") as store:
         lines = store(_distinct_lines(texts, t, slot_bits))
-        matched = _matched_lines(texts, store(_candidates(lines, t, cell_postings)), t, store)
+        matched = _matched_lines(texts, store(_candidates(lines, t, cell_postings)), t, slot_bits, store)
         kept = stored(_numbers_by_document(lines.join(matched, _LINE, "anti")), "kept-lines")
 
     names = kept_doc, kept_place, kept_numbers = [free_name(docs, name) for name in kept.columns]
@@ -112,12 +112,11 @@ def _candidates(lines: DataFrame, t: Fraction, cell_postings: int) -> DataFrame:
     return packs.groupBy("cell", "part").applyInArrow(lambda rows: match(rows), filters.MATCHES_SCHEMA)
 
 
-def _matched_lines(texts: DataFrame, candidates: DataFrame, t: Fraction, store: Store) -> DataFrame:
+def _matched_lines(texts: DataFrame, candidates: DataFrame, t: Fraction, slot_bits: int, store: Store) -> DataFrame:
     """The lines that have a verified earlier match."""
     pairs = candidates.select(*_LINE, F.inline("partners").alias("distance", *_PARTNER))
-    # Once stored, this side gets a shuffle of its own in the join, which lets Spark split the copies of a row.
-    involved = store(_numbers_by_document(candidates.select(*_LINE).union(pairs.select(*_PARTNER))))
-    line_texts = store(_line_texts(texts, involved))
+    involved = candidates.select(*_LINE).union(pairs.select(*_PARTNER))
+    line_texts = store(_line_texts(texts, involved, slot_bits))
 
     likeliest = pairs.groupBy(*_LINE).agg(F.min(F.struct("distance", *_PARTNER)).alias("best"))
     settled = store(_verified(likeliest.select(*_LINE, "best.*"), line_texts, t))
@@ -126,13 +125,17 @@ def _matched_lines(texts: DataFrame, candidates: DataFrame, t: Fraction, store:
     return settled.union(_verified(others, line_texts, t))
 
 
-def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    def picked(lines: Column) -> Column:
-        place = F.col("first_place")
-        return F.transform("numbers", lambda n: F.struct((place + n).alias("place"), F.get(lines, n).alias("line")))
+def _line_texts(texts: DataFrame, wanted: DataFrame, slot_bits: int) -> DataFrame:
+    """The wanted lines' texts. A bitmap of 2 ** `slot_bits` bits stops most other lines before the shuffle."""
+    slot = F.pmod(F.xxhash64(*_LINE), F.lit(1 << slot_bits))
+    block = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = wanted.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
 
-    rows = texts.join(wanted, ["doc", "first_place"])
-    return rows.select("doc", F.inline(let(F.split("text", "\n"), picked))).dropDuplicates(_LINE)
+    lines = texts.select("doc", "first_place", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.select("doc", (F.col("first_place") + F.col("number")).alias("place"), "line")
+    likely = lines.join(F.broadcast(bitmap), (block == F.col("block")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
+    return likely.dropDuplicates(_LINE).join(wanted.distinct(), _LINE, "semi")
 
 
 def _all_partners(probes: DataFrame, postings: DataFrame, t: Fraction) -> DataFrame:
