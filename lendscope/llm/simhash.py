@@ -86,18 +86,20 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     Of several rows with that id, the one whose values sort first as text stays.
     """
     groups = near_duplicate_groups(docs, id_col=id_col, **options).toDF("id", "fingerprint", "component_id")
-    key, n_rows = free_name(docs, "id"), free_name(docs, "rows")
-    firsts = groups.where("id = component_id").groupBy(F.col("id").alias(key)).agg(F.count("*").alias(n_rows))
-    firsts = stored(firsts, "simhash-firsts")
+    key, is_first = free_name(docs, "id"), (F.col("id") == F.col("component_id")).alias("is_first")
+    by_id = groups.where(F.col("id").isNotNull()).groupBy(F.col("id").alias(key), is_first).count()
+    # Most documents stay as they are. While the exceptions are few, no text is shuffled.
+    exceptions = stored(by_id.where(~F.col("is_first") | (F.col("count") > 1)), "simhash-exceptions")
 
-    def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, F.col(id_col) == F.col(key), "semi")
+    def matching(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return rows.join(broadcast_if_few(ids.select(key)), F.col(id_col) == F.col(key), how)
 
-    kept = rows_of(firsts.where(F.col(n_rows) == 1)).union(docs.where(F.col(id_col).isNull()))
-    repeated = firsts.where(F.col(n_rows) > 1)
+    has_id = F.col(id_col).isNotNull()
+    kept = matching(docs.where(has_id), exceptions, "anti").union(docs.where(~has_id))
+    repeated = exceptions.where("is_first")
     if repeated.isEmpty():
         return kept
-    whole = rows_of(repeated).select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    whole = matching(docs, repeated, "semi").select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
     return kept.union(whole.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
