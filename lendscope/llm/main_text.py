@@ -4,9 +4,9 @@ A suffix array over a host's pages finds the passages that many of them share. B
 boilerplate, and the runs of unique text show where the article is. Markup settles what repetition cannot:
 reader comments are unique, and a paragraph that a few articles quote is not.
 
-A large host is cut into shards with a suffix array each, and its counts are exact all the same. A passage that
-is frequent in the host must be fairly frequent in some shard, so the shards propose candidates first, and then
-all of them count those (Savasere, Omiecinski and Navathe, 1995).
+A large host is cut into shards with suffix arrays of their own, and its counts are exact all the same. The shards
+report every passage that they hold, the reports are summed by fingerprint, and the totals of a repeated passage
+go back only to the shards that hold it.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from lendscope.llm.batches import byte_lengths, chunks, offsets_of
+from lendscope.llm.batches import byte_lengths, chunks, offsets_of, run_starts
 from lendscope.llm.frames import repeat_rows, scratch, stored
 from lendscope.llm.page_blocks import Block, classify_tag, read_blocks
 from lendscope.llm.suffix_array import TokenStream
@@ -40,27 +40,35 @@ _SHARD = ["host", "shard"]
 _CROWDED_SHARE = 1 / 8
 _BLOCK_TYPES = [pa.string(), pa.bool_(), pa.bool_(), pa.bool_(), pa.int32(), pa.int32(), pa.int64()]
 _BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES, strict=True)))
+# There is about one passage per word, so they travel in lists rather than as a row each.
+_ORIGIN = {"host": pa.string(), "shard": pa.int64(), "layout": pa.int64()}
+_NUMBERS = pa.list_(pa.int64())
+_REPORTS = pa.schema(_ORIGIN | {"bucket": pa.int64(), "passages": _NUMBERS, "pages": pa.list_(pa.int32())})
+_TOTALS = pa.schema(_ORIGIN | {"passages": _NUMBERS, "in_host": _NUMBERS, "in_layout": _NUMBERS})
+# Every page is taken to hold a passage with this fingerprint, so that its totals are the sizes of host and layout.
+_EVERY_PAGE = 1
 
 
 @dataclass(frozen=True)
 class Repetition:
     """When a passage of `passage_tokens` words and block ends is boilerplate.
 
-    It is *repeated* if it is on `min_pages` and `min_share` of its host's pages, and part of the *template* if it
-    is on `template_pages` and `template_share` of them. A block is as most of its words are.
+    It is *repeated* if it is on `min_pages` of its host's pages, however many the host has. It is part of the
+    *template* if it is on `template_pages` and `template_share` of them, or of those with the page's *layout*: the
+    same styles of container around the text that is not furniture. A block is as most of its words are.
     """
 
     passage_tokens: int = 6
     min_pages: int = 2
-    min_share: float = 0.01
     template_pages: int = 5
     template_share: float = 0.6
 
-    def repeated_from(self, host_pages: int) -> int:
-        return max(2, self.min_pages, math.ceil(self.min_share * host_pages))
+    @property
+    def repeated_from(self) -> int:
+        return max(2, self.min_pages)
 
-    def template_from(self, host_pages: int) -> int:
-        return max(self.repeated_from(host_pages), self.template_pages, math.ceil(self.template_share * host_pages))
+    def template_from(self, n_pages: int) -> int:
+        return max(self.repeated_from, self.template_pages, math.ceil(self.template_share * n_pages))
 
 
 class _Judged(NamedTuple):
@@ -125,22 +133,14 @@ def _main_texts(rows: DataFrame, large_hosts: DataFrame, repetition: Repetition)
     """Shard the pages, count each host's repeated passages over all its shards, and extract the texts."""
     rows = rows.join(broadcast_if_few(large_hosts), "host", "left").fillna({"shards": 1})
     rows = rows.withColumns({"shard": F.pmod("page_key", "shards"), "blocks": _blocks("html")}).drop("html")
-    # The three passes below read the same exchange, so pages are parsed and shuffled once.
-    shards = rows.groupBy(*_SHARD)
-
-    proposed = shards.applyInArrow(
-        lambda shard: _propose(shard, repetition),
-        "host string, shards long, needed long, unreported long, passage long, pages long",
-    )
-    doubt = (F.col("shards") - F.count("*")) * F.col("unreported")
-    totals = proposed.groupBy(*proposed.columns[:-1]).agg(F.sum("pages").alias("pages"), doubt.alias("doubt"))
-    candidates = totals.where(F.col("pages") + F.col("doubt") >= F.col("needed"))
-    recounted = shards.cogroup(_for_each_shard(candidates.where("doubt > 0"))).applyInArrow(
-        lambda shard, asked: _recount(shard, asked, repetition), candidates.schema
-    )
-    counts = candidates.where("doubt = 0").union(recounted).groupBy("host", "shards", "needed", "passage")
-    repeats = counts.agg(F.sum("pages").alias("pages")).where("pages >= needed")
-    return shards.cogroup(_for_each_shard(repeats)).applyInArrow(
+    styles = F.filter("blocks", lambda block: ~block["is_furniture"])["style"]
+    # Both passes below read the same exchange, so pages are parsed and shuffled once.
+    shards = rows.withColumn("layout", F.xxhash64(F.sort_array(F.array_distinct(styles)))).groupBy(*_SHARD)
+
+    reports = shards.applyInArrow(lambda shard: _report_shard(shard, repetition), from_arrow_schema(_REPORTS))
+    buckets = reports.groupBy("host", "bucket")
+    totals = buckets.applyInArrow(lambda bucket: _sum_reports(bucket, repetition), from_arrow_schema(_TOTALS))
+    return shards.cogroup(totals.groupBy(*_SHARD)).applyInArrow(
         lambda shard, found: _extract(shard, found, repetition),
         "page_key long, page_id long, url string, text string, n_blocks int, n_repeated int, n_kept int",
     )
@@ -157,62 +157,109 @@ def _blocks(html: str) -> Column:
     return blocks(html)
 
 
-def _for_each_shard(passages: DataFrame) -> GroupedData:
-    """A host has few frequent passages however large it is: some pages' worth, divided by the least share."""
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return passages.withColumn("shard", shard).groupBy(*_SHARD)
-
-
-def _stream(shard: pa.Table, repetition: Repetition) -> TokenStream:
-    blocks = shard["blocks"].combine_chunks()
-    texts, page_keys = blocks.flatten().field("text"), shard["page_key"].to_numpy()
-    return TokenStream(texts, blocks.value_lengths().to_numpy(), page_keys, repetition.passage_tokens)
-
-
-def _propose(shard: pa.Table, repetition: Repetition) -> pa.Table:
-    """A shard's frequent passages. What all shards leave unreported is under half of the count that is needed."""
-    stream, host, shards = _stream(shard, repetition), shard["host"][0].as_py(), shard["shards"][0].as_py()
-    needed = repetition.repeated_from(shard["host_pages"][0].as_py() or stream.n_pages)
-    least = needed if shards == 1 else math.ceil(needed / (2 * shards))
-    passages, pages = stream.shared_passages(least if host else stream.n_pages + 1)
-    labels = {"host": host, "shards": shards, "needed": needed, "unreported": least - 1}
-    labels = {name: pa.repeat(value, len(passages)) for name, value in labels.items()}
-    return pa.table(labels | {"passage": passages, "pages": pages})
-
-
-def _recount(shard: pa.Table, asked: pa.Table, repetition: Repetition) -> pa.Table:
-    asked = asked.drop_columns("shard")
-    if not len(asked) or not len(shard):
-        return asked[:0]
-    pages = _stream(shard, repetition).pages_with(asked["passage"].to_numpy())
-    return asked.set_column(asked.column_names.index("pages"), "pages", pa.array(pages))
-
-
-def _extract(shard: pa.Table, repeats: pa.Table, repetition: Repetition) -> pa.Table:
-    texts, counts = [], []
-    for judged in _judge(shard, repeats, repetition) if len(shard) else ():
-        kept = _main_blocks(judged)
-        texts.append("\n".join(block.text for block in kept))
-        counts.append((len(judged), sum(entry.is_repeated for entry in judged), len(kept)))
-    columns = [shard["page_key"], shard["page_id"].cast(pa.int64()), shard["url"], pa.array(texts, pa.string())]
+def _by_layout(table: pa.Table) -> dict[int, pa.Table]:
+    if not len(table):
+        return {}
+    table = table.sort_by("layout")
+    layouts = table["layout"].to_numpy()
+    bounds = [*np.flatnonzero(run_starts(layouts)).tolist(), len(table)]
+    return {int(layouts[start]): table[start:end] for start, end in pairwise(bounds)}
+
+
+def _parts(shard: pa.Table, repetition: Repetition) -> Iterator[tuple[pa.Table, TokenStream]]:
+    """The pages of each layout in a shard, and their words."""
+    for part in _by_layout(shard).values():
+        blocks = part["blocks"].combine_chunks()
+        texts, page_keys = blocks.flatten().field("text"), part["page_key"].to_numpy()
+        yield part, TokenStream(texts, blocks.value_lengths().to_numpy(), page_keys, repetition.passage_tokens)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _lists(rows: np.ndarray, n_rows: int, *columns: np.ndarray) -> list[pa.Array]:
+    """Each column cut into `n_rows` lists, by the ascending `rows` that its values belong to."""
+    offsets = offsets_of(np.bincount(rows, minlength=n_rows))
+    return [pa.ListArray.from_arrays(offsets, values) for values in columns]
+
+
+def _report_shard(shard: pa.Table, repetition: Repetition) -> pa.Table:
+    """What a shard has to tell the others of its host, which is nothing if there are none."""
+    parts = _parts(shard, repetition) if shard["shards"][0].as_py() > 1 else ()
+    return pa.concat_tables([_REPORTS.empty_table(), *(_report(*part) for part in parts)]).combine_chunks()
+
+
+def _report(part: pa.Table, stream: TokenStream) -> pa.Table:
+    """All passages of a part and on how many pages each is, dealt by fingerprint into as many buckets as shards."""
+    if not part["host"][0].as_py():
+        return _REPORTS.empty_table()
+    passages, pages = stream.shared_passages(1)
+    passages, pages = np.append(passages, _EVERY_PAGE), np.append(pages, stream.n_pages)
+    buckets, rows = np.unique(passages % part["shards"][0].as_py(), return_inverse=True)
+    # Runs of equal counts take next to no room in the shuffle.
+    order = np.lexsort((pages, rows))
+    origin = [pa.repeat(part[name][0], len(buckets)) for name in _ORIGIN]
+    lists = _lists(rows[order], len(buckets), passages[order], pages[order])
+    return pa.table([*origin, buckets, *lists], schema=_REPORTS)
+
+
+def _sum_reports(reports: pa.Table, repetition: Repetition) -> pa.Table:
+    """The repeated passages of each report, with their pages in the whole host and in the report's layout."""
+
+    def sums(labels: np.ndarray, pages: np.ndarray) -> np.ndarray:
+        return np.bincount(labels, pages).astype(np.int64)[labels]
+
+    def labels_of(keys: np.ndarray) -> np.ndarray:
+        return np.unique(keys, return_inverse=True)[1]
+
+    rows = np.repeat(np.arange(len(reports)), reports["pages"].combine_chunks().value_lengths().to_numpy())
+    passages, pages = _flat(reports["passages"]), _flat(reports["pages"])
+    labels = labels_of(passages)
+    in_host = sums(labels, pages)
+    repeated = in_host >= repetition.repeated_from
+    layouts = labels_of(reports["layout"].to_numpy())[rows[repeated]]
+    in_layout = sums(labels_of(labels[repeated] << 32 | layouts), pages[repeated])
+    lists = _lists(rows[repeated], len(reports), passages[repeated], in_host[repeated], in_layout)
+    return pa.table([*(reports[name] for name in _ORIGIN), *lists], schema=_TOTALS)
+
+
+def _extract(shard: pa.Table, totals: pa.Table, repetition: Repetition) -> pa.Table:
+    parts = list(_parts(shard, repetition))
+    if parts and shard["shards"][0].as_py() == 1:
+        totals = _sum_reports(pa.concat_tables(_report(*part) for part in parts), repetition)
+    totals_of, texts, counts = _by_layout(totals), [], []
+    for part, stream in parts:
+        for judged in _judge(part, stream, totals_of.get(part["layout"][0].as_py(), totals[:0]), repetition):
+            kept = _main_blocks(judged)
+            texts.append("\n".join(block.text for block in kept))
+            counts.append((len(judged), sum(entry.is_repeated for entry in judged), len(kept)))
+    pages = pa.concat_tables([part for part, _ in parts] or [shard])
+    columns = [pages["page_key"], pages["page_id"].cast(pa.int64()), pages["url"], pa.array(texts, pa.string())]
     names = ["page_key", "page_id", "url", "text", "n_blocks", "n_repeated", "n_kept"]
     return pa.table([*columns, *np.array(counts, np.int32).reshape(-1, 3).T], names=names)
 
 
-def _judge(shard: pa.Table, repeats: pa.Table, repetition: Repetition) -> Iterator[Sequence[_Judged]]:
+def _judge(
+    part: pa.Table, stream: TokenStream, totals: pa.Table, repetition: Repetition
+) -> Iterator[Sequence[_Judged]]:
     """Each row's blocks, with how far the host's repeated passages cover them."""
-    stream, blocks = _stream(shard, repetition), shard["blocks"].combine_chunks()
-    host_pages = shard["host_pages"][0].as_py() or stream.n_pages
-    spread = stream.word_spread(repeats["passage"].to_numpy(), repeats["pages"].to_numpy())
+    blocks = part["blocks"].combine_chunks()
+    passages, in_host, in_layout = (_flat(totals[name]) for name in ("passages", "in_host", "in_layout"))
+    host_pages = in_host[passages == _EVERY_PAGE].max(initial=stream.n_pages)
+    layout_pages = in_layout[passages == _EVERY_PAGE].max(initial=stream.n_pages)
+    spread = stream.word_spread(passages, in_host)
+    is_common = in_host >= repetition.template_from(host_pages)
+    is_common |= in_layout >= repetition.template_from(layout_pages)
+    in_template = stream.word_spread(passages[is_common], in_host[is_common]) > 1
     firsts = offsets_of(stream.block_words)[:-1]
 
-    def mostly_on(n_pages: int) -> list[bool]:
-        return (2 * np.add.reduceat(spread >= n_pages, firsts) > stream.block_words).tolist()
+    def mostly(words: np.ndarray) -> list[bool]:
+        return (2 * np.add.reduceat(words, firsts) > stream.block_words).tolist()
 
     fields = (field.to_numpy(zero_copy_only=False).tolist() for field in blocks.flatten().flatten())
     weights = np.add.reduceat(1 / spread, firsts).tolist()
-    covered = mostly_on(repetition.repeated_from(host_pages)), mostly_on(repetition.template_from(host_pages))
-    judged = list(map(_Judged, map(Block, *fields), weights, *covered))
+    judged = list(map(_Judged, map(Block, *fields), weights, mostly(spread > 1), mostly(in_template)))
     return (judged[start:end] for start, end in pairwise(offsets_of(blocks.value_lengths().to_numpy()).tolist()))
 
 

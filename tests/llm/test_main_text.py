@@ -110,7 +110,33 @@ def test_cutting_a_host_into_shards_changes_nothing(spark):
     markups = [marked_up([*paragraphs(i), *(teasers[n] for n in shown[i])]) for i in range(200)]
     expected = ["\n".join([*paragraphs(i), *(teasers[n] for n in shown[i] if n < 20)]) for i in range(200)]
     for shard_bytes in (10**7, 70_000, 1000):
-        assert texts_of(spark, markups, repetition=Repetition(min_share=0.1), shard_bytes=shard_bytes) == expected
+        assert texts_of(spark, markups, repetition=Repetition(min_pages=20), shard_bytes=shard_bytes) == expected
+
+
+@pytest.mark.parametrize(("host_pages", "section_pages"), [(200, 2), (100_000, 900)])
+def test_a_notice_of_one_section_goes_whatever_the_size_of_its_host(spark, host_pages, section_pages):
+    articles = [" ".join(f"{letter}{i}" for letter in "abcdefghij") for i in range(host_pages)]
+    layouts = ["<p>{}</p><p>{}</p>", "<div>{}</div><div>{}</div>"]
+    markups = [layouts[i % 2].format(NOTICE * (i < section_pages), article) for i, article in enumerate(articles)]
+    assert [text for text, article in zip(texts_of(spark, markups), articles, strict=True) if text != article] == []
+
+
+def test_a_passage_on_two_pages_is_repeated_wherever_their_shards_are(spark):
+    markups = [marked_up([prose(i, 30), prose(f"teaser {i // 2}", 10)]) for i in range(400)]
+    assert texts_of(spark, markups, shard_pages=10) == [prose(i, 30) for i in range(400)]
+
+
+@pytest.mark.parametrize("shard_pages", [1000, 4])
+def test_the_share_within_articles_is_also_taken_among_the_pages_of_one_layout(spark, shard_pages):
+    quote = prose("quote", 20)
+    sections = [("sport", [NOTICE], [])] * 6 + [("sport", [], [])] * 4 + [("about", [], [])]
+    sections += [("news", [], [quote])] * 8 + [("news", [], [NOTICE])] + [("news", [], [])] * 40
+    articles = [[*paragraphs(i), *quoted] for i, (_, _, quoted) in enumerate(sections)]
+    markups = [
+        f"<article class={name}>{marked_up([*article, *notices, FOOTER])}</article>"
+        for article, (name, notices, _) in zip(articles, sections, strict=True)
+    ]
+    assert texts_of(spark, markups, shard_pages=shard_pages) == ["\n".join(article) for article in articles]
 
 
 def test_marked_furniture_goes_even_from_a_lone_page(spark):
