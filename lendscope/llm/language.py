@@ -1,8 +1,8 @@
 """Language identification by compression.
 
 Each language gets a Zstandard raw-content dictionary, which is simply its commonest words. A document
-compresses best with the dictionary of its own language. Only distinct words in lower case are compressed, so
-that symbols, capitals and repetition, which say nothing about the language, have no weight.
+compresses best with the dictionary of its own language. All its words are compressed in their order, so that a
+language weighs by how much of the text is in it. Symbols and capitals, which say nothing about it, have no weight.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def learn_dictionaries(
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS))
     sample = _sample(texts, sample_rows, max_languages)
 
-    uses = sample.select("lang", "n_texts", F.explode(_distinct_words("text")).alias("word"))
+    uses = sample.select("lang", "n_texts", F.explode(F.array_distinct(_words("text"))).alias("word"))
     shares = uses.groupBy("lang", "n_texts", "word").agg((F.count("*") / F.col("n_texts")).alias("share"))
     is_own = 2 * F.col("share") >= F.max("share").over(Window.partitionBy("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("is_own"), F.desc("share"), "word"))
@@ -77,13 +77,13 @@ def identify_language(
     def guess(texts: pa.Array) -> pa.Array:
         return pa.array([_guess(text.as_py(), *compressors()) for text in texts], _GUESS)
 
-    guessed = with_fields(docs, guess(F.concat_ws(" ", _distinct_words(text_col)).cast("binary")))
+    guessed = with_fields(docs, guess(F.concat_ws(" ", _words(text_col)).cast("binary")))
     accepted = F.when(F.col("margin") >= min_margin, F.col("best_language")).otherwise(UNDETERMINED)
     return guessed.withColumn("language", accepted)
 
 
-def _distinct_words(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), 0))
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), 0)
 
 
 def _sample(texts: DataFrame, sample_rows: int, max_languages: int) -> DataFrame:

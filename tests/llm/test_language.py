@@ -35,7 +35,9 @@ def test_narrow_margins_are_rejected_and_whole_texts_count(spark):
     cases = {
         "Walking through the FOREST!": ("en", "en"),
         "durch den Wald und dachten": ("de", "de"),
-        "the forest " * 50_000 + GERMAN: ("de", "de"),
+        ENGLISH * 100 + GERMAN * 5000: ("de", "de"),
+        GERMAN * 100 + ENGLISH * 5000: ("en", "en"),
+        "the forest " * 50_000 + GERMAN: ("en", "en"),
         "zzz": ("de", "und"),
         "123 !?": ("und", "und"),
         "": ("und", "und"),
@@ -44,7 +46,7 @@ def test_narrow_margins_are_rejected_and_whole_texts_count(spark):
     docs = frame(spark, enumerate(cases)).withColumns({"margin": F.lit("own"), "lang": F.lit("own")})
     rows = identify_language(docs, DICTIONARIES).collect()
     assert [(row.best_language, row.language) for row in rows] == list(cases.values())
-    assert [(row.margin, row.lang) for row in rows[3:]] == [(0, "own")] * 4
+    assert [(row.margin, row.lang) for row in rows[5:]] == [(0, "own")] * 4
 
 
 def test_quotations_stay_out_of_a_dictionary_and_its_size_is_bounded(spark):
