@@ -2,7 +2,7 @@
 
 Some strings are secrets wherever they stand. Others, such as a user name, a host or a random-looking word,
 are harmless alone and a working login together. Those weak candidates are reported only if an interval
-join finds a complementary part close by in the same scope.
+join finds a complementary part in the same scope.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ _SCOPE_BREAK = Detector("break", "break", r"(\n)(?=[\x20\t\r]*+\n|\[[\w .-]++\]\
 def scan_secrets(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
-    max_gap: int = 256,
+    max_gap: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -74,7 +74,7 @@ def scan_secrets(
 
     Positions count code points from 0, and the end is exclusive. Strong parts are always reported. A weak
     secret needs an identifier or an endpoint, and a weak identifier or endpoint needs a secret, that is in
-    its scope, doesn't overlap it and lies at most `max_gap` characters away.
+    its scope and doesn't overlap it. It may lie any number of characters away, unless a `max_gap` is given.
 
     Every row stays, whatever its id, and is judged by its own text; a null or empty one has no spans.
     """
@@ -82,7 +82,8 @@ def scan_secrets(
     # Selected beside the generator, the text would be hashed again for each of its parts.
     texts = docs.select(row.alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
     parts = stored(texts.select("row", F.inline(_parts(F.col("text"), detectors))).distinct(), "credential-parts")
-    reported = parts.where("strong").unionByName(_linked(parts, max_gap))
+    linked = _linked_in_scope(parts) if max_gap is None else _linked_nearby(parts, max_gap)
+    reported = parts.where("strong").unionByName(linked)
 
     key, findings = free_name(docs, "row"), free_name(docs, "findings")
     ordered = F.sort_array(F.collect_list(F.struct("start", "detector", "end", "kind")))
@@ -166,7 +167,22 @@ def _running_sums(numbers: Column) -> Column:
     return let(numbers, summed)
 
 
-def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
+def _linked_in_scope(parts: DataFrame) -> DataFrame:
+    """The weak parts that have a complementary one anywhere in their scope.
+
+    One lies wholly before a part if the least of their ends does, and wholly after it if the greatest of their
+    starts does, so each part is compared with a single row however many the scope has.
+    """
+    sided = parts.withColumn("is_secret", F.col("role") == SECRET)
+    others = sided.groupBy("row", "scope", "is_secret").agg(F.min("end").alias("end"), F.max("start").alias("start"))
+    together = [F.col(f"weak.{name}") == F.col(f"others.{name}") for name in ("row", "scope")]
+    complementary = F.col("weak.is_secret") != F.col("others.is_secret")
+    apart = (F.col("others.end") <= F.col("weak.start")) | (F.col("others.start") >= F.col("weak.end"))
+    weak = sided.where(~F.col("strong")).alias("weak")
+    return weak.join(others.alias("others"), [*together, complementary, apart], "semi").drop("is_secret")
+
+
+def _linked_nearby(parts: DataFrame, max_gap: int) -> DataFrame:
     """The weak parts that have a complementary one nearby.
 
     Parts meet only in the cells of text that their edges fall in or next to, so each is compared with a
