@@ -5,8 +5,9 @@ boilerplate, and the runs of unique text show where the article is. Markup settl
 reader comments are unique, and a paragraph that a few articles quote is not.
 
 A large host is cut into shards with suffix arrays of their own, and its counts are exact all the same. The shards
-report every passage that they hold, the reports are summed by fingerprint, and the totals of a repeated passage
-go back only to the shards that hold it.
+first compare only the *slots* of their passages, a few bits of each fingerprint. A passage that is alone in its slot
+is in no other shard, and most are. The others are reported and summed by their whole fingerprints, and the totals of
+a repeated passage go back only to the shards that hold it.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from lendscope.llm.batches import byte_lengths, chunks, offsets_of, run_starts
+from lendscope.llm.batches import byte_lengths, chunks, lists, offsets_of, run_starts
+from lendscope.llm.compact import pack_blocks, pack_numbers, unpack_blocks, unpack_numbers
 from lendscope.llm.frames import repeat_rows, scratch, stored
 from lendscope.llm.page_blocks import Block, classify_tag, read_blocks
 from lendscope.llm.suffix_array import TokenStream
@@ -35,16 +39,17 @@ from lendscope.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_SHARD = ["host", "shard"]
+_SHARD, _BUCKET = ["host", "shard"], ["host", "bucket"]
 # The copies of a row travel as one if they would fill more than this share of a shard.
 _CROWDED_SHARE = 1 / 8
-_BLOCK_TYPES = [pa.string(), pa.bool_(), pa.bool_(), pa.bool_(), pa.int32(), pa.int32(), pa.int64()]
-_BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES, strict=True)))
-# There is about one passage per word, so they travel in lists rather than as a row each.
+_PARSED = pa.struct({"blocks": pa.binary(), "styles": pa.list_(pa.int64())})
+# There is about one passage per word, so they travel in packed lists rather than as a row each.
 _ORIGIN = {"host": pa.string(), "shard": pa.int64(), "layout": pa.int64()}
-_NUMBERS = pa.list_(pa.int64())
-_REPORTS = pa.schema(_ORIGIN | {"bucket": pa.int64(), "passages": _NUMBERS, "pages": pa.list_(pa.int32())})
-_TOTALS = pa.schema(_ORIGIN | {"passages": _NUMBERS, "in_host": _NUMBERS, "in_layout": _NUMBERS})
+_SLOTS = pa.schema({"host": pa.string(), "shard": pa.int64(), "bucket": pa.int64(), "slots": pa.binary()})
+_REPORTS = pa.schema(_ORIGIN | {"bucket": pa.int64(), "passages": pa.list_(pa.int64()), "counts": pa.binary()})
+_TOTALS = pa.schema(_ORIGIN | {"counts": pa.binary()})
+# A bucket has about as many passages as a shard, and they fill a few hundredths of its slots.
+_SLOT_BITS = 24
 # Every page is taken to hold a passage with this fingerprint, so that its totals are the sizes of host and layout.
 _EVERY_PAGE = 1
 
@@ -132,13 +137,17 @@ def _find_large_groups(rows: DataFrame, shard_pages: int, shard_bytes: int) -> t
 def _main_texts(rows: DataFrame, large_hosts: DataFrame, repetition: Repetition) -> DataFrame:
     """Shard the pages, count each host's repeated passages over all its shards, and extract the texts."""
     rows = rows.join(broadcast_if_few(large_hosts), "host", "left").fillna({"shards": 1})
-    rows = rows.withColumns({"shard": F.pmod("page_key", "shards"), "blocks": _blocks("html")}).drop("html")
-    styles = F.filter("blocks", lambda block: ~block["is_furniture"])["style"]
-    # Both passes below read the same exchange, so pages are parsed and shuffled once.
-    shards = rows.withColumn("layout", F.xxhash64(F.sort_array(F.array_distinct(styles)))).groupBy(*_SHARD)
-
-    reports = shards.applyInArrow(lambda shard: _report_shard(shard, repetition), from_arrow_schema(_REPORTS))
-    buckets = reports.groupBy("host", "bucket")
+    rows = rows.withColumns({"shard": F.pmod("page_key", "shards"), "parsed": _parsed("html")})
+    rows = rows.withColumns({"blocks": F.col("parsed.blocks"), "layout": F.xxhash64("parsed.styles")})
+    # All passes below read the same exchange, so pages are parsed and shuffled once.
+    shards = rows.drop("html", "parsed").groupBy(*_SHARD)
+
+    slots = shards.applyInArrow(lambda shard: _filled_slots(shard, repetition), from_arrow_schema(_SLOTS))
+    shared = slots.groupBy(*_BUCKET).applyInArrow(_shared_slots, from_arrow_schema(_SLOTS))
+    reports = shards.cogroup(shared.groupBy(*_SHARD)).applyInArrow(
+        lambda shard, found: _report_shard(shard, found, repetition), from_arrow_schema(_REPORTS)
+    )
+    buckets = reports.groupBy(*_BUCKET)
     totals = buckets.applyInArrow(lambda bucket: _sum_reports(bucket, repetition), from_arrow_schema(_TOTALS))
     return shards.cogroup(totals.groupBy(*_SHARD)).applyInArrow(
         lambda shard, found: _extract(shard, found, repetition),
@@ -146,66 +155,107 @@ def _main_texts(rows: DataFrame, large_hosts: DataFrame, repetition: Repetition)
     )
 
 
-def _blocks(html: str) -> Column:
-    @F.arrow_udf(from_arrow_type(_BLOCKS))
-    def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classify = lru_cache(maxsize=4096)(classify_tag)
+def _parsed(html: str) -> Column:
+    """A page's packed `blocks`, and the distinct `styles` of those that are not furniture."""
+
+    @F.arrow_udf(from_arrow_type(_PARSED))
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        classify, compressor = lru_cache(maxsize=4096)(classify_tag), zstandard.ZstdCompressor()
+
+        def parse_page(page: str | None) -> tuple[bytes, list[int]]:
+            blocks = read_blocks(page or "", classify)
+            return pack_blocks(blocks, compressor), sorted({block.style for block in blocks if not block.is_furniture})
+
         for pages in batches:
             for chunk in chunks(byte_lengths(pages), 4 << 20):
-                yield pa.array([read_blocks(page or "", classify) for page in pages[chunk].to_pylist()], _BLOCKS)
+                yield pa.array([parse_page(page) for page in pages[chunk].to_pylist()], _PARSED)
 
-    return blocks(html)
+    return parse(html)
 
 
-def _by_layout(table: pa.Table) -> dict[int, pa.Table]:
+def _by_layout(table: pa.Table, *order: str) -> dict[int, pa.Table]:
     if not len(table):
         return {}
-    table = table.sort_by("layout")
+    table = table.sort_by([(name, "ascending") for name in ("layout", *order)])
     layouts = table["layout"].to_numpy()
     bounds = [*np.flatnonzero(run_starts(layouts)).tolist(), len(table)]
     return {int(layouts[start]): table[start:end] for start, end in pairwise(bounds)}
 
 
 def _parts(shard: pa.Table, repetition: Repetition) -> Iterator[tuple[pa.Table, TokenStream]]:
-    """The pages of each layout in a shard, and their words."""
-    for part in _by_layout(shard).values():
-        blocks = part["blocks"].combine_chunks()
+    """The pages of each layout in a shard, and their words, whose places are the same in every pass."""
+    for part in _by_layout(shard, "page_key").values():
+        blocks = unpack_blocks(part["blocks"])
         texts, page_keys = blocks.flatten().field("text"), part["page_key"].to_numpy()
-        yield part, TokenStream(texts, blocks.value_lengths().to_numpy(), page_keys, repetition.passage_tokens)
+        stream = TokenStream(texts, blocks.value_lengths().to_numpy(), page_keys, repetition.passage_tokens)
+        yield part.drop_columns("blocks").append_column("blocks", blocks), stream
+
+
+def _has_others(shard: pa.Table) -> bool:
+    """Whether there are other shards to compare this one with."""
+    return len(shard) > 0 and shard["shards"][0].as_py() > 1 and shard["host"][0].as_py() != ""
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
+def _slots_of(passages: np.ndarray, shard: pa.Table) -> np.ndarray:
+    """Each passage's bucket, of as many as there are shards, and in the low bits its slot there."""
+    return passages % shard["shards"][0].as_py() << _SLOT_BITS | passages >> 64 - _SLOT_BITS & (1 << _SLOT_BITS) - 1
 
 
-def _lists(rows: np.ndarray, n_rows: int, *columns: np.ndarray) -> list[pa.Array]:
-    """Each column cut into `n_rows` lists, by the ascending `rows` that its values belong to."""
-    offsets = offsets_of(np.bincount(rows, minlength=n_rows))
-    return [pa.ListArray.from_arrays(offsets, values) for values in columns]
+def _filled_slots(shard: pa.Table, repetition: Repetition) -> pa.Table:
+    """The slots that a shard's passages fill, by bucket. A slot comes once for each layout that fills it."""
+    if not _has_others(shard):
+        return _SLOTS.empty_table()
+    by_layout = (np.sort(_slots_of(words.fingerprints(words.starts), shard)) for _, words in _parts(shard, repetition))
+    filled = np.sort(np.concatenate([slots[run_starts(slots)] for slots in by_layout]))
+    buckets, slots = np.divmod(filled, 1 << _SLOT_BITS)
+    firsts = run_starts(buckets)
+    origin = [pa.repeat(shard[name][0], firsts.sum()) for name in _SHARD]
+    return pa.table([*origin, buckets[firsts], pack_numbers(np.cumsum(firsts) - 1, firsts.sum(), slots)], schema=_SLOTS)
 
 
-def _report_shard(shard: pa.Table, repetition: Repetition) -> pa.Table:
+def _shared_slots(bucket: pa.Table) -> pa.Table:
+    """Of each shard's slots in a bucket, those that are filled more than once."""
+    rows, slots = unpack_numbers(bucket["slots"], 1)
+    ordered = np.sort(slots)
+    shared = _is_in(slots, ordered[~run_starts(ordered)])
+    return bucket.drop_columns("slots").append_column("slots", pack_numbers(rows[shared], len(bucket), slots[shared]))
+
+
+def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, value_set=pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def _report_shard(shard: pa.Table, shared: pa.Table, repetition: Repetition) -> pa.Table:
     """What a shard has to tell the others of its host, which is nothing if there are none."""
-    parts = _parts(shard, repetition) if shard["shards"][0].as_py() > 1 else ()
-    return pa.concat_tables([_REPORTS.empty_table(), *(_report(*part) for part in parts)]).combine_chunks()
+    if not _has_others(shard):
+        return _REPORTS.empty_table()
+    rows, slots = unpack_numbers(shared["slots"], 1)
+    slots |= shared["bucket"].to_numpy()[rows] << _SLOT_BITS
+    return pa.concat_tables(_report(*part, slots) for part in _parts(shard, repetition)).combine_chunks()
+
 
+def _report(part: pa.Table, stream: TokenStream, shared_slots: np.ndarray | None = None) -> pa.Table:
+    """A part's passages by bucket, each with a place of it, from 1, and the number of its pages.
 
-def _report(part: pa.Table, stream: TokenStream) -> pa.Table:
-    """All passages of a part and on how many pages each is, dealt by fingerprint into as many buckets as shards."""
+    Given the `shared_slots`, a passage in another slot is left out if it is on one page, since no other has it.
+    """
     if not part["host"][0].as_py():
         return _REPORTS.empty_table()
-    passages, pages = stream.shared_passages(1)
-    passages, pages = np.append(passages, _EVERY_PAGE), np.append(pages, stream.n_pages)
+    starts, pages = stream.shared_starts(1)
+    passages = stream.fingerprints(starts)
+    if shared_slots is not None:
+        may_repeat = (pages > 1) | _is_in(_slots_of(passages, part), shared_slots)
+        passages, starts, pages = passages[may_repeat], starts[may_repeat], pages[may_repeat]
+    passages, places, pages = np.column_stack([(_EVERY_PAGE, 0, stream.n_pages), (passages, starts + 1, pages)])
     buckets, rows = np.unique(passages % part["shards"][0].as_py(), return_inverse=True)
-    # Runs of equal counts take next to no room in the shuffle.
-    order = np.lexsort((pages, rows))
+    order = np.argsort(rows << 32 | places)
     origin = [pa.repeat(part[name][0], len(buckets)) for name in _ORIGIN]
-    lists = _lists(rows[order], len(buckets), passages[order], pages[order])
-    return pa.table([*origin, buckets, *lists], schema=_REPORTS)
+    counts = pack_numbers(rows[order], len(buckets), places[order], pages[order])
+    return pa.table([*origin, buckets, lists(passages[order], offsets_of(np.bincount(rows))), counts], schema=_REPORTS)
 
 
 def _sum_reports(reports: pa.Table, repetition: Repetition) -> pa.Table:
-    """The repeated passages of each report, with their pages in the whole host and in the report's layout."""
+    """The places of each report's repeated passages, with their pages in the whole host and in the report's layout."""
 
     def sums(labels: np.ndarray, pages: np.ndarray) -> np.ndarray:
         return np.bincount(labels, pages).astype(np.int64)[labels]
@@ -213,15 +263,14 @@ def _sum_reports(reports: pa.Table, repetition: Repetition) -> pa.Table:
     def labels_of(keys: np.ndarray) -> np.ndarray:
         return np.unique(keys, return_inverse=True)[1]
 
-    rows = np.repeat(np.arange(len(reports)), reports["pages"].combine_chunks().value_lengths().to_numpy())
-    passages, pages = _flat(reports["passages"]), _flat(reports["pages"])
-    labels = labels_of(passages)
+    rows, places, pages = unpack_numbers(reports["counts"], 2)
+    labels = labels_of(reports["passages"].combine_chunks().flatten().to_numpy())
     in_host = sums(labels, pages)
     repeated = in_host >= repetition.repeated_from
     layouts = labels_of(reports["layout"].to_numpy())[rows[repeated]]
     in_layout = sums(labels_of(labels[repeated] << 32 | layouts), pages[repeated])
-    lists = _lists(rows[repeated], len(reports), passages[repeated], in_host[repeated], in_layout)
-    return pa.table([*(reports[name] for name in _ORIGIN), *lists], schema=_TOTALS)
+    counts = pack_numbers(rows[repeated], len(reports), places[repeated], in_host[repeated], in_layout)
+    return pa.table([*(reports[name] for name in _ORIGIN), counts], schema=_TOTALS)
 
 
 def _extract(shard: pa.Table, totals: pa.Table, repetition: Repetition) -> pa.Table:
@@ -245,7 +294,8 @@ def _judge(
 ) -> Iterator[Sequence[_Judged]]:
     """Each row's blocks, with how far the host's repeated passages cover them."""
     blocks = part["blocks"].combine_chunks()
-    passages, in_host, in_layout = (_flat(totals[name]) for name in ("passages", "in_host", "in_layout"))
+    _, places, in_host, in_layout = unpack_numbers(totals["counts"], 3)
+    passages = np.where(places > 0, stream.fingerprints(places - 1), _EVERY_PAGE)
     host_pages = in_host[passages == _EVERY_PAGE].max(initial=stream.n_pages)
     layout_pages = in_layout[passages == _EVERY_PAGE].max(initial=stream.n_pages)
     spread = stream.word_spread(passages, in_host)

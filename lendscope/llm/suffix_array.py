@@ -41,10 +41,15 @@ class TokenStream:
 
     def shared_passages(self, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
         """The fingerprints of the passages that are on `min_pages` or more distinct pages, and on how many."""
+        starts, n_pages = self.shared_starts(min_pages)
+        return self.fingerprints(starts), n_pages
+
+    def shared_starts(self, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same as `shared_passages`, with one place at which each passage starts for its fingerprint."""
         suffixes, intervals = self._suffix_intervals(min_pages)
         n_pages = self._count_pages(suffixes, intervals, intervals.max(initial=-1) + 1)
         firsts = run_starts(intervals) & (n_pages[intervals] >= min_pages)
-        return self._fingerprints(suffixes[firsts]), n_pages[intervals[firsts]]
+        return suffixes[firsts], n_pages[intervals[firsts]]
 
     def pages_with(self, passages: np.ndarray) -> np.ndarray:
         """On how many distinct pages each of some passages is."""
@@ -78,7 +83,8 @@ class TokenStream:
             suffixes = np.flatnonzero((ranks[:-step] > 0) & (ranks[step:] > 0))
             keys, depth = ranks[suffixes].astype(np.int64) << 32 | ranks[suffixes + step], depth + step
 
-    def _fingerprints(self, starts: np.ndarray) -> np.ndarray:
+    def fingerprints(self, starts: np.ndarray) -> np.ndarray:
+        """The fingerprints of the passages that start at some places."""
         fingerprints = np.zeros(len(starts), np.uint64)
         for shift in range(self.passage_tokens):
             fingerprints *= np.uint64(0x100000001B3)
@@ -87,7 +93,7 @@ class TokenStream:
 
     def _find(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where some distinct passages start, and which one starts there."""
-        found = pc.index_in(self._fingerprints(self.starts), value_set=pa.array(passages, pa.int64()))
+        found = pc.index_in(self.fingerprints(self.starts), value_set=pa.array(passages, pa.int64()))
         return self.starts[found.is_valid().to_numpy(False)], found.drop_null().to_numpy().astype(np.int64)
 
     def _count_pages(self, starts: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:

@@ -96,6 +96,20 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(df):
+    """How much the shuffles of a frame write when it runs."""
+
+    def written(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return written(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+        return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lendscope.llm import jobs
+from lendscope.llm.compact import pack_numbers, unpack_numbers
 from lendscope.llm.main_text import Repetition, extract_main_text
 from lendscope.llm.page_blocks import read_blocks
 from lendscope.llm.suffix_array import TokenStream
-from tests.helpers import assert_same_rows, final_plan, table_rows
+from tests.helpers import assert_same_rows, final_plan, shuffled_bytes, table_rows
 from tests.llm.corpus import prose
 
 NOTICE, FOOTER = prose("notice", 15), prose("footer", 12)
@@ -185,3 +186,17 @@ def test_deep_nesting_is_no_trouble():
 
 def test_pages_are_parsed_and_shuffled_once(spark, sample_dir):
     assert final_plan(jobs.page_main_text(spark, sample_dir)).count("ArrowEvalPython") == 1
+
+
+def test_a_host_in_many_shards_shuffles_less_than_its_text(spark):
+    markups = [marked_up([NOTICE, prose(i, 600)]) for i in range(400)]
+    rows = pages(spark, ((i, f"https://site.example/{i}", markup) for i, markup in enumerate(markups)))
+    assert 0 < shuffled_bytes(extract_main_text(rows, shard_pages=50)) < 0.7 * sum(map(len, markups))
+
+
+@pytest.mark.parametrize("sizes", [[], [0], [1, 0, 3], [5000, 255, 256]])
+def test_packed_numbers_come_back(sizes):
+    rows = np.repeat(np.arange(len(sizes)), sizes).astype(np.int64)
+    first, second = np.random.default_rng(1).integers(2**32, size=(2, len(rows)))
+    columns = [rows, np.sort(first), second]
+    assert np.array_equal(unpack_numbers(pack_numbers(rows, len(sizes), *columns[1:]), 2), columns)
