@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ ship_with_tasks(__name__)
 COST_UNIT = 1e-6
 # A byte costs this much more than the least likely piece, as an unknown character does in SentencePiece.
 _BYTE_PENALTY = 10.0
+# Of equally good partial paths the one nearest to finishing goes first.
+_PRIORITY = itemgetter(0, 1)
 
 
 class Vocabulary:
@@ -136,7 +139,7 @@ class Lattice:
                     continue
                 for start, piece, piece_cost in edges[firsts[at - 1] : firsts[at]]:
                     agenda.append((forward[start] + piece_cost + cost, start, piece_cost + cost, (piece, at, tail)))
-                agenda.sort(key=_priority)
+                agenda.sort(key=_PRIORITY)
                 del agenda[n - len(paths) :]
             yield paths
 
@@ -176,11 +179,6 @@ class Lattice:
         return best, second, last_piece
 
 
-def _priority(entry: tuple) -> tuple[float, int]:
-    """Of equally good partial paths the one nearest to finishing goes first."""
-    return entry[:2]
-
-
 def _by_segment(tail: tuple | None, ends: list[int]) -> list[list[int]]:
     segments = [[] for _ in ends]
     for ids, end in zip(segments, ends, strict=True):

@@ -7,7 +7,7 @@ second-best paths cost the least extra, so the backward A* search need only walk
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -42,7 +42,13 @@ _SEGMENT = pa.struct({"ids": _IDS, "cost": pa.float64(), "gap": pa.float64()})
 _TEXT_BYTES, _LATTICE_BYTES = 3 << 20, 1 << 17
 
 
-def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4, text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame,
+    model_path: str,
+    n_best: int = 4,
+    text_col: str = "text",
+    then: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Add the best segmentation's `ids` and `score`, its log-probability, and the next best as `alternatives`.
 
     These are in order of falling score, and fewer than `n_best` - 1 only if the text has no more. Each is a few
@@ -51,6 +57,9 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4, text_col: s
 
     Texts are not normalised, and a literal `▁` is spelt in bytes, so every segmentation decodes to exactly its
     text. A null text counts as empty: no ids, score 0 and no alternatives. Rows are encoded one by one.
+
+    `then` maps the struct of these results to the struct whose fields are added. If it is `decode_pieces`, Spark
+    runs both in one Python worker; on the finished `ids` column, each task needs a second and sends it all ids.
     """
     segmenter = once_per_worker(docs.sparkSession, Segmenter, Path(model_path).read_bytes())
 
@@ -60,7 +69,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4, text_col: s
             for chunk in chunks(byte_lengths(texts), _TEXT_BYTES):
                 yield segmenter().encode(texts[chunk], n_best)
 
-    return with_fields(docs, encode(text_col))
+    return with_fields(docs, then(encode(text_col)) if then else encode(text_col))
 
 
 def apply_edits(ids: Column, edits: Column) -> Column:
@@ -73,18 +82,22 @@ def apply_edits(ids: Column, edits: Column) -> Column:
     return F.aggregate(F.reverse(edits), ids, edited)
 
 
-def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
+def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str, into: str | None = None) -> Column:
     """The text of an array of ids; empty for a null array.
 
     Control ids give nothing, null or unknown ids the model's mark for the unknown, and stray bytes U+FFFD.
+    With `into`, `ids` is the struct that `encode_pieces` hands on, and it comes back with the text in that field.
     """
     vocabulary = once_per_worker(spark, Vocabulary, Path(model_path).read_bytes())
+    fields = [*_ENCODED, pa.field(into, pa.string())] if into else []
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(from_arrow_type(pa.struct(fields) if into else pa.string()))
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for arrays in batches:
-            for chunk in chunks(arrays.value_lengths().fill_null(0).to_numpy(), 1 << 19):
-                yield _decode(vocabulary(), arrays[chunk])
+        for batch in batches:
+            arrays = batch.field("ids") if into else batch
+            for chunk in chunks(arrays.value_lengths().fill_null(0).to_numpy(), 1 << 18):
+                texts = _decode(vocabulary(), arrays[chunk])
+                yield pa.StructArray.from_arrays([*batch[chunk].flatten(), texts], fields=fields) if into else texts
 
     return decode(ids)
 
@@ -124,14 +137,15 @@ class Segmenter:
     def _alternatives(
         self, segments: pa.Array, firsts: np.ndarray, ids: pa.Array, gaps: pa.Array, costs: np.ndarray, n_best: int
     ) -> Iterator[list[tuple]]:
-        gaps, id_offsets, id_values = gaps.to_numpy(), ids.offsets.to_numpy(), ids.values.to_numpy()
-        closest = [np.sort(gaps[a:b].argsort(kind="stable")[: n_best - 1]) + a for a, b in pairwise(firsts.tolist())]
-        lattice = Lattice(self.vocabulary, self.trie, segments.take(np.concatenate(closest)))
-        searches = lattice.n_best(offsets_of([len(chosen) for chosen in closest]), n_best)
-
-        for paths, chosen, base, cost in zip(searches, closest, id_offsets[firsts], costs.tolist(), strict=False):
-            spans = zip(id_offsets[chosen].tolist(), id_offsets[chosen + 1].tolist(), strict=True)
-            best = [(start - int(base), id_values[start:end].tolist()) for start, end in spans]
+        id_offsets = ids.offsets.to_numpy()
+        closest = _closest(gaps.to_numpy(), firsts, n_best - 1)
+        chains = np.searchsorted(closest, firsts)
+        searches = Lattice(self.vocabulary, self.trie, segments.take(closest)).n_best(chains, n_best)
+        starts = id_offsets[closest] - np.repeat(id_offsets[firsts[:-1]], np.diff(chains))
+        all_best = list(zip(starts.tolist(), ids.take(closest).to_pylist(), strict=True))
+
+        for paths, (first, last), cost in zip(searches, pairwise(chains.tolist()), costs.tolist(), strict=True):
+            best = all_best[first:last]
             others = []
             for path_cost, path in paths:
                 edits = [(start, len(old), new) for (start, old), new in zip(best, path, strict=True) if new != old]
@@ -140,6 +154,18 @@ class Segmenter:
             yield others[: n_best - 1]
 
 
+def _closest(gaps: np.ndarray, firsts: np.ndarray, n: int) -> np.ndarray:
+    """The places, ascending, of each text's `n` segments with the least gaps; of equal ones the earliest."""
+    sizes = np.diff(firsts)
+    starts, sizes = firsts[:-1][sizes > 0], sizes[sizes > 0]
+    # Only the segments that are taken have an infinite gap.
+    gaps = np.minimum(gaps, np.finfo(float).max)
+    for _ in range(min(n, sizes.max(initial=0))):
+        least = np.flatnonzero(gaps == np.repeat(np.minimum.reduceat(gaps, starts), sizes))
+        gaps[least[np.searchsorted(least, starts)]] = np.inf
+    return np.flatnonzero(np.isinf(gaps))
+
+
 def _decode(vocabulary: Vocabulary, arrays: pa.Array) -> pa.Array:
     ids = arrays.flatten().fill_null(-1).to_numpy()
     known = (ids >= 0) & (ids < len(vocabulary.surfaces))
