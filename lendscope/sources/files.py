@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +20,8 @@ ship_with_tasks(__name__)
 Decoder = Callable[[bytes], str]
 
 _TASK_BYTES = 64 << 20
+# Decoded files are handed back to Spark once they amount to this much.
+_RESULT_BYTES = 1 << 20
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*", known: DataFrame | None = None) -> DataFrame:
@@ -53,7 +55,10 @@ def decode_content(content: Column | str, decoder: Decoder | None = None) -> Col
 
 
 def decode_with(content: Column | str, decoder: Callable[[bytes], Any], result_type: pa.DataType) -> Column:
-    """What `decoder` makes of a file's bytes, such as the rows of a workbook; null if it raises."""
+    """What `decoder` makes of a file's bytes, such as the rows of a workbook; null if it raises.
+
+    As Python objects a file can take many times its size, so only one at a time is held that way.
+    """
 
     def attempt(data: bytes | None) -> Any:
         try:
@@ -63,8 +68,15 @@ def decode_with(content: Column | str, decoder: Callable[[bytes], Any], result_t
             return None
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def decode(files: pa.Array) -> pa.Array:
-        return pa.array([attempt(data) for data in files.to_pylist()], result_type)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for files in batches:
+            results, size = [], 0
+            for count, file in enumerate(files, start=1):
+                results.append(pa.array([attempt(file.as_py())], result_type))
+                size += results[-1].nbytes
+                if size >= _RESULT_BYTES or count == len(files):
+                    yield pa.concat_arrays(results)
+                    results, size = [], 0
 
     return decode(content)
 

@@ -1,6 +1,7 @@
 import csv
 import json
 import os
+import sys
 import zlib
 from pathlib import Path
 from types import SimpleNamespace
@@ -107,6 +108,18 @@ def test_a_decoder_turns_each_file_into_rows_and_a_bad_file_into_null(spark, tmp
     assert_same_rows(decoded.collect(), [([1, 7.5],), ([2, 8],), (None,)])
 
 
+def test_decoded_files_do_not_pile_up_in_a_worker(spark):
+    def sheet(data):
+        return [[sys.getallocatedblocks(), pa.total_allocated_bytes()], *([row] * 8 for row in range(2000))]
+
+    files = spark.range(300, numPartitions=1).select(F.col("id").cast("string").cast("binary").alias("content"))
+    in_use = decode_with("content", sheet, pa.list_(pa.list_(pa.int64())))[0]
+    rows = files.select(decode_with("content", int, pa.int64()), in_use[0], in_use[1]).collect()
+    numbers, objects, arrow_bytes = zip(*rows, strict=True)
+    assert numbers == tuple(range(300))
+    assert max(objects[1:]) - objects[1] < 20_000 and max(arrow_bytes) - arrow_bytes[0] < 8 << 20
+
+
 def test_appended_rows_keep_the_earlier_ones(spark, out_dir):
     rows = [(1, "a,\n"), (2, "款")]
     for row in rows:
