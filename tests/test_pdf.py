@@ -1,10 +1,12 @@
 """JSON lists of pieces stand in for PDFs here. All are made up for the tests, and some are broken on purpose."""
 
 import json
+import sys
 from datetime import datetime
 
 import pytest
 
+from lendscope.operators.announcements import decode_pdfs
 from lendscope.plans import announcements
 from tests.brute_force.announcements import documents
 from tests.helpers import assert_matches_records, assert_same_rows, csv_files, stored, table_rows, write_table
@@ -38,6 +40,15 @@ def test_columns_are_read_one_after_the_other(convert):
     assert convert({"a.pdf": columns, "b.pdf": signed}) == expected
 
 
+def test_the_pieces_of_earlier_files_are_not_held_while_one_is_decoded(spark):
+    def decoder(data):
+        return [piece(50, 700, str(sys.getallocatedblocks())), *(piece(50, y, "line", page=2) for y in range(200))]
+
+    files = spark.createDataFrame([(i, b"") for i in range(300)], "doc_id long, content binary").coalesce(1)
+    objects = [int(row.text) for row in sorted(decode_pdfs(files, ["doc_id"], decoder, pages=[1]).collect())]
+    assert len(objects) == 300 and max(objects[1:]) - objects[1] < 20_000
+
+
 def test_chosen_pages_of_pieces_and_of_finished_text(convert):
     files = {"a.pdf": [piece(50, 700, f"page {n}", n) for n in (1, 2, 3)], "b.pdf": "page 1\fpage 2\fpage 3\f"}
     assert convert(files, pages=(3, 1, 9)) == dict.fromkeys(files, ("ok", 2, "page 1\n\npage 3"))
