@@ -38,7 +38,7 @@ from lendscope.operators.running import RowOrder
 from lendscope.operators.sequences import number_rows
 from lendscope.session import cached, together
 from lendscope.sources.delimited import write_ragged_csv
-from lendscope.sources.files import Decoder, read_files
+from lendscope.sources.files import Decoder, read_files, small_file_batches
 from lendscope.sources.outputs import FULL, JobOutput
 from lendscope.sources.pdf import PdfDecoder
 from lendscope.sources.tables import load, load_spread
@@ -90,7 +90,8 @@ def announcement_decode(
     table = out.table("texts")
     decoded = decode_files(table.unseen(_files(spark, data_dir), "doc_id"), decoder)
     flat = decoded.select("doc_id", "file_path", "status", flatten_text("text").alias("text"))
-    table.append(flat.withColumn("n_chars", F.length("text")))
+    with small_file_batches(spark):
+        table.append(flat.withColumn("n_chars", F.length("text")))
     texts = table.read()
     out.publish("quarantined_files", _unreadable(texts))
     return texts
@@ -104,7 +105,8 @@ def announcement_pdf_text(
     Writes the table `texts`. A file that is empty, or that `decoder` cannot read, keeps its row with status `NR`.
     """
     texts = decode_pdfs(read_files(spark, data_dir, "*.[pP][dD][fF]"), ["path"], decoder, pages)
-    return JobOutput(spark, "announcement_pdf_text", out_dir).publish("texts", texts)
+    with small_file_batches(spark):
+        return JobOutput(spark, "announcement_pdf_text", out_dir).publish("texts", texts)
 
 
 def pdfs_to_announcement_facts(
@@ -118,7 +120,8 @@ def pdfs_to_announcement_facts(
     out = JobOutput(spark, "pdfs_to_announcement_facts", out_dir)
     texts = out.table("texts")
     new_files = texts.unseen(load_spread(spark, data_dir, "announcement_pdfs"), "doc_id")
-    texts.append(decode_pdfs(new_files, ["doc_id", "file_path"], decoder))
+    with small_file_batches(spark):
+        texts.append(decode_pdfs(new_files, ["doc_id", "file_path"], decoder))
     facts = out.publish("facts", with_city(text_facts(texts.read()), load(spark, data_dir, "place_names")))
     together(
         spark,
@@ -213,7 +216,8 @@ def announcement_facts(
     """
     out = JobOutput(spark, "announcement_facts", out_dir)
     responses = _responses(spark, data_dir)
-    with cached(responses), cached(file_facts(_files(spark, data_dir), decoder)) as extracted:
+    extracted = file_facts(_files(spark, data_dir), decoder)
+    with small_file_batches(spark), cached(responses), cached(extracted):
         facts, *_ = together(
             spark,
             partial(out.publish, "facts", listed_facts(responses, extracted, load(spark, data_dir, "place_names"))),

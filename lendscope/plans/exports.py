@@ -15,7 +15,7 @@ from lendscope.operators.records import split_failures
 from lendscope.operators.workbooks import SheetDecoder, sheet_loans
 from lendscope.plans.loan_table import publish_loans
 from lendscope.session import cached, together
-from lendscope.sources.files import read_files
+from lendscope.sources.files import read_files, small_file_batches
 from lendscope.sources.outputs import JobOutput
 from lendscope.sources.tables import load, load_spread, read_table
 
@@ -63,7 +63,8 @@ def loan_workbook_ingest(
     Writes `all_loans`, split by bucket, `incomplete_loans` and `quarantined_workbooks`.
     """
     out = JobOutput(spark, "loan_workbook_ingest", out_dir)
-    with cached(sheet_loans(read_files(spark, data_dir, "*.[xX][lL][sS]*"), decoder)) as rows:
+    files = read_files(spark, data_dir, "*.[xX][lL][sS]*")
+    with small_file_batches(spark), cached(sheet_loans(files, decoder)) as rows:
         loans, unreadable = split_failures(rows)
         stored, _ = together(
             spark,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lendscope.functions.text import as_column
-from lendscope.session import estimated_bytes, ship_with_tasks
+from lendscope.session import configured, estimated_bytes, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 Decoder = Callable[[bytes], str]
 
 _TASK_BYTES = 64 << 20
+# Files are sent to a Python worker once they amount to this much.
+_INPUT_BYTES = 1 << 20
 # Decoded files are handed back to Spark once they amount to this much.
 _RESULT_BYTES = 1 << 20
 
@@ -58,6 +61,7 @@ def decode_with(content: Column | str, decoder: Callable[[bytes], Any], result_t
     """What `decoder` makes of a file's bytes, such as the rows of a workbook; null if it raises.
 
     As Python objects a file can take many times its size, so only one at a time is held that way.
+    Run the action inside `small_file_batches` to bound the files that wait for their turn as well.
     """
 
     def attempt(data: bytes | None) -> Any:
@@ -81,6 +85,14 @@ def decode_with(content: Column | str, decoder: Callable[[bytes], Any], result_t
     return decode(content)
 
 
+def small_file_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions inside send files to their decoder about a megabyte at a time. A larger file comes whole.
+
+    Spark's own batches fill up to thousands of files as the input grows, and a worker holds two or three of them.
+    """
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_INPUT_BYTES)})
+
+
 def _listed_paths(scan: DataFrame) -> DataFrame:
     """The listing that Spark made for a scan, with each URI spelt as the scan's `path` is."""
     listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
